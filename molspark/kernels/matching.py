@@ -1,0 +1,54 @@
+"""Substructure matching as a chain of joins between partial matches and the batch's bonds."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from molspark.kernels.arrays import expand_runs
+from molspark.kernels.molecules import Molecules
+
+# Partial matches extended at once. The rest wait, and are dropped if their row matches first.
+_MATCHES_AT_ONCE = 1 << 16
+
+
+def contains(molecules: Molecules, pattern: Molecules) -> np.ndarray:
+    """For each row, whether the pattern maps onto distinct atoms, keeping elements and bonds."""
+    found = np.zeros(molecules.n_rows, bool)
+    waiting = [(np.arange(molecules.n_rows), np.zeros((0, molecules.n_rows), np.int64))]
+    while waiting:
+        rows, placed = waiting.pop()
+        undecided = ~found[rows]
+        rows, placed = _place_next_atom(molecules, pattern, rows[undecided], placed[:, undecided])
+        if len(placed) == pattern.n_atoms:
+            found[rows] = True
+            continue
+        for start in range(0, len(rows), _MATCHES_AT_ONCE):
+            part = slice(start, start + _MATCHES_AT_ONCE)
+            waiting.append((rows[part], placed[:, part]))
+    return found
+
+
+def _place_next_atom(
+    molecules: Molecules, pattern: Molecules, rows: np.ndarray, placed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Extend each partial match, a column of ``placed``, in every possible way."""
+    step = len(placed)
+    offsets, _, neighbour, bond = molecules.adjacency
+    back_bonds = np.flatnonzero(pattern.atom_b == step)
+
+    def bonded_to(atoms: np.ndarray, pattern_bond: int) -> tuple[np.ndarray, np.ndarray]:
+        owner, position = expand_runs(offsets, atoms)
+        fits = molecules.bond_type[bond[position]] == pattern.bond_type[pattern_bond]
+        return owner[fits], neighbour[position[fits]]
+
+    if len(back_bonds):
+        match, atom = bonded_to(placed[pattern.atom_a[back_bonds[0]]], back_bonds[0])
+    else:
+        match, atom = expand_runs(molecules.first_atom, rows)
+    keep = (molecules.element[atom] == pattern.element[step]) & (placed[:, match] != atom).all(0)
+    match, atom = match[keep], atom[keep]
+    for ring_bond in back_bonds[1:]:
+        owner, reached = bonded_to(atom, ring_bond)
+        closes = owner[reached == placed[pattern.atom_a[ring_bond], match[owner]]]
+        match, atom = match[closes], atom[closes]
+    return rows[match], np.vstack([placed[:, match], atom])
