@@ -44,6 +44,17 @@ def to_hex(vector: ColumnOrName) -> Column:
     return F.lower(F.hex(vector))
 
 
+def set_positions(fingerprint: ColumnOrName, n_bits: int = FINGERPRINT_BITS) -> Column:
+    """The positions of the set bits, ascending."""
+
+    def list_positions(column: pa.Array) -> pa.Array:
+        row, position = bits.set_bits(bits.as_matrix(column))
+        return as_lists(row, position.astype(np.int32), np.ones(len(column), bool))
+
+    function = batch_function("set_positions", list_positions, "array<int>")
+    return function(if_usable(fingerprint, n_bits))
+
+
 def positions_text(fingerprint: ColumnOrName) -> Column:
     """The set positions, ascending and comma-joined. All values must have one length."""
 
@@ -79,6 +90,17 @@ def tanimoto(left: ColumnOrName, right: ColumnOrName, n_bits: int = FINGERPRINT_
     return function(if_usable(left, n_bits), if_usable(right, n_bits))
 
 
+def similarity(left: ColumnOrName, right: ColumnOrName, n_bits: int = FINGERPRINT_BITS) -> Column:
+    """The Tanimoto score before rounding."""
+
+    def ratio(first: pa.Array, second: pa.Array) -> np.ndarray:
+        a, b = bits.as_matrix(first), bits.as_matrix(second)
+        return bits.popcount(a & b) / np.maximum(bits.popcount(a | b), 1)
+
+    function = batch_function("similarity", ratio, "double")
+    return function(if_usable(left, n_bits), if_usable(right, n_bits))
+
+
 def hamming(left: ColumnOrName, right: ColumnOrName, n_bits: int = FINGERPRINT_BITS) -> Column:
     """The number of bits in which two vectors differ."""
 

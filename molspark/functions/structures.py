@@ -16,10 +16,11 @@ from molspark.functions.fingerprints import FINGERPRINT_BITS
 from molspark.functions.keys import ColumnOrName
 from molspark.kernels import bits, identity, matching, morgan
 from molspark.kernels.arrays import as_lists, distinct_pairs
-from molspark.kernels.molecules import OK, STATUSES, Molecules
+from molspark.kernels.molecules import ELEMENTS, OK, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices, read_smiles
 
 MORGAN_RADIUS = 2
+N_ATOM_FEATURES = 384
 
 GraphView = Callable[[Molecules], Molecules]
 
@@ -67,6 +68,18 @@ def environment_codes(smiles: ColumnOrName, radius: int = MORGAN_RADIUS) -> Colu
     return _structure_function("environment_codes", codes, "array<bigint>")(smiles)
 
 
+def atom_features(smiles: ColumnOrName) -> Column:
+    """Two numbers below ``N_ATOM_FEATURES`` per atom: its element and its hashed surroundings."""
+
+    def features(molecules: Molecules) -> pa.Array:
+        codes = morgan.widen_codes(molecules, morgan.atom_codes(molecules), 1)
+        surroundings = len(ELEMENTS) + codes % (N_ATOM_FEATURES - len(ELEMENTS))
+        both = np.stack([molecules.element, surroundings], axis=1).astype(np.int16)
+        return as_lists(np.repeat(molecules.row, 2), both.ravel(), molecules.status == OK)
+
+    return _structure_function("atom_features", features, "array<smallint>")(smiles)
+
+
 def contained_patterns(smiles: ColumnOrName, patterns: Mapping[str, str]) -> Column:
     """The names of the patterns, given as SMILES, that the structure contains.
 

@@ -170,10 +170,24 @@ def coverage_problems(
     )
 
 
+def count_removed(before: DataFrame, after: DataFrame, file_column: str) -> DataFrame:
+    """Each file's entries before and after a deletion, also for files that it emptied."""
+    n_before, n_after = F.count_if("left"), F.count_if("right")
+    return (
+        _stacked(before.select(file_column), after.select(file_column))
+        .groupBy(file_column)
+        .agg(n_before.alias("n_before"), (n_before - n_after).alias("n_removed"), n_after.alias("n_after"))
+    )
+
+
+def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
+    both = left.withColumn("left", F.lit(True)).union(right.withColumn("left", F.lit(False)))
+    return both.withColumn("right", ~F.col("left"))
+
+
 def _presence(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct rows of two like tables, with flags for being in ``left`` and in ``right``."""
-    stacked = left.withColumn("left", F.lit(True)).union(right.withColumn("left", F.lit(False)))
-    return stacked.withColumn("right", ~F.col("left")).groupBy(left.columns).agg(*_either_side())
+    return _stacked(left, right).groupBy(left.columns).agg(*_either_side())
 
 
 def _either_side() -> list[Column]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.keys import empty_to_null, has_text, parse_key
+from molspark.functions.keys import KEYS_PER_BLOCK, block_of, empty_to_null, has_text, parse_key
 from molspark.operators.joins import lookup_join
 from molspark.operators.ordering import number_rows
 from molspark.runtime import task_count
@@ -66,6 +66,13 @@ def loadable_rows(catalog_rows: DataFrame) -> DataFrame:
     )
 
 
+def leading_chunks(
+    catalog_rows: DataFrame, n_chunks: int, chunk_size: int = KEYS_PER_BLOCK
+) -> DataFrame:
+    """The rows of the first chunks, for a trial load that a resumed one can complete."""
+    return catalog_rows.where(block_of(parse_key("db_index"), chunk_size) <= n_chunks)
+
+
 def rows_with_bad_keys(catalog_rows: DataFrame) -> DataFrame:
     reason = F.when(has_text(F.trim("key_text")), "malformed").otherwise("missing")
     bad = with_parsed_keys(catalog_rows).where(F.col("db_index").isNull())

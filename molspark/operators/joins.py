@@ -55,7 +55,7 @@ def without_known(rows: DataFrame | Staged, table: DataFrame, keys: Sequence[str
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads the hot keys of ``rows`` and copies their partners.
+    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     A sample finds the hot keys. It decides only where rows go, never which ones are joined.
     """

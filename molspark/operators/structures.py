@@ -23,7 +23,7 @@ from molspark.functions.structures import (
     morgan_fingerprint,
 )
 from molspark.kernels.identity import scaffold_graphs, whole_graphs
-from molspark.kernels.molecules import ELEMENTS, Molecules
+from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
 from molspark.operators.joins import lookup_join
 from molspark.runtime import materialize, spread, stage
@@ -65,6 +65,17 @@ def bond_table(records: DataFrame, key: str = "line_no") -> DataFrame:
     return _extract(records, key, bonds, "atom_a int, atom_b int, bond_type int, in_ring boolean")
 
 
+def structure_table(records: DataFrame, key: str = "line_no") -> DataFrame:
+    """One row per record: its status and how many atoms, bonds and ring atoms it yields."""
+
+    def sizes(batch: Molecules) -> tuple[np.ndarray, list]:
+        counted = (batch.row, batch.row[batch.atom_a], batch.row[batch.in_ring])
+        counts = [np.bincount(rows, minlength=batch.n_rows) for rows in counted]
+        return np.arange(batch.n_rows), [pa.array(STATUSES).take(batch.status), *counts]
+
+    return _extract(records, key, sizes, "status string, n_atoms int, n_bonds int, n_in_ring int")
+
+
 def find_substructures(records: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """Each record once for every named pattern that it contains."""
     return records.withColumn("pattern", F.explode(contained_patterns("smiles", patterns)))

@@ -1,0 +1,3 @@
+SELECT floor(db_index / 100000)::BIGINT + 1 AS chunk, count(*) AS n_rows
+FROM (SELECT db_index FROM fingerprint_store UNION SELECT db_index FROM $loadable_rows)
+GROUP BY chunk

@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from weakref import WeakSet
 
@@ -80,8 +80,8 @@ class Staged:
     def is_small(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES
 
-    def broadcast_if_small(self) -> DataFrame:
-        return F.broadcast(self.frame) if self.is_small else self.frame
+    def renamed(self, *names: str) -> Staged:
+        return replace(self, frame=self.frame.toDF(*names))
 
 
 def stage(frame: DataFrame | Staged) -> Staged:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from molspark.functions.fingerprints import FINGERPRINT_BITS
 from molspark.functions.keys import KEYS_PER_BLOCK, ColumnOrName
 from molspark.functions.signatures import SIGNATURE_BITS, SIGNATURE_SEED, signature
-from molspark.sources.stored_table import StoredTable
+from molspark.sources.stored_table import Properties, StoredTable
 
 # The progress marker of an index that holds nothing. Keys start at 0.
 NO_KEY = -1
@@ -37,8 +38,8 @@ class SignatureIndex:
 
     def __init__(self, spark: SparkSession, path: str, settings: IndexSettings | None = None):
         """Open an index, refusing one whose seed or widths differ from ``settings``, if given."""
-        self.table = StoredTable(spark, f"{path}/signatures")
-        self.damage_report = StoredTable(spark, f"{path}/damaged")
+        self.table = StoredTable(spark, f"{path}/signatures", ["db_index"], "shard")
+        self.damage_report = StoredTable(spark, f"{path}/damaged", ["db_index"])
         self.settings = settings or IndexSettings()
         if self.table.exists:
             self.settings = IndexSettings(**self.table.properties["settings"])
@@ -54,24 +55,18 @@ class SignatureIndex:
         rows = self.table.read()
         return rows if shard is None else rows.where(F.col("shard") == shard)
 
-    def replace(
-        self, signatures: DataFrame, settings: IndexSettings, last_key: int = NO_KEY, **notes: Any
-    ) -> None:
+    def replace(self, signatures: DataFrame, settings: IndexSettings, done_to: int = NO_KEY) -> None:
         """Swap in new contents. The old ones serve searches until the new are complete."""
-        describe = _description(settings, last_key, notes)
-        self.table.replace(signatures, ["db_index"], "shard", describe)
+        self.table.replace(signatures, _description(settings, done_to, self.table.properties))
         self.settings = settings
 
-    def append(self, signatures: DataFrame, **notes: Any) -> None:
-        if self.table.exists:
-            self.table.append(signatures, _description(self.settings, self.last_key, notes))
-        else:
-            self.replace(signatures, self.settings, **notes)
+    def append(self, signatures: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        self.table.append(signatures, _description(self.settings, self.last_key, notes or {}))
 
 
-def _description(settings: IndexSettings, last_key: int, notes: dict[str, Any]):
+def _description(settings: IndexSettings, done_to: int, notes: Mapping[str, Any]) -> Properties:
     def describe(written: DataFrame) -> dict[str, Any]:
-        greatest = written.agg(F.greatest(F.max("db_index"), F.lit(last_key))).first()[0]
-        return {**notes, "settings": asdict(settings), "last_key": greatest}
+        last_key = written.agg(F.greatest(F.max("db_index"), F.lit(done_to))).first()[0]
+        return {**notes, "settings": asdict(settings), "last_key": last_key}
 
     return describe

@@ -8,6 +8,7 @@ safe too; folders that the newest manifest does not name can be left to a retent
 
 from __future__ import annotations
 
+import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -26,15 +27,24 @@ Properties = Mapping[str, Any] | Callable[[DataFrame], Mapping[str, Any]] | None
 class StoredTable:
     """A table as it was when this object was made, plus the changes made through it.
 
-    Of two jobs that change a table at the same time, the slower fails and changes nothing.
+    The first write creates the table, with the given ``key`` and ``partition_by``; an existing
+    table remembers its own. Of two jobs that write at once, the slower fails and changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: str | None = None,
+    ):
         self.spark, self.path = spark, str(path)
         self.version = self._newest_version()
         self._manifest = {"folders": [], "properties": {}}
         if self.exists:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
+        self.key = self._manifest.get("key", list(key))
+        self.partition_by = self._manifest.get("partition_by", partition_by)
 
     @property
     def exists(self) -> bool:
@@ -45,66 +55,77 @@ class StoredTable:
         return self._manifest["properties"]
 
     @property
-    def n_folders(self) -> int:
-        return len(self._manifest["folders"])
+    def n_upserts(self) -> int:
+        """The writes that a reader has to merge in."""
+        return len(self._folders(upsert=True))
 
     def read(self, version_column: str | None = None) -> DataFrame:
         """The current rows, optionally with the number of the write that stored each."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = self._manifest["folders"]
-        rows = self._read_folders([folder for folder in folders if not folder.get("upsert")])
-        if upserts := [folder for folder in folders if folder.get("upsert")]:
-            rows = self._apply_upserts(rows, upserts)
+        rows = self._read_folders(self._folders(upsert=False))
+        if self.n_upserts:
+            rows = self._apply_upserts(rows)
         version = [F.col("_version").alias(version_column)] if version_column else []
         return rows.select(*self._schema.fieldNames(), *version)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-        properties: Properties = None,
-    ) -> None:
-        """Create the table, or drop it and start again, with these rows."""
-        layout = {"schema": rows.schema.jsonValue(), "key": list(key), "partition_by": partition_by}
-        self._commit({**layout, "folders": [], "properties": {}}, rows, properties)
+    def replace(self, rows: DataFrame, properties: Properties = None) -> None:
+        """Drop whatever the table holds and start again with these rows."""
+        rows = self._complete(rows)
+        layout = {"schema": rows.schema.json(), "key": self.key, "partition_by": self.partition_by}
+        self._commit({**layout, "folders": [], "properties": self._layout_notes()}, rows, properties)
 
     def append(self, rows: DataFrame, properties: Properties = None) -> None:
         """Add rows whose keys the table does not hold."""
-        self._commit(self._manifest, rows.select(self._schema.fieldNames()), properties)
+        if self.exists:
+            self._commit(self._manifest, self._conform(rows), properties)
+        else:
+            self.replace(rows, properties)
 
     def upsert(
-        self, rows: DataFrame, delete: Column | None = None, properties: Properties = None
+        self, rows: DataFrame, properties: Properties = None, delete: Column | None = None
     ) -> None:
         """Add or replace rows by key, and remove the keys of those that meet ``delete``.
 
         Only these rows are written, however large the table; reading merges them in.
         """
-        deleted = (F.lit(False) if delete is None else delete).alias("_deleted")
-        changes = rows.select(*self._schema.fieldNames(), deleted)
-        self._commit(self._manifest, changes, properties, upsert=True)
+        deleted = F.lit(False) if delete is None else delete
+        if self.exists:
+            changes = self._conform(rows, deleted.alias("_deleted"))
+            self._commit(self._manifest, changes, properties, upsert=True)
+        else:
+            self.replace(rows.where(~deleted), properties)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Let ``rows`` take the place of the given partitions, which may end up empty."""
-        rows = rows.select(self._schema.fieldNames())
-        self._commit(self._manifest, rows, None, replaces=list(partitions))
+        self._commit(self._manifest, self._conform(rows), None, replaces=list(partitions))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading has nothing left to merge."""
-        key, partition_by = self._manifest["key"], self.partition_by
-        rows = self.read()
-        if order := [*filter(None, [partition_by]), *key]:
-            rows = rows.repartitionByRange(*order)
-        self.replace(rows, key, partition_by, self.properties)
+        rows = self.read().repartitionByRange(*self._order) if self._order else self.read()
+        self.replace(rows, self.properties)
 
-    @property
-    def partition_by(self) -> str | None:
-        return self._manifest["partition_by"]
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """For subclasses: add the columns that follow from the others."""
+        return rows
+
+    def _layout_notes(self) -> dict[str, Any]:
+        """For subclasses: the properties that ``_complete`` depends on."""
+        return {}
+
+    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        return self._complete(rows).select(*self._schema.fieldNames(), *extra)
+
+    def _folders(self, upsert: bool) -> list[dict]:
+        return [each for each in self._manifest["folders"] if each.get("upsert", False) == upsert]
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._manifest["schema"])
+        return StructType.fromJson(json.loads(self._manifest["schema"]))
+
+    @property
+    def _order(self) -> list[str]:
+        return [self.partition_by, *self.key] if self.partition_by else self.key
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
@@ -123,10 +144,9 @@ class StoredTable:
     def _commit(self, base: dict, rows: DataFrame, properties: Properties, **notes: Any) -> None:
         version = self.version + 1
         name = f"write={version}-{uuid.uuid4().hex[:8]}"
-        partitions = list(filter(None, [base["partition_by"]]))
-        if order := [*partitions, *base["key"]]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{name}")
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
         if callable(properties):
             reader = self.spark.read.schema(rows.schema)
             properties = properties(reader.parquet(f"{self.path}/{name}"))
@@ -151,12 +171,12 @@ class StoredTable:
                 rows = rows.where(~(older & F.col(self.partition_by).isin(replaced)))
         return rows
 
-    def _apply_upserts(self, rows: DataFrame, upserts: list[dict]) -> DataFrame:
-        key, changes = self._manifest["key"], self._read_folders(upserts)
-        if len(upserts) > 1:
+    def _apply_upserts(self, rows: DataFrame) -> DataFrame:
+        changes = self._read_folders(self._folders(upsert=True))
+        if self.n_upserts > 1:
             newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
-            changes = changes.groupBy(*key).agg(newest).select("newest.*")
-        superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]
+            changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
+        superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
         superseded.append(F.col("old._version") < F.col("new._version"))
         untouched = rows.alias("old").join(changes.alias("new"), superseded, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")))

@@ -174,6 +174,14 @@ def bond_rows(smiles: str | None) -> list[tuple]:
     return [(a, b, atoms[a].bonds[b], b in atoms[a].ring_neighbours) for a, b in bond_list(atoms)]
 
 
+def heavy_atoms(smiles: str) -> int:
+    def count(piece: str) -> int:
+        tokens = [token for token in TOKEN.findall(piece) if token.isalpha() or token[0] == "["]
+        return sum(read_atom(token).element != "H" for token in tokens)
+
+    return max(map(count, smiles.split()[0].split(".")))
+
+
 def text_hash(*fields) -> int:
     return int(md5(",".join(map(str, fields)).encode()).hexdigest()[:8], 16)
 
@@ -209,6 +217,7 @@ def bits_text(smiles: str | None) -> str | None:
     return None if bits is None else ",".join(map(str, bits))
 
 
+@cache
 def fingerprint(smiles: str | None) -> bytes | None:
     bits = morgan_bits(smiles)
     return None if bits is None else sum(1 << bit for bit in bits).to_bytes(128, "little")
