@@ -39,7 +39,13 @@ def signature(
     negative = _negative_entries(seed, n_bits, signature_bits)
 
     def project(column: pa.Array) -> pa.Array:
-        matrix = 1 - 2 * bits.unpack(negative)[:, :signature_bits].astype(np.int16)
-        return bits.as_binary(bits.pack(bits.reduce_over_bits(bits.as_matrix(column), matrix) > 0))
+        # A sum exceeds 0 if fewer than half of its terms are -1. Most counts fit a byte.
+        matrix, is_negative = bits.as_matrix(column), bits.unpack(negative)[:, :signature_bits]
+        sizes, signatures = bits.popcount(matrix), np.empty((len(matrix), negative.shape[1]), np.uint8)
+        for rows, counter in ((sizes < 256, np.uint8), (sizes >= 256, np.uint16)):
+            if rows.any():
+                n_negative = bits.reduce_over_bits(matrix[rows], is_negative.astype(counter))
+                signatures[rows] = bits.pack(n_negative < ((sizes[rows, None] + 1) // 2).astype(counter))
+        return bits.as_binary(signatures)
 
     return batch_function("signature", project, "binary")(if_usable(fingerprint, n_bits))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +70,10 @@ class CellIndex:
                 cell, keys = members["cell"][0].as_py(), members["db_index"].to_numpy()
                 vectors = BitVectors(members["fingerprints"])
                 for query in (query for query in query_block if cell in query["cells"]):
-                    scores = vectors.tanimoto(query["query_fingerprint"])
-                    close = np.flatnonzero(scores >= min_score)
-                    if len(close):
-                        rows = close[lowest(-scores[close], keys[close], k)]
-                        yield {"query_id": query["query_id"], "db_index": keys[rows], "score": scores[rows]}
+                    rows, scores = vectors.at_least(query["query_fingerprint"], min_score)
+                    if len(rows):
+                        best = lowest(-scores, keys[rows], k)
+                        yield {"db_index": keys[rows[best]], "score": scores[best], **query}
 
         in_reach = self.table.read().where(F.col("cell").isin(probed))
         hits = scan(in_reach, queries, best_in_cells, "query_id bigint, db_index bigint, score double")

@@ -52,7 +52,8 @@ def popcount(matrix: np.ndarray) -> np.ndarray:
 
 def set_bits(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The (row, position) of every set bit, in ascending order."""
-    return np.divmod(np.flatnonzero(unpack(matrix).view(bool)), matrix.shape[1] * 8)
+    row = np.repeat(np.arange(len(matrix)), popcount(matrix))
+    return row, np.flatnonzero(unpack(matrix).view(bool)) - row * (matrix.shape[1] * 8)
 
 
 def reduce_over_bits(
@@ -104,6 +105,27 @@ def tanimoto(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return rounded_ratio(popcount(left & right), popcount(left | right))
 
 
+def unrounded(threshold: float) -> float:
+    """A bound below every similarity that rounds to a positive threshold or more."""
+    return max(threshold - 0.51 / SCORE_STEPS, 1e-9)
+
+
+def distance_limit(size_sum: np.ndarray, threshold: float) -> np.ndarray:
+    """The most bits in which two vectors with this many set bits between them may differ."""
+    return size_sum * ((1 - unrounded(threshold)) / (1 + unrounded(threshold)))
+
+
+def widest_distance(size: np.ndarray, threshold: float) -> np.ndarray:
+    """The most bits in which a vector of this size may differ from a partner of any size."""
+    return np.floor(size * (1 / unrounded(threshold) - 1))
+
+
+def sketch(matrix: np.ndarray) -> np.ndarray:
+    """Fold vectors onto two words by XOR, which can only shrink the distance between them."""
+    words = as_words(matrix)
+    return np.stack([np.bitwise_xor.reduce(words[:, half::2], axis=1) for half in (0, 1)], axis=1)
+
+
 class BitVectors:
     """A batch of vectors laid out word by word, to be compared with one vector after another."""
 
@@ -115,6 +137,19 @@ class BitVectors:
     def n_set(self) -> np.ndarray:
         return popcount(self.matrix)
 
+    @cached_property
+    def _sketches(self) -> np.ndarray:
+        return np.ascontiguousarray(sketch(self.matrix).T)
+
+    def at_least(self, other: bytes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that reach a score, and their scores. Sketches spare most rows the scoring."""
+        other, rows = np.frombuffer(other, np.uint8)[None], np.arange(len(self.matrix))
+        if threshold > 0:
+            low, high = np.bitwise_count(self._sketches ^ sketch(other).T)
+            rows = rows[low + high <= distance_limit(self.n_set + popcount(other), threshold)]
+        scores = tanimoto(self.matrix[rows], other)
+        return rows[scores >= threshold], scores[scores >= threshold]
+
     def overlap(self, other: bytes) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the number of bits set in both and in either."""
         common = self._count(np.bitwise_and, other)

@@ -25,6 +25,7 @@ from molspark.operators.scan import Query, scan, take
 DEFAULT_K = 20
 
 Measure = Callable[[BitVectors, bytes], np.ndarray]
+_RowsAndScores = tuple[np.ndarray, np.ndarray]
 
 
 def usable_compounds(compounds: DataFrame) -> DataFrame:
@@ -66,11 +67,13 @@ def top_k(
     """
     require_positive(k=k)
 
-    def best(scores: np.ndarray, keys: np.ndarray, query: Query) -> np.ndarray:
-        return lowest(-scores, keys, min(k, query.get("k", k)))
+    def best(vectors: BitVectors, keys: np.ndarray, query: Query) -> _RowsAndScores:
+        scores = measure(vectors, query["query_fingerprint"])
+        rows = lowest(-scores, keys, min(k, query.get("k", k)))
+        return rows, scores[rows]
 
     own_limit = ["k"] if "k" in queries.columns else []
-    hits = _hits(compounds, queries, own_limit, key, measure, best)
+    hits = _hits(compounds, queries, own_limit, key, best)
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), key], k)
     return ranked.where(F.col("rank") <= F.col("k")).drop("k") if own_limit else ranked
 
@@ -80,10 +83,10 @@ def above_threshold(
 ) -> DataFrame:
     """Every query and compound that score at least ``threshold``. Nothing is shuffled."""
 
-    def close(scores: np.ndarray, keys: np.ndarray, query: Query) -> np.ndarray:
-        return np.flatnonzero(scores >= threshold)
+    def close(vectors: BitVectors, keys: np.ndarray, query: Query) -> _RowsAndScores:
+        return vectors.at_least(query["query_fingerprint"], threshold)
 
-    return _hits(compounds, queries, [], key, BitVectors.tanimoto, close)
+    return _hits(compounds, queries, [], key, close)
 
 
 def fuse_by_campaign(compounds: DataFrame, queries: DataFrame, k: int = 100) -> DataFrame:
@@ -177,8 +180,7 @@ def _hits(
     queries: DataFrame,
     query_columns: list[str],
     key: str,
-    measure: Measure,
-    choose: Callable[[np.ndarray, np.ndarray, Query], np.ndarray],
+    choose: Callable[[BitVectors, np.ndarray, Query], _RowsAndScores],
 ) -> DataFrame:
     """The rows that ``choose`` picks from each block of compounds for each query."""
     queries = _query_vectors(queries, *query_columns)
@@ -188,10 +190,9 @@ def _hits(
     def compare(block: pa.RecordBatch, query_block: list[Query]):
         vectors, keys = BitVectors(block["fingerprints"]), block[key].to_numpy()
         for query in query_block:
-            scores = measure(vectors, query["query_fingerprint"])
-            rows = choose(scores, keys, query)
+            rows, scores = choose(vectors, keys, query)
             if len(rows):
-                yield {**query, **take(block, names, rows), "score": scores[rows]}
+                yield {**query, **take(block, names, rows), "score": scores}
 
     schema = StructType([*queries.drop("query_fingerprint").schema, *carried])
     return scan(usable_compounds(compounds), queries, compare, schema.add("score", "double"), key)

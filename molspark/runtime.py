@@ -114,7 +114,10 @@ def task_count(scanned: DataFrame) -> int:
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal a table with few input splits out to all cores. A large table is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if task_count(scanned) > cores else scanned.repartition(cores)
+    n_splits = scanned.rdd.getNumPartitions()
+    # Spark cuts small files into one split per core even if few of those hold a row group.
+    too_few = n_splits < cores or (n_splits == cores and scanned.inputFiles())
+    return scanned.repartition(cores) if too_few else scanned
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -23,7 +23,10 @@ _STANDARD_CSV = {"header": True, "escape": '"', **_KEEP_OUTER_SPACES}
 
 def vendor_field(value: ColumnOrName) -> Column:
     """A value as a vendor file can hold it: tabs and line breaks as spaces, empty as null."""
-    return empty_to_null(F.translate(value, "\t\r\n", "   "))
+    text = empty_to_null(value)
+    for separator in "\t\r\n":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def read_vendor_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
