@@ -49,7 +49,7 @@ def set_positions(fingerprint: ColumnOrName, n_bits: int = FINGERPRINT_BITS) ->
 
     def list_positions(column: pa.Array) -> pa.Array:
         row, position = bits.set_bits(bits.as_matrix(column))
-        return as_lists(row, position.astype(np.int32), np.ones(len(column), bool))
+        return as_lists(row, position.astype(np.int32), len(column))
 
     function = batch_function("set_positions", list_positions, "array<int>")
     return function(if_usable(fingerprint, n_bits))
@@ -62,7 +62,7 @@ def positions_text(fingerprint: ColumnOrName) -> Column:
         matrix = bits.as_matrix(column)
         row, position = bits.set_bits(matrix)
         names = pa.array(range(matrix.shape[1] * 8)).cast(pa.string())
-        return pc.binary_join(as_lists(row, names.take(position), np.ones(len(matrix), bool)), ",")
+        return pc.binary_join(as_lists(row, names.take(position), len(matrix)), ",")
 
     return batch_function("positions_text", list_positions, "string")(fingerprint)
 

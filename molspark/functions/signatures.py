@@ -21,8 +21,9 @@ SIGNATURE_SEED = 42
 @cache
 def _negative_entries(seed: int, n_bits: int, signature_bits: int) -> np.ndarray:
     """The matrix, packed: entry (i, j) is -1 if the eighth hex digit of MD5('seed:i:j') is odd."""
-    texts = (b"%d:%d:%d" % (seed, i, j) for i in range(n_bits) for j in range(signature_bits))
-    fourth_bytes = bytes(md5(text, usedforsecurity=False).digest()[3] for text in texts)
+    rows = [b"%d:%d:" % (seed, i) for i in range(n_bits)]
+    columns = [b"%d" % j for j in range(signature_bits)]
+    fourth_bytes = bytes([md5(i + j, usedforsecurity=False).digest()[3] for i in rows for j in columns])
     return bits.pack(np.frombuffer(fourth_bytes, np.uint8).reshape(n_bits, signature_bits) & 1)
 
 

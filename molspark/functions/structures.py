@@ -7,23 +7,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.functions.batches import batch_function
 from molspark.functions.fingerprints import FINGERPRINT_BITS
 from molspark.functions.keys import ColumnOrName
-from molspark.kernels import bits, identity, matching, morgan
+from molspark.kernels import bits, matching, morgan
 from molspark.kernels.arrays import as_lists, distinct_pairs
+from molspark.kernels.identity import Sameness
 from molspark.kernels.molecules import ELEMENTS, OK, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices, read_smiles
 
 MORGAN_RADIUS = 2
 N_ATOM_FEATURES = 384
 
-GraphView = Callable[[Molecules], Molecules]
-
 
 def structure_text(smiles: ColumnOrName) -> Column:
     """The text before the first space, tab or line break, which drops names and extensions."""
@@ -32,7 +30,7 @@ def structure_text(smiles: ColumnOrName) -> Column:
 
 def structure_status(smiles: ColumnOrName) -> Column:
     """'ok', 'empty' (also for null), 'syntax', or 'valence' for an overbonded unbracketed atom."""
-    status = _structure_function("structure_status", _statuses, "string")
+    status = _structure_function("structure_status", _statuses, "string", valid_only=False)
     return F.coalesce(status(smiles), F.lit("empty"))
 
 
@@ -63,7 +61,7 @@ def environment_codes(smiles: ColumnOrName, radius: int = MORGAN_RADIUS) -> Colu
 
     def codes(molecules: Molecules) -> pa.Array:
         row, code = distinct_pairs(*morgan.circular_codes(molecules, radius))
-        return as_lists(row, code, molecules.status == OK)
+        return as_lists(row, code, molecules.n_rows)
 
     return _structure_function("environment_codes", codes, "array<bigint>")(smiles)
 
@@ -75,7 +73,7 @@ def atom_features(smiles: ColumnOrName) -> Column:
         codes = morgan.widen_codes(molecules, morgan.atom_codes(molecules), 1)
         surroundings = len(ELEMENTS) + codes % (N_ATOM_FEATURES - len(ELEMENTS))
         both = np.stack([molecules.element, surroundings], axis=1).astype(np.int16)
-        return as_lists(np.repeat(molecules.row, 2), both.ravel(), molecules.status == OK)
+        return as_lists(np.repeat(molecules.row, 2), both.ravel(), molecules.n_rows)
 
     return _structure_function("atom_features", features, "array<smallint>")(smiles)
 
@@ -93,37 +91,33 @@ def contained_patterns(smiles: ColumnOrName, patterns: Mapping[str, str]) -> Col
         for number, fragment in enumerate(fragments):
             found[:, number] = matching.contains(molecules, fragment)
         row, pattern = np.nonzero(found)
-        return as_lists(row, names.take(pattern), molecules.status == OK)
+        return as_lists(row, names.take(pattern), molecules.n_rows)
 
     return _structure_function("contained_patterns", search, "array<string>")(smiles)
 
 
-def graph_keys(smiles: ColumnOrName, view: GraphView) -> Column:
-    """Invariant, form and size of the molecule or its scaffold; null if it has no atoms.
+def graph_keys(smiles: ColumnOrName, sameness: Sameness) -> Column:
+    """The invariant, quick form and size of a structure's graph, which may have no atoms.
 
     See ``molspark.kernels.identity`` for what the two keys promise.
     """
 
     def keys(molecules: Molecules) -> pa.Array:
-        graphs = view(molecules)
-        invariants, forms = identity.identify(graphs)
-        n_atoms = np.diff(graphs.first_atom).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [invariants, pa.array(forms, pa.binary()), n_atoms],
-            ["invariant", "form", "n_atoms"],
-            mask=pa.array(n_atoms == 0),
-        )
+        graphs = sameness.graphs_of(molecules)
+        invariants, forms = sameness.quick_keys(graphs)
+        columns = [invariants, pa.array(forms, pa.binary()), np.diff(graphs.first_atom).astype(np.int32)]
+        return pa.StructArray.from_arrays(columns, ["invariant", "form", "n_atoms"])
 
     schema = "struct<invariant: bigint, form: binary, n_atoms: int>"
     return _structure_function("graph_keys", keys, schema)(smiles)
 
 
-def exact_form(smiles: ColumnOrName, view: GraphView) -> Column:
+def exact_form(smiles: ColumnOrName, sameness: Sameness) -> Column:
     """A form of a valid structure that is the same for every spelling. Slow, so for few rows."""
 
     def forms(column: pa.Array) -> pa.Array:
-        graphs = (view(read_valid(text)) for text in column.to_pylist())
-        return pa.array(map(identity.exact_form, graphs), pa.binary())
+        graphs = (sameness.graphs_of(read_valid(text)) for text in column.to_pylist())
+        return pa.array(map(sameness.exact_form, graphs), pa.binary())
 
     return batch_function("exact_form", forms, "binary")(smiles)
 
@@ -142,14 +136,18 @@ def fingerprint_of(smiles: str) -> bytes:
 
 
 def _structure_function(
-    name: str, kernel: Callable[[Molecules], pa.Array], return_type: str
+    name: str, kernel: Callable[[Molecules], pa.Array], return_type: str, valid_only: bool = True
 ) -> Callable[..., Column]:
     """Apply a kernel to the distinct structures of each batch, so that copies cost nothing."""
 
     def apply(smiles: pa.Array) -> pa.Array:
         encoded = smiles.dictionary_encode()
-        results = [kernel(molecules) for _, molecules in read_in_slices(encoded.dictionary)]
-        return pa.concat_arrays(results).take(encoded.indices)
+        results, invalid = [], []
+        for _, molecules in read_in_slices(encoded.dictionary):
+            results.append(kernel(molecules))
+            invalid.append((molecules.status != OK) & valid_only)
+        distinct = encoded.indices.to_numpy()
+        return pa.concat_arrays(results).take(pa.array(distinct, mask=np.concatenate(invalid)[distinct]))
 
     return batch_function(name, apply, return_type)
 
@@ -169,4 +167,4 @@ def _fingerprints(molecules: Molecules, radius: int, n_bits: int) -> pa.Array:
     row, code = morgan.circular_codes(molecules, radius)
     flags = np.zeros((molecules.n_rows, n_bits), bool)
     flags[row, code % n_bits] = True
-    return pc.if_else(molecules.status == OK, bits.as_binary(bits.pack(flags)), None)
+    return bits.as_binary(bits.pack(flags))

@@ -20,14 +20,18 @@ from molspark.sources.stored_table import StoredTable
 
 
 def with_signatures(compounds: DataFrame, settings: IndexSettings) -> DataFrame:
-    """The usable compounds with ``shard`` and ``signature``, each shard in one task.
+    """The usable compounds with ``shard`` and ``signature``, the rows of a shard together.
 
-    Keys are unique, so no shard outgrows the shard size.
+    A table that is laid out by ``chunk`` has them together already and is not shuffled. Any other
+    is, and since keys are unique, no shard can outgrow the shard size.
     """
     usable = compounds.where(is_usable("fingerprints", settings.fingerprint_bits))
     shard = block_of("db_index", settings.shard_size).alias("shard")
-    by_shard = usable.select("db_index", shard, "fingerprints").repartition(task_count(compounds), "shard")
-    return by_shard.withColumn("signature", settings.signature("fingerprints"))
+    entries = usable.select("db_index", shard, "fingerprints")
+    if "chunk" not in compounds.columns:
+        n_tasks = task_count(compounds)
+        entries = entries.repartitionById(n_tasks, F.pmod("shard", F.lit(n_tasks)).cast("int"))
+    return entries.withColumn("signature", settings.signature("fingerprints"))
 
 
 def build_index(

@@ -51,11 +51,17 @@ def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np
     return packed >> 32, packed & 0xFFFFFFFF
 
 
-def classify(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct values; return each value's number and one position per number."""
-    order = np.argsort(values)
-    first = run_starts(values[order])
-    classes = np.empty(len(values), np.int64)
+def classify(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct hashes; return each hash's number and one position per number."""
+    # Sorting with the position in the low bits is much faster than argsort, and rarely differs.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(packed) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order, ordered = np.argsort(hashes), np.sort(hashes)
+    first = run_starts(ordered)
+    classes = np.empty(len(hashes), np.int64)
     classes[order] = np.cumsum(first) - 1
     return classes, order[first]
 
@@ -80,7 +86,7 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def as_lists(row: np.ndarray, values: np.ndarray, valid: np.ndarray) -> pa.ListArray:
-    """Gather values sorted by ``row`` into one list per row; rows not valid become null."""
-    offsets = offsets_of(np.bincount(row, minlength=len(valid))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~valid))
+def as_lists(row: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -> pa.ListArray:
+    """Gather values that are sorted by ``row`` into one list per row."""
+    offsets = offsets_of(np.bincount(row, minlength=n_rows)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)

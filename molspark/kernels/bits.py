@@ -65,7 +65,7 @@ def reduce_over_bits(
     A vector's result does not depend on the other vectors in the batch, not even by rounding.
     """
     n_bits, width = table.shape
-    padded = np.vstack([table, np.full(width, neutral, table.dtype)])
+    padded = np.ascontiguousarray(np.vstack([table, np.full(width, neutral, table.dtype)]))
     result = np.empty((len(matrix), width), table.dtype)
     counts = popcount(matrix)
     by_count = np.argsort(counts)

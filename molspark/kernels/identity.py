@@ -4,7 +4,7 @@ Atoms are coloured by their surroundings until no colour class splits any more (
 Leman). That gives two keys:
 
 * the *invariant*, the sum of the colours. Equal graphs have equal invariants.
-* the *form*, a digest of the graph with its atoms in colour order, after ties are broken by
+* the *form*, the graph or its digest with its atoms in colour order, after ties are broken by
   singling out one atom after another. Equal forms mean equal graphs.
 
 Tied atoms are nearly always symmetric, so that equal graphs also have equal forms. The rare
@@ -13,7 +13,8 @@ exceptions show as one invariant with several forms, and ``exact_form`` settles
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from hashlib import blake2b
 
 import numpy as np
@@ -25,6 +26,41 @@ _BOND_FACTOR = mix(np.arange(5)) | np.uint64(1)
 _ROW_BITS = np.uint64(24)
 
 
+@dataclass(frozen=True)
+class Sameness:
+    """A notion of "the same": which graph of a molecule counts, and how a form is written."""
+
+    graphs_of: Callable[[Molecules], Molecules]
+    # Gets the graphs with their atoms in canonical order.
+    write_forms: Callable[[Molecules], list[bytes]]
+
+    def quick_keys(self, graphs: Molecules) -> tuple[np.ndarray, list[bytes]]:
+        """The invariant and the form of every row."""
+        colours = _refine(graphs, mix(graphs.atom_label))
+        invariants = sum_runs(colours, graphs.first_atom).view(np.int64)
+        return invariants, self.write_forms(_in_order(graphs, _break_ties(graphs, colours)))
+
+    def exact_form(self, graph: Molecules) -> bytes:
+        """A form of a single graph that no spelling can change: every tie is broken every way.
+
+        Choices that lead to the same coloured graph are symmetric, so only one is followed.
+        """
+        states, forms = [_refine(graph, mix(graph.atom_label))], []
+        while states:
+            choices = {}
+            for colours in states:
+                tied = _first_tied_class(graph, colours)
+                if len(tied) == 0:
+                    forms += self.write_forms(_in_order(graph, colours))
+                for atom in tied:
+                    chosen = _refine(graph, _single_out(colours, [atom]))
+                    final = _break_ties(graph, chosen)
+                    choices[chosen.sum(), final.sum(), *digests(_in_order(graph, final))] = chosen
+            least = min((outcome[0] for outcome in choices), default=None)
+            states = [colours for outcome, colours in choices.items() if outcome[0] == least]
+        return min(forms)
+
+
 def whole_graphs(molecules: Molecules) -> Molecules:
     """The molecules with every bond type spelled out."""
     return replace(molecules, written_type=molecules.bond_type)
@@ -45,32 +81,26 @@ def scaffold_graphs(molecules: Molecules) -> Molecules:
     return replace(whole_graphs(molecules), n_h=zeros, charge=zeros, isotope=zeros).keep_atoms(keep)
 
 
-def identify(graphs: Molecules) -> tuple[np.ndarray, list[bytes]]:
-    """The invariant and the form of every row."""
-    colours = _refine(graphs, mix(graphs.atom_label))
-    invariants = sum_runs(colours, graphs.first_atom).view(np.int64)
-    return invariants, _digests(graphs, _break_ties(graphs, colours), graphs.atom_label)
+def digests(graphs: Molecules) -> list[bytes]:
+    """A digest of each row's atom labels and bonds, as they are numbered."""
+    bonds = np.sort(graphs.atom_a << 33 | (graphs.atom_b - graphs.atom_a) << 3 | graphs.written_type)
+    bond_row = graphs.row[bonds >> 33]
+    # Bonds are made negative, so that none can be taken for an atom label.
+    bonds, labels = ~(bonds - (graphs.first_atom[bond_row] << 33)), graphs.atom_label
+    atom_at = graphs.first_atom.tolist()
+    bond_at = offsets_of(np.bincount(bond_row, minlength=graphs.n_rows)).tolist()
+    return [
+        blake2b(labels[a0:a1].tobytes() + bonds[b0:b1].tobytes(), digest_size=20).digest()
+        for a0, a1, b0, b1 in zip(atom_at, atom_at[1:], bond_at, bond_at[1:])
+    ]
+
 
+SAME_MOLECULE = Sameness(whole_graphs, digests)
+SAME_SCAFFOLD = Sameness(scaffold_graphs, digests)
 
-def exact_form(graph: Molecules) -> bytes:
-    """A form of a single molecule that no spelling can change: every tie is broken every way.
 
-    Choices that lead to the same coloured graph are symmetric, so only one of them is followed.
-    """
-    states, forms = [_refine(graph, mix(graph.atom_label))], []
-    while states:
-        choices = {}
-        for colours in states:
-            tied = _first_tied_class(graph, colours)
-            if len(tied) == 0:
-                forms += _digests(graph, colours, graph.atom_label)
-            for atom in tied:
-                chosen = _refine(graph, _single_out(colours, [atom]))
-                final = _break_ties(graph, chosen)
-                choices[int(chosen.sum()), *_digests(graph, final, final)] = chosen
-        least = min((total for total, _ in choices), default=None)
-        states = [colours for (total, _), colours in choices.items() if total == least]
-    return min(forms)
+def _in_order(graphs: Molecules, colours: np.ndarray) -> Molecules:
+    return graphs.take_atoms(np.argsort(_sort_key(graphs, colours)))
 
 
 def _sort_key(graphs: Molecules, colours: np.ndarray) -> np.ndarray:
@@ -124,21 +154,3 @@ def _break_ties(graphs: Molecules, colours: np.ndarray) -> np.ndarray:
         graphs, atoms = graphs.keep_atoms(has_tie), atoms[has_tie]
         colours[atoms] = _refine(graphs, marked[has_tie])
     return colours
-
-
-def _digests(graphs: Molecules, colours: np.ndarray, labels: np.ndarray) -> list[bytes]:
-    """Digest each row's labels and bonds, with its atoms numbered in colour order."""
-    order = np.argsort(_sort_key(graphs, colours))
-    number = np.empty_like(order)
-    number[order] = np.arange(len(order))
-    a, b = number[graphs.atom_a], number[graphs.atom_b]
-    bonds = np.sort(np.minimum(a, b) << 33 | np.abs(a - b) << 3 | graphs.written_type)
-    bond_row = graphs.row[bonds >> 33]
-    # Bonds are made negative, so that none can be taken for an atom label.
-    bonds, labels = ~(bonds - (graphs.first_atom[bond_row] << 33)), labels[order]
-    atom_at = graphs.first_atom.tolist()
-    bond_at = offsets_of(np.bincount(bond_row, minlength=graphs.n_rows)).tolist()
-    return [
-        blake2b(labels[a0:a1].tobytes() + bonds[b0:b1].tobytes(), digest_size=20).digest()
-        for a0, a1, b0, b1 in zip(atom_at, atom_at[1:], bond_at, bond_at[1:])
-    ]

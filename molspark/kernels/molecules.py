@@ -116,13 +116,19 @@ class Molecules:
 
     def keep_atoms(self, keep: np.ndarray) -> Molecules:
         """The same rows, with only the marked atoms and the bonds among them."""
-        number = np.cumsum(keep) - 1
-        bonds = keep[self.atom_a] & keep[self.atom_b]
+        return self.take_atoms(np.flatnonzero(keep))
+
+    def take_atoms(self, atoms: np.ndarray) -> Molecules:
+        """The listed atoms, numbered in that order, which must keep the order of the rows."""
+        number = np.full(self.n_atoms, -1)
+        number[atoms] = np.arange(len(atoms))
+        a, b = number[self.atom_a], number[self.atom_b]
+        bonds = np.flatnonzero((a >= 0) & (b >= 0))
         return replace(
             self,
-            **{name: getattr(self, name)[keep] for name in ATOM_COLUMNS},
-            atom_a=number[self.atom_a[bonds]],
-            atom_b=number[self.atom_b[bonds]],
+            **{name: getattr(self, name)[atoms] for name in ATOM_COLUMNS},
+            atom_a=np.minimum(a, b)[bonds],
+            atom_b=np.maximum(a, b)[bonds],
             written_type=self.written_type[bonds],
         )
 

@@ -1,21 +1,54 @@
 """Circular atom environments (Rogers and Hahn, "Extended-Connectivity Fingerprints", 2010).
 
 An environment's code is the first 32 bits of the MD5 of a short text that describes it. A
-library repeats few environments many times, so each distinct one in a batch is hashed once.
+library repeats few environments many times, so the text is made only for those not seen lately.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Iterator
 from hashlib import md5
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from molspark.kernels.arrays import classify, distinct_pairs, expand_runs, mix, offsets_of, sum_runs
+from molspark.kernels.arrays import (
+    as_lists,
+    classify,
+    distinct_pairs,
+    expand_runs,
+    mix,
+    offsets_of,
+    sum_runs,
+)
 from molspark.kernels.molecules import ELEMENTS, Molecules
 
 
+class _RecentCodes(threading.local):
+    """A fixed-size cache of codes, addressed by a cheap 64-bit hash of the environment."""
+
+    def __init__(self, n_slots: int = 1 << 19):
+        self._hash_and_code = np.zeros((n_slots, 2), np.int64)
+
+    def look_up(self, hashes: np.ndarray, describe: Callable[[np.ndarray], pa.Array]) -> np.ndarray:
+        """The code for each hash. ``describe`` gives the texts at the positions that need one."""
+        signed = hashes.view(np.int64)
+        slots = signed & len(self._hash_and_code) - 1
+        known, codes = self._hash_and_code.take(slots, axis=0).T.copy()
+        missed = np.flatnonzero(known != signed)
+        kind, example = classify(hashes[missed])
+        fresh = missed[example]
+        codes[missed] = _hash_texts(describe(fresh))[kind]
+        self._hash_and_code[slots[fresh]] = np.stack([signed[fresh], codes[fresh]], axis=1)
+        return codes
+
+
+_recent_codes = _RecentCodes()
+
+
 def circular_codes(molecules: Molecules, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """The (row, code) pairs that make up each row's fingerprint, with repeats.
 
@@ -25,18 +58,13 @@ def circular_codes(molecules: Molecules, radius: int) -> tuple[np.ndarray, np.nd
     codes = atom_codes(molecules)
     if radius == 0:
         return molecules.row, codes
-    offsets, _, _, covered = molecules.adjacency
-    bonded = np.flatnonzero(np.diff(offsets))
-    bond_hash = mix(np.arange(len(molecules.atom_a)))
-    wider, bond_sets, ranked = codes, [], []
+    bonded = np.flatnonzero(np.diff(molecules.adjacency.offsets))
+    wider, ranked = codes, []
     for step in range(1, radius + 1):
-        if step > 1:
-            offsets, covered = _neighbours_bond_sets(molecules, offsets, covered)
         wider = widen_codes(molecules, wider, step)
-        bond_sets.append(sum_runs(bond_hash[covered], offsets)[bonded])
         ranked.append(step << 32 | wider[bonded])
 
-    bond_set, example = classify(np.concatenate(bond_sets))
+    bond_set, example = classify(_bond_set_hashes(molecules, radius).take(bonded, axis=1).ravel())
     lowest = np.full(len(example), np.iinfo(np.int64).max)
     np.minimum.at(lowest, bond_set, np.concatenate(ranked))
     row = np.tile(molecules.row[bonded], radius)[example]
@@ -47,34 +75,62 @@ def atom_codes(molecules: Molecules) -> np.ndarray:
     """Hash '0,element,heavy_degree,n_h,charge,isotope,in_ring' for every atom."""
     in_ring = molecules.in_ring.astype(np.int64)
     numbers = [molecules.heavy_degree, molecules.n_h, molecules.charge, molecules.isotope, in_ring]
+
+    def describe(atoms: np.ndarray) -> pa.Array:
+        symbols = pa.array(ELEMENTS).take(molecules.element[atoms])
+        fields = [_decimal(column[atoms]) for column in numbers]
+        return pc.binary_join_element_wise("0", symbols, *fields, ",")
+
     placement = (molecules.heavy_degree << 1 | in_ring).astype(np.uint64)
-    kind, example = classify(mix(molecules.atom_label) + placement)
-    symbols = pa.array(ELEMENTS).take(molecules.element[example])
-    fields = [_decimal(column[example]) for column in numbers]
-    return _hash_texts(pc.binary_join_element_wise("0", symbols, *fields, ","))[kind]
+    return _recent_codes.look_up(mix(mix(molecules.atom_label) + placement), describe)
 
 
 def widen_codes(molecules: Molecules, codes: np.ndarray, step: int) -> np.ndarray:
     """Hash 'step,own code,type:code,...' over each atom's neighbours in numeric order."""
     offsets, _, neighbour, bond = molecules.adjacency
     seen = molecules.bond_type[bond].astype(np.int64) << 32 | codes[neighbour]
-    kind, example = classify(mix(codes) + sum_runs(mix(seen), offsets))
-
-    owner, position = expand_runs(offsets, example)
-    seen = np.sort(owner << 35 | seen[position]) & (1 << 35) - 1
-    pairs = pc.binary_join_element_wise(_decimal(seen >> 32), _decimal(seen & 0xFFFFFFFF), ":")
-    lists = pa.LargeListArray.from_arrays(offsets_of(np.diff(offsets)[example]), pairs)
-    own, around = _decimal(codes[example]), pc.binary_join(lists, ",")
-    return _hash_texts(pc.binary_join_element_wise(str(step), own, around, ","))[kind]
-
-
-def _neighbours_bond_sets(
-    molecules: Molecules, offsets: np.ndarray, covered: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give each atom the union of its neighbours' bond sets, which includes its own bonds."""
-    link, position = expand_runs(offsets, molecules.adjacency.neighbour)
-    atom, covered = distinct_pairs(molecules.adjacency.atom[link], covered[position])
-    return offsets_of(np.bincount(atom, minlength=molecules.n_atoms)), covered
+
+    def describe(atoms: np.ndarray) -> pa.Array:
+        owner, position = expand_runs(offsets, atoms)
+        ordered = np.sort(owner << 35 | seen[position])
+        types, others = _decimal(ordered >> 32 & 7), _decimal(ordered & 0xFFFFFFFF)
+        pairs = as_lists(owner, pc.binary_join_element_wise(types, others, ":"), len(atoms))
+        own, around = _decimal(codes[atoms]), pc.binary_join(pairs, ",")
+        return pc.binary_join_element_wise(str(step), own, around, ",")
+
+    return _recent_codes.look_up(mix(step << 35 | codes) + sum_runs(mix(seen), offsets), describe)
+
+
+def _bond_set_hashes(molecules: Molecules, radius: int) -> np.ndarray:
+    """For each step and atom, a hash of the bonds covered: at first its own, then its neighbours'.
+
+    In a molecule of up to 64 bonds, such a set is the bits of one word.
+    """
+    offsets, atom, neighbour, bond = molecules.adjacency
+    bit = np.empty(len(molecules.atom_a), np.uint64)
+    bit[bond[atom < neighbour]] = 1 << (np.arange(len(bit), dtype=np.uint64) & 63)
+    covered = np.zeros((radius, molecules.n_atoms), np.uint64)
+    covered[0] = sum_runs(bit[bond], offsets)
+    bonded = np.flatnonzero(np.diff(offsets))
+    for before, after in pairwise(covered):
+        after[bonded] = np.bitwise_or.reduceat(before[neighbour], offsets[bonded])
+    hashes = mix(covered) + mix(mix(np.arange(molecules.n_rows)))[molecules.row]
+
+    large = (np.diff(offsets[molecules.first_atom]) > 2 * 64)[molecules.row]
+    if large.any():
+        hashes[:, large] = list(_listed_bond_set_hashes(molecules.keep_atoms(large), radius))
+    return hashes
+
+
+def _listed_bond_set_hashes(molecules: Molecules, radius: int) -> Iterator[np.ndarray]:
+    """The same for molecules of any size, with each set as a sorted run of bond numbers."""
+    offsets, atom, neighbour, covered = molecules.adjacency
+    for step in range(radius):
+        if step:
+            link, position = expand_runs(offsets, neighbour)
+            owner, covered = distinct_pairs(atom[link], covered[position])
+            offsets = offsets_of(np.bincount(owner, minlength=molecules.n_atoms))
+        yield sum_runs(mix(covered), offsets)
 
 
 def _decimal(numbers: np.ndarray) -> pa.Array:

@@ -1,0 +1,118 @@
+"""One standard SMILES spelling per molecule, with aromatic rings perceived."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from itertools import count, pairwise
+
+import numpy as np
+
+from molspark.kernels.arrays import expand_runs
+from molspark.kernels.identity import Sameness, whole_graphs
+from molspark.kernels.molecules import AROMATIC, BOND_ORDER, DOUBLE, ELEMENTS, Molecules
+from molspark.kernels.smiles import implied_hydrogens
+
+# The valence electrons of the elements that can be written as aromatic.
+VALENCE_ELECTRONS = {"B": 3, "C": 4, "N": 5, "O": 6, "P": 5, "S": 6, "As": 5, "Se": 6}
+# Large enough for the rim of two fused rings, as in azulene.
+LARGEST_AROMATIC_RING = 10
+
+_ELECTRONS = np.array([VALENCE_ELECTRONS.get(symbol, 0) for symbol in ELEMENTS])
+
+
+def perceive_aromaticity(molecules: Molecules) -> Molecules:
+    """Make the rings with 4n + 2 pi electrons aromatic, beside those that were written so."""
+    graphs, in_ring = whole_graphs(molecules), molecules.bond_in_ring
+    aromatic = graphs.aromatic | _in_hueckel_rings(graphs, _pi_electrons(graphs, in_ring))
+    inside = in_ring & aromatic[graphs.atom_a] & aromatic[graphs.atom_b]
+    bond_type = np.where(inside, AROMATIC, graphs.written_type)
+    return replace(graphs, aromatic=graphs.sum_over_bonds(inside) > 0, written_type=bond_type)
+
+
+def write_smiles(graphs: Molecules) -> list[bytes | None]:
+    """Spell each row, visiting atoms in their order; None if over 99 rings are open at once."""
+    offsets, atom, neighbour, bond = graphs.adjacency
+    order = np.argsort(atom << 32 | neighbour)
+    unmarked = replace(graphs, written_type=np.zeros_like(graphs.written_type)).bond_type
+    shown = np.where(graphs.written_type == unmarked, 0, graphs.written_type)[bond[order]]
+    links = list(zip(neighbour[order].tolist(), np.array(["", "-", "=", "#", ":"])[shown].tolist()))
+    bonds = [links[start:stop] for start, stop in pairwise(offsets.tolist())]
+    texts = _atom_texts(graphs)
+    ends_first = np.lexsort((np.diff(offsets), graphs.row)).tolist()
+    return [
+        _spell(ends_first[start:stop], texts, bonds)
+        for start, stop in pairwise(graphs.first_atom.tolist())
+    ]
+
+
+SAME_STANDARD_SPELLING = Sameness(perceive_aromaticity, write_smiles)
+
+
+def _pi_electrons(graphs: Molecules, in_ring: np.ndarray) -> np.ndarray:
+    """What each atom gives to a flat ring, or -1 if it cannot be part of one."""
+    electrons = np.where(_ELECTRONS[graphs.element] > 0, _ELECTRONS[graphs.element] - graphs.charge, 0)
+    links = np.diff(graphs.adjacency.offsets) + graphs.n_h
+    extra_order = graphs.sum_over_bonds(BOND_ORDER[graphs.written_type] - 1)
+    ring_double = graphs.sum_over_bonds(in_ring & (graphs.written_type == DOUBLE))
+    # An atom with two links keeps a lone pair in the plane of the ring.
+    left_over = electrons - links - 2 * (links == 2)
+    flat = (links <= 3) & (extra_order == ring_double) & (left_over <= 2)
+    shares_one = (ring_double == 1) | graphs.aromatic
+    return np.where(flat & np.where(left_over == 1, shares_one, ring_double == 0), left_over, -1)
+
+
+def _in_hueckel_rings(graphs: Molecules, electrons: np.ndarray) -> np.ndarray:
+    """Grow paths of flat atoms from their lowest one, and test those that close."""
+    offsets, _, neighbour, _ = graphs.adjacency
+    found = np.zeros(graphs.n_atoms, bool)
+    paths = np.flatnonzero(electrons >= 0)[None]
+    for length in range(1, LARGEST_AROMATIC_RING + 1):
+        path, position = expand_runs(offsets, paths[-1])
+        paths, step = paths[:, path], neighbour[position]
+        rings = paths[:, (step == paths[0]) & (length > 2)]
+        found[rings[:, electrons[rings].sum(axis=0) % 4 == 2]] = True
+        onward = (electrons[step] >= 0) & (step > paths[0]) & (paths != step).all(axis=0)
+        paths = np.vstack([paths[:, onward], step[onward]])
+    return found
+
+
+def _atom_texts(graphs: Molecules) -> list[str]:
+    symbols = np.array([ELEMENTS, [symbol.lower() for symbol in ELEMENTS]])
+    texts = symbols[graphs.aromatic.astype(int), graphs.element].tolist()
+    unusual = (graphs.n_h != implied_hydrogens(graphs)) | (graphs.charge != 0) | (graphs.isotope != 0)
+    for atom in np.flatnonzero(unusual):
+        n_h, charge = graphs.n_h[atom], graphs.charge[atom]
+        hydrogens = "H" * n_h if n_h < 2 else f"H{n_h}"
+        signs = f"{charge:+d}" if abs(charge) > 1 else "+" * charge + "-" * -charge
+        texts[atom] = f"[{graphs.isotope[atom] or ''}{texts[atom]}{hydrogens}{signs}]"
+    return texts
+
+
+def _spell(roots: list[int], texts: list[str], bonds: list[list[tuple[int, str]]]) -> bytes | None:
+    """Walk each piece depth first. ``words`` has the text that each atom visited so far opens."""
+    place: dict[int, int] = {}
+    pieces = []
+    for root in (root for root in roots if root not in place):
+        words, last_child, used_until, waiting = [], {}, {}, [(root, -1, "")]
+        while waiting:
+            atom, parent, symbol = waiting.pop()
+            if atom in place:
+                continue
+            here = place[atom] = len(words)
+            if parent in last_child:
+                words[last_child[parent]] = "(" + words[last_child[parent]]
+                words[-1] += ")"
+            last_child[parent] = here
+            words.append(symbol + texts[atom])
+            for other, symbol in bonds[atom]:
+                if other not in place:
+                    waiting.append((other, atom, symbol))
+                elif other != parent:
+                    number = next(n for n in count(1) if used_until.get(n, -1) < place[other])
+                    if number > 99:
+                        return None
+                    used_until[number], label = here, f"%{number}" if number > 9 else str(number)
+                    words[place[other]] += label
+                    words[here] += symbol + label
+        pieces.append("".join(words))
+    return ".".join(sorted(pieces, key=lambda piece: (-len(piece), piece))).encode()

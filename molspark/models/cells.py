@@ -19,7 +19,7 @@ from molspark.operators.search import usable_compounds
 
 _SEED_ROWS_PER_CELL = 128
 _MAX_SEED_ROWS = 100_000
-_SEED_STEPS = 10
+_SEED_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Cells(ArrayModel):
 
 
 def learn_cells(
-    compounds: DataFrame, n_cells: int = 32, max_passes: int = 20, tolerance: float = 0.002
+    compounds: DataFrame, n_cells: int = 32, max_passes: int = 20, tolerance: float = 0.01
 ) -> Cells:
     """Run k-means over all compounds until a pass saves less than ``tolerance`` of the cost.
 

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molspark.functions.fingerprints import tanimoto
-from molspark.functions.keys import has_text
+from molspark.functions.keys import empty_to_null, has_text
 from molspark.functions.structures import morgan_fingerprint
 from molspark.operators.joins import lookup_join, narrow_to
 from molspark.operators.ordering import rank_within, top_per_group
 from molspark.operators.search import DEFAULT_K
-from molspark.runtime import materialize, stage
-
-# What became of a hit, from the closest match with the current library to none.
-_FATES = ("listed", "renamed", "changed", "gone")
+from molspark.runtime import materialize, run_together, stage
 
 
 def rescore_hits(hits: DataFrame) -> DataFrame:
@@ -38,36 +35,27 @@ def merge_hits(hits: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def recheck_hits(hits: DataFrame, library: DataFrame) -> DataFrame:
     """Say whether each distinct hit is still 'listed', or 'renamed', 'changed' or 'gone'.
 
-    Each side offers its rows under three keys: id and structure, structure alone, and id alone.
-    One pass over the library and one join then answer all three questions.
+    The library is reduced to one row per key before each join, so its repeats multiply nothing.
     """
-    match = ["fate", "match_id", "match_smiles"]
-    asked = hits.select("export_id", "id", "smiles", F.inline_outer(_match_keys()))
-    offered = library.where(has_text("id")).select("id", F.inline(_match_keys()))
-    offered = narrow_to(offered, stage(asked.select(match).distinct()), match)
-    offers = offered.groupBy(match).agg(F.min("id").alias("current_id"))
-
-    answer = F.when(F.col("current_id").isNotNull(), F.struct("fate", "current_id"))
-    status = F.lit(list(_FATES))[F.coalesce("best.fate", F.lit(_FATES.index("gone")))]
-    current_id = F.when(status.isin("listed", "renamed"), F.col("best.current_id"))
-    return (
-        lookup_join(asked, offers, match, "left")
-        .groupBy("export_id", "id", "smiles")
-        .agg(F.min(answer).alias("best"))
-        .select("export_id", "id", "smiles", status.alias("status"), current_id.alias("current_id"))
+    asked = stage(hits.select("export_id", "id", "smiles").distinct())
+    offers = library.where(has_text("id")).select("id", empty_to_null("smiles").alias("smiles"))
+    same_id = narrow_to(offers, asked, ["id"]).distinct().withColumn("listed", F.lit(True))
+    same_structure = narrow_to(offers, asked, ["smiles"]).groupBy("smiles")
+    listings, smallest_ids = run_together(
+        hits.sparkSession,
+        lambda: stage(same_id),
+        lambda: stage(same_structure.agg(F.min("id").alias("smallest_id"))),
     )
-
-
-def _match_keys() -> Column:
-    """Empty text matches nothing, so it is free to stand for 'any' here."""
-
-    def key(fate: str, *names: str) -> Column:
-        parts = [
-            (F.col(name) if name in names else F.lit("")).alias(f"match_{name}")
-            for name in ("id", "smiles")
-        ]
-        complete = has_text(names[0]) & has_text(names[-1])
-        return F.when(complete, F.struct(F.lit(_FATES.index(fate)).alias("fate"), *parts))
-
-    keys = F.array(key("listed", "id", "smiles"), key("renamed", "smiles"), key("changed", "id"))
-    return F.array_compact(keys)
+    known_ids = listings.frame.select("id", F.col("listed").alias("id_known")).distinct()
+
+    checked = lookup_join(asked.frame, listings, ["id", "smiles"], "left")
+    checked = lookup_join(checked, smallest_ids, ["smiles"], "left")
+    checked = lookup_join(checked, known_ids, ["id"], "left")
+    status = (
+        F.when(F.col("listed"), "listed")
+        .when(F.col("smallest_id").isNotNull(), "renamed")
+        .when(F.col("id_known"), "changed")
+        .otherwise("gone")
+    )
+    current_id = F.when(F.col("listed"), F.col("id")).otherwise(F.col("smallest_id"))
+    return checked.select(*asked.frame.columns, status.alias("status"), current_id.alias("current_id"))

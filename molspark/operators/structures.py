@@ -15,16 +15,16 @@ from molspark.functions.batches import Batches, evaluated_once, map_batches
 from molspark.functions.fingerprints import FINGERPRINT_BITS
 from molspark.functions.structures import (
     MORGAN_RADIUS,
-    GraphView,
     contained_patterns,
     environment_codes,
     exact_form,
     graph_keys,
     morgan_fingerprint,
 )
-from molspark.kernels.identity import scaffold_graphs, whole_graphs
+from molspark.kernels.identity import SAME_MOLECULE, SAME_SCAFFOLD, Sameness
 from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
+from molspark.kernels.spelling import SAME_STANDARD_SPELLING
 from molspark.operators.joins import lookup_join
 from molspark.runtime import materialize, spread, stage
 
@@ -81,14 +81,14 @@ def find_substructures(records: DataFrame, patterns: Mapping[str, str]) -> DataF
     return records.withColumn("pattern", F.explode(contained_patterns("smiles", patterns)))
 
 
-def with_identity(records: DataFrame, view: GraphView) -> DataFrame:
+def with_identity(records: DataFrame, sameness: Sameness) -> DataFrame:
     """Add ``form``, equal just for isomorphic graphs, and ``n_atoms``; drop rows without atoms.
 
     One pass gives every row a quick form. Grouping by invariant then shows the few forms that
     might still be one graph, and only those get the exhaustive one.
     """
-    keyed = records.withColumn("graph", evaluated_once(graph_keys("smiles", view)))
-    keyed = materialize(keyed.where(F.col("graph").isNotNull()).select(*records.columns, "graph.*"))
+    keyed = records.withColumn("graph", evaluated_once(graph_keys("smiles", sameness)))
+    keyed = materialize(keyed.where(F.col("graph.n_atoms") > 0).select(*records.columns, "graph.*"))
     doubtful = stage(
         keyed.groupBy("invariant")
         .agg((F.min("form") != F.max("form")).alias("several_forms"))
@@ -100,7 +100,7 @@ def with_identity(records: DataFrame, view: GraphView) -> DataFrame:
             .groupBy("form")
             .agg(F.min("smiles").alias("smiles"))
         )
-        exact = spread(examples).select("form", exact_form("smiles", view).alias("exact"))
+        exact = spread(examples).select("form", exact_form("smiles", sameness).alias("exact"))
         keyed = lookup_join(keyed, exact, ["form"], "left")
         keyed = keyed.withColumn("form", F.coalesce("exact", "form"))
     return keyed.select(*records.columns, "form", "n_atoms")
@@ -108,23 +108,23 @@ def with_identity(records: DataFrame, view: GraphView) -> DataFrame:
 
 def group_same_molecules(library: DataFrame) -> DataFrame:
     """For each valid record, the first line and the number of records of the same molecule."""
-    records = with_identity(library.select("line_no", "smiles"), whole_graphs).drop("smiles")
-    repeated = (
-        records.groupBy("form")
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    return lookup_join(records, repeated, ["form"], "left").select(
-        "line_no",
-        F.coalesce("first_line", "line_no").alias("first_line"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    return _with_groups(library, SAME_MOLECULE).drop("form")
+
+
+def standardize(library: DataFrame) -> DataFrame:
+    """The same after perceiving aromatic rings, with one ``standard_smiles`` for each group.
+
+    Fingerprints of the standard spelling no longer depend on how a vendor draws its rings. Like
+    them, it leaves out stereo marks.
+    """
+    groups = _with_groups(library, SAME_STANDARD_SPELLING)
+    return groups.withColumn("standard_smiles", F.col("form").cast("string")).drop("form")
 
 
 def group_scaffolds(library: DataFrame) -> DataFrame:
     """One row per ring framework (Bemis and Murcko, 1996), with its records and series."""
     return (
-        with_identity(library.select("line_no", "series", "smiles"), scaffold_graphs)
+        with_identity(library.select("line_no", "series", "smiles"), SAME_SCAFFOLD)
         .groupBy("form", "n_atoms")
         .agg(
             F.min("line_no").alias("first_line"),
@@ -165,6 +165,21 @@ def count_collisions(
     )
 
 
+def _with_groups(library: DataFrame, sameness: Sameness) -> DataFrame:
+    records = with_identity(library.select("line_no", "smiles"), sameness).select("line_no", "form")
+    repeated = (
+        records.groupBy("form")
+        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    return lookup_join(records, repeated, ["form"], "left").select(
+        "line_no",
+        F.coalesce("first_line", "line_no").alias("first_line"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        "form",
+    )
+
+
 def _extract(records: DataFrame, key: str, extractor: _Extractor, columns: str) -> DataFrame:
     schema = StructType([records.schema[key], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)

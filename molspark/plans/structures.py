@@ -72,6 +72,12 @@ def same_molecule_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return structures.group_same_molecules(_records(spark, data_dir))
 
 
+def standardize_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one spelling per molecule, whether its rings come aromatic or with double bonds."""
+    standard = structures.standardize(_records(spark, data_dir))
+    return write_table(standard, work_folder(spark, "standardize_structures"))
+
+
 def scaffold_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records and series of each ring framework, to show which ones dominate."""
     return structures.group_scaffolds(_records(spark, data_dir, "series"))

@@ -21,7 +21,7 @@ from molspark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The most that is ever broadcast. Every join that broadcasts has another way beyond it.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD = 32
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

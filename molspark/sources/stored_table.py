@@ -89,7 +89,7 @@ class StoredTable:
 
         Only these rows are written, however large the table; reading merges them in.
         """
-        deleted = F.lit(False) if delete is None else delete
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         if self.exists:
             changes = self._conform(rows, deleted.alias("_deleted"))
             self._commit(self._manifest, changes, properties, upsert=True)

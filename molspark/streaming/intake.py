@@ -38,10 +38,11 @@ class DeliveryIntake(StreamJob):
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch)
         new_headers = headers = stage(read_headers(lines))
-        to_read = lines
+        to_read = lines.withColumn("waited", F.lit(False))
         if self.quarantine.exists:
             waiting = self.quarantine.read().where(~F.col("header_seen")).select(lines.columns)
-            to_read = lines.unionByName(lookup_join(waiting, new_headers, ["delivery_id"], "semi"))
+            released = lookup_join(waiting, new_headers, ["delivery_id"], "left_semi")
+            to_read = to_read.unionByName(released.withColumn("waited", F.lit(True)))
             headers = self.headers.read().union(new_headers.frame).distinct()
         parsed, ok = materialize(apply_headers(to_read, headers)), F.col("status") == "ok"
 
@@ -53,8 +54,7 @@ class DeliveryIntake(StreamJob):
             lambda: upsert_once(self.tally, self._new_tallies(lines, records), batch_id),
         )
         # Last, so that a repeat of this batch finds the same lines waiting.
-        released = parsed.where(ok).join(lines, LINE_KEY, "left_anti")
-        changed = parsed.where(~ok).unionByName(released).drop("id", "smiles")
+        changed = parsed.where(~ok | F.col("waited")).drop("id", "smiles", "waited")
         upsert_once(self.quarantine, changed, batch_id, delete=ok)
 
     def _new_tallies(self, lines: DataFrame, records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from molspark.sources import files
 from molspark.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -34,6 +35,7 @@ TINY_LIMITS = {
     "molspark.operators.scan.QUERIES_PER_BLOCK": 3,
     "molspark.operators.scan.ROWS_PER_BLOCK": 60,
     "molspark.operators.similarity_join.BLOCK_ENTRIES": 8,
+    "molspark.operators.similarity_join.BIN_ENTRIES": 200,
     "molspark.operators.graphs.EDGES_PER_TASK": 10,
     "molspark.operators.diversity.PAGE_ROWS": 16,
     "molspark.models.fitting.FAN_IN": 2,
@@ -81,6 +83,25 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Stop a job at the worst moment: its rows are written, but the table does not show them yet."""
+    publish = files.publish_json
+
+    def publish_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if f"{table_name}/_manifests/" in path:
+            raise Stopped(path)
+        publish(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "publish_json", publish_or_stop)
+        yield
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
     return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
