@@ -21,6 +21,20 @@ from molspark.sources import database, files, text_files
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.stored_table import read_any_table
+from molspark.streaming.changes import CompoundState, DailyChanges
+from molspark.streaming.intake import DeliveryIntake, FingerprintLoad, IndexBuild
+from molspark.streaming.searches import SearchRequests, SimilarityAlerts, StandingTopK
+
+STREAM_JOBS = {
+    "deliveries": DeliveryIntake,
+    "load": FingerprintLoad,
+    "index": IndexBuild,
+    "requests": SearchRequests,
+    "top-k": StandingTopK,
+    "alerts": SimilarityAlerts,
+    "state": CompoundState,
+    "daily": DailyChanges,
+}
 
 Plan = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
@@ -37,7 +51,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def find_plans() -> dict[str, Plan]:
     """The public functions of the modules in ``molspark.plans``, by name."""
-    names = (f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__) if not module.ispkg)
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    names = [module.name for module in modules if not module.ispkg]
     return {
         name: function
         for module in map(importlib.import_module, names)
@@ -63,7 +78,8 @@ def _inspect(spark: SparkSession, given: Arguments) -> None:
 
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Fingerprint a catalog into a table."""
-    rows, table = text_files.read_catalog(spark, given.catalog), FingerprintTable(spark, given.table)
+    rows = text_files.read_catalog(spark, given.catalog)
+    table = FingerprintTable(spark, given.table)
     if given.chunks is not None:
         rows = leading_chunks(rows, given.chunks, given.chunk_size)
     if given.resume and table.exists:
@@ -88,6 +104,19 @@ def _repair(spark: SparkSession, given: Arguments) -> None:
     index.repair_index(SignatureIndex(spark, given.index), read_any_table(spark, given.table))
 
 
+def _update(spark: SparkSession, given: Arguments) -> None:
+    """Apply a Parquet table of vendor changes to a fingerprint table and its index."""
+    table, changes = FingerprintTable(spark, given.table), read_any_table(spark, given.changes)
+    index.apply_changes(SignatureIndex(spark, given.index), table, changes)
+
+
+def _append(spark: SparkSession, given: Arguments) -> None:
+    """Add and fingerprint the new compounds in a Parquet table of delivery lines."""
+    table = FingerprintTable(spark, given.table)
+    catalog.append_deliveries(table, read_any_table(spark, given.lines))
+    print(f"fingerprinted {load.refresh_fingerprints(table)} compounds")
+
+
 def _rebalance(spark: SparkSession, given: Arguments) -> None:
     """Repack an index into full shards."""
     index.rebalance_index(SignatureIndex(spark, given.index))
@@ -104,7 +133,8 @@ def _search(spark: SparkSession, given: Arguments) -> None:
     """Find the compounds most like a structure: through an index if given, else exactly."""
     stored = SignatureIndex(spark, given.index) if given.index else None
     compounds = read_any_table(spark, given.table)
-    hits = materialize(search.find_similar(compounds, given.smiles, given.k, stored, given.per_shard))
+    hits = search.find_similar(compounds, given.smiles, given.k, stored, given.per_shard)
+    hits = materialize(hits)
     if given.export:
         for source in filter(None, (given.table, given.index)):
             files.require_apart(spark, source, given.export)
@@ -134,6 +164,17 @@ def _run(spark: SparkSession, given: Arguments) -> None:
         result.show()
 
 
+def _stream(spark: SparkSession, given: Arguments) -> None:
+    """Run a streaming job on a table of a data folder, carrying on where it last stopped."""
+    job_type = STREAM_JOBS[given.job]
+    if given.every:
+        job, source = job_type.over(spark, given.data, given.folder)
+        job.start(source, processingTime=given.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job_type.run_once(spark, given.data, given.folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="molspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--seed", type=int, default=defaults.seed)
     option("--resume", action="store_true", help="continue after the last indexed key")
     command(_repair, "table", "index")
+    command(_update, "changes", "table", "index")
+    command(_append, "lines", "table")
     command(_rebalance, "index")
     command(_stats, "index")
     option = command(_search, "table", "smiles")
@@ -177,4 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     option("plan", choices=sorted(find_plans()), metavar="plan", help="one of: %(choices)s")
     option("data")
     option("--output", help="new folder for the result as Parquet")
+    option = command(_stream)
+    option("job", choices=STREAM_JOBS)
+    option("data")
+    option("folder", help="the job's own folder, for its checkpoints and tables")
+    option("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     return parser

@@ -14,7 +14,6 @@ from molspark.kernels import bits
 from molspark.kernels.arrays import as_lists
 
 FINGERPRINT_BITS = 1024
-FINGERPRINT_BYTES = FINGERPRINT_BITS // 8
 
 
 def is_usable(fingerprint: ColumnOrName, n_bits: int = FINGERPRINT_BITS) -> Column:

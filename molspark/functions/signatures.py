@@ -18,15 +18,6 @@ SIGNATURE_BITS = 1024
 SIGNATURE_SEED = 42
 
 
-@cache
-def _negative_entries(seed: int, n_bits: int, signature_bits: int) -> np.ndarray:
-    """The matrix, packed: entry (i, j) is -1 if the eighth hex digit of MD5('seed:i:j') is odd."""
-    rows = [b"%d:%d:" % (seed, i) for i in range(n_bits)]
-    columns = [b"%d" % j for j in range(signature_bits)]
-    fourth_bytes = bytes([md5(i + j, usedforsecurity=False).digest()[3] for i in rows for j in columns])
-    return bits.pack(np.frombuffer(fourth_bytes, np.uint8).reshape(n_bits, signature_bits) & 1)
-
-
 def signature(
     fingerprint: ColumnOrName,
     seed: int = SIGNATURE_SEED,
@@ -35,18 +26,31 @@ def signature(
 ) -> Column:
     """Bit j is set if column j of the matrix, summed over the fingerprint's set bits, exceeds 0.
 
-    The sums are small integers, so every machine computes the same signature from the same seed.
+    Entry (i, j) is +1 if the eighth hex digit of MD5('seed:i:j') is even, else -1. The sums are
+    small integers, so every machine computes the same signature from the same seed.
     """
-    negative = _negative_entries(seed, n_bits, signature_bits)
+    packed = _negative_entries(seed, n_bits, signature_bits)
 
     def project(column: pa.Array) -> pa.Array:
-        # A sum exceeds 0 if fewer than half of its terms are -1. Most counts fit a byte.
-        matrix, is_negative = bits.as_matrix(column), bits.unpack(negative)[:, :signature_bits]
-        sizes, signatures = bits.popcount(matrix), np.empty((len(matrix), negative.shape[1]), np.uint8)
-        for rows, counter in ((sizes < 256, np.uint8), (sizes >= 256, np.uint16)):
-            if rows.any():
-                n_negative = bits.reduce_over_bits(matrix[rows], is_negative.astype(counter))
-                signatures[rows] = bits.pack(n_negative < ((sizes[rows, None] + 1) // 2).astype(counter))
-        return bits.as_binary(signatures)
+        is_negative = bits.unpack(packed)[:, :signature_bits]
+        return bits.as_binary(bits.pack(_sums_above_zero(bits.as_matrix(column), is_negative)))
 
     return batch_function("signature", project, "binary")(if_usable(fingerprint, n_bits))
+
+
+@cache
+def _negative_entries(seed: int, n_bits: int, signature_bits: int) -> np.ndarray:
+    rows = [b"%d:%d:" % (seed, i) for i in range(n_bits)]
+    columns = [b"%d" % j for j in range(signature_bits)]
+    fourth_bytes = [md5(i + j, usedforsecurity=False).digest()[3] for i in rows for j in columns]
+    return bits.pack(np.array(fourth_bytes, np.uint8).reshape(n_bits, signature_bits) & 1)
+
+
+def _sums_above_zero(matrix: np.ndarray, is_negative: np.ndarray) -> np.ndarray:
+    """A sum exceeds 0 if fewer than half of its terms are -1. Nearly all such counts fit a byte."""
+    sizes = bits.popcount(matrix)
+    above_zero = np.empty((len(matrix), is_negative.shape[1]), bool)
+    for rows, counter in ((sizes < 256, np.uint8), (sizes >= 256, np.uint16)):
+        n_negative = bits.reduce_over_bits(matrix[rows], is_negative.astype(counter))
+        above_zero[rows] = n_negative < ((sizes[rows, None] + 1) // 2).astype(counter)
+    return above_zero

@@ -105,7 +105,8 @@ def graph_keys(smiles: ColumnOrName, sameness: Sameness) -> Column:
     def keys(molecules: Molecules) -> pa.Array:
         graphs = sameness.graphs_of(molecules)
         invariants, forms = sameness.quick_keys(graphs)
-        columns = [invariants, pa.array(forms, pa.binary()), np.diff(graphs.first_atom).astype(np.int32)]
+        n_atoms = np.diff(graphs.first_atom).astype(np.int32)
+        columns = [invariants, pa.array(forms, pa.binary()), n_atoms]
         return pa.StructArray.from_arrays(columns, ["invariant", "form", "n_atoms"])
 
     schema = "struct<invariant: bigint, form: binary, n_atoms: int>"
@@ -146,8 +147,9 @@ def _structure_function(
         for _, molecules in read_in_slices(encoded.dictionary):
             results.append(kernel(molecules))
             invalid.append((molecules.status != OK) & valid_only)
-        distinct = encoded.indices.to_numpy()
-        return pa.concat_arrays(results).take(pa.array(distinct, mask=np.concatenate(invalid)[distinct]))
+        structure = encoded.indices.to_numpy()
+        to_null = np.concatenate(invalid)[structure]
+        return pa.concat_arrays(results).take(pa.array(structure, mask=to_null))
 
     return batch_function(name, apply, return_type)
 

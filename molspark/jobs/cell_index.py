@@ -55,14 +55,15 @@ class CellIndex:
     ) -> DataFrame:
         """Each query's ``k`` best compounds in its ``n_probes`` nearest cells, with exact scores.
 
-        A close analog nearly always lies in one of the first few; remote ones are missed more often.
+        A close analog nearly always lies in one of the first few; remote ones are missed more.
         """
         cells = self.cells
         if n_probes is None:
             n_probes = math.ceil(1.5 * math.sqrt(len(cells.centres)))
         require_positive(k=k, n_probes=n_probes)
         nearest = cells.nearest_cells("query_fingerprint", n_probes).alias("cells")
-        queries = materialize(usable_queries(queries).select("query_id", "query_fingerprint", nearest))
+        queries = usable_queries(queries).select("query_id", "query_fingerprint", nearest)
+        queries = materialize(queries)
         probed = [row[0] for row in queries.select(F.explode("cells")).distinct().collect()]
 
         def best_in_cells(block: pa.RecordBatch, query_block: list[Query]):
@@ -76,11 +77,12 @@ class CellIndex:
                         yield {"db_index": keys[rows[best]], "score": scores[best], **query}
 
         in_reach = self.table.read().where(F.col("cell").isin(probed))
-        hits = scan(in_reach, queries, best_in_cells, "query_id bigint, db_index bigint, score double")
+        schema = "query_id bigint, db_index bigint, score double"
+        hits = scan(in_reach, queries, best_in_cells, schema)
         return top_per_group(hits, ["query_id"], [F.desc("score"), "db_index"], k)
 
 
 def _placed(compounds: DataFrame, cells: Cells) -> DataFrame:
     """Rebalancing gathers each cell in few files and splits the cells that are crowded."""
-    cell = cells.cell("fingerprints").alias("cell")
-    return usable_compounds(compounds).select("db_index", "fingerprints", cell).hint("rebalance", "cell")
+    vectors = usable_compounds(compounds).select("db_index", "fingerprints")
+    return vectors.withColumn("cell", cells.cell("fingerprints")).hint("rebalance", "cell")

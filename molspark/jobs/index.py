@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molspark.functions.fingerprints import is_usable
 from molspark.functions.keys import block_of
-from molspark.jobs.load import damaged_compounds
+from molspark.jobs.load import damaged_compounds, merge_changes, refresh_fingerprints
 from molspark.operators.catalog import greatest_key
 from molspark.operators.joins import lookup_join
 from molspark.operators.ordering import number_rows
 from molspark.runtime import materialize, run_together, stage, task_count
+from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import NO_KEY, IndexSettings, SignatureIndex
-from molspark.sources.stored_table import StoredTable
+from molspark.sources.stored_table import Properties, StoredTable
 
 
 def with_signatures(compounds: DataFrame, settings: IndexSettings) -> DataFrame:
@@ -54,13 +52,12 @@ def adopt_labels(
     labels: DataFrame, compounds: DataFrame, path: str, settings: IndexSettings = IndexSettings()
 ) -> SignatureIndex:
     """Take over from an index in another format: encode what it held and keep its progress."""
-    held = compounds.select("db_index", "fingerprints").join(labels, "db_index", "left_semi")
-    return build_index(materialize(held), path, settings, greatest_key(labels).first().last_key)
+    keys = labels.select("db_index").distinct()
+    held = materialize(compounds.select("db_index", "fingerprints").join(keys, "db_index"))
+    return build_index(held, path, settings, done_to=greatest_key(labels).first().last_key)
 
 
-def extend_index(
-    index: SignatureIndex, compounds: DataFrame, notes: Mapping[str, Any] | None = None
-) -> None:
+def extend_index(index: SignatureIndex, compounds: DataFrame, notes: Properties = None) -> None:
     """Add compounds that the index does not hold. The report goes first, as it may be repeated."""
     damaged = stage(_damage(compounds, index.settings))
     if damaged.n_rows or not index.damage_report.exists:
@@ -88,6 +85,18 @@ def repair_index(index: SignatureIndex, compounds: DataFrame) -> None:
         index.append(_entries(missing.frame, index.settings))
 
 
+def apply_changes(index: SignatureIndex, table: FingerprintTable, changes: DataFrame) -> None:
+    """Carry the vendor's changes through to the table and its index.
+
+    A changed structure gets its new fingerprint only after its old signature is gone, so no stop
+    can leave a stale one behind, and running this again finishes the work.
+    """
+    merge_changes(table, changes)
+    repair_index(index, table.read())
+    if refresh_fingerprints(table):
+        repair_index(index, table.read())
+
+
 def rebalance_index(index: SignatureIndex) -> None:
     """Repack the signatures, in key order, into full shards; only the last may be partial.
 
@@ -100,7 +109,7 @@ def rebalance_index(index: SignatureIndex) -> None:
 
 
 def purge_keys(entries: StoredTable, keys: DataFrame) -> None:
-    """Delete all entries with the given ``db_index``, rewriting only the partitions that have one."""
+    """Delete all entries with the given keys, rewriting only the partitions that hold one."""
     keys, partition = stage(keys), entries.partition_by
     doomed = lookup_join(entries.read(), keys, ["db_index"], "left_semi")
     affected = [row[0] for row in doomed.select(partition).distinct().collect()]

@@ -134,5 +134,5 @@ def quarantine_damaged(compounds: DataFrame, folder: str) -> DataFrame:
 
 def fingerprint_in_key_ranges(rows: DataFrame) -> DataFrame:
     """Shuffle first: the rows are still narrow, and every core gets a share of the costly step."""
-    ranges = rows.select("db_index", "id", "smiles").repartitionByRange(task_count(rows), "db_index")
-    return with_fingerprints(ranges)
+    catalog = rows.select("db_index", "id", "smiles")
+    return with_fingerprints(catalog.repartitionByRange(task_count(rows), "db_index"))

@@ -18,8 +18,9 @@ def set_aside_invalid(records: DataFrame, rejects_path: str) -> DataFrame:
 def split_by_size(records: DataFrame, path: str) -> DataFrame:
     """Write a folder per heavy-atom count, and the invalid records apart; return the valid ones."""
     valid = F.col("status") == "ok"
-    sized = _with_status(records).withColumn("heavy_atoms", F.when(valid, heavy_atom_count("smiles")))
-    accepted, _ = write_split(sized.hint("rebalance", "heavy_atoms"), path, valid, ["heavy_atoms"])
+    size = F.when(valid, heavy_atom_count("smiles"))
+    sized = _with_status(records).withColumn("heavy_atoms", size).hint("rebalance", "heavy_atoms")
+    accepted, _ = write_split(sized, path, valid, ["heavy_atoms"])
     return accepted.drop("status")
 
 

@@ -83,7 +83,8 @@ def scaffold_graphs(molecules: Molecules) -> Molecules:
 
 def digests(graphs: Molecules) -> list[bytes]:
     """A digest of each row's atom labels and bonds, as they are numbered."""
-    bonds = np.sort(graphs.atom_a << 33 | (graphs.atom_b - graphs.atom_a) << 3 | graphs.written_type)
+    span = graphs.atom_b - graphs.atom_a
+    bonds = np.sort(graphs.atom_a << 33 | span << 3 | graphs.written_type)
     bond_row = graphs.row[bonds >> 33]
     # Bonds are made negative, so that none can be taken for an atom label.
     bonds, labels = ~(bonds - (graphs.first_atom[bond_row] << 33)), graphs.atom_label

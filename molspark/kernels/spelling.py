@@ -50,7 +50,8 @@ SAME_STANDARD_SPELLING = Sameness(perceive_aromaticity, write_smiles)
 
 def _pi_electrons(graphs: Molecules, in_ring: np.ndarray) -> np.ndarray:
     """What each atom gives to a flat ring, or -1 if it cannot be part of one."""
-    electrons = np.where(_ELECTRONS[graphs.element] > 0, _ELECTRONS[graphs.element] - graphs.charge, 0)
+    neutral = _ELECTRONS[graphs.element]
+    electrons = np.where(neutral > 0, neutral - graphs.charge, 0)
     links = np.diff(graphs.adjacency.offsets) + graphs.n_h
     extra_order = graphs.sum_over_bonds(BOND_ORDER[graphs.written_type] - 1)
     ring_double = graphs.sum_over_bonds(in_ring & (graphs.written_type == DOUBLE))
@@ -79,8 +80,8 @@ def _in_hueckel_rings(graphs: Molecules, electrons: np.ndarray) -> np.ndarray:
 def _atom_texts(graphs: Molecules) -> list[str]:
     symbols = np.array([ELEMENTS, [symbol.lower() for symbol in ELEMENTS]])
     texts = symbols[graphs.aromatic.astype(int), graphs.element].tolist()
-    unusual = (graphs.n_h != implied_hydrogens(graphs)) | (graphs.charge != 0) | (graphs.isotope != 0)
-    for atom in np.flatnonzero(unusual):
+    labelled = (graphs.charge != 0) | (graphs.isotope != 0)
+    for atom in np.flatnonzero(labelled | (graphs.n_h != implied_hydrogens(graphs))):
         n_h, charge = graphs.n_h[atom], graphs.charge[atom]
         hydrogens = "H" * n_h if n_h < 2 else f"H{n_h}"
         signs = f"{charge:+d}" if abs(charge) > 1 else "+" * charge + "-" * -charge

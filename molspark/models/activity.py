@@ -26,13 +26,13 @@ _MODELS_AT_ONCE = 64
 
 
 def train_activity_models(labelled: DataFrame) -> DataFrame:
-    """``intercept`` and the ``weights`` of the ``bits``, in log odds, per campaign with both labels.
+    """Per campaign with both labels, the ``intercept`` and ``weights`` of ``bits`` in log odds.
 
     Summed bit weights rank well but are far too sure of themselves, since bits are correlated. They
     are rescaled by how far apart they put the two classes when each compound is left out in turn.
     """
-    positions = F.array_append(set_positions("fingerprints"), _EVERY_COMPOUND)
-    features = labelled.select("campaign_id", "db_index", "active", F.explode(positions).alias("bit"))
+    bit = F.explode(F.array_append(set_positions("fingerprints"), _EVERY_COMPOUND))
+    features = labelled.select("campaign_id", "db_index", "active", bit.alias("bit"))
     n, actives, prior = F.col("n"), F.col("actives"), F.col("prior")
     campaign_share = F.max(F.when(F.col("bit") == _EVERY_COMPOUND, actives / n))
     counts = stage(
@@ -82,8 +82,9 @@ def predict_activity(compounds: DataFrame, models: DataFrame) -> DataFrame:
 
 def _calibrate(scores: DataFrame) -> DataFrame:
     """The line from score to log odds, if both classes are normal with one variance."""
-    of_active, of_inactive = (F.when(F.col("active") == side, F.col("score")) for side in (True, False))
-    prior = F.avg(F.col("active").cast("int"))
+    active, score = F.col("active"), F.col("score")
+    of_active, of_inactive = F.when(active, score), F.when(~active, score)
+    prior = F.avg(active.cast("int"))
     variance = prior * F.var_pop(of_active) + (1 - prior) * F.var_pop(of_inactive)
     # Adding 1 to the variance keeps a campaign of a handful of compounds from looking certain.
     slope = F.greatest((F.avg(of_active) - F.avg(of_inactive)) / (variance + 1), F.lit(_MIN_SLOPE))

@@ -6,7 +6,6 @@ import io
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -21,6 +20,8 @@ from molspark.sources import files
 FAN_IN = 32
 _TEST_ONE_IN = 5
 
+Statistic = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ArrayModel:
@@ -42,29 +43,31 @@ def role(labelled: Column, key: str) -> Column:
     return F.when(labelled, F.when(held_out, "test").otherwise("train")).otherwise("unlabelled")
 
 
-def sum_over_batches(
-    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
+def sum_over_batches(rows: DataFrame, statistic: Statistic, shape: tuple[int, ...]) -> np.ndarray:
     """Sum an array over all batches: first within each task, then up a tree of tasks.
 
     ``rows`` is a table scan or a materialized frame.
     """
-    sums = map_batches(rows, partial(_add_up, statistic=statistic), "total binary")
+    sums = _sum_per_task(rows, statistic)
     n_sums = rows.rdd.getNumPartitions()
     while n_sums > FAN_IN:
         n_sums = math.ceil(n_sums / FAN_IN)
-        sums = map_batches(sums.repartition(n_sums), partial(_add_up, statistic=_merge), sums.schema)
-    return sum((_merge(batch).reshape(shape) for batch in sums.toArrow().to_batches() if batch), np.zeros(shape))
+        sums = _sum_per_task(sums.repartition(n_sums), _merge)
+    last_sums = sums.toArrow()
+    return _merge(last_sums).reshape(shape) if last_sums.num_rows else np.zeros(shape)
+
 
+def _sum_per_task(rows: DataFrame, statistic: Statistic) -> DataFrame:
+    def add_up(batches: Batches) -> Batches:
+        total = None
+        for batch in batches:
+            value = statistic(batch).astype(np.float64)
+            total = value if total is None else total + value
+        if total is not None:
+            yield pa.record_batch({"total": [total.tobytes()]})
 
-def _add_up(batches: Batches, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> Batches:
-    total = None
-    for batch in batches:
-        value = statistic(batch).astype(np.float64)
-        total = value if total is None else total + value
-    if total is not None:
-        yield pa.record_batch({"total": [total.tobytes()]})
+    return map_batches(rows, add_up, "total binary")
 
 
-def _merge(sums: pa.RecordBatch) -> np.ndarray:
+def _merge(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
     return sum(np.frombuffer(total.as_buffer()) for total in sums["total"])

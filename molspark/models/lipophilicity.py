@@ -55,7 +55,8 @@ def train_logp_model(examples: DataFrame, n_passes: int = 2) -> LogpModel:
 
 
 def _flattened(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return features.value_parent_indices().to_numpy().astype(np.int64), features.flatten().to_numpy()
+    row = features.value_parent_indices().to_numpy().astype(np.int64)
+    return row, features.flatten().to_numpy()
 
 
 def _moments(batch: pa.RecordBatch, model: LogpModel | None) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from molspark.kernels.bits import BitVectors
 from molspark.operators.joins import fetch_join, lookup_join
 from molspark.operators.neighbours import ANALOG_THRESHOLD
-from molspark.operators.ordering import rank_within
+from molspark.operators.ordering import key_of_best, rank_within
 from molspark.operators.scan import Query, group_rows, scan, take
 from molspark.operators.search import usable_compounds, usable_queries
 from molspark.operators.similarity_join import distinct_fingerprints, pairs_between
@@ -37,7 +37,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     """
     ascending = Window.partitionBy("campaign_id").orderBy("score")
     actives, inactives = F.col("actives"), F.col("inactives")
-    wins = F.try_divide(F.sum(actives * F.col("beaten")), F.sum(actives).cast("double") * F.sum(inactives))
+    n_contests = F.sum(actives).cast("double") * F.sum(inactives)
     return (
         scored.groupBy("campaign_id", "score")
         .agg(F.count_if("active").alias("actives"), F.count_if(~F.col("active")).alias("inactives"))
@@ -46,7 +46,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
         .agg(
             F.sum(actives + inactives).alias("n_tested"),
             F.sum(actives).alias("n_active"),
-            wins.alias("auc"),
+            F.try_divide(F.sum(actives * F.col("beaten")), n_contests).alias("auc"),
         )
         .where(F.col("auc").isNotNull())
     )
@@ -75,14 +75,16 @@ def find_cliffs(labelled: DataFrame, threshold: float = ANALOG_THRESHOLD) -> Dat
         lambda: distinct_fingerprints(inactives),
     )
     pairs = pairs_between(*sides, threshold).select("fingerprints_a", "fingerprints_b", "score")
-    inactive_copies = inactives.groupBy("campaign_id", F.col("fingerprints").alias("fingerprints_b")).agg(
-        F.min("db_index").alias("inactive_key"), F.count("*").alias("n_copies")
+    inactive_copies = (
+        inactives.withColumnRenamed("fingerprints", "fingerprints_b")
+        .groupBy("campaign_id", "fingerprints_b")
+        .agg(F.min("db_index").alias("inactive_key"), F.count("*").alias("n_copies"))
     )
     cliffs = (
         lookup_join(pairs, inactive_copies, ["fingerprints_b"])
         .groupBy("campaign_id", F.col("fingerprints_a").alias("fingerprints"))
         .agg(
-            F.min_by("inactive_key", F.struct(-F.col("score"), "inactive_key")).alias("inactive_key"),
+            key_of_best("inactive_key").alias("inactive_key"),
             F.max("score").alias("score"),
             F.sum("n_copies").alias("n_inactive"),
         )

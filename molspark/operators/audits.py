@@ -51,7 +51,6 @@ def count_stages(
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids that were 'added', 'removed' or 'changed', each with a structure that differs."""
     listed = ("id", empty_to_null("smiles").alias("smiles"))
-    only_old, only_new = (F.when(~F.col(side), F.col("smiles")) for side in ("right", "left"))
     status = (
         F.when(~F.col("left"), "added")
         .when(~F.col("right"), "removed")
@@ -61,7 +60,11 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
         _presence(old.select(*listed), new.select(*listed))
         .where(has_text("id"))
         .groupBy("id")
-        .agg(*_either_side(), F.min(only_old).alias("old_smiles"), F.min(only_new).alias("new_smiles"))
+        .agg(
+            *_either_side(),
+            F.min(F.when(~F.col("right"), F.col("smiles"))).alias("old_smiles"),
+            F.min(F.when(~F.col("left"), F.col("smiles"))).alias("new_smiles"),
+        )
         .select("id", status.alias("status"), "old_smiles", "new_smiles")
         .where(F.col("status").isNotNull())
     )
@@ -148,7 +151,7 @@ def describe_index(
 def coverage_problems(
     compounds: DataFrame, entries: DataFrame, file_column: str = "file_no"
 ) -> DataFrame:
-    """The keys that an index has 'missing' or 'repeated', or holds though 'unusable' or 'unknown'."""
+    """The keys that are 'missing' or 'repeated', or indexed though 'unusable' or 'unknown'."""
     stored = compounds.select("db_index", is_usable("fingerprints").alias("usable"))
     usable, n_entries = F.col("usable"), F.col("n_entries")
     problem = (
@@ -176,7 +179,11 @@ def count_removed(before: DataFrame, after: DataFrame, file_column: str) -> Data
     return (
         _stacked(before.select(file_column), after.select(file_column))
         .groupBy(file_column)
-        .agg(n_before.alias("n_before"), (n_before - n_after).alias("n_removed"), n_after.alias("n_after"))
+        .agg(
+            n_before.alias("n_before"),
+            (n_before - n_after).alias("n_removed"),
+            n_after.alias("n_after"),
+        )
     )
 
 

@@ -54,9 +54,7 @@ def loadable_rows(catalog_rows: DataFrame) -> DataFrame:
 
     This is a plain aggregation, so it also works on a stream.
     """
-    rival = F.struct(
-        F.col("id").isNull().alias("no_id"), "id", F.col("smiles").isNull().alias("no_smiles"), "smiles"
-    )
+    rival = F.struct(F.isnull("id"), "id", F.isnull("smiles"), "smiles")
     return (
         with_parsed_keys(catalog_rows)
         .where(F.col("db_index").isNotNull())

@@ -26,6 +26,10 @@ PAGE_ROWS = 2048
 # Compounds that are compared with each other when a series is too large for all pairs.
 SERIES_BLOCK_ROWS = 256
 
+_HIT_SCHEMA = "query_id bigint, db_index bigint, fingerprints binary, score double"
+_PAGE_SCHEMA = f"{_HIT_SCHEMA}, n_kept int"
+_KEPT_SCHEMA = f"{_HIT_SCHEMA}, rank int, more boolean"
+
 
 def pick_diverse(compounds: DataFrame, n_picks: int = 32) -> DataFrame:
     """MaxMin picking: start at the smallest key, then always take the least similar compound.
@@ -91,12 +95,10 @@ def varied_hits(
 
     vectors = usable_queries(queries).select("query_id", "query_fingerprint")
     asking, passes = vectors.withColumn("kept", F.array().cast("array<binary>")), []
-    hit_columns = "query_id bigint, db_index bigint, fingerprints binary, score double"
     while True:
-        found = scan(library, asking, next_page, f"{hit_columns}, n_kept int")
+        found = scan(library, asking, next_page, _PAGE_SCHEMA)
         pages = top_per_group(found, ["query_id"], [F.desc("score"), "db_index"], page_rows)
-        chosen = pages.groupBy("query_id").applyInArrow(choose, f"{hit_columns}, rank int, more boolean")
-        passes.append(materialize(chosen))
+        passes.append(materialize(pages.groupBy("query_id").applyInArrow(choose, _KEPT_SCHEMA)))
         hits, unfinished = reduce(DataFrame.union, passes), passes[-1].where("more")
         if unfinished.isEmpty():
             return hits.select("query_id", "rank", "db_index", "score")

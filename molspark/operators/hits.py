@@ -1,4 +1,4 @@
-"""Work on hit lists that users saved: ``export_id``, ``query_smiles``, ``id``, ``smiles``, ``score``."""
+"""Hits that users saved: ``export_id``, ``query_smiles``, ``id``, ``smiles`` and ``score``."""
 
 from __future__ import annotations
 
@@ -58,4 +58,5 @@ def recheck_hits(hits: DataFrame, library: DataFrame) -> DataFrame:
         .otherwise("gone")
     )
     current_id = F.when(F.col("listed"), F.col("id")).otherwise(F.col("smallest_id"))
-    return checked.select(*asked.frame.columns, status.alias("status"), current_id.alias("current_id"))
+    verdict = [status.alias("status"), current_id.alias("current_id")]
+    return checked.select("export_id", "id", "smiles", *verdict)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molspark.functions.keys import ColumnOrName
@@ -16,6 +16,7 @@ from molspark.runtime import materialize
 # monotonically_increasing_id counts rows in its low 33 bits and keeps the partition above them.
 _ROW_BITS = 33
 _QUANTILE_ACCURACY = 10_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def number_rows(
@@ -74,8 +75,8 @@ def first_rows(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
         border = rows.agg(F.percentile_approx(key, share, _QUANTILE_ACCURACY)).first()[0]
         # The sketch holds doubles, which round keys above 2**53.
         rows = rows.where(F.col(key) <= min(border + (abs(border) >> 52), 2**63 - 1))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return number_rows(rows, [key], name, start=1, partitions=cores).where(F.col(name) <= n)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n // _ROWS_PER_TASK)
+    return number_rows(rows, [key], name, start=1, partitions=n_tasks).where(F.col(name) <= n)
 
 
 def rank_within(
@@ -104,6 +105,11 @@ def top_per_group(
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def key_of_best(key: str, score: str = "score") -> Column:
+    """An aggregate: the key with the highest score, ties going to the smaller key."""
+    return F.min_by(key, F.struct(-F.col(score), key))
+
+
 def require_positive(**counts: int) -> None:
     for name, count in counts.items():
         if count < 1:

@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,7 +90,7 @@ def _scan_in_tiles(
     n_row_blocks = max(math.ceil(library.count() / ROWS_PER_BLOCK), 1)
     arrow_schema = to_arrow_schema(schema)
 
-    def every_block(n_blocks: int):
+    def every_block(n_blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))
 
     def compare_tile(rows: pa.Table, query_block: pa.Table) -> pa.Table:
@@ -108,9 +108,6 @@ def _scan_in_tiles(
 
 def _as_batch(columns: dict[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     n_rows = next(len(values) for values in columns.values() if not np.isscalar(values))
-    arrays = [
-        pa.array(np.full(n_rows, values) if np.isscalar(values) else values).cast(field.type)
-        for field in schema
-        for values in [columns[field.name]]
-    ]
+    wanted = (columns[name] for name in schema.names)
+    arrays = [pa.repeat(each, n_rows) if np.isscalar(each) else pa.array(each) for each in wanted]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -19,7 +19,7 @@ from molspark.functions.fingerprints import is_usable
 from molspark.kernels.arrays import lowest, run_starts
 from molspark.kernels.bits import SCORE_STEPS, BitVectors
 from molspark.operators.joins import lookup_join
-from molspark.operators.ordering import require_positive, top_per_group
+from molspark.operators.ordering import key_of_best, require_positive, top_per_group
 from molspark.operators.scan import Query, scan, take
 
 DEFAULT_K = 20
@@ -133,7 +133,7 @@ def best_per_series(members: DataFrame, queries: DataFrame, close: float = 0.5)
         "query_id bigint, series string, db_index bigint, score double, n_close bigint",
     )
     return per_block.groupBy("query_id", "series").agg(
-        F.min_by("db_index", F.struct(-F.col("score"), "db_index")).alias("db_index"),
+        key_of_best("db_index").alias("db_index"),
         F.max("score").alias("score"),
         F.sum("n_close").alias("n_close"),
     )

@@ -26,6 +26,7 @@ from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
 from molspark.kernels.spelling import SAME_STANDARD_SPELLING
 from molspark.operators.joins import lookup_join
+from molspark.operators.ordering import key_of_best
 from molspark.runtime import materialize, spread, stage
 
 # Gives the row that each output line belongs to, and the output columns.
@@ -159,7 +160,7 @@ def count_collisions(
         .agg(
             F.count("*").alias("n_codes"),
             F.sum("n_credited").alias("n_rows"),
-            F.min_by("code", F.struct(-F.col("code_rows"), "code")).alias("top_code"),
+            key_of_best("code", "code_rows").alias("top_code"),
             F.max("code_rows").alias("top_rows"),
         )
     )

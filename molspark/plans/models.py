@@ -36,15 +36,16 @@ def learn_compact_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = compounds.withColumns(encoded).drop("fingerprints").hint("rebalance", "shard")
     index = write_table(entries, f"{folder}/signatures", ["shard"])
     queries = usable_queries(read_table(spark, data_dir, "search_queries"))
+    queries = queries.withColumn("signature", mapping.signature("query_fingerprint"))
     return (
         index.select(F.lit("compound"), "db_index", to_hex("signature"))
-        .union(queries.select(F.lit("query"), "query_id", to_hex(mapping.signature("query_fingerprint"))))
+        .union(queries.select(F.lit("query"), "query_id", to_hex("signature")))
         .toDF("kind", "item_id", "signature")
     )
 
 
 def chemical_space_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every compound on the library's two principal directions, to see where it is crowded."""
+    """Place every compound on the library's two principal directions, to see crowded regions."""
     compounds = _compounds(spark, data_dir)
     directions = learn_principal_directions(compounds)
     directions.save(spark, f"{work_folder(spark, 'chemical_space_map')}/map.npz")

@@ -29,7 +29,7 @@ def similar_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all saved queries through a stored index, export the hits and report skipped queries."""
+    """Answer the saved queries through a stored index; export the hits and the skipped queries."""
     folder, settings = work_folder(spark, "search_index"), IndexSettings()
     store, queries = _store_and_queries(spark, data_dir, "id", "smiles")
     run_together(
@@ -80,11 +80,11 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_search_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the raw library by structure, with no catalog or index, and report invalid queries."""
     queries = read_table(spark, data_dir, "search_queries")
-    records = spread(read_table(spark, data_dir, "vendor_library").select("line_no", "id", "smiles"))
+    records = read_table(spark, data_dir, "vendor_library").select("line_no", "id", "smiles")
     encoded = search_jobs.queries_from_structures(queries)
     report_path = f"{work_folder(spark, 'exact_search_by_smiles')}/skipped_queries"
     write_table(search_jobs.invalid_queries(queries), report_path)
-    found = search.top_k(with_fingerprints(records), encoded, key="line_no")
+    found = search.top_k(with_fingerprints(spread(records)), encoded, key="line_no")
     return found.select("query_id", "rank", "line_no", "id", "smiles", "score")
 
 

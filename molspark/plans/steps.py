@@ -78,7 +78,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, after appending the catalog rows that it lacks, as yet without fingerprints."""
+    """Append the catalog rows that a copy of the store lacks, and count its rows per chunk."""
     table = _copy_of_store(spark, data_dir, "append_table")
     table.append(without_known(assign_chunks(spark, data_dir), table.read(), ["db_index"]))
     return table.read().groupBy("chunk").agg(_n_rows())
@@ -123,25 +123,25 @@ def pair_with_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hamming_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each of those candidates is from its query by signature."""
+    """How far each candidate of an earlier probe is from its query by signature."""
     distance = hamming(signature("fingerprints"), signature("query_fingerprint")).alias("hamming")
     return _candidate_pairs(spark, data_dir).select("query_id", "db_index", distance)
 
 
 def tanimoto_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How similar each of those candidates is to its query, before rounding."""
+    """How similar each candidate of an earlier probe is to its query, before rounding."""
     ratio = similarity("fingerprints", "query_fingerprint").alias("similarity")
     return _candidate_pairs(spark, data_dir).select("query_id", "db_index", ratio)
 
 
 def round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-decimal score by which each of those candidates is ranked."""
+    """The four-decimal score by which each candidate of an earlier probe is ranked."""
     score = tanimoto("fingerprints", "query_fingerprint").alias("score")
     return _candidate_pairs(spark, data_dir).select("query_id", "db_index", score)
 
 
 def global_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's best 20 among those candidates, over all the files that were probed."""
+    """Each query's best 20 among the candidates of all the files that were probed."""
     labels = read_table(spark, data_dir, "candidate_labels")
     best = probing.rerank(labels, _store(spark, data_dir), _queries(spark, data_dir))
     return best.select("query_id", "rank", "db_index", "id", "smiles", "score")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molspark.functions.fingerprints import positions_text, to_hex
 from molspark.runtime import work_folder
-from molspark.sources.tables import read_table, stream_table
 from molspark.streaming.changes import CompoundState, DailyChanges
 from molspark.streaming.intake import DeliveryIntake, FingerprintLoad, IndexBuild
 from molspark.streaming.searches import SearchRequests, SimilarityAlerts, StandingTopK
@@ -14,53 +13,48 @@ from molspark.streaming.searches import SearchRequests, SimilarityAlerts, Standi
 
 def stream_delivery_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in vendor lines as they land, and return the tally of good and bad ones per file."""
-    job = DeliveryIntake(spark, work_folder(spark, "stream_delivery_intake"))
-    return job.catch_up(stream_table(spark, data_dir, "delivery_lines")).tally.read()
+    job = DeliveryIntake.run_once(spark, data_dir, work_folder(spark, "stream_delivery_intake"))
+    return job.tally.read()
 
 
 def stream_fingerprint_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint catalog rows as they arrive, and return the table that results."""
-    job = FingerprintLoad(spark, work_folder(spark, "stream_fingerprint_load"))
-    table = job.catch_up(stream_table(spark, data_dir, "catalog_rows")).fingerprints.read()
-    return table.select("db_index", "id", "smiles", positions_text("fingerprints").alias("bits"))
+    job = FingerprintLoad.run_once(spark, data_dir, work_folder(spark, "stream_fingerprint_load"))
+    bits = positions_text("fingerprints").alias("bits")
+    return job.fingerprints.read().select("db_index", "id", "smiles", bits)
 
 
 def stream_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index fingerprinted compounds as they arrive, and return the index."""
-    job = IndexBuild(spark, work_folder(spark, "stream_index_build"))
-    index = job.catch_up(stream_table(spark, data_dir, "fingerprint_store")).index
-    return index.signatures().withColumn("signature", to_hex("signature"))
+    job = IndexBuild.run_once(spark, data_dir, work_folder(spark, "stream_index_build"))
+    return job.index.signatures().withColumn("signature", to_hex("signature"))
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search request once, with as many hits as it asks for."""
-    store = read_table(spark, data_dir, "fingerprint_store")
-    queries = read_table(spark, data_dir, "search_queries")
-    job = SearchRequests(spark, work_folder(spark, "stream_search_requests"), store, queries)
-    return job.catch_up(stream_table(spark, data_dir, "search_requests")).answers.read()
+    job = SearchRequests.run_once(spark, data_dir, work_folder(spark, "stream_search_requests"))
+    return job.answers.read()
 
 
 def stream_standing_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each saved query's 20 best hits current while compounds are being loaded."""
-    queries = read_table(spark, data_dir, "search_queries")
-    job = StandingTopK(spark, work_folder(spark, "stream_standing_top_k"), queries)
-    return job.catch_up(stream_table(spark, data_dir, "fingerprint_store")).hits.read()
+    job = StandingTopK.run_once(spark, data_dir, work_folder(spark, "stream_standing_top_k"))
+    return job.hits.read()
 
 
 def stream_similarity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever the vendor announces a structure close to a saved query."""
-    queries = read_table(spark, data_dir, "search_queries")
-    job = SimilarityAlerts(spark, work_folder(spark, "stream_similarity_alerts"), queries)
-    return job.catch_up(stream_table(spark, data_dir, "compound_changes")).alerts.read()
+    job = SimilarityAlerts.run_once(spark, data_dir, work_folder(spark, "stream_similarity_alerts"))
+    return job.alerts.read()
 
 
 def stream_compound_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest structure and availability of every compound that the feed mentions."""
-    job = CompoundState(spark, work_folder(spark, "stream_compound_state"))
-    return job.catch_up(stream_table(spark, data_dir, "compound_changes")).state.read()
+    job = CompoundState.run_once(spark, data_dir, work_folder(spark, "stream_compound_state"))
+    return job.state.read()
 
 
 def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's changes and how many came late, to plan index refreshes."""
-    job = DailyChanges(spark, work_folder(spark, "stream_daily_changes"))
-    return job.catch_up(stream_table(spark, data_dir, "compound_changes")).days.read()
+    job = DailyChanges.run_once(spark, data_dir, work_folder(spark, "stream_daily_changes"))
+    return job.days.read()

@@ -23,8 +23,8 @@ def validate_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record's structure a status, and store the unreadable ones as rejects."""
     library = read_table(spark, data_dir, "vendor_library")
     rejects = set_aside_invalid(spread(library), work_folder(spark, "validate_structures"))
-    statuses = library.select("line_no").join(rejects.select("line_no", "status"), "line_no", "left")
-    return statuses.fillna({"status": "ok"})
+    statuses = library.select("line_no").join(rejects, "line_no", "left")
+    return statuses.select("line_no", "status").fillna({"status": "ok"})
 
 
 def extract_atoms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -55,18 +54,14 @@ class SignatureIndex:
         rows = self.table.read()
         return rows if shard is None else rows.where(F.col("shard") == shard)
 
-    def replace(self, signatures: DataFrame, settings: IndexSettings, done_to: int = NO_KEY) -> None:
+    def replace(self, entries: DataFrame, settings: IndexSettings, done_to: int = NO_KEY) -> None:
         """Swap in new contents. The old ones serve searches until the new are complete."""
-        self.table.replace(signatures, _description(settings, done_to, self.table.properties))
+        self.table.replace(entries, self.table.properties | _description(settings, done_to))
         self.settings = settings
 
-    def append(self, signatures: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        self.table.append(signatures, _description(self.settings, self.last_key, notes or {}))
+    def append(self, entries: DataFrame, notes: Properties = None) -> None:
+        self.table.append(entries, {**(notes or {}), **_description(self.settings, self.last_key)})
 
 
-def _description(settings: IndexSettings, done_to: int, notes: Mapping[str, Any]) -> Properties:
-    def describe(written: DataFrame) -> dict[str, Any]:
-        last_key = written.agg(F.greatest(F.max("db_index"), F.lit(done_to))).first()[0]
-        return {**notes, "settings": asdict(settings), "last_key": last_key}
-
-    return describe
+def _description(settings: IndexSettings, done_to: int) -> dict[str, Any]:
+    return {"settings": asdict(settings), "last_key": F.greatest(F.max("db_index"), F.lit(done_to))}

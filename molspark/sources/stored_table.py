@@ -11,17 +11,17 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molspark.sources import files
 
-# Facts that are saved together with a write, given outright or worked out from the written rows.
-Properties = Mapping[str, Any] | Callable[[DataFrame], Mapping[str, Any]] | None
+# Facts that are saved together with a write: JSON values, or aggregates of the written rows.
+Properties = Mapping[str, Any] | None
 
 
 class StoredTable:
@@ -73,7 +73,8 @@ class StoredTable:
         """Drop whatever the table holds and start again with these rows."""
         rows = self._complete(rows)
         layout = {"schema": rows.schema.json(), "key": self.key, "partition_by": self.partition_by}
-        self._commit({**layout, "folders": [], "properties": self._layout_notes()}, rows, properties)
+        empty = {**layout, "folders": [], "properties": self._layout_notes()}
+        self._commit(empty, rows, properties)
 
     def append(self, rows: DataFrame, properties: Properties = None) -> None:
         """Add rows whose keys the table does not hold."""
@@ -144,15 +145,19 @@ class StoredTable:
     def _commit(self, base: dict, rows: DataFrame, properties: Properties, **notes: Any) -> None:
         version = self.version + 1
         name = f"write={version}-{uuid.uuid4().hex[:8]}"
+        properties = {**base["properties"], **(properties or {})}
+        aggregates = [
+            fact.alias(key) for key, fact in properties.items() if isinstance(fact, Column)
+        ]
+        written = Observation()
+        if aggregates:
+            rows = rows.observe(written, *aggregates)
         if self._order:
             rows = rows.sortWithinPartitions(*self._order)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        if callable(properties):
-            reader = self.spark.read.schema(rows.schema)
-            properties = properties(reader.parquet(f"{self.path}/{name}"))
         manifest = base | {
             "folders": [*base["folders"], {"name": name, "version": version, **notes}],
-            "properties": {**base["properties"], **(properties or {})},
+            "properties": properties | (written.get if aggregates else {}),
         }
         files.publish_json(self.spark, self._manifest_path(version), manifest)
         self.version, self._manifest = version, manifest

@@ -32,8 +32,8 @@ def vendor_field(value: ColumnOrName) -> Column:
 def read_vendor_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read tab-separated text with a header, every column as text.
 
-    The extension picks the codec, and bzip2 is split across tasks. Files whose headers disagree
-    are refused; ``molspark.operators.deliveries`` takes those.
+    The extension picks the codec, and bzip2 is split across tasks. Blank lines are skipped. Files
+    whose headers disagree are refused; ``molspark.operators.deliveries`` takes those.
     """
     return spark.read.options(**_VENDOR_TEXT, enforceSchema=False).csv(path)
 
@@ -44,7 +44,8 @@ def read_vendor_head(spark: SparkSession, path: str, n_records: int) -> DataFram
     Of a library in many files, only enough leading ones are decoded.
     """
     records = read_vendor_file(spark, path)
-    paths, n_files = sorted(map(unquote, records.inputFiles())), spark.sparkContext.defaultParallelism
+    paths = sorted(map(unquote, records.inputFiles()))
+    n_files = spark.sparkContext.defaultParallelism
     while n_files < len(paths):
         leading = read_vendor_file(spark, paths[:n_files])
         if leading.count() >= n_records:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from molspark.runtime import ship_package
 from molspark.sources.stored_table import StoredTable
+from molspark.sources.tables import read_table, stream_table
 
 # After this many upserts a table is compacted, which bounds what its readers have to merge.
 UPSERTS_PER_COMPACTION = 100
@@ -28,9 +29,24 @@ class Flow:
 
 
 class StreamJob(ABC):
+    # In a data folder: the table that is streamed, and those that the constructor takes whole.
+    streamed_table: ClassVar[str]
+    standing_tables: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, folder: str) -> tuple[Self, DataFrame]:
+        """The job with its default settings, and its source, from the tables of a data folder."""
+        standing = (read_table(spark, data_dir, name) for name in cls.standing_tables)
+        return cls(spark, folder, *standing), stream_table(spark, data_dir, cls.streamed_table)
+
+    @classmethod
+    def run_once(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        job, source = cls.over(spark, data_dir, folder)
+        return job.catch_up(source)
+
     @abstractmethod
     def flows(self, source: DataFrame) -> list[Flow]:
         """The streaming queries that make up the job."""

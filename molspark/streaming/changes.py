@@ -13,6 +13,8 @@ from molspark.streaming.base import Flow, StreamJob, append_once, upsert_once
 class CompoundState(StreamJob):
     """Keeps the latest ``state`` of each id; a late, older change never overrides a newer one."""
 
+    streamed_table = "compound_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.state = self._table("state", "id")
@@ -29,6 +31,8 @@ class CompoundState(StreamJob):
 class DailyChanges(StreamJob):
     """Keeps counts for the ``days`` on which changes took effect, however late they arrive."""
 
+    streamed_table = "compound_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = self._table("days", "change_day")

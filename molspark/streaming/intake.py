@@ -25,6 +25,8 @@ class DeliveryIntake(StreamJob):
     the header arrives. The state is keyed by line, so one huge delivery spreads over all tasks.
     """
 
+    streamed_table = "delivery_lines"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.headers = self._table("headers", "delivery_id")
@@ -79,6 +81,8 @@ class DeliveryIntake(StreamJob):
 class FingerprintLoad(StreamJob):
     """Keeps the ``fingerprints`` table equal to a full load of the catalog rows seen so far."""
 
+    streamed_table = "catalog_rows"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.fingerprints = FingerprintTable(spark, f"{folder}/fingerprints")
@@ -97,6 +101,8 @@ class FingerprintLoad(StreamJob):
 class IndexBuild(StreamJob):
     """Adds arriving compounds to the ``index``, in whatever order their keys come."""
 
+    streamed_table = "fingerprint_store"
+
     def __init__(self, spark: SparkSession, folder: str, settings: IndexSettings = IndexSettings()):
         super().__init__(spark, folder)
         self.index = SignatureIndex(spark, f"{folder}/index", settings)

@@ -22,6 +22,9 @@ class SearchRequests(StreamJob):
     greatest depth that any of its requests wants.
     """
 
+    streamed_table = "search_requests"
+    standing_tables = ("fingerprint_store", "search_queries")
+
     def __init__(self, spark: SparkSession, folder: str, compounds: DataFrame, queries: DataFrame):
         super().__init__(spark, folder)
         self.compounds = compounds.select("db_index", "id", "fingerprints")
@@ -60,6 +63,9 @@ class SearchRequests(StreamJob):
 class StandingTopK(StreamJob):
     """Publishes each query's best ``hits`` so far. A batch is scored once and merged into them."""
 
+    streamed_table = "fingerprint_store"
+    standing_tables = ("search_queries",)
+
     def __init__(self, spark: SparkSession, folder: str, queries: DataFrame, k: int = DEFAULT_K):
         require_positive(k=k)
         super().__init__(spark, folder)
@@ -83,14 +89,20 @@ class StandingTopK(StreamJob):
 class SimilarityAlerts(StreamJob):
     """Appends ``alerts`` when an added or amended structure is close to a saved query's."""
 
-    def __init__(self, spark: SparkSession, folder: str, queries: DataFrame, threshold: float = 0.6):
+    streamed_table = "compound_changes"
+    standing_tables = ("search_queries",)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, queries: DataFrame, threshold: float = 0.6
+    ):
         super().__init__(spark, folder)
         self.queries, self.threshold = queries_from_structures(queries), threshold
         self.alerts = self._table("alerts", "change_id", "query_id")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        announced = source.where(F.col("op").isin("add", "amend")).select("change_id", "id", "smiles")
-        return [Flow("changes", announced.dropDuplicates(["change_id"]), self._raise_alerts)]
+        announced = source.where(F.col("op").isin("add", "amend"))
+        structures = announced.select("change_id", "id", "smiles").dropDuplicates(["change_id"])
+        return [Flow("changes", structures, self._raise_alerts)]
 
     def _raise_alerts(self, changes: DataFrame, batch_id: int) -> None:
         structures = with_fingerprints(materialize(changes)).drop("smiles")

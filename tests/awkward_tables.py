@@ -37,7 +37,9 @@ UNUSUAL_IDS = [
     *('M4,"b"', "M5\\", "M6\tx", "M7\nx", "M8\rx", "M9\r\nx", "Ｍ1", "𝐌1", "M1-β"),
 ]
 DAMAGED_VECTORS = [b"", b"\x01", bytes(127), bytes(129), bytes(128), bytes(128), b"\xff" * 128]
-BAD_KEYS = [None, "", "  ", "7.0", "1,234", "1.20E+05", "9" * 21, "db_index", "7\n", "\t7", "٧", "+"]
+BAD_KEYS = [
+    None, "", "  ", "7.0", "1,234", "1.20E+05", "9" * 21, "db_index", "7\n", "\t7", "٧", "+"
+]
 
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:
@@ -77,7 +79,9 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
     shuffled = random.sample(records, len(records))
     keys = [0, -3, 99_999, 100_000, 6_700_000_001, *random.sample(range(1, 99_999), 120)]
     keys += random.sample(range(100_001, 400_000), len(records) - len(keys))
-    store = [(key, name, smiles, fingerprint(smiles)) for key, (name, smiles) in zip(keys, shuffled)]
+    store = [
+        (key, name, smiles, fingerprint(smiles)) for key, (name, smiles) in zip(keys, shuffled)
+    ]
     store += [(500_000 + n, f"D{n}", "CCN", vector) for n, vector in enumerate(DAMAGED_VECTORS)]
     store.append((800_000, "ALONE", "C1CC", None))
     keys = [row[0] for row in store]
@@ -101,6 +105,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
     changes.append((200, "M100", "amend", structures[0], moment() + timedelta(days=7), moment()))
     changes.append((201, "OLD", "add", "C", datetime(1969, 12, 31, 12, tzinfo=UTC), moment()))
     scores = [0.25, 0.5, 0.5, 0.9, 1.0, 0.0, 1.5, -0.1, None, NAN]
+    verdicts, searched = [True, False, False, None], [*asked, ""]
     return {
         "vendor_library": library,
         "fingerprint_store": store,
@@ -123,14 +128,14 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         "exported_hits": with_repeats(
             [
-                (often(1, range(2, 9)), pick([*asked, ""]), pick(ids), pick(structures), pick(scores))
+                (often(1, range(2, 9)), pick(searched), pick(ids), pick(structures), pick(scores))
                 for _ in range(120)
             ]
             + [(9, HOT_STRUCTURE, *pick(records), 0.5) for _ in range(30)]
         ),
         "assay_results": with_repeats(
             [
-                (n, often(71, [71, 72, 74]), pick([*keys, None, 42]), pick([True, False, False, None]), moment())
+                (n, often(71, [71, 72, 74]), pick([*keys, None, 42]), pick(verdicts), moment())
                 for n in range(500)
             ]
             + [(500, 75, keys[10], True, START)]
@@ -152,6 +157,8 @@ def _delivery_lines(random: Random, ids: list, structures: list) -> list[tuple]:
         for line_no in range(2, n_lines + 2):
             values = {"id": ids, "smiles": structures}
             line = "\t".join(random.choice(values.get(name, ["1.5"])) or "" for name in names)
-            line = random.choice([line] * 8 + [line + "\r", line + "\r\r", line + "\t", "", header or ""])
+            line = random.choice(
+                [line] * 8 + [line + "\r", line + "\r\r", line + "\t", "", header or ""]
+            )
             rows.append((delivery, line_no, line, received - timedelta(minutes=line_no % 2)))
     return rows

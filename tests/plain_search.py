@@ -12,7 +12,11 @@ Vectors = dict[int, bytes]
 
 def sphere_clusters(compounds: Vectors, threshold: float = 0.8) -> list[tuple]:
     neighbours = {
-        key: [other for other, near in compounds.items() if other != key and score(own, near) >= threshold]
+        key: [
+            other
+            for other, near in compounds.items()
+            if other != key and score(own, near) >= threshold
+        ]
         for key, own in compounds.items()
     }
     centre: dict[int, int] = {}

@@ -89,7 +89,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(table_name: str) -> Iterator[None]:
-    """Stop a job at the worst moment: its rows are written, but the table does not show them yet."""
+    """Stop a job at the worst moment: its rows are written, but the table does not show them."""
     publish = files.publish_json
 
     def publish_or_stop(spark: SparkSession, path: str, content: dict) -> None:
@@ -184,7 +184,8 @@ def assert_same_rows(actual, expected) -> None:
     )
     extra, missing = list(got - wanted), list(wanted - got)
     assert not (extra or missing), (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 

@@ -70,7 +70,9 @@ def test_series_profile_is_close(spark, tables):
         rows = members[series]
         assert n_rows == len(rows)
         assert n_ids == pytest.approx(len({row.id for row in rows} - {None}), rel=0.05, abs=2)
-        assert n_smiles == pytest.approx(len({row.smiles for row in rows} - {None}), rel=0.05, abs=2)
+        assert n_smiles == pytest.approx(
+            len({row.smiles for row in rows} - {None}), rel=0.05, abs=2
+        )
         weights = sorted(row.mw for row in rows if 0 < (row.mw or 0) < np.inf)
         m = len(weights)
         central = [w for place, w in enumerate(weights, 1) if abs(place - m / 2) <= 0.01 * m + 1]
@@ -138,7 +140,9 @@ def test_cells_are_as_tight_as_those_of_plain_k_means(spark, medium):
 
 
 def test_learned_signatures_find_more_neighbours_than_random_ones(spark, medium):
-    random_recall = index.index_recall(spark, medium.folder).where("num_bits = 128 AND per_shard = 20")
+    random_recall = index.index_recall(spark, medium.folder).where(
+        "num_bits = 128 AND per_shard = 20"
+    )
     signatures = tuples(models.learn_compact_signatures(spark, medium.folder))
     learned = {(kind, item): int(text, 16) for kind, item, text in signatures}
     recalls = []
@@ -149,7 +153,9 @@ def test_learned_signatures_find_more_neighbours_than_random_ones(spark, medium)
             distance = (learned["query", query_id] ^ learned["compound", key]).bit_count()
             shards[key // 100_000].append((distance, key))
         cutoff = sorted(scores.values())[-20]
-        n_found = sum(scores[key] >= cutoff for rows in shards.values() for _, key in sorted(rows)[:20])
+        n_found = sum(
+            scores[key] >= cutoff for rows in shards.values() for _, key in sorted(rows)[:20]
+        )
         recalls.append(min(n_found, 20) / 20)
     assert np.mean(recalls) >= max(0.95, random_recall.toPandas().recall.mean() + 0.05)
 
@@ -168,14 +174,19 @@ def test_activity_model_ranks_held_out_compounds_as_well_as_naive_bayes(spark, t
     vectors, keys = dense(tables.compounds.values()), list(tables.compounds)
     for campaign, rows in result.groupby("campaign_id"):
         known = labels[campaign]
-        roles = np.array([("train" if k % 5 else "test") if k in known else "unlabelled" for k in keys])
+        roles = np.array(
+            [("train" if k % 5 else "test") if k in known else "unlabelled" for k in keys]
+        )
         assert (list(rows.db_index), list(rows.role)) == (keys, list(roles))
-        active, train, test = np.array([known.get(k, False) for k in keys]), roles == "train", roles == "test"
+        active = np.array([known.get(k, False) for k in keys])
+        train, test = roles == "train", roles == "test"
         expected_actives = vectors[train].sum(axis=0) * active[train].mean()
-        baseline = vectors @ np.log((vectors[train & active].sum(axis=0) + 1) / (expected_actives + 1))
+        baseline = vectors @ np.log(
+            (vectors[train & active].sum(axis=0) + 1) / (expected_actives + 1)
+        )
         if len(set(active[test])) == 2:
-            probability = rows.probability.to_numpy()
-            assert auc(probability[test], active[test]) >= auc(baseline[test].round(9), active[test]) - 0.01
+            reached = auc(rows.probability.to_numpy()[test], active[test])
+            assert reached >= auc(baseline[test].round(9), active[test]) - 0.01
         if test.sum() >= 100:
             assert rows.probability[test].mean() == pytest.approx(active[test].mean(), abs=0.1)
 
@@ -186,7 +197,9 @@ def test_logp_model_beats_the_median_on_held_out_records(spark, tables):
     result = models.predict_logp(spark, tables.folder).toPandas()
     rows = pd.merge(library, result, on="line_no", validate="1:1")
     assert len(rows) == len(library) == len(result)
-    roles = np.where(rows.logp.abs() <= 20, np.where(rows.line_no % 5, "train", "test"), "unlabelled")
+    roles = np.where(
+        rows.logp.abs() <= 20, np.where(rows.line_no % 5, "train", "test"), "unlabelled"
+    )
     assert list(rows.role) == list(roles)
     assert np.isfinite(rows.predicted_logp).all()
     assert (rows.groupby("smiles").predicted_logp.nunique() == 1).all()

@@ -41,7 +41,9 @@ def test_pair_functions_give_null_for_null_and_damage(spark):
 
 def test_signature_counts_do_not_overflow_and_narrow_ones_are_prefixes(spark):
     random = Random(0)
-    positions = [[n] for n in range(1024)] + [random.sample(range(1024), n) for n in (0, 255, 256, 700)]
+    positions = [[n] for n in range(1024)] + [
+        random.sample(range(1024), n) for n in (0, 255, 256, 700)
+    ]
     table = frame(spark, zip(map(vector_of, positions)), "v binary")
     result = tuples(table.select(signature("v"), signature("v", signature_bits=64)))
     flags = bits.unpack(bits.as_matrix(pa.array([wide for wide, _ in result]))).astype(int)

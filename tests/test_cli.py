@@ -7,7 +7,9 @@ import gzip
 import pytest
 
 from molspark.cli import main
+from molspark.sources.signature_index import SignatureIndex
 from tests.awkward_tables import ANALOGS, HOT_STRUCTURE
+from tests.support import Stopped, assert_same_rows, stopping_at
 
 
 @pytest.fixture
@@ -32,7 +34,9 @@ def test_from_vendor_file_to_verified_hits(run, tmp_path):
     run("prepare", subset, catalog, "--single-file")
     (written,) = catalog.glob("*.gz")
     numbered = [f"{key},{name},{smiles}" for key, (name, smiles) in enumerate(sorted(records[:50]))]
-    assert gzip.decompress(written.read_bytes()).decode().split() == ["db_index,id,smiles", *numbered]
+    assert gzip.decompress(written.read_bytes()).decode().split() == [
+        "db_index,id,smiles", *numbered
+    ]
     assert "|1       |49      |M9 " in run("inspect", catalog)
 
     assert "n_loaded=20" in run("load", catalog, table, "--chunk-size", 10, "--chunks", 2)
@@ -50,7 +54,8 @@ def test_from_vendor_file_to_verified_hits(run, tmp_path):
     assert (header, rows[0]) == (["ID", "SMILES", "Score"], ["M1", HOT_STRUCTURE, "1.0"])
     assert rows == sorted(rows, key=lambda row: -float(row[2])) and len(rows) == 5
     verified = [line.split("|") for line in run("verify", hits, HOT_STRUCTURE).splitlines()[3:8]]
-    assert [(float(cells[4]), float(cells[5])) for cells in verified] == [(float(row[2]),) * 2 for row in rows]
+    for cells, row in zip(verified, rows, strict=True):
+        assert float(cells[4]) == float(cells[5]) == float(row[2])
 
 
 def test_running_a_plan(spark, run, awkward, tmp_path):
@@ -58,6 +63,20 @@ def test_running_a_plan(spark, run, awkward, tmp_path):
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 4
 
 
+def test_updates_and_deliveries_reach_the_index(spark, run, awkward, tmp_path):
+    table, index = tmp_path / "load" / "fingerprints", tmp_path / "index"
+    run("stream", "load", awkward.folder, tmp_path / "load")
+    run("index", table, index, "--bits", 64)
+    assert "fingerprinted 0" not in run("append", f"{awkward.folder}/delivery_lines.parquet", table)
+    update = ("update", f"{awkward.folder}/compound_changes.parquet", table, index)
+    with stopping_at("signatures"), pytest.raises(Stopped):
+        run(*update)
+    run(*update)
+    run("index", table, tmp_path / "fresh", "--bits", 64)
+    updated, fresh = (SignatureIndex(spark, path) for path in (index, tmp_path / "fresh"))
+    assert_same_rows(updated.signatures(), fresh.signatures())
+
+
 def test_refusals_end_with_a_message(run, tmp_path, capsys):
     library = tmp_path / "library.tsv"
     library.write_text("smiles\tname\nC\tmethane\n")

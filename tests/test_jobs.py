@@ -29,7 +29,9 @@ def read(spark, awkward):
 
 def loaded(tables, chunk_size=100_000):
     rows = tuples(tables.sql(STATEMENTS["assign_chunks"]))
-    return [(k, name, text, plain.fingerprint(text), k // chunk_size + 1) for k, name, text, _ in rows]
+    return [
+        (k, name, text, plain.fingerprint(text), k // chunk_size + 1) for k, name, text, _ in rows
+    ]
 
 
 def keys_of(stored: SignatureIndex) -> list[int]:
@@ -66,7 +68,9 @@ def test_a_load_that_stops_while_writing_resumes_to_the_full_table(spark, awkwar
     assert_same_rows(table.read(), expected)
 
 
-def test_merge_is_atomic_clears_changed_fingerprints_and_can_be_repeated(spark, awkward, read, tmp_path):
+def test_merge_is_atomic_clears_changed_fingerprints_and_can_be_repeated(
+    spark, awkward, read, tmp_path
+):
     store, changes = read("fingerprint_store"), read("compound_changes")
     table = FingerprintTable(spark, tmp_path)
     table.recreate(store)
@@ -84,7 +88,10 @@ def test_merge_is_atomic_clears_changed_fingerprints_and_can_be_repeated(spark,
     assert_same_rows(reasons, zip(["no_id", "no_time", "unknown_op"]))
 
     load.refresh_fingerprints(table)
-    refreshed = [(key, kept[key]) if kept[key] is not None else (key, plain.fingerprint(smiles)) for key, _, smiles, _ in merged]
+    refreshed = [
+        (key, plain.fingerprint(smiles) if kept[key] is None else kept[key])
+        for key, _, smiles, _ in merged
+    ]
     assert_same_rows(table.read().select("db_index", "fingerprints"), refreshed)
 
 
@@ -138,7 +145,8 @@ def test_rebalance_purge_and_repair(spark, awkward, read, tmp_path):
     untouched, doomed = files_of_last_shard(), frame(spark, zip(keys[:60]), "db_index bigint")
     for _ in range(2):
         index.purge_keys(stored.table, doomed)
-    assert (keys_of(stored), files_of_last_shard(), stored.table.version) == (keys[60:], untouched, 3)
+    assert keys_of(stored) == keys[60:]
+    assert files_of_last_shard() == untouched and stored.table.version == 3
 
     index.repair_index(stored, store.where(F.col("db_index") != keys[-1]))
     assert keys_of(stored) == keys[:-1]
@@ -147,7 +155,8 @@ def test_rebalance_purge_and_repair(spark, awkward, read, tmp_path):
 def test_search_through_shards_equals_exact_search_given_enough_candidates(read, tmp_path):
     settings = IndexSettings(7, signature_bits=64, shard_size=15)
     table, stored = search.make_searchable(read("vendor_library"), tmp_path, settings)
-    compounds, first = table.read(), table.read().where("fingerprints IS NOT NULL").orderBy("db_index").first()
+    compounds = table.read()
+    first = compounds.where("fingerprints IS NOT NULL").orderBy("db_index").first()
     assert stored.signatures().select("shard").distinct().count() > 10
     for smiles, k in ((HOT_STRUCTURE, 100), (first.smiles, 2000)):
         exact = tuples(search.find_similar(compounds, smiles, k))
@@ -168,7 +177,9 @@ def test_bad_searches_are_refused_and_an_empty_index_finds_nothing(read, tmp_pat
     ):
         with pytest.raises(ValueError):
             refused()
-    assert_same_rows(search.unusable_queries(queries), [(509, "missing"), (510, "missing"), (521, "short")])
+    assert_same_rows(
+        search.unusable_queries(queries), [(509, "missing"), (510, "missing"), (521, "short")]
+    )
     skipped = search.invalid_queries(queries).drop("query_smiles")
     assert_same_rows(skipped, [(509, "syntax"), (510, "empty"), (520, "empty")])
 

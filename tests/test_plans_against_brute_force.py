@@ -65,7 +65,9 @@ def test_fingerprints(spark, tables, plan, table, key, encode):
 
 
 def test_split_by_heavy_atoms(spark, tables):
-    expected = [(row.line_no, row.id, plain.heavy_atoms(row.smiles)) for row in valid_records(tables)]
+    expected = [
+        (row.line_no, row.id, plain.heavy_atoms(row.smiles)) for row in valid_records(tables)
+    ]
     assert_same_rows(structures.split_by_heavy_atoms(spark, tables.folder), expected)
 
 

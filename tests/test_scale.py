@@ -36,7 +36,9 @@ def families(seed: int, sizes=(1, 3, 9, 20, 45, 64, 70, 130, 400, 1000)) -> list
         base = random.sample(range(1024), size)
         for _ in range(14):
             kept = random.sample(base, size - random.randint(0, size // 4))
-            vectors.add(vector_of(kept + random.sample(range(1024), random.randint(0, size // 8 + 1))))
+            vectors.add(
+                vector_of(kept + random.sample(range(1024), random.randint(0, size // 8 + 1)))
+            )
     return sorted(vectors)
 
 
@@ -85,7 +87,9 @@ def test_stage_measures_text_and_arrays(spark):
     assert staged.n_rows == 10 and 20_000 <= staged.n_bytes <= 21_000
 
 
-@pytest.mark.parametrize(("threshold", "copies"), [(0.3, 1), (0.7, 100), (0.8, 10**6), (1.0, 10**9)])
+@pytest.mark.parametrize(
+    ("threshold", "copies"), [(0.3, 1), (0.7, 100), (0.8, 10**6), (1.0, 10**9)]
+)
 def test_covering_buckets_miss_no_pair_at_any_table_size(threshold, copies):
     vectors = families(seed=copies)
     matrix = bits.as_matrix(pa.array(vectors))
@@ -99,9 +103,13 @@ def test_covering_buckets_miss_no_pair_at_any_table_size(threshold, copies):
 @pytest.mark.parametrize("threshold", [0.2, 0.6667, 0.8])
 def test_similarity_join_in_tiles_is_exact(spark, tight, threshold):
     vectors = families(seed=1)
-    scored = [(a, b, score(vectors[a], vectors[b])) for a, b in combinations(range(len(vectors)), 2)]
+    scored = [
+        (a, b, score(vectors[a], vectors[b])) for a, b in combinations(range(len(vectors)), 2)
+    ]
     pairs = similarity_join.pairs_within(items(spark, vectors), threshold)
-    assert_same_rows(pairs.select("key_a", "key_b", "score"), [p for p in scored if p[2] >= threshold])
+    assert_same_rows(
+        pairs.select("key_a", "key_b", "score"), [p for p in scored if p[2] >= threshold]
+    )
 
 
 def test_two_sided_similarity_join_in_tiles_is_exact(spark, tight):
@@ -143,11 +151,15 @@ def test_picking_goes_on_when_a_page_runs_out(spark, awkward, monkeypatch):
 def test_picking_ends_with_the_copies_when_nothing_else_is_left(spark):
     vectors = dict(enumerate(map(vector_of, [[], [1], [1], [2], [1, 2], [2]])))
     store = frame(spark, [(key, "M", "C", v) for key, v in vectors.items()], "fingerprint_store")
-    assert_same_rows(diversity.pick_diverse(store).drop("id"), plain_search.maxmin_picks(vectors, 32))
+    assert_same_rows(
+        diversity.pick_diverse(store).drop("id"), plain_search.maxmin_picks(vectors, 32)
+    )
 
 
 def test_mean_similarity_of_a_series_of_many_blocks(spark):
-    vectors = [v for seed in range(40) for v in families(seed % 8, sizes=[45])] + [b"\x11" * 128] * 300
+    vectors = [
+        v for seed in range(40) for v in families(seed % 8, sizes=[45])
+    ] + [b"\x11" * 128] * 300
     rows = [("RX-1", key, vector) for key, vector in enumerate(vectors)]
     members = frame(spark, rows, "series string, db_index bigint, fingerprints binary")
     exact = np.mean([similarity(a, b) for a, b in combinations(vectors, 2)])
@@ -164,13 +176,17 @@ def test_sums_climb_a_tree_of_tasks(spark, tight):
 
 def test_a_search_reads_only_what_it_needs_and_shuffles_only_hits(spark, awkward):
     assert "Exchange" not in plan_of(search.threshold_search(spark, awkward.folder))
-    above_scan, below_scan = plan_of(search.tversky_search(spark, awkward.folder)).split("MapInArrow")
+    above_scan, below_scan = plan_of(
+        search.tversky_search(spark, awkward.folder)
+    ).split("MapInArrow")
     assert above_scan.count("Exchange") == 1 and "Exchange" not in below_scan
     assert "ReadSchema: struct<db_index:bigint,fingerprints:binary>" in below_scan
 
 
 def test_a_filter_on_fresh_fingerprints_does_not_compute_them_twice(spark, awkward):
-    assert plan_of(search.exact_search_by_smiles(spark, awkward.folder)).count("ArrowEvalPython") == 1
+    assert plan_of(
+        search.exact_search_by_smiles(spark, awkward.folder)
+    ).count("ArrowEvalPython") == 1
 
 
 def test_the_progress_marker_reaches_the_scan(spark, awkward):

@@ -26,12 +26,16 @@ def hostile_texts(n: int) -> list[str]:
 def test_vendor_text_survives_a_round_trip(spark, tmp_path):
     texts = hostile_texts(1500)
     rows = [(a, b, str(n)) for n, (a, b) in enumerate(zip(texts, reversed(texts)))]
-    text_files.write_vendor_file(frame(spark, rows, "id string, smiles string, n string"), str(tmp_path))
+    text_files.write_vendor_file(
+        frame(spark, rows, "id string, smiles string, n string"), str(tmp_path)
+    )
     spaced = [tuple(text.translate({9: 32, 10: 32, 13: 32}) for text in row) for row in rows]
     read_back = text_files.read_vendor_file(spark, str(tmp_path))
     assert_same_rows(read_back, [[text or None for text in row] for row in spaced])
     parts = [bz2.decompress(part.read_bytes()).decode() for part in sorted(tmp_path.glob("*.bz2"))]
-    assert [line for part in parts for line in part.split("\n")[1:-1]] == list(map("\t".join, spaced))
+    assert [
+        line for part in parts for line in part.split("\n")[1:-1]
+    ] == list(map("\t".join, spaced))
 
 
 def test_catalog_text_survives_and_standard_readers_agree(spark, tmp_path):
@@ -108,7 +112,9 @@ def test_an_output_may_not_overlap_its_input(spark):
 
 def test_database_table_is_replaced_keyed_and_read_in_ranges(spark, awkward):
     store = read_table(spark, awkward.folder, "fingerprint_store")
-    store = store.union(frame(spark, [(2**63 - 1, "LONG", "C" * 100_000, None)], "fingerprint_store"))
+    store = store.union(
+        frame(spark, [(2**63 - 1, "LONG", "C" * 100_000, None)], "fingerprint_store")
+    )
     target = database.Database.from_session(spark)
     database.publish(frame(spark, [(-77, "OLD", "C", None)], "fingerprint_store"), target, "trial")
     database.publish(store, target, "trial", batch_rows=16)

@@ -45,7 +45,9 @@ def replay(spark, awkward, tmp_path):
         (tmp_path / f"{name}.parquet").mkdir()
         size = len(rows) // 3 + 1
         for number in range(3):
-            pq.write_table(rows.slice(number * size, size), tmp_path / f"{name}.parquet" / f"{number}.parquet")
+            pq.write_table(
+                rows.slice(number * size, size), tmp_path / f"{name}.parquet" / f"{number}.parquet"
+            )
             if number == 1:
                 with stopping_at(stop_at), pytest.raises(StreamingQueryException, match="Stopped"):
                     catch_up()
@@ -59,7 +61,8 @@ def replay(spark, awkward, tmp_path):
 @pytest.mark.parametrize("stop_at", ["records", "quarantine"])
 def test_delivery_intake_with_headers_that_come_late(replay, awkward, expected, stop_at):
     lines = awkward.arrow("delivery_lines")
-    headers, others = (lines.filter(test) for test in (pc.field("line_no") == 1, pc.field("line_no") != 1))
+    is_header = pc.field("line_no") == 1
+    headers, others = lines.filter(is_header), lines.filter(~is_header)
     middle = len(others) // 2
     ordered = pa.concat_tables([headers[:2], others[:middle], headers[2:], others[middle:]])
     job = replay(DeliveryIntake, "delivery_lines", stop_at, rows=ordered)

@@ -27,7 +27,9 @@ from tests import plain_chemistry as plain
 from tests.awkward_tables import ANALOGS, UNUSUAL_STRUCTURES
 from tests.support import assert_same_rows, frame, tuples, vector_of
 
-TOKENS = [*"CCCCccNnOSF()()11223=#-:/.", "Cl", "%01", "%12", "[nH]", "[2H]", "[O-]", "[Fe]", "l", "]"]
+TOKENS = [
+    *"CCCCccNnOSF()()11223=#-:/.", "Cl", "%01", "%12", "[nH]", "[2H]", "[O-]", "[Fe]", "l", "]"
+]
 TEXTS = st.lists(st.sampled_from(TOKENS), max_size=12).map("".join)
 # Graphs in which atoms that look alike are not symmetric: cuneane, cubane and unions of rings.
 CAGES = [
@@ -71,7 +73,8 @@ def scrambled(smiles: str, random: Random) -> str:
         ("empty", [None, "", " C", "\tC"]),
         ("ok", ["C x", "[CH5+3:12]", "[C@TB20]", "[Fe++]", "C-1CC/1", "C0CC%00", "C(.C)", "[as]"]),
         ("syntax", ["C1CC", "C11", "C1C1", "C12CC12", "C=1CC#1", "C()", "(C)", "C)(C", "C((C))"]),
-        ("syntax", ["C(C)1CC1", "C.", "C..C", "C=", "*", "C$C", "[Xq]", "[C", "[]", "CL", "C%1", "Ν"]),
+        ("syntax", ["C(C)1CC1", "C.", "C..C", "C=", "C%1"]),
+        ("syntax", ["*", "C$C", "[Xq]", "[C", "[]", "CL", "Ν"]),
         ("valence", ["C(C)(C)(C)(C)C", "O=O=O", "FF(F)", "O=c1cccc1", "B(C)(C)(C)C", "o(C)(C)C"]),
     ],
 )
@@ -165,7 +168,9 @@ def test_other_rings_stay_as_they_are(smiles):
 def test_standard_spellings_read_back_as_the_same_molecules(spark, tables):
     written = {row.line_no: row.smiles for row in tables.rows("vendor_library")}
     result = tuples(standardize_structures(spark, tables.folder))
-    assert sorted(row[0] for row in result) == sorted(n for n in written if plain.read(written[n])[1])
+    assert sorted(row[0] for row in result) == sorted(
+        n for n in written if plain.read(written[n])[1]
+    )
     lines = {}
     for line_no, _, _, text in sorted(result):
         lines.setdefault(text, []).append(line_no)
@@ -174,7 +179,9 @@ def test_standard_spellings_read_back_as_the_same_molecules(spark, tables):
             for graph in map(plain.molecule_graph, (written[line_no], text))
         )
         assert plain.isomorphism_classes({0: before, 1: after}) == [[0, 1]]
-    assert all((first, size) == (lines[text][0], len(lines[text])) for _, first, size, text in result)
+    assert all(
+        (first, size) == (lines[text][0], len(lines[text])) for _, first, size, text in result
+    )
     assert not lines or standard(*lines) == list(lines)
 
 
