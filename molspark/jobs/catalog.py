@@ -11,6 +11,7 @@ from molspark.operators.ordering import first_rows, require_positive
 from molspark.runtime import materialize
 from molspark.sources import files, text_files
 from molspark.sources.stored_table import StoredTable
+from molspark.sources.tables import write_split
 
 SUBSET_RECORDS = 1_000_000
 
@@ -51,6 +52,13 @@ def inspect_catalog(spark: SparkSession, catalog_path: str, n: int = 5) -> DataF
     return catalog_tail(rows, n).withColumns(shape)
 
 
+def store_deliveries(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the good records, and apart from them the other lines as they came; return both."""
+    ok = F.col("status") == "ok"
+    parsed = parse_deliveries(lines).withColumn("line", F.when(~ok, F.col("line")))
+    return write_split(parsed, path, ok)
+
+
 def append_deliveries(catalog: StoredTable, lines: DataFrame) -> None:
     """Add the delivered ids that the catalog lacks, under new keys. Existing rows never move."""
     added = new_compounds(parse_deliveries(lines), catalog.read())

@@ -9,7 +9,7 @@ from molspark.functions.fingerprints import is_usable
 from molspark.functions.keys import block_of
 from molspark.jobs.load import damaged_compounds, merge_changes, refresh_fingerprints
 from molspark.operators.catalog import greatest_key
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import number_rows
 from molspark.runtime import materialize, run_together, stage, task_count
 from molspark.sources.fingerprint_table import FingerprintTable
@@ -111,7 +111,7 @@ def rebalance_index(index: SignatureIndex) -> None:
 def purge_keys(entries: StoredTable, keys: DataFrame) -> None:
     """Delete all entries with the given keys, rewriting only the partitions that hold one."""
     keys, partition = stage(keys), entries.partition_by
-    doomed = lookup_join(entries.read(), keys, ["db_index"], "left_semi")
+    doomed = selective_join(entries.read(), keys, ["db_index"], "left_semi")
     affected = [row[0] for row in doomed.select(partition).distinct().collect()]
     if affected:
         touched = entries.read().where(F.col(partition).isin(affected))

@@ -17,6 +17,7 @@ from molspark.operators.search import usable_compounds
 from molspark.operators.structures import with_fingerprints
 from molspark.runtime import run_together, spread, stage, task_count
 from molspark.sources.fingerprint_table import FingerprintTable
+from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import write_table
 
 
@@ -64,7 +65,7 @@ def resume_load(catalog_rows: DataFrame, table: FingerprintTable) -> int:
     return missing.n_rows
 
 
-def merge_changes(table: FingerprintTable, changes: DataFrame) -> DataFrame:
+def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     """Apply the change feed in one atomic write, and return the affected rows with their action.
 
     Only those rows are written. They get a null fingerprint, which ``refresh_fingerprints`` fills.
@@ -76,12 +77,12 @@ def merge_changes(table: FingerprintTable, changes: DataFrame) -> DataFrame:
         lambda: write_table(rejected_changes(changes), f"{table.path}/rejected_changes"),
     )
     if affected.n_rows:
-        by_chunk = affected.frame.repartitionByRange("db_index")
-        table.upsert(by_chunk, delete=F.col("action") == "deleted")
+        cleared = affected.frame.withColumn("fingerprints", F.lit(None).cast("binary"))
+        table.upsert(cleared.repartitionByRange("db_index"), delete=F.col("action") == "deleted")
     return affected.frame
 
 
-def refresh_fingerprints(table: FingerprintTable) -> int:
+def refresh_fingerprints(table: StoredTable) -> int:
     """Fingerprint the valid structures that have none, such as merged ones; count them."""
     pending = stage(table.read().where(F.col("fingerprints").isNull())).frame
     refreshed = stage(usable_compounds(with_fingerprints(spread(pending))))

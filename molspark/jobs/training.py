@@ -10,7 +10,6 @@ from molspark.models.activity import predict_activity, train_activity_models
 from molspark.models.fitting import role
 from molspark.models.lipophilicity import MAX_LOGP, train_logp_model
 from molspark.operators.assays import label_compounds, roc_auc
-from molspark.operators.joins import lookup_join
 from molspark.runtime import materialize
 from molspark.sources.tables import write_table
 
@@ -25,7 +24,7 @@ def model_activity(compounds: DataFrame, results: DataFrame, folder: str) -> Dat
     models = write_table(train_activity_models(training), f"{folder}/models")
 
     labels, label_key = labelled.drop("fingerprints"), ["campaign_id", "db_index"]
-    scored = lookup_join(predict_activity(compounds, models), labels, label_key, "left")
+    scored = predict_activity(compounds, models).join(labels, label_key, "left")
     scored = materialize(scored.withColumn("role", role(has_label, "db_index")))
     held_out = scored.where(F.col("role") == "test")
     report = roc_auc(held_out.withColumn("score", F.round("probability", _AUC_DECIMALS)))

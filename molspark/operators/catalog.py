@@ -8,11 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.keys import KEYS_PER_BLOCK, block_of, empty_to_null, has_text, parse_key
-from molspark.operators.joins import lookup_join
+from molspark.functions.keys import (
+    KEYS_PER_BLOCK,
+    block_of,
+    empty_to_null,
+    has_text,
+    parse_key,
+    vendor_field,
+)
+from molspark.operators.joins import selective_join
 from molspark.operators.ordering import number_rows
 from molspark.runtime import task_count
-from molspark.sources.text_files import vendor_field
 
 
 def project_catalog(library: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def rejected_rows(catalog_rows: DataFrame, loadable: DataFrame) -> DataFrame:
     )
     is_copy = F.struct("id", "smiles").eqNullSafe(F.struct("loaded_id", "loaded_smiles"))
     displaced = (
-        lookup_join(with_parsed_keys(catalog_rows), contested, ["db_index"])
+        selective_join(with_parsed_keys(catalog_rows), contested, ["db_index"])
         .groupBy(
             F.col("db_index").cast("string").alias("key_text"),
             "id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from molspark.functions.keys import floor_divide, has_text
 from molspark.operators.catalog import next_key
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import selective_join
 from molspark.operators.ordering import number_rows
 from molspark.runtime import materialize, stage
 
@@ -53,7 +53,7 @@ def latest_state(changes: DataFrame) -> DataFrame:
 def withdrawn_keys(compounds: DataFrame, changes: DataFrame) -> DataFrame:
     """The keys of all compounds whose id was last withdrawn."""
     withdrawn = latest_state(changes).where(~F.col("available")).select("id")
-    return lookup_join(compounds.select("db_index", "id"), withdrawn, ["id"]).select("db_index")
+    return selective_join(compounds.select("db_index", "id"), withdrawn, ["id"]).select("db_index")
 
 
 def plan_merge(compounds: DataFrame, changes: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def plan_merge(compounds: DataFrame, changes: DataFrame) -> DataFrame:
     """
     wanted = stage(latest_state(changes).select("id", "available", "smiles"))
     current = compounds.select("db_index", "id", F.col("smiles").alias("old_smiles"))
-    matched = materialize(lookup_join(current, wanted, ["id"]))
+    matched = materialize(selective_join(current, wanted, ["id"]))
     action = F.when(~F.col("available"), "deleted").when(
         ~F.col("smiles").eqNullSafe(F.col("old_smiles")), "updated"
     )

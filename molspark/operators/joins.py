@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced under a hot key, and that shuffle a huge table only if they must.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 rules out the commonest case here: joining rows back to an aggregate of themselves.
@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molspark.runtime import Staged, stage
 
 # A key with more rows than this is spread over all shuffle partitions.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 100_000
 # Only the largest keys are salted; any other holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 4096
+# A Bloom filter is a table of at most this many blocks of 16 words: 32 MB, whatever the data.
+MAX_BLOOM_BLOCKS = 200_000
+_KEYS_PER_BLOOM_BLOCK = 64
+_KEYS_TO_FILL_BLOOM_BLOCK = 512
 _SAMPLED_PER_HOT_KEY = 100
 
 
@@ -30,19 +34,21 @@ def lookup_join(
     return salted_join(rows, lookup.frame, keys, how)
 
 
+def selective_join(
+    rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi ``lookup_join`` in which few rows match, so that only those are shuffled."""
+    lookup = stage(lookup)
+    candidates = rows if lookup.is_small else narrow_to(rows, lookup, keys)
+    return lookup_join(candidates, lookup, keys, how)
+
+
 def fetch_join(wanted: DataFrame | Staged, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a huge table to wanted keys. If those are few, it is not shuffled."""
+    """Add the columns of a huge table, unique by key, to the wanted rows."""
     wanted = stage(wanted)
     if wanted.is_small:
         return F.broadcast(wanted.frame).join(table, list(keys))
-    return salted_join(wanted.frame, table, keys)
-
-
-def narrow_to(table: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
-    """Spare a later shuffle the rows that nobody wants, if that can be done without a shuffle."""
-    if not wanted.is_small:
-        return table
-    return table.join(F.broadcast(wanted.frame.select(*keys)), list(keys), "left_semi")
+    return salted_join(wanted.frame, narrow_to(table, wanted, keys), keys)
 
 
 def without_known(rows: DataFrame | Staged, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,6 +58,33 @@ def without_known(rows: DataFrame | Staged, table: DataFrame, keys: Sequence[str
     return rows.frame.join(known, list(keys), "left_anti")
 
 
+def narrow_to(table: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is.
+
+    Keys too many to broadcast are folded into a Bloom filter, with three bits of one word each.
+    """
+    wanted_keys = wanted.frame.select(*keys)
+    if wanted.is_small:
+        return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    if wanted.n_rows > MAX_BLOOM_BLOCKS * _KEYS_TO_FILL_BLOOM_BLOCK:
+        return table
+    n_blocks = min(wanted.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, MAX_BLOOM_BLOCKS)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (4, 10, 16))
+        return rows.withColumn("_hash", _key_hash(table, keys)).selectExpr(
+            "*",
+            f"pmod(_hash >> 22, {n_blocks}) AS _block",
+            "int(_hash & 15) AS _word",
+            f"{bits} AS _bits",
+        )
+
+    words = F.array([F.expr(f"bit_or(if(_word = {word}, _bits, 0))") for word in range(16)])
+    bloom_filter = placed(wanted_keys).groupBy("_block").agg(words.alias("_words"))
+    tested = placed(table).join(F.broadcast(bloom_filter), "_block")
+    return tested.where("(_words[_word] & _bits) = _bits").select(table.columns)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -63,16 +96,21 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(*keys).isin(hot), 4 * partitions).otherwise(1).cast("bigint")
+    ways = F.when(_key_hash(rows, keys).isin(hot), 4 * partitions).otherwise(1).cast("bigint")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash keys in one side's types, since an int and the equal bigint would hash apart."""
+    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
     largest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        rows.select(_key_hash(rows, keys).alias("key_hash"))
         .sample(fraction, seed=0)
         .groupBy("key_hash")
         .count()

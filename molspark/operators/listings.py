@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import salted_join
 
 _LISTING = ["id", "smiles"]
 
@@ -17,9 +17,9 @@ def within_limits(
     light = (F.col("mw") > 0) & (F.col("mw") <= max_weight)
     polar = (F.col("logp") > float("-inf")) & (F.col("logp") <= max_logp)
     listed = library.where(light & polar).select(_LISTING).dropna().distinct()
-    return lookup_join(compounds, listed, _LISTING, "left_semi").select(compounds.columns)
+    return salted_join(compounds, listed, _LISTING, "left_semi").select(compounds.columns)
 
 
 def series_members(compounds: DataFrame, library: DataFrame) -> DataFrame:
     """Each compound once for every ``series`` that lists it."""
-    return lookup_join(compounds, library.select(*_LISTING, "series").dropna().distinct(), _LISTING)
+    return salted_join(compounds, library.select(*_LISTING, "series").dropna().distinct(), _LISTING)

@@ -25,7 +25,7 @@ from molspark.kernels.identity import SAME_MOLECULE, SAME_SCAFFOLD, Sameness
 from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
 from molspark.kernels.spelling import SAME_STANDARD_SPELLING
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import key_of_best
 from molspark.runtime import materialize, spread, stage
 
@@ -97,7 +97,7 @@ def with_identity(records: DataFrame, sameness: Sameness) -> DataFrame:
     )
     if doubtful.n_rows:
         examples = (
-            lookup_join(keyed, doubtful, ["invariant"])
+            selective_join(keyed, doubtful, ["invariant"])
             .groupBy("form")
             .agg(F.min("smiles").alias("smiles"))
         )

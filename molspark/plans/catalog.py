@@ -9,11 +9,9 @@ from molspark.jobs import catalog as catalog_jobs
 from molspark.jobs.load import merge_changes
 from molspark.operators import audits
 from molspark.operators.catalog import key_violations
-from molspark.operators.deliveries import parse_deliveries
 from molspark.runtime import work_folder
-from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.stored_table import StoredTable
-from molspark.sources.tables import read_table, write_split
+from molspark.sources.tables import read_table
 from molspark.sources.text_files import read_vendor_head
 
 
@@ -37,9 +35,9 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read vendor files by their own headers, storing good records and bad lines apart."""
-    parsed = parse_deliveries(read_table(spark, data_dir, "delivery_lines"))
+    lines = read_table(spark, data_dir, "delivery_lines")
     path = work_folder(spark, "parse_delivery_files")
-    records, quarantine = write_split(parsed, path, F.col("status") == "ok")
+    records, quarantine = catalog_jobs.store_deliveries(lines, path)
     return records.union(quarantine).select("delivery_id", "line_no", "status", "id", "smiles")
 
 
@@ -54,8 +52,8 @@ def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_compound_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed to a copy of the fingerprint table, and say what befell each row."""
-    table = FingerprintTable(spark, work_folder(spark, "merge_compound_changes"))
-    table.recreate(read_table(spark, data_dir, "fingerprint_store").repartitionByRange("db_index"))
+    table = StoredTable(spark, work_folder(spark, "merge_compound_changes"), ["db_index"])
+    table.replace(read_table(spark, data_dir, "fingerprint_store"))
     affected = merge_changes(table, read_table(spark, data_dir, "compound_changes"))
     merged = table.read().join(affected.select("db_index", "action"), "db_index", "left")
     return merged.select("db_index", "id", "smiles", "action").fillna({"action": "kept"})

@@ -12,7 +12,7 @@ from molspark.operators import audits, probing
 from molspark.operators.changes import withdrawn_keys
 from molspark.operators.search import usable_queries
 from molspark.runtime import work_folder
-from molspark.sources.signature_index import IndexSettings
+from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table
 
@@ -28,8 +28,9 @@ def resume_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the older index, continue it after its last key, and return what that added."""
     store = read_table(spark, data_dir, "fingerprint_store")
     labels = read_table(spark, data_dir, "index_entries")
-    index = index_jobs.adopt_labels(labels, store, work_folder(spark, "resume_index_build"))
-    marker = index.last_key
+    path, settings = work_folder(spark, "resume_index_build"), IndexSettings()
+    marker = index_jobs.adopt_labels(labels, store, path, settings).last_key
+    index = SignatureIndex(spark, path, settings)
     index_jobs.resume_index(index, store)
     return index_jobs.after_key(index.signatures(), marker).withColumns(
         {"signature": to_hex("signature"), "resumed_after": F.lit(marker).cast("bigint")}

@@ -18,7 +18,7 @@ def statements(folder: Path = _FOLDER) -> dict[str, str]:
 
 
 def _expand(path: Path) -> str:
-    def shared(reference: re.Match) -> str:
-        return f"({_expand(_FOLDER / 'shared' / f'{reference[1]}.sql')})"
+    def shared(mention: re.Match) -> str:
+        return f"({_expand(_FOLDER / 'shared' / f'{mention[1]}.sql')})"
 
     return re.sub(r"\$([a-z_]+)", shared, path.read_text())

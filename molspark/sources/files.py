@@ -56,3 +56,11 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (_locate(spark, path)[1].toString().rstrip("/") for path in (source, target))
     if f"{first}/".startswith(f"{second}/") or f"{second}/".startswith(f"{first}/"):
         raise ValueError(f"the output {target} overlaps the input {source}")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an empty folder or one that a Spark job wrote."""
+    file_system, location = _locate(spark, path)
+    occupied = file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    if occupied and not any(exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary")):
+        raise ValueError(f"{path} is not the output of an earlier run and will not be replaced")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molspark.sources.files import require_replaceable
+
 SCHEMAS = {
     "vendor_library": (
         "line_no bigint, smiles string, id string, series string, mw double, logp double, "
@@ -49,6 +51,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a plain Parquet table in place of any earlier one, and return it as read back."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molspark.functions.keys import ColumnOrName, empty_to_null
+from molspark.functions.keys import vendor_field
 from molspark.operators.ordering import number_as_stored
+from molspark.sources.files import require_replaceable
 
 CATALOG_SCHEMA = "db_index string, id string, smiles string"
 HITS_SCHEMA = "ID string, SMILES string, Score double"
@@ -21,14 +22,6 @@ _VENDOR_TEXT = {"header": True, "sep": "\t", "quote": "", "comment": "\0", **_KE
 _STANDARD_CSV = {"header": True, "escape": '"', **_KEEP_OUTER_SPACES}
 
 
-def vendor_field(value: ColumnOrName) -> Column:
-    """A value as a vendor file can hold it: tabs and line breaks as spaces, empty as null."""
-    text = empty_to_null(value)
-    for separator in "\t\r\n":
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return text
-
-
 def read_vendor_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read tab-separated text with a header, every column as text.
 
@@ -59,6 +52,7 @@ def read_vendor_head(spark: SparkSession, path: str, n_records: int) -> DataFram
 
 def write_vendor_file(records: DataFrame, path: str) -> None:
     """Write bzip2 tab-separated parts, each with the header, keeping the order of the rows."""
+    require_replaceable(records.sparkSession, path)
     quoted = ("`{}`".format(name.replace("`", "``")) for name in records.columns)
     fields = records.select([vendor_field(F.col(name).cast("string")) for name in quoted])
     writer = fields.toDF(*records.columns).write.options(**_VENDOR_TEXT)
@@ -73,6 +67,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write standard CSV parts, each with the header, in place of any earlier output."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**_STANDARD_CSV).csv(path, mode="overwrite", compression=compression)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.functions.fingerprints import is_usable
@@ -14,6 +14,8 @@ from molspark.operators.structures import with_fingerprints
 from molspark.runtime import materialize, run_together
 from molspark.streaming.base import Flow, StreamJob, append_once, has_batch
 
+_LARGEST_PAGE_BITS = 20
+
 
 class SearchRequests(StreamJob):
     """Writes exact ``answers`` to requests for saved queries, and ``rejects`` with a reason.
@@ -56,8 +58,13 @@ class SearchRequests(StreamJob):
         depths = materialize(requests.groupBy("query_id").agg(F.max("k").alias("k")))
         deepest = depths.agg(F.max("k")).first()[0] or 1
         hits = top_k(self.compounds, self.queries.join(depths, "query_id"), deepest)
-        answers = lookup_join(requests, hits, ["query_id"]).where(F.col("rank") <= F.col("k"))
-        return answers.select("request_id", "rank", "db_index", "id", "score")
+        pages = F.explode(F.sequence(F.lit(1), _page_of(F.col("k"))))
+        answers = lookup_join(
+            requests.withColumn("page", pages),
+            hits.withColumn("page", _page_of(F.col("rank"))),
+            ["query_id", "page"],
+        )
+        return answers.where("rank <= k").select("request_id", "rank", "db_index", "id", "score")
 
 
 class StandingTopK(StreamJob):
@@ -108,3 +115,13 @@ class SimilarityAlerts(StreamJob):
         structures = with_fingerprints(materialize(changes)).drop("smiles")
         close = above_threshold(structures, self.queries, self.threshold, key="change_id")
         append_once(self.alerts, close.select("change_id", "query_id", "id", "score"), batch_id)
+
+
+def _page_of(rank: Column) -> Column:
+    """Pages of ranks double in size up to a limit.
+
+    A request meets only the pages it needs, so it does not pay for a deeper one, and a very deep
+    list is spread over many tasks.
+    """
+    doublings = F.length(F.bin(F.least(rank, F.lit(1 << _LARGEST_PAGE_BITS))))
+    return doublings + F.shiftright(rank, _LARGEST_PAGE_BITS)

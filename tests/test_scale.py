@@ -81,6 +81,14 @@ def test_lookup_too_large_to_broadcast_is_salted(spark, tight, how):
         assert largest_partition(joined) < 0.7 * joined.count()
 
 
+def test_keys_too_many_to_broadcast_still_spare_the_table_a_shuffle(spark, tight):
+    wanted = runtime.stage(spark.range(-50_000, 50_000, 20))
+    narrowed = joins.narrow_to(spark.range(-50_000, 50_000), wanted, ["id"])
+    assert narrowed.where("id % 20 = 0").count() == wanted.n_rows
+    assert narrowed.count() < 1.3 * wanted.n_rows
+    assert "SortMergeJoin" not in plan_of(narrowed)
+
+
 def test_stage_measures_text_and_arrays(spark):
     wide = spark.range(10).selectExpr("repeat('x', 1000) AS text", "sequence(1, 125) AS numbers")
     staged = runtime.stage(wide)

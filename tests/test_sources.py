@@ -110,6 +110,15 @@ def test_an_output_may_not_overlap_its_input(spark):
             files.require_apart(spark, "/data/library", target)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            text_files.write_csv(spark.range(1), str(target))
+    assert notes.read_text() == "keep me"
+
+
 def test_database_table_is_replaced_keyed_and_read_in_ranges(spark, awkward):
     store = read_table(spark, awkward.folder, "fingerprint_store")
     store = store.union(
