@@ -80,12 +80,14 @@ def _load(spark: SparkSession, given: Arguments) -> None:
     """Fingerprint a catalog into a table."""
     rows = text_files.read_catalog(spark, given.catalog)
     table = FingerprintTable(spark, given.table)
+    resuming = given.resume and table.exists
+    chunk_size = table.chunk_size if resuming else given.chunk_size
     if given.chunks is not None:
-        rows = leading_chunks(rows, given.chunks, given.chunk_size)
-    if given.resume and table.exists:
+        rows = leading_chunks(rows, given.chunks, chunk_size)
+    if resuming:
         print(f"added {load.resume_load(rows, table)} compounds")
     else:
-        print(load.load_fingerprints(rows, table, given.chunk_size))
+        print(load.load_fingerprints(rows, table, chunk_size))
 
 
 def _index(spark: SparkSession, given: Arguments) -> None:

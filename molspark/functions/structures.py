@@ -25,7 +25,9 @@ N_ATOM_FEATURES = 384
 
 def structure_text(smiles: ColumnOrName) -> Column:
     """The text before the first space, tab or line break, which drops names and extensions."""
-    return F.regexp_extract(smiles, r"\A[^ \t\r\n]*", 0)
+    for separator in " \t\r\n":
+        smiles = F.substring_index(smiles, separator, 1)
+    return smiles
 
 
 def structure_status(smiles: ColumnOrName) -> Column:

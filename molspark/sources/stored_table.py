@@ -8,7 +8,6 @@ safe too; folders that the newest manifest does not name can be left to a retent
 
 from __future__ import annotations
 
-import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -55,25 +54,30 @@ class StoredTable:
         return self._manifest["properties"]
 
     @property
-    def n_upserts(self) -> int:
-        """The writes that a reader has to merge in."""
-        return len(self._folders(upsert=True))
+    def n_folders(self) -> int:
+        """The writes that a reader has to put together."""
+        return len(self._manifest["folders"])
 
     def read(self, version_column: str | None = None) -> DataFrame:
         """The current rows, optionally with the number of the write that stored each."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         rows = self._read_folders(self._folders(upsert=False))
-        if self.n_upserts:
-            rows = self._apply_upserts(rows)
+        if upserts := self._folders(upsert=True):
+            rows = self._apply_upserts(rows, upserts)
         version = [F.col("_version").alias(version_column)] if version_column else []
         return rows.select(*self._schema.fieldNames(), *version)
 
     def replace(self, rows: DataFrame, properties: Properties = None) -> None:
         """Drop whatever the table holds and start again with these rows."""
         rows = self._complete(rows)
-        layout = {"schema": rows.schema.json(), "key": self.key, "partition_by": self.partition_by}
-        empty = {**layout, "folders": [], "properties": self._layout_notes()}
+        empty = {
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "folders": [],
+            "properties": self._layout_notes(),
+        }
         self._commit(empty, rows, properties)
 
     def append(self, rows: DataFrame, properties: Properties = None) -> None:
@@ -122,7 +126,7 @@ class StoredTable:
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._manifest["schema"]))
+        return StructType.fromJson(self._manifest["schema"])
 
     @property
     def _order(self) -> list[str]:
@@ -176,9 +180,9 @@ class StoredTable:
                 rows = rows.where(~(older & F.col(self.partition_by).isin(replaced)))
         return rows
 
-    def _apply_upserts(self, rows: DataFrame) -> DataFrame:
-        changes = self._read_folders(self._folders(upsert=True))
-        if self.n_upserts > 1:
+    def _apply_upserts(self, rows: DataFrame, upserts: list[dict]) -> DataFrame:
+        changes = self._read_folders(upserts)
+        if len(upserts) > 1:
             newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
         superseded = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]

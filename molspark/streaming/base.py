@@ -14,8 +14,8 @@ from molspark.runtime import ship_package
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table, stream_table
 
-# After this many upserts a table is compacted, which bounds what its readers have to merge.
-UPSERTS_PER_COMPACTION = 100
+# After this many batches a table is compacted, which bounds what its readers list and merge.
+BATCHES_PER_COMPACTION = 1000
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,7 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         _drain(rows)
     else:
         table.append(rows, {"batch_id": batch_id})
+    compact_if_due(table)
 
 
 def upsert_once(
@@ -97,7 +98,11 @@ def upsert_once(
         _drain(rows)
     else:
         table.upsert(rows, {"batch_id": batch_id}, delete)
-    if table.n_upserts >= UPSERTS_PER_COMPACTION:
+    compact_if_due(table)
+
+
+def compact_if_due(table: StoredTable) -> None:
+    if table.n_folders > BATCHES_PER_COMPACTION:
         table.compact()
 
 

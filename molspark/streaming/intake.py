@@ -15,7 +15,14 @@ from molspark.operators.joins import lookup_join
 from molspark.runtime import materialize, run_together, stage
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
-from molspark.streaming.base import Flow, StreamJob, append_once, has_batch, upsert_once
+from molspark.streaming.base import (
+    Flow,
+    StreamJob,
+    append_once,
+    compact_if_due,
+    has_batch,
+    upsert_once,
+)
 
 
 class DeliveryIntake(StreamJob):
@@ -113,3 +120,4 @@ class IndexBuild(StreamJob):
     def _extend(self, compounds: DataFrame, batch_id: int) -> None:
         if not has_batch(self.index.table, batch_id):
             extend_index(self.index, compounds, {"batch_id": batch_id})
+        compact_if_due(self.index.table)

@@ -111,11 +111,11 @@ def test_similarity_alerts(replay, awkward, read):
 
 
 def test_compound_state_with_compaction(replay, read, expected, monkeypatch):
-    monkeypatch.setattr("molspark.streaming.base.UPSERTS_PER_COMPACTION", 2)
+    monkeypatch.setattr("molspark.streaming.base.BATCHES_PER_COMPACTION", 2)
     job = replay(CompoundState, "compound_changes", "state")
     assert_same_rows(job.state.read(), expected("stream_compound_state"))
     assert_same_rows(job.rejects.read(), rejected_changes(read("compound_changes")))
-    assert job.state.n_upserts == 0
+    assert job.state.n_folders == job.rejects.n_folders == 1
 
 
 def test_daily_changes(replay, expected):
