@@ -31,16 +31,16 @@ class Sameness:
     """A notion of "the same": which graph of a molecule counts, and how a form is written."""
 
     graphs_of: Callable[[Molecules], Molecules]
-    # Gets the graphs with their atoms in canonical order.
-    write_forms: Callable[[Molecules], list[bytes]]
+    # Gets the graphs with their atoms in canonical order; gives None for one it cannot write.
+    write_forms: Callable[[Molecules], list[bytes | None]]
 
-    def quick_keys(self, graphs: Molecules) -> tuple[np.ndarray, list[bytes]]:
+    def quick_keys(self, graphs: Molecules) -> tuple[np.ndarray, list[bytes | None]]:
         """The invariant and the form of every row."""
         colours = _refine(graphs, mix(graphs.atom_label))
         invariants = sum_runs(colours, graphs.first_atom).view(np.int64)
         return invariants, self.write_forms(_in_order(graphs, _break_ties(graphs, colours)))
 
-    def exact_form(self, graph: Molecules) -> bytes:
+    def exact_form(self, graph: Molecules) -> bytes | None:
         """A form of a single graph that no spelling can change: every tie is broken every way.
 
         Choices that lead to the same coloured graph are symmetric, so only one is followed.
@@ -58,7 +58,7 @@ class Sameness:
                     choices[chosen.sum(), final.sum(), *digests(_in_order(graph, final))] = chosen
             least = min((outcome[0] for outcome in choices), default=None)
             states = [colours for outcome, colours in choices.items() if outcome[0] == least]
-        return min(forms)
+        return min(filter(None, forms), default=None)
 
 
 def whole_graphs(molecules: Molecules) -> Molecules:

@@ -1,4 +1,4 @@
-"""Jobs on the structures of a library: a table with ``smiles`` and a unique integer key."""
+"""Operators on the structures of a library: a table with ``smiles`` and a unique integer key."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def standardize(library: DataFrame) -> DataFrame:
     """The same after perceiving aromatic rings, with one ``standard_smiles`` for each group.
 
     Fingerprints of the standard spelling no longer depend on how a vendor draws its rings. Like
-    them, it leaves out stereo marks.
+    them, it leaves out stereo marks. It is null for a cage that needs over 99 ring numbers.
     """
     groups = _with_groups(library, SAME_STANDARD_SPELLING)
     return groups.withColumn("standard_smiles", F.col("form").cast("string")).drop("form")
