@@ -9,7 +9,7 @@ import numpy as np
 
 from molspark.kernels.arrays import expand_runs
 from molspark.kernels.identity import Sameness, whole_graphs
-from molspark.kernels.molecules import AROMATIC, BOND_ORDER, DOUBLE, ELEMENTS, Molecules
+from molspark.kernels.molecules import AROMATIC, BOND_ORDER, DOUBLE, ELEMENTS, SINGLE, Molecules
 from molspark.kernels.smiles import implied_hydrogens
 
 # The valence electrons of the elements that can be written as aromatic.
@@ -25,15 +25,19 @@ def perceive_aromaticity(molecules: Molecules) -> Molecules:
     graphs, in_ring = whole_graphs(molecules), molecules.bond_in_ring
     aromatic = graphs.aromatic | _in_hueckel_rings(graphs, _pi_electrons(graphs, in_ring))
     inside = in_ring & aromatic[graphs.atom_a] & aromatic[graphs.atom_b]
+    aromatic = graphs.sum_over_bonds(inside) > 0
+    joins_rings = ~in_ring & aromatic[graphs.atom_a] & aromatic[graphs.atom_b]
     bond_type = np.where(inside, AROMATIC, graphs.written_type)
-    return replace(graphs, aromatic=graphs.sum_over_bonds(inside) > 0, written_type=bond_type)
+    bond_type[joins_rings & (bond_type == AROMATIC)] = SINGLE
+    return replace(graphs, aromatic=aromatic, written_type=bond_type)
 
 
 def write_smiles(graphs: Molecules) -> list[bytes | None]:
     """Spell each row, visiting atoms in their order; None if over 99 rings are open at once."""
     offsets, atom, neighbour, bond = graphs.adjacency
     order = np.argsort(atom << 32 | neighbour)
-    unmarked = replace(graphs, written_type=np.zeros_like(graphs.written_type)).bond_type
+    both_aromatic = graphs.aromatic[graphs.atom_a] & graphs.aromatic[graphs.atom_b]
+    unmarked = np.where(both_aromatic, AROMATIC, SINGLE)
     shown = np.where(graphs.written_type == unmarked, 0, graphs.written_type)[bond[order]]
     links = list(zip(neighbour[order].tolist(), np.array(["", "-", "=", "#", ":"])[shown].tolist()))
     bonds = [links[start:stop] for start, stop in pairwise(offsets.tolist())]

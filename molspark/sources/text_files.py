@@ -15,11 +15,12 @@ from molspark.sources.files import require_replaceable
 CATALOG_SCHEMA = "db_index string, id string, smiles string"
 HITS_SCHEMA = "ID string, SMILES string, Score double"
 
-_KEEP_OUTER_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Vendor files have no quoting, escapes or comments: a field is whatever lies between two tabs.
-_VENDOR_TEXT = {"header": True, "sep": "\t", "quote": "", "comment": "\0", **_KEEP_OUTER_SPACES}
-# RFC 4180 doubles quotes. Spark's default, a backslash, would corrupt cis/trans marks.
-_STANDARD_CSV = {"header": True, "escape": '"', **_KEEP_OUTER_SPACES}
+_VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# In a vendor file a field is whatever lies between two tabs. Spark cannot turn off quotes and
+# comments (an empty setting means NUL), so they are given characters that no field can hold.
+_VENDOR_TEXT = {**_VERBATIM, "sep": "\t", "quote": "\r", "escape": "\r", "comment": "\n"}
+# RFC 4180 doubles quotes. Spark's default escape, a backslash, would corrupt cis/trans marks.
+_STANDARD_CSV = {**_VERBATIM, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_vendor_file(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from molspark.sources.tables import read_table
 from tests.support import assert_same_rows, frame, settings, tuples
 
 # Deliberately hostile text, made up for the test.
-CHARACTERS = ' "\\,;#\'\t\r\n\ufeff\x85\u2028aβ𝐌'
+CHARACTERS = ' "\\,;#\'\t\r\n\ufeff\x00\x1f\x85\u2028aβ𝐌'
 PAIRS = "key bigint, value string"
 
 
@@ -88,7 +88,7 @@ def test_stored_table_follows_a_dictionary(spark, tmp_path):
     check({1: "back", 2: "c", 3: "d"})
     table.compact()
     check({1: "back", 2: "c", 3: "d"})
-    assert (table.n_upserts, table.properties, table.version) == (0, {"note": 1}, 5)
+    assert (table.n_folders, table.properties, table.version) == (1, {"note": 1}, 5)
     table.replace(frame(spark, [], PAIRS))
     check({})
 
