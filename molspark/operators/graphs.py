@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from molspark.functions.batches import Batches, gather, map_batches
 from molspark.kernels.arrays import mix
 from molspark.operators.joins import lookup_join
-from molspark.runtime import Staged, materialize, stage
+from molspark.runtime import Staged, stage, stage_for_next_pass
 
 # The most edges that one task holds in memory at a time.
 EDGES_PER_TASK = 2_000_000
 
 
-def connected_components(edges: DataFrame | Staged) -> DataFrame:
+def connected_components(edges: DataFrame | Staged) -> Staged:
     """Label the ends of the edges ``(a, b)``: ``node`` and an arbitrary member as ``component``.
 
     Each task merges the nodes that its own edges connect, a node follows the group with the lowest
@@ -36,12 +36,12 @@ def connected_components(edges: DataFrame | Staged) -> DataFrame:
         )
         groups = stage(merged.groupBy("node").agg(F.min_by("leader", "priority")))
         if labels is None:
-            labels = groups.frame.toDF("node", "component")
+            labels = groups.renamed("node", "component")
         else:
-            labels = materialize(_relabel(labels, "component", groups))
+            labels = stage(_relabel(labels.frame, "component", groups))
         between = _relabel(_relabel(edges.frame.select("a", "b"), "a", groups), "b", groups)
         between = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = stage(between.where(F.col("a") != F.col("b")).distinct())
+        edges = stage_for_next_pass(between.where(F.col("a") != F.col("b")).distinct())
         if edges.n_rows == 0:
             return labels
 
@@ -59,7 +59,7 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
     taken = [everything.frame.select("b").limit(0)]
     n_waves = 2
     while open_arcs.n_rows:
-        components = connected_components(open_arcs).withColumnRenamed("node", "a")
+        components = connected_components(open_arcs).renamed("a", "component")
         placed = lookup_join(open_arcs.frame, components, ["a"])
         large = stage(placed.groupBy("component").count().where(F.col("count") > EDGES_PER_TASK))
         small = lookup_join(placed, large, ["component"], "left_anti")
@@ -67,7 +67,8 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
         taken.append(map_batches(in_turn, _visit_in_turn, "b bigint"))
         if large.n_rows == 0:
             break
-        open_arcs = stage(lookup_join(placed, large, ["component"]).select("a", "b", "turn"))
+        in_large = lookup_join(placed, large, ["component"], "left_semi")
+        open_arcs = stage_for_next_pass(in_large.select("a", "b", "turn"))
         for _ in range(n_waves):
             if open_arcs.n_rows:
                 newly_taken, open_arcs = _take_wave(open_arcs.frame)

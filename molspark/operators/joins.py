@@ -58,6 +58,16 @@ def without_known(rows: DataFrame | Staged, table: DataFrame, keys: Sequence[str
     return rows.frame.join(known, list(keys), "left_anti")
 
 
+def with_group_totals(rows: DataFrame, group: str, key: str, first: str, size: str) -> DataFrame:
+    """Add the smallest ``key`` and the size of each row's group, for groups of any size.
+
+    Most groups are single rows, and those are left out of the join.
+    """
+    totals = rows.groupBy(group).agg(F.min(key).alias(first), F.count("*").alias(size))
+    joined = lookup_join(rows, totals.where(F.col(size) > 1), [group], "left")
+    return joined.withColumns({first: F.coalesce(first, key), size: F.coalesce(size, F.lit(1))})
+
+
 def narrow_to(table: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is.
 

@@ -25,7 +25,7 @@ from molspark.kernels.identity import SAME_MOLECULE, SAME_SCAFFOLD, Sameness
 from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
 from molspark.kernels.spelling import SAME_STANDARD_SPELLING
-from molspark.operators.joins import lookup_join, selective_join
+from molspark.operators.joins import lookup_join, selective_join, with_group_totals
 from molspark.operators.ordering import key_of_best
 from molspark.runtime import materialize, spread, stage
 
@@ -168,17 +168,8 @@ def count_collisions(
 
 def _with_groups(library: DataFrame, sameness: Sameness) -> DataFrame:
     records = with_identity(library.select("line_no", "smiles"), sameness).select("line_no", "form")
-    repeated = (
-        records.groupBy("form")
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    return lookup_join(records, repeated, ["form"], "left").select(
-        "line_no",
-        F.coalesce("first_line", "line_no").alias("first_line"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        "form",
-    )
+    grouped = with_group_totals(records, "form", "line_no", first="first_line", size="group_size")
+    return grouped.select("line_no", "first_line", "group_size", "form")
 
 
 def _extract(records: DataFrame, key: str, extractor: _Extractor, columns: str) -> DataFrame:

@@ -90,4 +90,4 @@ def index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_table(spark, data_dir, "fingerprint_store")
     queries = usable_queries(read_table(spark, data_dir, "search_queries"))
     queries = queries.withColumn("query_signature", settings.signature("query_fingerprint"))
-    return probing.recall(index_jobs.with_signatures(store, settings), queries)
+    return probing.recall(store, index_jobs.with_signatures(store, settings), queries)

@@ -86,12 +86,30 @@ class Staged:
 
 def stage(frame: DataFrame | Staged) -> Staged:
     """Materialize a frame and measure it in the same pass."""
-    if isinstance(frame, Staged):
-        return frame
+    return frame if isinstance(frame, Staged) else _measured(frame, materialize)
+
+
+def stage_for_next_pass(frame: DataFrame) -> Staged:
+    """Like ``stage``, but through a written table, for what a loop feeds back into its joins.
+
+    A checkpoint keeps Spark's size estimate, and a join's estimate is the product of its sides'.
+    After some fifteen passes that number has so many digits that planning never ends.
+    """
+    spark = frame.sparkSession
+
+    def write_and_read(rows: DataFrame) -> DataFrame:
+        path = work_folder(spark, "pass")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _measured(frame, write_and_read)
+
+
+def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
     widths = (_width(F.col(field.name), field.dataType) for field in frame.schema)
     size = Observation()
     n_rows, n_bytes = F.count("*"), F.sum(sum(widths, F.lit(_ROW_OVERHEAD).cast("bigint")))
-    stored = materialize(frame.observe(size, n_rows.alias("rows"), n_bytes.alias("bytes")))
+    stored = store(frame.observe(size, n_rows.alias("rows"), n_bytes.alias("bytes")))
     measured = size.get
     return Staged(stored, measured["rows"], measured["bytes"] or 0)
 

@@ -131,7 +131,9 @@ def test_components_of_a_long_chain_and_a_hub(spark, tight):
     edges = [(n, n + 1) for n in range(100)] + [(1000, n) for n in range(1001, 1060)] + [(-5, -6)]
     Random(0).shuffle(edges)
     components = graphs.connected_components(frame(spark, edges, "a bigint, b bigint"))
-    extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    estimate = components.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 100, "an estimate that is cubed in each pass stalls long runs"
+    extents = components.frame.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(extents.drop("component"), [(0, 100, 101), (1000, 1059, 60), (-6, -5, 2)])
 
 
