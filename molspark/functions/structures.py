@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,11 +146,13 @@ def _structure_function(
 
     def apply(smiles: pa.Array) -> pa.Array:
         encoded = smiles.dictionary_encode()
+        # A slice takes as many steps as its longest chain, so the long ones are read together.
+        by_length = np.argsort(pc.binary_length(encoded.dictionary).to_numpy())
         results, invalid = [], []
-        for _, molecules in read_in_slices(encoded.dictionary):
+        for _, molecules in read_in_slices(encoded.dictionary.take(by_length)):
             results.append(kernel(molecules))
             invalid.append((molecules.status != OK) & valid_only)
-        structure = encoded.indices.to_numpy()
+        structure = np.argsort(by_length)[encoded.indices.to_numpy()]
         to_null = np.concatenate(invalid)[structure]
         return pa.concat_arrays(results).take(pa.array(structure, mask=to_null))
 

@@ -143,11 +143,11 @@ class BitVectors:
 
     def at_least(self, other: bytes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows that reach a score, and their scores. Sketches spare most rows the scoring."""
-        other, rows = np.frombuffer(other, np.uint8)[None], np.arange(len(self.matrix))
-        if threshold > 0:
-            low, high = np.bitwise_count(self._sketches ^ sketch(other).T)
-            rows = rows[low + high <= distance_limit(self.n_set + popcount(other), threshold)]
-        scores = tanimoto(self.matrix[rows], other)
+        vector = np.frombuffer(other, np.uint8)[None]
+        limit = widest_distance(popcount(vector)[0], threshold) if threshold > 0 else np.inf
+        low, high = map(np.bitwise_count, map(np.bitwise_xor, self._sketches, sketch(vector)[0]))
+        rows = np.flatnonzero(low + high <= int(min(limit, 128)))
+        scores = tanimoto(self.matrix[rows], vector)
         return rows[scores >= threshold], scores[scores >= threshold]
 
     def overlap(self, other: bytes) -> tuple[np.ndarray, np.ndarray]:
