@@ -84,7 +84,7 @@ def scaffold_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bit_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the atom environments that share each bit, to judge whether 1024 bits suffice."""
+    """Count the atom environments that share each bit, to see whether 1024 bits suffice."""
     return structures.count_collisions(_records(spark, data_dir))
 
 

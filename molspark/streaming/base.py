@@ -10,6 +10,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from molspark.functions.batches import Batches, map_batches
 from molspark.runtime import ship_package
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table, stream_table
@@ -78,6 +79,19 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", key)
 
 
+def without_repeats(source: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row once, however often and however late it comes again.
+
+    Spark would send all copies of a key to one task, so those within a batch are dropped first.
+    """
+
+    def first_in_batch(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return map_batches(source, first_in_batch, source.schema).dropDuplicates(key)
+
+
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Spark repeats a batch after a stop, so each table records the last one that it took."""
     return table.properties.get("batch_id", -1) >= batch_id

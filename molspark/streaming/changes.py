@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from molspark.operators.changes import count_by_day, latest_state, rejected_changes
-from molspark.streaming.base import Flow, StreamJob, append_once, upsert_once
+from molspark.streaming.base import Flow, StreamJob, append_once, upsert_once, without_repeats
 
 
 class CompoundState(StreamJob):
@@ -21,7 +21,7 @@ class CompoundState(StreamJob):
         self.rejects = self._table("rejects")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        states = latest_state(source.dropDuplicates(["change_id"]))
+        states = latest_state(without_repeats(source, ["change_id"]))
         return [
             Flow("state", states, partial(upsert_once, self.state), "update"),
             Flow("rejects", rejected_changes(source), partial(append_once, self.rejects)),
@@ -38,5 +38,5 @@ class DailyChanges(StreamJob):
         self.days = self._table("days", "change_day")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        changes = source.drop("id", "smiles").dropDuplicates(["change_id"])
+        changes = without_repeats(source.drop("id", "smiles"), ["change_id"])
         return [Flow("days", count_by_day(changes), partial(upsert_once, self.days), "update")]

@@ -22,6 +22,7 @@ from molspark.streaming.base import (
     compact_if_due,
     has_batch,
     upsert_once,
+    without_repeats,
 )
 
 
@@ -42,7 +43,7 @@ class DeliveryIntake(StreamJob):
         self.tally = self._table("tally", "delivery_id")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        return [Flow("lines", source.dropDuplicates(LINE_KEY), self._take_in)]
+        return [Flow("lines", without_repeats(source, LINE_KEY), self._take_in)]
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch)

@@ -12,7 +12,7 @@ from molspark.operators.ordering import require_positive, top_per_group
 from molspark.operators.search import DEFAULT_K, above_threshold, top_k
 from molspark.operators.structures import with_fingerprints
 from molspark.runtime import materialize, run_together
-from molspark.streaming.base import Flow, StreamJob, append_once, has_batch
+from molspark.streaming.base import Flow, StreamJob, append_once, has_batch, without_repeats
 
 _LARGEST_PAGE_BITS = 20
 
@@ -35,7 +35,7 @@ class SearchRequests(StreamJob):
         self.rejects = self._table("rejects", "request_id")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        return [Flow("requests", source.dropDuplicates(["request_id"]), self._serve)]
+        return [Flow("requests", without_repeats(source, ["request_id"]), self._serve)]
 
     def _serve(self, batch: DataFrame, batch_id: int) -> None:
         known = self.queries.select("query_id", is_usable("query_fingerprint").alias("usable"))
@@ -108,7 +108,7 @@ class SimilarityAlerts(StreamJob):
 
     def flows(self, source: DataFrame) -> list[Flow]:
         announced = source.where(F.col("op").isin("add", "amend"))
-        structures = announced.select("change_id", "id", "smiles").dropDuplicates(["change_id"])
+        structures = without_repeats(announced.select("change_id", "id", "smiles"), ["change_id"])
         return [Flow("changes", structures, self._raise_alerts)]
 
     def _raise_alerts(self, changes: DataFrame, batch_id: int) -> None:
