@@ -10,7 +10,7 @@ from molspark.models.activity import predict_activity, train_activity_models
 from molspark.models.fitting import role
 from molspark.models.lipophilicity import MAX_LOGP, train_logp_model
 from molspark.operators.assays import label_compounds, roc_auc
-from molspark.runtime import materialize
+from molspark.runtime import materialize, spread
 from molspark.sources.tables import write_table
 
 _AUC_DECIMALS = 5
@@ -20,7 +20,7 @@ def model_activity(compounds: DataFrame, results: DataFrame, folder: str) -> Dat
     """Write the tables ``models`` and ``test_auc``; return each compound's role and probability."""
     has_label = F.col("active").isNotNull()
     labelled = materialize(label_compounds(compounds, results))
-    training = labelled.where(role(has_label, "db_index") == "train")
+    training = spread(labelled.where(role(has_label, "db_index") == "train"))
     models = write_table(train_activity_models(training), f"{folder}/models")
 
     labels, label_key = labelled.drop("fingerprints"), ["campaign_id", "db_index"]

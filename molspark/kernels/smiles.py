@@ -105,6 +105,7 @@ def _connect(text: pa.Array, status: np.ndarray) -> Molecules:
     chars, offsets = flat_bytes(text)
     opening, closing = chars == ord("["), chars == ord("]")
     bracketed = np.logical_xor.accumulate(opening | closing) | closing
+    # Outside brackets every letter starts an atom, except the second of Cl and Br.
     letter = (chars >= ord("A")) & (chars != ord("\\")) & ~bracketed
     starts_atom = opening | (letter & (chars != ord("l")) & (chars != ord("r")))
     atoms_before = np.concatenate([[0], np.cumsum(starts_atom)])
@@ -155,6 +156,7 @@ def _ring_bonds(
     digits = chars - np.uint8(ord("0"))
     digits[percent] = digits[percent + 1] * 10 + digits[percent + 2]
 
+    # Sorted by row and number, each use of a number either opens a ring or closes the one before.
     at = np.flatnonzero(starts_number)
     ring = row[atoms_before[at] - 1] * 100 + digits[at]
     order = np.argsort(ring, kind="stable")

@@ -89,6 +89,7 @@ def _relabel(rows: DataFrame, column: str, groups: Staged) -> DataFrame:
 
 
 def _merge_locally(batches: Batches, seed: int, n_edges: int) -> Batches:
+    """Union-find on whole arrays: hang the higher root of each edge under the lower, and repeat."""
     for edges in gather(batches, n_edges):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         hashed = mix(mix(ends) + np.uint64(seed)).view(np.int64)
@@ -106,6 +107,7 @@ def _merge_locally(batches: Batches, seed: int, n_edges: int) -> Batches:
 
 
 def _visit_in_turn(batches: Batches) -> Batches:
+    """The nodes that get taken, from arcs sorted by component and turn."""
     current, taken = None, set()
     for arcs in batches:
         newly_taken = []

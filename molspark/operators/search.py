@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from molspark.functions.fingerprints import is_usable
 from molspark.kernels.arrays import lowest, run_starts
 from molspark.kernels.bits import SCORE_STEPS, BitVectors
-from molspark.operators.joins import lookup_join
 from molspark.operators.ordering import key_of_best, require_positive, top_per_group
 from molspark.operators.scan import Query, scan, take
 
@@ -26,6 +25,7 @@ DEFAULT_K = 20
 
 Measure = Callable[[BitVectors, bytes], np.ndarray]
 _RowsAndScores = tuple[np.ndarray, np.ndarray]
+_Chooser = Callable[[BitVectors, np.ndarray, Query], _RowsAndScores]
 
 
 def usable_compounds(compounds: DataFrame) -> DataFrame:
@@ -65,15 +65,8 @@ def top_k(
 
     If the queries have a column ``k``, it lowers the limit query by query.
     """
-    require_positive(k=k)
-
-    def best(vectors: BitVectors, keys: np.ndarray, query: Query) -> _RowsAndScores:
-        scores = measure(vectors, query["query_fingerprint"])
-        rows = lowest(-scores, keys, min(k, query.get("k", k)))
-        return rows, scores[rows]
-
     own_limit = ["k"] if "k" in queries.columns else []
-    hits = _hits(compounds, queries, own_limit, key, best)
+    hits = _hits(compounds, queries, own_limit, key, _best(k, measure))
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), key], k)
     return ranked.where(F.col("rank") <= F.col("k")).drop("k") if own_limit else ranked
 
@@ -96,12 +89,11 @@ def fuse_by_campaign(compounds: DataFrame, queries: DataFrame, k: int = 100) ->
     that score, so only those lists are fused.
     """
     queries = queries.where(F.col("campaign_id").isNotNull())
-    hits = top_k(compounds.select("db_index", "fingerprints"), queries, k)
-    best = F.min(F.struct((-F.col("score")).alias("cost"), "query_id"))
+    vectors = compounds.select("db_index", "fingerprints")
     fused = (
-        lookup_join(hits, queries.select("query_id", "campaign_id"), ["query_id"])
+        _hits(vectors, queries, ["campaign_id"], "db_index", _best(k, BitVectors.tanimoto))
         .groupBy("campaign_id", "db_index")
-        .agg(best["query_id"].alias("best_query_id"), F.max("score").alias("score"))
+        .agg(key_of_best("query_id").alias("best_query_id"), F.max("score").alias("score"))
     )
     ranked = top_per_group(fused, ["campaign_id"], [F.desc("score"), "db_index"], k)
     return ranked.select("campaign_id", "rank", "db_index", "best_query_id", "score")
@@ -175,12 +167,19 @@ def _query_vectors(queries: DataFrame, *extra: str) -> DataFrame:
     return usable_queries(queries).select("query_id", "query_fingerprint", *extra)
 
 
+def _best(k: int, measure: Measure) -> _Chooser:
+    require_positive(k=k)
+
+    def best(vectors: BitVectors, keys: np.ndarray, query: Query) -> _RowsAndScores:
+        scores = measure(vectors, query["query_fingerprint"])
+        rows = lowest(-scores, keys, min(k, query.get("k", k)))
+        return rows, scores[rows]
+
+    return best
+
+
 def _hits(
-    compounds: DataFrame,
-    queries: DataFrame,
-    query_columns: list[str],
-    key: str,
-    choose: Callable[[BitVectors, np.ndarray, Query], _RowsAndScores],
+    compounds: DataFrame, queries: DataFrame, query_columns: list[str], key: str, choose: _Chooser
 ) -> DataFrame:
     """The rows that ``choose`` picks from each block of compounds for each query."""
     queries = _query_vectors(queries, *query_columns)
