@@ -55,6 +55,22 @@ def gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Batches:
         yield pa.concat_batches(waiting)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
+    """Cut batches that are sorted by a numeric key anew, so that no key is in two of them."""
+    waiting = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if len(keys) == 0:
+            continue
+        last_group = int(np.argmax(keys == keys[-1]))
+        if last_group or (waiting and waiting[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
+            waiting = []
+        waiting.append(batch.slice(last_group))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def evaluated_once(column: Column) -> Column:
     """The same value, for ``select`` or ``withColumn``, in a form that filters do not recompute.
 

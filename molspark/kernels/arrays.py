@@ -22,6 +22,12 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count from 0 up to each count, as (index into ``counts``, number)."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - offsets_of(counts)[owner]
+
+
 def expand_runs(offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """List the members of the chosen runs, as (index into ``runs``, flat position)."""
     starts = offsets[runs]

@@ -29,11 +29,7 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
     """
     edges, labels = stage(edges), None
     for seed in count():
-        merged = map_batches(
-            edges.frame.select("a", "b"),
-            partial(_merge_locally, seed=seed, n_edges=EDGES_PER_TASK),
-            "node bigint, leader bigint, priority bigint",
-        )
+        merged = _local_groups(edges.frame, seed)
         groups = stage(merged.groupBy("node").agg(F.min_by("leader", "priority")))
         if labels is None:
             labels = groups.renamed("node", "component")
@@ -46,6 +42,12 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
             return labels
 
 
+def thin_out(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, at most one per node and task, made without a shuffle."""
+    stars = _local_groups(edges, seed=0).where(F.col("node") != F.col("leader"))
+    return stars.select(F.col("leader").alias("a"), F.col("node").alias("b"))
+
+
 def follow_leaders(arcs: DataFrame) -> DataFrame:
     """Cluster as if visiting all nodes in turn, each free one taking its free neighbours.
 
@@ -83,6 +85,14 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
     )
 
 
+def _local_groups(edges: DataFrame, seed: int) -> DataFrame:
+    return map_batches(
+        edges.select("a", "b"),
+        partial(_merge_locally, seed=seed, n_edges=EDGES_PER_TASK),
+        "node bigint, leader bigint, priority bigint",
+    )
+
+
 def _relabel(rows: DataFrame, column: str, groups: Staged) -> DataFrame:
     joined = lookup_join(rows, groups.renamed(column, "_group"), [column], "left")
     return joined.withColumn(column, F.coalesce("_group", column)).select(rows.columns)

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
-from molspark.runtime import Staged, stage
+from molspark.runtime import Staged, stage, unused_name
 
 # A key with more rows than this is spread over all shuffle partitions.
 HOT_KEY_ROWS = 100_000
@@ -22,6 +23,7 @@ MAX_BLOOM_BLOCKS = 200_000
 _KEYS_PER_BLOOM_BLOCK = 64
 _KEYS_TO_FILL_BLOOM_BLOCK = 512
 _SAMPLED_PER_HOT_KEY = 100
+_HASHABLE = BinaryType | NumericType | StringType | TimestampType
 
 
 def lookup_join(
@@ -100,16 +102,21 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
-    A sample finds the hot keys. It decides only where rows go, never which ones are joined.
+    A sample finds the hot keys. It decides only where rows go, never which ones are joined. The
+    salt follows from a row's values and its input partition: exact copies are spread too, and a
+    task that runs again sends every row where it went before.
     """
     hot = _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(_key_hash(rows, keys).isin(hot), 4 * partitions).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    origin = F.xxhash64(F.spark_partition_id(), *(f"`{name.replace('`', '``')}`" for name in plain))
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(origin, ways))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:

@@ -15,7 +15,7 @@ from weakref import WeakSet
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from molspark.sources import files
 
@@ -115,14 +115,27 @@ def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Stag
 
 
 def _width(column: Column, data_type: DataType) -> Column | int:
-    """The bytes of a value in a table of numbers, text, binary and arrays of numbers."""
+    """The bytes of a number, text or binary value, or of an array or struct of those."""
     if isinstance(data_type, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(column)) + 8
+    if isinstance(data_type, StructType):
+        return sum((_width(column[field.name], field.dataType) for field in data_type), 8)
     if isinstance(data_type, ArrayType):
-        return F.zeroifnull(F.array_size(column)) * 8 + 8
+        element = data_type.elementType
+        if isinstance(element, NumericType):
+            return F.zeroifnull(F.array_size(column)) * 8 + 8
+        return F.zeroifnull(F.aggregate(column, F.lit(8), lambda n, one: n + _width(one, element)))
     return 8
 
 
+def unused_name(frame: DataFrame, wish: str) -> str:
+    """A name for a working column that none of the frame's columns has."""
+    taken = {name.lower() for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def task_count(scanned: DataFrame) -> int:
     """Tasks for costly work on a table: one per input split, and at least one per core."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
