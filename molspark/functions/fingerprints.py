@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from molspark.functions.batches import batch_function
 from molspark.functions.keys import ColumnOrName, as_column
@@ -14,6 +15,23 @@ from molspark.kernels import bits
 from molspark.kernels.arrays import as_lists
 
 FINGERPRINT_BITS = 1024
+# Fingerprints compare only within one *kind*, which travels in their column's metadata.
+OWN_KIND, FOREIGN_KIND = "molspark-morgan-2-1024", "foreign"
+
+
+def kind_of(schema: StructType, name: str = "fingerprints") -> str:
+    """The kind of a column of fingerprints, or of signatures. An unmarked one is foreign."""
+    return schema[name].metadata.get("fingerprint_kind", FOREIGN_KIND)
+
+
+def with_kind(rows: DataFrame, kind: str, name: str = "fingerprints") -> DataFrame:
+    """Mark a column's kind. Projections, joins, Parquet and stored tables keep the mark."""
+    return rows.withMetadata(name, {"fingerprint_kind": kind})
+
+
+def require_one_kind(**kinds: str) -> None:
+    if len(set(kinds.values())) > 1:
+        raise ValueError(f"fingerprints of different kinds do not compare: {kinds}")
 
 
 def is_usable(fingerprint: ColumnOrName, n_bits: int = FINGERPRINT_BITS) -> Column:

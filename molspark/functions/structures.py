@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from molspark.functions.batches import batch_function
 from molspark.functions.fingerprints import FINGERPRINT_BITS
 from molspark.functions.keys import ColumnOrName
-from molspark.kernels import bits, matching, morgan
+from molspark.kernels import bits, morgan
 from molspark.kernels.arrays import as_lists, distinct_pairs
 from molspark.kernels.identity import Sameness
 from molspark.kernels.molecules import ELEMENTS, OK, STATUSES, Molecules
@@ -81,22 +81,23 @@ def atom_features(smiles: ColumnOrName) -> Column:
     return _structure_function("atom_features", features, "array<smallint>")(smiles)
 
 
-def contained_patterns(smiles: ColumnOrName, patterns: Mapping[str, str]) -> Column:
-    """The names of the patterns, given as SMILES, that the structure contains.
+def bonded_atoms(smiles: ColumnOrName) -> Column:
+    """The atom and bond tables of one structure, nested: an array with an entry per atom.
 
-    Elements and bond types must match; hydrogens, charges, isotopes and stereo marks need not.
+    An entry has the ``element`` as a place in ``ELEMENTS``, the numbers of the atom's
+    ``neighbours``, and the ``bond_types`` that lead to them.
     """
-    names = pa.array(list(patterns), pa.string())
-    fragments = [read_valid(pattern) for pattern in patterns.values()]
 
-    def search(molecules: Molecules) -> pa.Array:
-        found = np.zeros((molecules.n_rows, len(fragments)), bool)
-        for number, fragment in enumerate(fragments):
-            found[:, number] = matching.contains(molecules, fragment)
-        row, pattern = np.nonzero(found)
-        return as_lists(row, names.take(pattern), molecules.n_rows)
+    def atoms(molecules: Molecules) -> pa.Array:
+        _, atom, neighbour, bond = molecules.adjacency
+        number = neighbour - molecules.first_atom[molecules.row[atom]]
+        per_bond = (values.astype(np.int32) for values in (number, molecules.bond_type[bond]))
+        columns = [molecules.element, *(as_lists(atom, one, molecules.n_atoms) for one in per_bond)]
+        entries = pa.StructArray.from_arrays(columns, ["element", "neighbours", "bond_types"])
+        return as_lists(molecules.row, entries, molecules.n_rows)
 
-    return _structure_function("contained_patterns", search, "array<string>")(smiles)
+    schema = "array<struct<element: int, neighbours: array<int>, bond_types: array<int>>>"
+    return _structure_function("bonded_atoms", atoms, schema)(smiles)
 
 
 def graph_keys(smiles: ColumnOrName, sameness: Sameness) -> Column:

@@ -80,6 +80,16 @@ def lowest(costs: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((keys[near], costs[near]))[:k]]
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest relative once edges are added: hang higher roots under lower, and repeat."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return root
+
+
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column end to end, and the offset of each value."""
     column = column.cast(pa.large_binary())

@@ -4,7 +4,7 @@ Atoms are coloured by their surroundings until no colour class splits any more (
 Leman). That gives two keys:
 
 * the *invariant*, the sum of the colours. Equal graphs have equal invariants.
-* the *form*, the graph or its digest with its atoms in colour order, after ties are broken by
+* the *form*, a digest of the graph with its atoms in colour order, after ties are broken by
   singling out one atom after another. Equal forms mean equal graphs.
 
 Tied atoms are nearly always symmetric, so that equal graphs also have equal forms. The rare
@@ -20,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 
 from molspark.kernels.arrays import expand_runs, mix, offsets_of, run_starts, sum_runs
-from molspark.kernels.molecules import Molecules
+from molspark.kernels.molecules import AROMATIC, Molecules
 
 _BOND_FACTOR = mix(np.arange(5)) | np.uint64(1)
 _ROW_BITS = np.uint64(24)
@@ -28,19 +28,17 @@ _ROW_BITS = np.uint64(24)
 
 @dataclass(frozen=True)
 class Sameness:
-    """A notion of "the same": which graph of a molecule counts, and how a form is written."""
+    """A notion of "the same": which graph of a molecule counts."""
 
     graphs_of: Callable[[Molecules], Molecules]
-    # Gets the graphs with their atoms in canonical order; gives None for one it cannot write.
-    write_forms: Callable[[Molecules], list[bytes | None]]
 
-    def quick_keys(self, graphs: Molecules) -> tuple[np.ndarray, list[bytes | None]]:
+    def quick_keys(self, graphs: Molecules) -> tuple[np.ndarray, list[bytes]]:
         """The invariant and the form of every row."""
         colours = _refine(graphs, mix(graphs.atom_label))
         invariants = sum_runs(colours, graphs.first_atom).view(np.int64)
-        return invariants, self.write_forms(_in_order(graphs, _break_ties(graphs, colours)))
+        return invariants, digests(_in_order(graphs, _break_ties(graphs, colours)))
 
-    def exact_form(self, graph: Molecules) -> bytes | None:
+    def exact_form(self, graph: Molecules) -> bytes:
         """A form of a single graph that no spelling can change: every tie is broken every way.
 
         Choices that lead to the same coloured graph are symmetric, so only one is followed.
@@ -51,14 +49,14 @@ class Sameness:
             for colours in states:
                 tied = _first_tied_class(graph, colours)
                 if len(tied) == 0:
-                    forms += self.write_forms(_in_order(graph, colours))
+                    forms += digests(_in_order(graph, colours))
                 for atom in tied:
                     chosen = _refine(graph, _single_out(colours, [atom]))
                     final = _break_ties(graph, chosen)
                     choices[chosen.sum(), final.sum(), *digests(_in_order(graph, final))] = chosen
             least = min((outcome[0] for outcome in choices), default=None)
             states = [colours for outcome, colours in choices.items() if outcome[0] == least]
-        return min(filter(None, forms), default=None)
+        return min(forms)
 
 
 def whole_graphs(molecules: Molecules) -> Molecules:
@@ -66,6 +64,12 @@ def whole_graphs(molecules: Molecules) -> Molecules:
     return replace(molecules, written_type=molecules.bond_type)
 
 
+def with_rings_alike(molecules: Molecules) -> Molecules:
+    """The molecules with one type for all ring bonds. Hydrogen counts still tell them apart."""
+    bond_type = np.where(molecules.bond_in_ring, AROMATIC, molecules.bond_type)
+    return replace(molecules, written_type=bond_type)
+
+
 def scaffold_graphs(molecules: Molecules) -> Molecules:
     """The rings and the chains between them, with atoms told apart by element alone."""
     offsets, _, neighbour, _ = molecules.adjacency
@@ -96,8 +100,9 @@ def digests(graphs: Molecules) -> list[bytes]:
     ]
 
 
-SAME_MOLECULE = Sameness(whole_graphs, digests)
-SAME_SCAFFOLD = Sameness(scaffold_graphs, digests)
+SAME_MOLECULE = Sameness(whole_graphs)
+SAME_BUT_FOR_RING_BONDS = Sameness(with_rings_alike)
+SAME_SCAFFOLD = Sameness(scaffold_graphs)
 
 
 def _in_order(graphs: Molecules, colours: np.ndarray) -> Molecules:

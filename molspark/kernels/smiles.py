@@ -1,7 +1,8 @@
 """Turn a column of SMILES text into atom and bond columns, a whole batch at a time.
 
 The accepted language is the OpenSMILES grammar without ``*`` and ``$``. Stereo marks and atom
-classes are accepted and ignored, and aromaticity is taken as written.
+classes are accepted and ignored, aromaticity is taken as written, and a mass number that does not fit
+32 bits is a syntax error.
 """
 
 from __future__ import annotations
@@ -121,6 +122,7 @@ def _connect(text: pa.Array, status: np.ndarray) -> Molecules:
     status[row[np.concatenate([unclosed, doubled, atom_a[atom_a == atom_b]])]] = SYNTAX
     in_atom = bracketed | letter
     element, aromatic, *counts = _atom_columns(chars[in_atom], starts_atom[in_atom])
+    status[row[counts[-1] < 0]] = SYNTAX
     return Molecules(status, row, element, aromatic > 0, *counts, atom_a, atom_b, written_type)
 
 
@@ -185,7 +187,7 @@ def _read_atom(text: str) -> tuple[int, bool, int, int, int]:
     mass, symbol, hydrogens, signs = re.fullmatch(_BRACKET_ATOM, text).groups("")
     n_h = int(hydrogens[1:] or len(hydrogens))
     charge = int(signs) if signs[-1:].isdigit() else signs.count("+") - signs.count("-")
-    isotope = int(min(float(mass or 0), np.iinfo(np.int32).max))
+    isotope = int(float(mass or 0)) if float(mass or 0) < 2**31 else -1
     return ELEMENTS.index(symbol.capitalize()), symbol.islower(), n_h, charge, isotope
 
 

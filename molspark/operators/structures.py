@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from molspark.functions.batches import Batches, evaluated_once, map_batches
-from molspark.functions.fingerprints import FINGERPRINT_BITS
+from molspark.functions.fingerprints import FINGERPRINT_BITS, OWN_KIND, with_kind
 from molspark.functions.structures import (
     MORGAN_RADIUS,
-    contained_patterns,
     environment_codes,
     exact_form,
     graph_keys,
@@ -24,7 +23,6 @@ from molspark.functions.structures import (
 from molspark.kernels.identity import SAME_MOLECULE, SAME_SCAFFOLD, Sameness
 from molspark.kernels.molecules import ELEMENTS, STATUSES, Molecules
 from molspark.kernels.smiles import read_in_slices
-from molspark.kernels.spelling import SAME_STANDARD_SPELLING
 from molspark.operators.joins import lookup_join, selective_join, with_group_totals
 from molspark.operators.ordering import key_of_best
 from molspark.runtime import materialize, spread, stage
@@ -37,7 +35,8 @@ def with_fingerprints(
     records: DataFrame, smiles: str = "smiles", name: str = "fingerprints"
 ) -> DataFrame:
     """Add the fingerprint of a column of structures; later filters do not compute it again."""
-    return records.withColumn(name, evaluated_once(morgan_fingerprint(smiles)))
+    fingerprinted = records.withColumn(name, evaluated_once(morgan_fingerprint(smiles)))
+    return with_kind(fingerprinted, OWN_KIND, name)
 
 
 def atom_table(records: DataFrame, key: str = "line_no") -> DataFrame:
@@ -52,7 +51,7 @@ def atom_table(records: DataFrame, key: str = "line_no") -> DataFrame:
         "atom int, element string, heavy_degree int, n_h int, charge int, isotope int, "
         "in_ring boolean"
     )
-    return _extract(records, key, atoms, columns)
+    return extract_table(records, key, atoms, columns)
 
 
 def bond_table(records: DataFrame, key: str = "line_no") -> DataFrame:
@@ -63,7 +62,8 @@ def bond_table(records: DataFrame, key: str = "line_no") -> DataFrame:
         ends = [end - batch.first_atom[row] for end in (batch.atom_a, batch.atom_b)]
         return row, [*ends, batch.bond_type, batch.bond_in_ring]
 
-    return _extract(records, key, bonds, "atom_a int, atom_b int, bond_type int, in_ring boolean")
+    columns = "atom_a int, atom_b int, bond_type int, in_ring boolean"
+    return extract_table(records, key, bonds, columns)
 
 
 def structure_table(records: DataFrame, key: str = "line_no") -> DataFrame:
@@ -74,12 +74,8 @@ def structure_table(records: DataFrame, key: str = "line_no") -> DataFrame:
         counts = [np.bincount(rows, minlength=batch.n_rows) for rows in counted]
         return np.arange(batch.n_rows), [pa.array(STATUSES).take(batch.status), *counts]
 
-    return _extract(records, key, sizes, "status string, n_atoms int, n_bonds int, n_in_ring int")
-
-
-def find_substructures(records: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Each record once for every named pattern that it contains."""
-    return records.withColumn("pattern", F.explode(contained_patterns("smiles", patterns)))
+    columns = "status string, n_atoms int, n_bonds int, n_in_ring int"
+    return extract_table(records, key, sizes, columns)
 
 
 def with_identity(records: DataFrame, sameness: Sameness) -> DataFrame:
@@ -109,17 +105,10 @@ def with_identity(records: DataFrame, sameness: Sameness) -> DataFrame:
 
 def group_same_molecules(library: DataFrame) -> DataFrame:
     """For each valid record, the first line and the number of records of the same molecule."""
-    return _with_groups(library, SAME_MOLECULE).drop("form")
-
-
-def standardize(library: DataFrame) -> DataFrame:
-    """The same after perceiving aromatic rings, with one ``standard_smiles`` for each group.
-
-    Fingerprints of the standard spelling no longer depend on how a vendor draws its rings. Like
-    them, it leaves out stereo marks. It is null for a cage that needs over 99 ring numbers.
-    """
-    groups = _with_groups(library, SAME_STANDARD_SPELLING)
-    return groups.withColumn("standard_smiles", F.col("form").cast("string")).drop("form")
+    records = with_identity(library.select("line_no", "smiles"), SAME_MOLECULE)
+    records = records.select("line_no", "form")
+    grouped = with_group_totals(records, "form", "line_no", first="first_line", size="group_size")
+    return grouped.select("line_no", "first_line", "group_size")
 
 
 def group_scaffolds(library: DataFrame) -> DataFrame:
@@ -166,13 +155,8 @@ def count_collisions(
     )
 
 
-def _with_groups(library: DataFrame, sameness: Sameness) -> DataFrame:
-    records = with_identity(library.select("line_no", "smiles"), sameness).select("line_no", "form")
-    grouped = with_group_totals(records, "form", "line_no", first="first_line", size="group_size")
-    return grouped.select("line_no", "first_line", "group_size", "form")
-
-
-def _extract(records: DataFrame, key: str, extractor: _Extractor, columns: str) -> DataFrame:
+def extract_table(records: DataFrame, key: str, extractor: _Extractor, columns: str) -> DataFrame:
+    """The key and the given ``columns`` of the lines that an extractor makes of the structures."""
     schema = StructType([records.schema[key], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -8,6 +8,8 @@ from molspark.functions.fingerprints import positions_text
 from molspark.functions.structures import morgan_fingerprint, register_sql_functions
 from molspark.jobs.structures import set_aside_invalid, split_by_size
 from molspark.operators import structures
+from molspark.operators.standard_spelling import standardize
+from molspark.operators.substructures import find_substructures
 from molspark.runtime import spread, work_folder
 from molspark.sources.tables import read_table, write_table
 
@@ -63,7 +65,7 @@ def split_by_heavy_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substructure_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every record that contains one of ``FRAGMENTS``, whatever its overall similarity."""
-    found = structures.find_substructures(_records(spark, data_dir, "id"), FRAGMENTS)
+    found = find_substructures(_records(spark, data_dir, "id"), FRAGMENTS)
     return found.select("pattern", "line_no", "id")
 
 
@@ -74,7 +76,7 @@ def same_molecule_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one spelling per molecule, whether its rings come aromatic or with double bonds."""
-    standard = structures.standardize(_records(spark, data_dir))
+    standard = standardize(_records(spark, data_dir))
     return write_table(standard, work_folder(spark, "standardize_structures"))
 
 

@@ -2,7 +2,6 @@
 
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,18 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from molspark.functions.fingerprints import positions_text
-from molspark.functions.structures import (
-    contained_patterns,
-    fingerprint_of,
-    morgan_fingerprint,
-    register_sql_functions,
-)
-from molspark.kernels import matching, morgan
+from molspark.functions.structures import fingerprint_of, morgan_fingerprint, register_sql_functions
+from molspark.kernels import morgan
 from molspark.kernels.identity import SAME_MOLECULE
 from molspark.kernels.molecules import STATUSES
 from molspark.kernels.smiles import read_in_slices, read_smiles
-from molspark.kernels.spelling import SAME_STANDARD_SPELLING
+from molspark.operators.standard_spelling import standardize
 from molspark.operators.structures import group_same_molecules
+from molspark.operators.substructures import find_substructures
 from molspark.plans.structures import standardize_structures
 from tests import plain_chemistry as plain
 from tests.awkward_tables import ANALOGS, UNUSUAL_STRUCTURES
@@ -48,9 +43,9 @@ def codes(texts, radius=2):
     return [set(code[row == number].tolist()) or None for number in range(len(texts))]
 
 
-def standard(*texts):
-    graphs = SAME_STANDARD_SPELLING.graphs_of(read(*texts))
-    return [form.decode() for form in SAME_STANDARD_SPELLING.quick_keys(graphs)[1]]
+def standard(spark, texts):
+    rows = tuples(standardize(frame(spark, enumerate(texts), "line_no bigint, smiles string")))
+    return [row[-1] for row in sorted(rows)]
 
 
 def scrambled(smiles: str, random: Random) -> str:
@@ -74,7 +69,7 @@ def scrambled(smiles: str, random: Random) -> str:
         ("ok", ["C x", "[CH5+3:12]", "[C@TB20]", "[Fe++]", "C-1CC/1", "C0CC%00", "C(.C)", "[as]"]),
         ("syntax", ["C1CC", "C11", "C1C1", "C12CC12", "C=1CC#1", "C()", "(C)", "C)(C", "C((C))"]),
         ("syntax", ["C(C)1CC1", "C.", "C..C", "C=", "C%1"]),
-        ("syntax", ["*", "C$C", "[Xq]", "[C", "[]", "CL", "Ν"]),
+        ("syntax", ["*", "C$C", "[Xq]", "[C", "[]", "CL", "Ν", "C[2147483648C]"]),
         ("valence", ["C(C)(C)(C)(C)C", "O=O=O", "FF(F)", "O=c1cccc1", "B(C)(C)(C)C", "o(C)(C)C"]),
     ],
 )
@@ -121,14 +116,15 @@ def test_length_and_nesting_are_unlimited():
     assert fingerprint_of(nested) == plain.fingerprint("CCCCCCCCN")
 
 
-def test_atom_order_changes_neither_fingerprint_nor_form_nor_standard_spelling():
-    random = Random(0)
+def test_atom_order_changes_neither_fingerprint_nor_form_nor_standard_spelling(spark):
+    random, texts = Random(0), []
     for smiles in ANALOGS[::9] + UNUSUAL_STRUCTURES[:-1]:
         spellings = [smiles, *(scrambled(smiles, random) for _ in range(3))]
         assert codes(spellings) == [plain.morgan_codes(smiles)] * 4
-        assert len(set(standard(*spellings))) == 1
         graphs = (SAME_MOLECULE.graphs_of(read(text)) for text in spellings)
         assert len(set(map(SAME_MOLECULE.exact_form, graphs))) == 1
+        texts += spellings
+    assert all(len(set(four)) == 1 for four in zip(*[iter(standard(spark, texts))] * 4))
 
 
 def test_cages_that_colours_cannot_tell_apart_are_grouped_exactly(spark):
@@ -139,30 +135,49 @@ def test_cages_that_colours_cannot_tell_apart_are_grouped_exactly(spark):
     assert_same_rows(groups, [(n, lines[0], len(lines)) for lines in classes for n in lines])
 
 
-@pytest.mark.parametrize(
-    "spellings",
-    [
-        ("c1ccccc1", "C1=CC=CC=C1", "C=1C=CC=CC=1"),
-        ("Cc1ccccc1F", "CC1=CC=CC=C1F", "CC1=C(F)C=CC=C1"),
-        ("c1ccc2[nH]ccc2c1", "C1=CC2=CC=CC=C2N1", "c1ccc2NC=Cc2c1"),
-        ("c1ccc2ccccc2c1", "C1=CC=C2C=CC=CC2=C1", "C1=CC2=C(C=C1)C=CC=C2"),
-        ("c1cc2cccccc2c1", "C1=CC2=CC=CC=CC2=C1"),
-        ("Cn1ccnc1.c1ccsc1", "S1C=CC=C1.CN1C=CN=C1"),
-        ("[O-][n+]1ccccc1", "[O-][N+]1=CC=CC=C1"),
-        ("[cH-]1cccc1", "[CH-]1C=CC=C1"),
-        ("c1ccccc1-c1ccccc1", "c1ccccc1C1=CC=CC=C1"),
-    ],
-)
-def test_double_bond_spellings_become_the_aromatic_one(spellings):
-    (text,) = set(standard(*spellings))
-    assert plain.fingerprint(text) == plain.fingerprint(spellings[0])
+RING_SPELLINGS = [
+    ("c1ccccc1", "C1=CC=CC=C1", "C=1C=CC=CC=1", "C-1=C-C=C/C=C-1"),
+    ("Cc1ccccc1F", "CC1=CC=CC=C1F", "CC1=C(F)C=CC=C1"),
+    ("c1ccc2[nH]ccc2c1", "C1=CC2=CC=CC=C2N1", "c1ccc2NC=Cc2c1"),
+    ("c1ccc2ccccc2c1", "C1=CC=C2C=CC=CC2=C1", "C1=CC2=C(C=C1)C=CC=C2"),
+    ("c1cc2cccccc2c1", "C1=CC2=CC=CC=CC2=C1"),
+    ("Cn1ccnc1.c1ccsc1", "S1C=CC=C1.CN1C=CN=C1"),
+    ("[O-][n+]1ccccc1", "[O-][N+]1=CC=CC=C1"),
+    ("[cH-]1cccc1", "[CH-]1C=CC=C1"),
+    ("c1cc[se][13cH]1", "C1=CC=[13CH][Se]1"),
+    ("c1ccccc1-c1ccccc1", "c1ccccc1C1=CC=CC=C1"),
+    ("O=[c]1cccc[nH]1", "O=C1C=CC=CN1"),
+    ("c1" + "c" * 13 + "1", "C1" + "=CC" * 6 + "=C1"),
+    ("c1" + "c" * 201 + "1", "C1" + "=CC" * 100 + "=C1"),
+    ("c1cc2ccc3cccc4ccc(c1)c2c34", "C1=CC2=C3C(=C1)C=CC4=CC=CC(=C43)C=C2"),
+    ("O=C1C=CC(=O)c2ccccc12", "O=C1C=CC(=O)C2=CC=CC=C12", "O=C1C=CC(=O)C2=C1C=CC=C2"),
+    ("c1ccc2Sc3ccccc3Nc2c1", "C1=CC=C2SC3=CC=CC=C3NC2=C1"),
+    (
+        "c1cc2cc3ccc(cc4ccc(cc5ccc(cc1n2)[nH]5)n4)[nH]3",
+        "C1=CC2=CC3=CC=C(N3)C=C4C=CC(=N4)C=C5C=CC(=CC1=N2)N5",
+    ),
+]
 
 
-@pytest.mark.parametrize(
-    "smiles", ["C1=CC=C1", "C1=CCC=C1", "C1=CC=CC=CC=C1", "O=C1C=CC(=O)C=C1", "O=S1(=O)C=CC=C1"]
-)
-def test_other_rings_stay_as_they_are(smiles):
-    assert plain.fingerprint(standard(smiles)[0]) == plain.fingerprint(smiles)
+def test_double_bond_spellings_join_the_aromatic_one(spark):
+    found = iter(standard(spark, [text for spellings in RING_SPELLINGS for text in spellings]))
+    for spellings in RING_SPELLINGS:
+        (text,) = {next(found) for _ in spellings}
+        assert plain.fingerprint(text) == plain.fingerprint(spellings[0])
+
+
+@pytest.mark.parametrize("which", [1, -1])
+def test_aromatic_rings_are_perceived_without_an_aromatic_record(spark, which):
+    found = standard(spark, [spellings[which] for spellings in RING_SPELLINGS])
+    for text, spellings in zip(found, RING_SPELLINGS, strict=True):
+        assert plain.fingerprint(text) == plain.fingerprint(spellings[0]), text
+
+
+def test_other_rings_stay_as_they_are(spark):
+    rungs = [f"C%{number:02d}" for number in range(100)]
+    texts = ["C1=CC=C1", "C1=CCC=C1", "C1=CC=CC=CC=C1", "O=C1C=CC(=O)C=C1", "O=S1(=O)C=CC=C1"]
+    texts += ["N1NN1", "[Cl-].[O-2]", "".join(rungs + ["O"] + rungs[::-1])]
+    assert standard(spark, texts) == texts
 
 
 def test_standard_spellings_read_back_as_the_same_molecules(spark, tables):
@@ -182,15 +197,21 @@ def test_standard_spellings_read_back_as_the_same_molecules(spark, tables):
     assert all(
         (first, size) == (lines[text][0], len(lines[text])) for _, first, size, text in result
     )
-    assert not lines or standard(*lines) == list(lines)
-
-
-@pytest.mark.parametrize("pattern", ["C", "C1CC1", "Cl.O", "C(C)(C)N", "c1ccsc1", "C1CCC2CCCCC2C1"])
-def test_matching_finds_what_backtracking_does(pattern, monkeypatch):
-    monkeypatch.setattr(matching, "_MATCHES_AT_ONCE", 50)
-    texts = ANALOGS + UNUSUAL_STRUCTURES + CAGES + [None, "C1"]
-    expected = [plain.embeds(plain.element_graph(pattern), plain.element_graph(t)) for t in texts]
-    assert np.array_equal(matching.contains(read(*texts), read(pattern)), expected)
+    assert not lines or standard(spark, lines) == list(lines)
+
+
+def test_matching_finds_what_backtracking_does(spark):
+    patterns = ["C", "C1CC1", "Cl.O", "C(C)(C)N", "c1ccsc1", "C1CCC2CCCCC2C1", "C=CC=O", "[Hg]"]
+    rows = list(enumerate(ANALOGS + UNUSUAL_STRUCTURES + CAGES + [None, "C1"]))
+    records = frame(spark, rows, "line_no bigint, smiles string")
+    found = find_substructures(records, dict(zip(patterns, patterns)))
+    expected = [
+        (number, pattern)
+        for number, text in rows
+        for pattern in patterns
+        if plain.embeds(plain.element_graph(pattern), plain.element_graph(text))
+    ]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(("radius", "n_bits"), [(0, 100), (3, 2048)])
@@ -210,6 +231,6 @@ def test_fingerprinting_from_sql(spark):
 
 def test_bad_parameters_are_refused(spark):
     with pytest.raises(ValueError, match="syntax"):
-        contained_patterns("smiles", {"open ring": "C1CC"})
+        find_substructures(frame(spark, [], "smiles string"), {"open ring": "C1CC"})
     with pytest.raises(ValueError, match="radius"):
         morgan_fingerprint("smiles", radius=-1)
