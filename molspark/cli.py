@@ -1,4 +1,8 @@
-"""Prepare, load, index and search compound libraries."""
+"""Prepare, load, index and search compound libraries.
+
+For load, index and search, a table is a folder or, written as db:NAME, a table of the database that
+the setting spark.molspark.jdbc.url names.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molspark import plans
 from molspark.functions.keys import KEYS_PER_BLOCK
-from molspark.jobs import catalog, index, load, search
+from molspark.jobs import catalog, index, load, search, upkeep
 from molspark.operators.audits import describe_index
 from molspark.operators.catalog import leading_chunks
 from molspark.operators.search import DEFAULT_K
 from molspark.runtime import build_session, materialize
-from molspark.sources import database, files, text_files
+from molspark.sources import files, text_files
+from molspark.sources.database import BATCH_ROWS, DatabaseTable
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.stored_table import read_any_table
@@ -35,6 +40,7 @@ STREAM_JOBS = {
     "state": CompoundState,
     "daily": DailyChanges,
 }
+_IN_DATABASE = "db:"
 
 Plan = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
@@ -79,25 +85,21 @@ def _inspect(spark: SparkSession, given: Arguments) -> None:
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Fingerprint a catalog into a table."""
     rows = text_files.read_catalog(spark, given.catalog)
-    table = FingerprintTable(spark, given.table)
-    resuming = given.resume and table.exists
-    chunk_size = table.chunk_size if resuming else given.chunk_size
+    table = _in_database(spark, given.table) or FingerprintTable(spark, given.table)
+    chunk_size = table.chunk_size if given.resume and table.exists else given.chunk_size
     if given.chunks is not None:
         rows = leading_chunks(rows, given.chunks, chunk_size)
-    if resuming:
-        print(f"added {load.resume_load(rows, table)} compounds")
-    else:
-        print(load.load_fingerprints(rows, table, chunk_size))
+    print(load.load_fingerprints(rows, table, chunk_size, given.wave, given.resume))
 
 
 def _index(spark: SparkSession, given: Arguments) -> None:
     """Build the search index of a fingerprint table."""
-    compounds = read_any_table(spark, given.table)
+    compounds = _in_database(spark, given.table) or read_any_table(spark, given.table)
     settings = IndexSettings(given.seed, signature_bits=given.bits, shard_size=given.shard_size)
     if given.resume:
-        index.resume_index(SignatureIndex(spark, given.index, settings), compounds)
+        index.resume_index(SignatureIndex(spark, given.index, settings), compounds, given.wave)
     else:
-        index.build_index(compounds, given.index, settings)
+        index.build_index(compounds, given.index, settings, given.wave)
     _stats(spark, given)
 
 
@@ -109,14 +111,14 @@ def _repair(spark: SparkSession, given: Arguments) -> None:
 def _update(spark: SparkSession, given: Arguments) -> None:
     """Apply a Parquet table of vendor changes to a fingerprint table and its index."""
     table, changes = FingerprintTable(spark, given.table), read_any_table(spark, given.changes)
-    index.apply_changes(SignatureIndex(spark, given.index), table, changes)
+    upkeep.apply_changes(changes, table, SignatureIndex(spark, given.index))
 
 
 def _append(spark: SparkSession, given: Arguments) -> None:
-    """Add and fingerprint the new compounds in a Parquet table of delivery lines."""
-    table = FingerprintTable(spark, given.table)
-    catalog.append_deliveries(table, read_any_table(spark, given.lines))
-    print(f"fingerprinted {load.refresh_fingerprints(table)} compounds")
+    """Add the new compounds in a Parquet table of delivery lines to a table, and to its index."""
+    table, lines = FingerprintTable(spark, given.table), read_any_table(spark, given.lines)
+    stored = SignatureIndex(spark, given.index) if given.index else None
+    print(f"added {upkeep.ingest_deliveries(lines, table, stored)} compounds")
 
 
 def _rebalance(spark: SparkSession, given: Arguments) -> None:
@@ -134,11 +136,11 @@ def _stats(spark: SparkSession, given: Arguments) -> None:
 def _search(spark: SparkSession, given: Arguments) -> None:
     """Find the compounds most like a structure: through an index if given, else exactly."""
     stored = SignatureIndex(spark, given.index) if given.index else None
-    compounds = read_any_table(spark, given.table)
+    compounds = _in_database(spark, given.table) or read_any_table(spark, given.table)
     hits = search.find_similar(compounds, given.smiles, given.k, stored, given.per_shard)
     hits = materialize(hits)
     if given.export:
-        for source in filter(None, (given.table, given.index)):
+        for source in filter(None, (isinstance(compounds, DataFrame) and given.table, given.index)):
             files.require_apart(spark, source, given.export)
         text_files.write_hits(hits, given.export)
     text_files.shape_hits(hits.orderBy("rank")).show(given.k, truncate=False)
@@ -151,8 +153,8 @@ def _verify(spark: SparkSession, given: Arguments) -> None:
 
 def _publish(spark: SparkSession, given: Arguments) -> None:
     """Copy a fingerprint table to the database that spark.molspark.jdbc.url names."""
-    target = database.Database.from_session(spark)
-    database.publish(read_any_table(spark, given.table), target, given.name, given.batch_size)
+    table = DatabaseTable(spark, given.name, batch_rows=given.batch_size)
+    table.recreate(read_any_table(spark, given.table))
 
 
 def _run(spark: SparkSession, given: Arguments) -> None:
@@ -177,6 +179,11 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
         job_type.run_once(spark, given.data, given.folder)
 
 
+def _in_database(spark: SparkSession, table: str) -> DatabaseTable | None:
+    name = table.removeprefix(_IN_DATABASE)
+    return None if name == table else DatabaseTable(spark, name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="molspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -199,15 +206,18 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_load, "catalog", "table")
     option("--chunk-size", type=int, default=KEYS_PER_BLOCK)
     option("--chunks", type=int, help="stop after this many chunks")
+    option("--wave", type=int, help="chunks between saves; by default enough for all cores")
     option("--resume", action="store_true", help="keep the table and add what it lacks")
     option = command(_index, "table", "index")
     option("--shard-size", type=int, default=defaults.shard_size)
     option("--bits", type=int, default=defaults.signature_bits, help="signature width")
     option("--seed", type=int, default=defaults.seed)
+    option("--wave", type=int, help="shards between saves; by default enough for all cores")
     option("--resume", action="store_true", help="continue after the last indexed key")
     command(_repair, "table", "index")
     command(_update, "changes", "table", "index")
-    command(_append, "lines", "table")
+    option = command(_append, "lines", "table")
+    option("--index")
     command(_rebalance, "index")
     command(_stats, "index")
     option = command(_search, "table", "smiles")
@@ -217,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--export", help="folder for a CSV file of the hits")
     command(_verify, "hits", "smiles")
     option = command(_publish, "table", "name")
-    option("--batch-size", type=int, default=database.BATCH_ROWS)
+    option("--batch-size", type=int, default=BATCH_ROWS)
     option = command(_run)
     option("plan", choices=sorted(find_plans()), metavar="plan", help="one of: %(choices)s")
     option("data")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molspark.operators.catalog import catalog_tail, number_catalog, project_catalog
+from molspark.operators.catalog import catalog_tail, number_catalog
 from molspark.operators.deliveries import new_compounds, parse_deliveries
 from molspark.operators.ordering import first_rows, require_positive
-from molspark.runtime import materialize
-from molspark.sources import files, text_files
+from molspark.sources import files, text_files, vendor_files
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import write_split
 
@@ -22,7 +21,7 @@ def write_subset(
     """Write the first records of a library table as a vendor file, for trial runs."""
     require_positive(n_records=n_records)
     first = first_rows(library, order_by, n_records, "_number")
-    text_files.write_vendor_file(first.drop("_number"), target)
+    vendor_files.write_vendor_file(first.drop("_number"), target)
 
 
 def subset_vendor_file(
@@ -31,8 +30,8 @@ def subset_vendor_file(
     """Copy the header and the first records of a vendor file, in order, to a smaller one."""
     require_positive(n_records=n_records)
     files.require_apart(spark, source, target)
-    first = text_files.read_vendor_head(spark, source, n_records)
-    text_files.write_vendor_file(first.orderBy("record_no").drop("record_no"), target)
+    first = vendor_files.read_vendor_head(spark, source, n_records)
+    vendor_files.write_vendor_file(first.orderBy("record_no").drop("record_no"), target)
 
 
 def prepare_catalog(
@@ -40,8 +39,7 @@ def prepare_catalog(
 ) -> None:
     """Number the records of a vendor file and write them as a gzip CSV catalog in key order."""
     files.require_apart(spark, library_path, catalog_path)
-    # Sorting reads its input twice, and bzip2 is too slow to decode twice.
-    records = materialize(project_catalog(text_files.read_vendor_file(spark, library_path)))
+    records = vendor_files.read_vendor_file(spark, library_path, ["id", "smiles"])
     text_files.write_catalog(number_catalog(records), catalog_path, single_file)
 
 

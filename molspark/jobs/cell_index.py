@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molspark.functions.fingerprints import kind_of, require_one_kind
 from molspark.kernels.arrays import lowest
 from molspark.kernels.bits import BitVectors
 from molspark.models.cells import Cells, learn_cells
 from molspark.operators.ordering import require_positive, top_per_group
 from molspark.operators.scan import Query, group_rows, scan
-from molspark.operators.search import DEFAULT_K, usable_compounds, usable_queries
-from molspark.runtime import materialize
+from molspark.operators.search import DEFAULT_K, require_comparable, usable_compounds, usable_queries
+from molspark.runtime import materialize, spread, task_count
 from molspark.sources.stored_table import StoredTable
 
-_FEWEST_CELLS, _MOST_CELLS = 16, 2048
+_N_FOLDERS = 32
 
 
 class CellIndex:
-    """Fingerprints partitioned by ``cell``, and the learned cells that place new ones."""
+    """Fingerprints stored by ``cell``, and the learned cells that place new ones."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = StoredTable(spark, path, ["db_index"], "cell")
 
     @classmethod
-    def build(cls, compounds: DataFrame, path: str, n_cells: int | None = None) -> CellIndex:
-        """Learn cells from the compounds and store both. By default larger libraries get more."""
-        if n_cells is None:
-            n_cells = min(max(math.isqrt(compounds.count()) // 6, _FEWEST_CELLS), _MOST_CELLS)
-        index, cells = cls(compounds.sparkSession, path), learn_cells(compounds, n_cells)
+    def build(
+        cls, compounds: DataFrame, path: str, n_cells: int = 1024, tolerance: float = 0.05
+    ) -> CellIndex:
+        """Learn cells from the compounds and store both. Searches need only roughly fitted ones."""
+        index, cells = cls(compounds.sparkSession, path), learn_cells(compounds, n_cells, tolerance)
+        index.table.parts_per_folder = -(-n_cells // _N_FOLDERS)
         model_file = f"cells-{index.table.version + 1}.npz"
         cells.save(index.spark, f"{path}/{model_file}")
         index.table.replace(_placed(compounds, cells), {"model_file": model_file})
@@ -44,6 +46,7 @@ class CellIndex:
 
     def add(self, compounds: DataFrame) -> None:
         """Place further compounds in the existing cells."""
+        require_one_kind(index=kind_of(self.table.schema), compounds=kind_of(compounds.schema))
         self.table.append(_placed(compounds, self.cells))
 
     def search(
@@ -51,38 +54,39 @@ class CellIndex:
         queries: DataFrame,
         k: int = DEFAULT_K,
         min_score: float = 0.6,
-        n_probes: int | None = None,
+        n_probes: int = 6,
     ) -> DataFrame:
         """Each query's ``k`` best compounds in its ``n_probes`` nearest cells, with exact scores.
 
-        A close analog nearly always lies in one of the first few; remote ones are missed more.
+        A close analog nearly always lies in one of the first few; remote ones are missed more. If
+        those cells hold under ``3 * k`` compounds, the next nearest are probed too.
         """
-        cells = self.cells
-        if n_probes is None:
-            n_probes = math.ceil(1.5 * math.sqrt(len(cells.centres)))
         require_positive(k=k, n_probes=n_probes)
-        nearest = cells.nearest_cells("query_fingerprint", n_probes).alias("cells")
-        queries = usable_queries(queries).select("query_id", "query_fingerprint", nearest)
-        queries = materialize(queries)
-        probed = [row[0] for row in queries.select(F.explode("cells")).distinct().collect()]
-
-        def best_in_cells(block: pa.RecordBatch, query_block: list[Query]):
+        require_comparable(self.table.read(), queries)
+        nearest = self.cells.nearest_cells("query_fingerprint", n_probes, 3 * k)
+        probes = ("query_id", "query_fingerprint", F.explode(nearest).alias("cell"))
+        probes = materialize(usable_queries(queries).select(*probes))
+        probed = probes.agg(F.collect_set("cell")).first()[0]
+
+        def best_in_cells(block: pa.RecordBatch, probe_block: list[Query]):
+            asking = defaultdict(list)
+            for probe in probe_block:
+                asking[probe["cell"]].append(probe)
             for members in map(block.take, group_rows(block["cell"])):
-                cell, keys = members["cell"][0].as_py(), members["db_index"].to_numpy()
-                vectors = BitVectors(members["fingerprints"])
-                for query in (query for query in query_block if cell in query["cells"]):
+                keys, vectors = members["db_index"].to_numpy(), BitVectors(members["fingerprints"])
+                for query in asking[members["cell"][0].as_py()]:
                     rows, scores = vectors.at_least(query["query_fingerprint"], min_score)
                     if len(rows):
                         best = lowest(-scores, keys[rows], k)
                         yield {"db_index": keys[rows[best]], "score": scores[best], **query}
 
-        in_reach = self.table.read().where(F.col("cell").isin(probed))
         schema = "query_id bigint, db_index bigint, score double"
-        hits = scan(in_reach, queries, best_in_cells, schema)
+        hits = scan(self.table.read(parts=probed), probes, best_in_cells, schema)
         return top_per_group(hits, ["query_id"], [F.desc("score"), "db_index"], k)
 
 
 def _placed(compounds: DataFrame, cells: Cells) -> DataFrame:
-    """Rebalancing gathers each cell in few files and splits the cells that are crowded."""
-    vectors = usable_compounds(compounds).select("db_index", "fingerprints")
-    return vectors.withColumn("cell", cells.cell("fingerprints")).hint("rebalance", "cell")
+    """Ranges of cell and key gather each cell in few files, and split the cells that are crowded."""
+    vectors = spread(usable_compounds(compounds).select("db_index", "fingerprints"))
+    placed = materialize(vectors.withColumn("cell", cells.cell("fingerprints")))
+    return placed.repartitionByRange(task_count(placed), "cell", "db_index")

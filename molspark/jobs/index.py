@@ -1,100 +1,116 @@
-"""Building the signature index and keeping it current."""
+"""Building the signature index and keeping it in shape."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.fingerprints import is_usable
+from molspark.functions.fingerprints import is_usable, kind_of, with_kind
 from molspark.functions.keys import block_of
-from molspark.jobs.load import damaged_compounds, merge_changes, refresh_fingerprints
+from molspark.jobs.load import damaged_compounds
+from molspark.jobs.waves import in_waves
 from molspark.operators.catalog import greatest_key
 from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import number_rows
-from molspark.runtime import materialize, run_together, stage, task_count
-from molspark.sources.fingerprint_table import FingerprintTable
-from molspark.sources.signature_index import NO_KEY, IndexSettings, SignatureIndex
+from molspark.runtime import Staged, materialize, stage, task_count
+from molspark.sources.database import DatabaseTable
+from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.stored_table import Properties, StoredTable
 
+Compounds = DataFrame | DatabaseTable
+
 
 def with_signatures(compounds: DataFrame, settings: IndexSettings) -> DataFrame:
     """The usable compounds with ``shard`` and ``signature``, the rows of a shard together.
 
     A table that is laid out by ``chunk`` has them together already and is not shuffled. Any other
-    is, and since keys are unique, no shard can outgrow the shard size.
+    is dealt into ranges of keys.
     """
     usable = compounds.where(is_usable("fingerprints", settings.fingerprint_bits))
     shard = block_of("db_index", settings.shard_size).alias("shard")
     entries = usable.select("db_index", shard, "fingerprints")
     if "chunk" not in compounds.columns:
-        n_tasks = task_count(compounds)
-        entries = entries.repartitionById(n_tasks, F.pmod("shard", F.lit(n_tasks)).cast("int"))
-    return entries.withColumn("signature", settings.signature("fingerprints"))
+        entries = entries.repartitionByRange(task_count(compounds), "db_index")
+    entries = entries.withColumn("signature", settings.signature("fingerprints"))
+    return with_kind(entries, kind_of(compounds.schema), "signature")
 
 
 def build_index(
-    compounds: DataFrame,
+    compounds: Compounds,
     path: str,
     settings: IndexSettings = IndexSettings(),
-    done_to: int = NO_KEY,
+    shards_per_wave: int | None = None,
 ) -> SignatureIndex:
     """Index all usable compounds in place of any earlier index, and report the damaged ones."""
-    index = SignatureIndex(compounds.sparkSession, path)
-    run_together(
-        compounds.sparkSession,
-        lambda: index.replace(_entries(compounds, settings), settings, done_to),
-        lambda: index.damage_report.replace(_damage(compounds, settings)),
-    )
+    rows = compounds.read() if isinstance(compounds, DatabaseTable) else compounds
+    index = SignatureIndex(rows.sparkSession, path)
+    index.create_empty(_entries(rows, settings).schema, settings)
+    resume_index(index, compounds, shards_per_wave)
     return index
 
 
+def resume_index(
+    index: SignatureIndex, compounds: Compounds, shards_per_wave: int | None = None
+) -> None:
+    """Index the compounds above the last indexed key, saving shards and marker after each wave.
+
+    Holes below that key are for ``repair_index``.
+    """
+    remote = isinstance(compounds, DatabaseTable)
+    pending = compounds.read(index.last_key) if remote else after_key(compounds, index.last_key)
+    pending = pending.drop("id", "smiles")
+    index.require_kind(compounds=kind_of(pending.schema))
+    n_pending = pending.count()
+    if n_pending or not index.damage_report.exists:
+        for wave in in_waves(pending, n_pending, index.settings.shard_size, shards_per_wave):
+            extend_index(index, materialize(wave) if remote else wave)
+
+
 def adopt_labels(
     labels: DataFrame, compounds: DataFrame, path: str, settings: IndexSettings = IndexSettings()
 ) -> SignatureIndex:
     """Take over from an index in another format: encode what it held and keep its progress."""
     keys = labels.select("db_index").distinct()
     held = materialize(compounds.select("db_index", "fingerprints").join(keys, "db_index"))
-    return build_index(held, path, settings, done_to=greatest_key(labels).first().last_key)
+    index = build_index(held, path, settings)
+    index.table.note({"last_key": greatest_key(labels).first().last_key})
+    return index
 
 
 def extend_index(index: SignatureIndex, compounds: DataFrame, notes: Properties = None) -> None:
-    """Add compounds that the index does not hold. The report goes first, as it may be repeated."""
-    damaged = stage(_damage(compounds, index.settings))
-    if damaged.n_rows or not index.damage_report.exists:
-        index.damage_report.upsert(damaged.frame)
-    index.append(_entries(compounds, index.settings), notes)
-
+    """Add compounds that the index does not hold. The report goes first, as it may be repeated.
 
-def after_key(compounds: DataFrame, last_key: int) -> DataFrame:
+    A packed index stays packed. Keys above all its own fill the last shard and then open new ones,
+    and any others make it repack.
+    """
+    index.require_kind(compounds=kind_of(compounds.schema))
+    damaged = damaged_compounds(compounds, index.settings.fingerprint_bits)
+    index.damage_report.upsert(damaged.select("db_index", "reason", "n_bytes"))
+    entries = _entries(compounds, index.settings)
+    if not index.is_packed:
+        index.append(entries, notes)
+        return
+    entries = materialize(entries)
+    if entries.where(F.col("db_index") <= index.last_key).isEmpty():
+        index.append(_packed(entries, index.settings, _next_position(index)), notes)
+    else:
+        index.replace_packed(_packed(index.signatures().union(entries), index.settings), notes)
+
+
+def after_key(compounds: DataFrame, last_key: int | None) -> DataFrame:
     """The compounds past a progress marker. The filter reaches the scan and skips whole files."""
-    return compounds.where(F.col("db_index") > last_key)
-
-
-def resume_index(index: SignatureIndex, compounds: DataFrame) -> None:
-    """Index the compounds above the last indexed key. Holes below it are for ``repair_index``."""
-    extend_index(index, after_key(compounds, index.last_key))
+    return compounds if last_key is None else compounds.where(F.col("db_index") > last_key)
 
 
 def repair_index(index: SignatureIndex, compounds: DataFrame) -> None:
     """Bring the index in line with the table: drop entries it cannot back and fill the holes."""
+    index.require_kind(compounds=kind_of(compounds.schema))
     usable = compounds.where(is_usable("fingerprints", index.settings.fingerprint_bits))
     held = index.signatures().select("db_index")
     missing = stage(usable.select("db_index", "fingerprints").join(held, "db_index", "left_anti"))
-    purge_keys(index.table, held.join(usable, "db_index", "left_anti"))
+    unindex(index, held.join(usable, "db_index", "left_anti"))
     if missing.n_rows:
-        index.append(_entries(missing.frame, index.settings))
-
-
-def apply_changes(index: SignatureIndex, table: FingerprintTable, changes: DataFrame) -> None:
-    """Carry the vendor's changes through to the table and its index.
-
-    A changed structure gets its new fingerprint only after its old signature is gone, so no stop
-    can leave a stale one behind, and running this again finishes the work.
-    """
-    merge_changes(table, changes)
-    repair_index(index, table.read())
-    if refresh_fingerprints(table):
-        repair_index(index, table.read())
+        extend_index(index, missing.frame)
 
 
 def rebalance_index(index: SignatureIndex) -> None:
@@ -102,27 +118,38 @@ def rebalance_index(index: SignatureIndex) -> None:
 
     Every shard gives a search the same number of candidates, so thin shards waste probes.
     """
-    entries = index.signatures().select("db_index", "signature")
-    numbered = number_rows(entries, ["db_index"], "position")
-    shard = block_of("position", index.settings.shard_size).alias("shard")
-    index.replace(numbered.select("db_index", shard, "signature"), index.settings, index.last_key)
+    index.replace_packed(_packed(index.signatures(), index.settings))
 
 
-def purge_keys(entries: StoredTable, keys: DataFrame) -> None:
-    """Delete all entries with the given keys, rewriting only the partitions that hold one."""
-    keys, partition = stage(keys), entries.partition_by
+def purge_keys(entries: StoredTable, keys: DataFrame | Staged, notes: Properties = None) -> None:
+    """Delete all entries with the given keys. Only the deletions are written; no file changes."""
     doomed = selective_join(entries.read(), keys, ["db_index"], "left_semi")
-    affected = [row[0] for row in doomed.select(partition).distinct().collect()]
-    if affected:
-        touched = entries.read().where(F.col(partition).isin(affected))
-        survivors = lookup_join(touched, keys, ["db_index"], "left_anti")
-        entries.rewrite_partitions(survivors.hint("rebalance", partition), affected)
+    doomed = stage(doomed.groupBy("db_index").min(entries.partition_by).toDF("key", "part"))
+    if doomed.n_rows:
+        deletions = doomed.frame.repartitionByRange("part", "key")
+        entries.upsert(deletions.toDF("db_index", entries.partition_by), notes, F.lit(True))
+    else:
+        entries.note(notes)
+
+
+def unindex(index: SignatureIndex, keys: DataFrame, notes: Properties = None) -> None:
+    """Purge keys, and lower the marker to the greatest one left, since freed keys are reused."""
+    keys = stage(keys)
+    left = lookup_join(index.signatures().select("db_index"), keys, ["db_index"], "left_anti")
+    last_key = left.agg(F.max("db_index")).first()[0]
+    purge_keys(index.table, keys, {**(notes or {}), "last_key": last_key})
 
 
 def _entries(compounds: DataFrame, settings: IndexSettings) -> DataFrame:
     return with_signatures(compounds, settings).drop("fingerprints")
 
 
-def _damage(compounds: DataFrame, settings: IndexSettings) -> DataFrame:
-    damaged = damaged_compounds(compounds, settings.fingerprint_bits)
-    return damaged.select("db_index", "reason", "n_bytes")
+def _packed(entries: DataFrame, settings: IndexSettings, first_position: int = 0) -> DataFrame:
+    numbered = number_rows(entries.drop("shard"), ["db_index"], "position", first_position)
+    shard = block_of("position", settings.shard_size).alias("shard")
+    return numbered.select("db_index", shard, "signature")
+
+
+def _next_position(index: SignatureIndex) -> int:
+    last_shard = index.signatures().agg(F.max("shard")).first()[0] or 1
+    return (last_shard - 1) * index.settings.shard_size + index.signatures(last_shard).count()

@@ -7,68 +7,84 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.fingerprints import FINGERPRINT_BITS, damage
+from molspark.functions.fingerprints import FINGERPRINT_BITS, OWN_KIND, damage, require_one_kind
 from molspark.functions.keys import KEYS_PER_BLOCK
-from molspark.operators.catalog import loadable_rows, rejected_rows
+from molspark.jobs.waves import in_waves
+from molspark.operators.catalog import first_of_each_key, rejected_rows, with_parsed_keys
 from molspark.operators.changes import plan_merge, rejected_changes
 from molspark.operators.joins import without_known
 from molspark.operators.ordering import require_positive
 from molspark.operators.search import usable_compounds
 from molspark.operators.structures import with_fingerprints
-from molspark.runtime import run_together, spread, stage, task_count
+from molspark.runtime import Staged, run_together, spread, stage, stage_as_table, task_count
+from molspark.sources.database import DatabaseTable
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import write_table
 
+LoadTarget = FingerprintTable | DatabaseTable
+
 
 @dataclass(frozen=True)
 class LoadReport:
+    """Where the catalog's rows went. ``n_present`` were in the table before this run."""
+
     n_input: int
     n_loaded: int
     n_rejected: int
+    n_present: int = 0
 
 
 def load_fingerprints(
-    catalog_rows: DataFrame, table: FingerprintTable, chunk_size: int = KEYS_PER_BLOCK
+    catalog_rows: DataFrame,
+    table: LoadTarget,
+    chunk_size: int = KEYS_PER_BLOCK,
+    chunks_per_wave: int | None = None,
+    resume: bool = False,
 ) -> LoadReport:
-    """Recreate the table from a catalog; all chunks load side by side and show at once.
+    """Drop and recreate the table, then fingerprint and append the catalog in waves of chunks.
 
-    An invalid structure loads with a null fingerprint. Rows with a bad or already taken key go to
-    the table's folder ``rejected_rows``, and every input row must turn up in one or the other.
+    Each wave is saved before the next begins. With ``resume`` an existing table is kept, and just
+    the keys that it lacks are loaded, wherever they lie. An invalid structure loads with a null
+    fingerprint. Rows with a bad or already taken key go to the table's rejects, and every input
+    row must be accounted for.
     """
     require_positive(chunk_size=chunk_size)
-    rows = stage(catalog_rows)
-    loadable = stage(loadable_rows(rows.frame)).frame
+    firsts = _sorted_table(first_of_each_key(with_parsed_keys(catalog_rows)))
+    loadable = missing = firsts.frame.dropna(subset="db_index")
+    n_input, n_loadable = firsts.frame.agg(F.sum("n_rows"), F.count("db_index")).first()
+    n_missing = n_loadable
+    if resume and table.exists:
+        require_one_kind(table=table.kind, load=OWN_KIND)
+        unknown = without_known(firsts, table.read(), ["db_index"]).dropna(subset="db_index")
+        unknown = _sorted_table(unknown)
+        missing, n_missing = unknown.frame, unknown.n_rows
+    else:
+        table.create_empty(with_fingerprints(loadable.drop("n_rows")).schema, chunk_size)
 
     def load() -> int:
-        table.recreate(fingerprint_in_key_ranges(loadable), chunk_size)
-        return table.read().count()
+        n_before = table.count()
+        waves = in_waves(missing, n_missing, table.chunk_size, chunks_per_wave) if n_missing else []
+        cores = table.spark.sparkContext.defaultParallelism
+        for wave in waves:
+            n_tasks = max(task_count(wave) // len(waves), cores)
+            table.append(fingerprint_in_key_ranges(wave.coalesce(n_tasks)))
+        return table.count() - n_before
 
     def reject() -> int:
-        rejects = write_table(rejected_rows(rows.frame, loadable), rejects_path(table))
+        rejects = table.store_rejects(rejected_rows(catalog_rows, loadable))
         return rejects.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
 
-    report = LoadReport(rows.n_rows, *run_together(table.spark, load, reject))
-    if report.n_loaded + report.n_rejected != report.n_input:
-        raise RuntimeError(f"rows went missing while loading {table.path}: {report}")
+    n_loaded, n_rejected = run_together(table.spark, load, reject)
+    report = LoadReport(n_input or 0, n_loaded, n_rejected, n_loadable - n_missing)
+    if report.n_loaded + report.n_rejected + report.n_present != report.n_input:
+        raise RuntimeError(f"rows went missing while loading: {report}")
     return report
 
 
-def resume_load(catalog_rows: DataFrame, table: FingerprintTable) -> int:
-    """Fingerprint and append just the keys that the table lacks, wherever they lie; count them."""
-    missing = loadable_rows(catalog_rows)
-    if table.exists:
-        missing = without_known(missing, table.read(), ["db_index"])
-    missing = stage(missing)
-    if missing.n_rows or not table.exists:
-        table.append(fingerprint_in_key_ranges(missing.frame))
-    return missing.n_rows
-
-
-def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
-    """Apply the change feed in one atomic write, and return the affected rows with their action.
+def plan_changes(table: StoredTable, changes: DataFrame) -> Staged:
+    """The rows that the change feed affects, with their action.
 
-    Only those rows are written. They get a null fingerprint, which ``refresh_fingerprints`` fills.
     Changes that cannot be applied go to the folder ``rejected_changes`` of the table.
     """
     affected, _ = run_together(
@@ -76,14 +92,24 @@ def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
         lambda: stage(plan_merge(table.read(), changes)),
         lambda: write_table(rejected_changes(changes), f"{table.path}/rejected_changes"),
     )
+    return affected
+
+
+def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
+    """Apply the change feed in one atomic write, and return the affected rows with their action.
+
+    Only those rows are written. They get a null fingerprint, for the table's toolkit to fill.
+    """
+    affected = plan_changes(table, changes)
     if affected.n_rows:
-        cleared = affected.frame.withColumn("fingerprints", F.lit(None).cast("binary"))
-        table.upsert(cleared.repartitionByRange("db_index"), delete=F.col("action") == "deleted")
+        deleted = F.col("action") == "deleted"
+        table.upsert(affected.frame.repartitionByRange("db_index"), delete=deleted)
     return affected.frame
 
 
-def refresh_fingerprints(table: StoredTable) -> int:
+def refresh_fingerprints(table: FingerprintTable) -> int:
     """Fingerprint the valid structures that have none, such as merged ones; count them."""
+    require_one_kind(table=table.kind, refresh=OWN_KIND)
     pending = stage(table.read().where(F.col("fingerprints").isNull())).frame
     refreshed = stage(usable_compounds(with_fingerprints(spread(pending))))
     if refreshed.n_rows:
@@ -91,10 +117,6 @@ def refresh_fingerprints(table: StoredTable) -> int:
     return refreshed.n_rows
 
 
-def rejects_path(table: FingerprintTable) -> str:
-    return f"{table.path}/rejected_rows"
-
-
 def write_key_ranges(compounds: DataFrame, path: str, n_ranges: int = 20) -> DataFrame:
     """Rewrite a table as sorted key ranges of about equal size, and describe what was written.
 
@@ -134,6 +156,10 @@ def quarantine_damaged(compounds: DataFrame, folder: str) -> DataFrame:
 
 
 def fingerprint_in_key_ranges(rows: DataFrame) -> DataFrame:
-    """Shuffle first: the rows are still narrow, and every core gets a share of the costly step."""
-    catalog = rows.select("db_index", "id", "smiles")
-    return with_fingerprints(catalog.repartitionByRange(task_count(rows), "db_index"))
+    """Make ``fingerprints`` afresh. The shuffle comes first, while the rows are still narrow."""
+    ranges = rows.drop("fingerprints").repartitionByRange(task_count(rows), "db_index")
+    return with_fingerprints(ranges)
+
+
+def _sorted_table(rows: DataFrame) -> Staged:
+    return stage_as_table(rows.sortWithinPartitions("db_index"))

@@ -9,22 +9,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.batches import batch_function
+from molspark.functions.batches import Batches, batch_function, map_batches
 from molspark.functions.fingerprints import FINGERPRINT_BITS, if_usable
 from molspark.functions.keys import ColumnOrName
 from molspark.kernels import bits
+from molspark.kernels.arrays import as_lists
 from molspark.models.fitting import ArrayModel, sum_over_batches
 from molspark.operators.ordering import require_positive
 from molspark.operators.search import usable_compounds
-
-_SEED_ROWS_PER_CELL = 128
-_MAX_SEED_ROWS = 100_000
-_SEED_STEPS = 8
+from molspark.runtime import materialize, spread
 
 
 @dataclass(frozen=True)
 class Cells(ArrayModel):
+    """The mean fingerprint of each cell, and the number of compounds that it was learned from."""
+
     centres: np.ndarray
+    sizes: np.ndarray
 
     def cell(self, fingerprint: ColumnOrName) -> Column:
         """The cell with the nearest centre."""
@@ -34,12 +35,14 @@ class Cells(ArrayModel):
 
         return batch_function("cell", assign, "int")(if_usable(fingerprint))
 
-    def nearest_cells(self, fingerprint: ColumnOrName, n: int) -> Column:
-        """The ``n`` nearest cells, nearest first."""
+    def nearest_cells(self, fingerprint: ColumnOrName, n: int, min_compounds: int) -> Column:
+        """The ``n`` nearest cells, and as many more as it takes to hold ``min_compounds``."""
 
         def rank(column: pa.Array) -> pa.Array:
             order = self._distances(bits.as_matrix(column)).argsort(axis=1, kind="stable")
-            return pa.array(list(order[:, :n].astype(np.int32)))
+            n_nearer = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+            row, nth = np.nonzero((n_nearer < min_compounds) | (np.arange(order.shape[1]) < n))
+            return as_lists(row, order[row, nth].astype(np.int32), len(column))
 
         return batch_function("nearest_cells", rank, "array<int>")(if_usable(fingerprint))
 
@@ -56,7 +59,7 @@ class Cells(ArrayModel):
         sums, sizes = tally[:, :-1], tally[:, -1:]
         means = np.where(sizes > 0, sums / np.maximum(sizes, 1), self.centres)
         saved, cost = (sizes * (means - self.centres) ** 2).sum(), (sums * (1 - means)).sum()
-        return Cells(means), saved / max(cost + saved, 1)
+        return Cells(means.astype(np.float32), sizes[:, 0]), saved / max(cost + saved, 1)
 
     def _distances(self, matrix: np.ndarray) -> np.ndarray:
         """Squared distances to the centres, less the fingerprint's own squared length."""
@@ -65,15 +68,16 @@ class Cells(ArrayModel):
 
 
 def learn_cells(
-    compounds: DataFrame, n_cells: int = 32, max_passes: int = 20, tolerance: float = 0.01
+    compounds: DataFrame, n_cells: int, tolerance: float, max_passes: int = 30
 ) -> Cells:
-    """Run k-means over all compounds until a pass saves less than ``tolerance`` of the cost.
+    """Run k-means, every pass over all compounds, until one saves under ``tolerance`` of the cost.
 
-    The starting centres are fitted to a bounded sample, which spares most passes.
+    It starts from the distinct fingerprints that hash lowest, so there are fewer cells than asked
+    for only if there are fewer fingerprints. The model takes 4 KB per cell in every task.
     """
     require_positive(n_cells=n_cells)
-    cells = _starting_cells(compounds, n_cells)
-    vectors = usable_compounds(compounds).select("fingerprints")
+    vectors = materialize(spread(usable_compounds(compounds).select("fingerprints")))
+    cells = _starting_cells(vectors, n_cells)
     for _ in range(max_passes):
         tally = sum_over_batches(
             vectors,
@@ -86,14 +90,16 @@ def learn_cells(
     return cells
 
 
-def _starting_cells(compounds: DataFrame, n_cells: int) -> Cells:
-    n_rows = min(n_cells * _SEED_ROWS_PER_CELL, _MAX_SEED_ROWS)
-    draw, one_in = F.xxhash64("db_index"), max(compounds.count() // (4 * n_rows), 1)
-    drawn = usable_compounds(compounds).where(draw % one_in == 0).orderBy(draw).limit(n_rows)
-    sample = drawn.select("fingerprints").toArrow()["fingerprints"]
-    if len(sample) == 0:
-        return Cells(np.zeros((1, FINGERPRINT_BITS)))
-    cells = Cells(bits.unpack(bits.as_matrix(sample.unique()[:n_cells])).astype(np.float64))
-    for _ in range(_SEED_STEPS):
-        cells, _ = cells.moved_to_means(cells.tally(bits.as_matrix(sample)))
-    return cells
+def _starting_cells(vectors: DataFrame, n_cells: int) -> Cells:
+    def lowest_of_task(batches: Batches) -> Batches:
+        kept = []
+        for batch in batches:
+            offered = pa.concat_batches([*kept, batch])
+            kept = [offered.take(np.unique(offered["draw"], return_index=True)[1][:n_cells])]
+        yield from kept
+
+    drawn = vectors.withColumn("draw", F.xxhash64("fingerprints"))
+    drawn = map_batches(drawn, lowest_of_task, drawn.schema).distinct().orderBy("draw")
+    starts = drawn.limit(n_cells).toArrow()["fingerprints"]
+    centres = bits.unpack(bits.as_matrix(starts)) if len(starts) else np.zeros((1, FINGERPRINT_BITS))
+    return Cells(centres.astype(np.float32), np.ones(len(centres)))

@@ -15,8 +15,8 @@ from molspark.operators.neighbours import ANALOG_THRESHOLD
 from molspark.operators.ordering import key_of_best, rank_within
 from molspark.operators.scan import Query, group_rows, scan, take
 from molspark.operators.search import usable_compounds, usable_queries
-from molspark.operators.similarity_join import distinct_fingerprints, pairs_between
-from molspark.runtime import materialize, run_together
+from molspark.operators.similarity_join import SimilarityJoin, distinct_fingerprints
+from molspark.runtime import materialize
 
 
 def label_compounds(compounds: DataFrame, results: DataFrame) -> DataFrame:
@@ -68,27 +68,20 @@ def measure_enrichment(labelled: DataFrame, queries: DataFrame, top_percent: int
 def find_cliffs(labelled: DataFrame, threshold: float = ANALOG_THRESHOLD) -> DataFrame:
     """The actives with close inactive analogs in their campaign: the closest, and how many."""
     labelled = materialize(labelled)
-    actives, inactives = labelled.where("active"), labelled.where("NOT active")
-    sides = run_together(
-        labelled.sparkSession,
-        lambda: distinct_fingerprints(actives),
-        lambda: distinct_fingerprints(inactives),
-    )
-    pairs = pairs_between(*sides, threshold).select("fingerprints_a", "fingerprints_b", "score")
-    inactive_copies = (
-        inactives.withColumnRenamed("fingerprints", "fingerprints_b")
-        .groupBy("campaign_id", "fingerprints_b")
-        .agg(F.min("db_index").alias("inactive_key"), F.count("*").alias("n_copies"))
-    )
-    cliffs = (
-        lookup_join(pairs, inactive_copies, ["fingerprints_b"])
-        .groupBy("campaign_id", F.col("fingerprints_a").alias("fingerprints"))
+    sides = {"scope": F.col("campaign_id"), "side": (~F.col("active")).cast("int")}
+    items = distinct_fingerprints(labelled.withColumns(sides))
+    closest = (
+        SimilarityJoin(items, threshold)
+        .closest()
+        .groupBy("scope", "key")
         .agg(
-            key_of_best("inactive_key").alias("inactive_key"),
+            key_of_best("other_key").alias("inactive_key"),
             F.max("score").alias("score"),
             F.sum("n_copies").alias("n_inactive"),
         )
     )
+    cliffs = lookup_join(items.frame.where("side = 0"), closest, ["scope", "key"])
+    actives, cliffs = labelled.where("active"), cliffs.withColumnRenamed("scope", "campaign_id")
     return lookup_join(actives, cliffs, ["campaign_id", "fingerprints"]).select(
         "campaign_id", F.col("db_index").alias("active_key"), "inactive_key", "score", "n_inactive"
     )

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molspark.functions.keys import (
@@ -55,21 +55,25 @@ def with_parsed_keys(catalog_rows: DataFrame) -> DataFrame:
     )
 
 
-def loadable_rows(catalog_rows: DataFrame) -> DataFrame:
-    """One row per good key: the first by id, then structure, nulls last, of ``n_rows`` rivals.
-
-    This is a plain aggregation, so it also works on a stream.
-    """
-    rival = F.struct(F.isnull("id"), "id", F.isnull("smiles"), "smiles")
+def first_of_each_key(rows: DataFrame) -> DataFrame:
+    """One row per ``db_index``: the first by id, then structure, nulls last, of ``n_rows``."""
     return (
-        with_parsed_keys(catalog_rows)
-        .where(F.col("db_index").isNotNull())
-        .groupBy("db_index")
-        .agg(F.min(rival).alias("first"), F.count("*").alias("n_rows"))
+        rows.groupBy("db_index")
+        .agg(F.min(precedence()).alias("first"), F.count("*").alias("n_rows"))
         .select("db_index", "first.id", "first.smiles", "n_rows")
     )
 
 
+def precedence() -> Column:
+    """Of the rows that share a key, the one with the lowest of these values is loaded."""
+    return F.struct(F.isnull("id"), "id", F.isnull("smiles"), "smiles")
+
+
+def loadable_rows(catalog_rows: DataFrame) -> DataFrame:
+    """The row that is loaded for each good key."""
+    return first_of_each_key(with_parsed_keys(catalog_rows).dropna(subset="db_index"))
+
+
 def leading_chunks(
     catalog_rows: DataFrame, n_chunks: int, chunk_size: int = KEYS_PER_BLOCK
 ) -> DataFrame:

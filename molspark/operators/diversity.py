@@ -23,8 +23,6 @@ from molspark.runtime import materialize, ship_package, task_count
 
 # Candidates taken from one pass over the library. If they run out, another pass follows.
 PAGE_ROWS = 2048
-# Compounds that are compared with each other when a series is too large for all pairs.
-SERIES_BLOCK_ROWS = 256
 
 _HIT_SCHEMA = "query_id bigint, db_index bigint, fingerprints binary, score double"
 _PAGE_SCHEMA = f"{_HIT_SCHEMA}, n_kept int"
@@ -106,16 +104,16 @@ def varied_hits(
         asking = vectors.join(unfinished, "query_id", "left_semi").join(kept, "query_id")
 
 
-def mean_similarity_by_series(members: DataFrame) -> DataFrame:
+def mean_similarity_by_series(members: DataFrame, block_rows: int = 256) -> DataFrame:
     """The mean unrounded similarity between the compounds of each series that has two or more.
 
-    A small series is one block, and its mean is exact. A large one is dealt at random into blocks,
-    and the pairs inside the blocks, which involve every compound alike, estimate it without bias.
+    Up to ``block_rows`` compounds are one block, and their mean is exact. A larger series is dealt
+    at random into such blocks, whose pairs involve every compound alike and estimate it without bias.
     """
     ship_package(members.sparkSession)
     members = materialize(usable_compounds(members).select("series", "db_index", "fingerprints"))
     sizes = members.groupBy("series").count().where(F.col("count") >= 2)
-    block = F.pmod(F.xxhash64("db_index"), F.ceil(F.col("count") / SERIES_BLOCK_ROWS))
+    block = F.pmod(F.xxhash64("db_index"), F.ceil(F.col("count") / block_rows))
     return (
         lookup_join(members, sizes, ["series"])
         .select("series", "fingerprints", block.alias("block"))
@@ -125,7 +123,7 @@ def mean_similarity_by_series(members: DataFrame) -> DataFrame:
         .groupBy("series")
         .agg(
             F.sum("size").alias("n_compounds"),
-            (F.sum("total") / F.sum("n_pairs")).alias("mean_similarity"),
+            F.try_divide(F.sum("total"), F.sum("n_pairs")).alias("mean_similarity"),
         )
     )
 

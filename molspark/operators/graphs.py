@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molspark.functions.batches import Batches, gather, map_batches
-from molspark.kernels.arrays import mix
+from molspark.kernels.arrays import mix, unite
 from molspark.operators.joins import lookup_join
-from molspark.runtime import Staged, stage, stage_for_next_pass
+from molspark.runtime import Staged, stage, stage_as_table
 
 # The most edges that one task holds in memory at a time.
 EDGES_PER_TASK = 2_000_000
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
             labels = stage(_relabel(labels.frame, "component", groups))
         between = _relabel(_relabel(edges.frame.select("a", "b"), "a", groups), "b", groups)
         between = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = stage_for_next_pass(between.where(F.col("a") != F.col("b")).distinct())
+        edges = stage_as_table(between.where(F.col("a") != F.col("b")).distinct())
         if edges.n_rows == 0:
             return labels
 
@@ -70,7 +70,7 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
         if large.n_rows == 0:
             break
         in_large = lookup_join(placed, large, ["component"], "left_semi")
-        open_arcs = stage_for_next_pass(in_large.select("a", "b", "turn"))
+        open_arcs = stage_as_table(in_large.select("a", "b", "turn"))
         for _ in range(n_waves):
             if open_arcs.n_rows:
                 newly_taken, open_arcs = _take_wave(open_arcs.frame)
@@ -99,19 +99,11 @@ def _relabel(rows: DataFrame, column: str, groups: Staged) -> DataFrame:
 
 
 def _merge_locally(batches: Batches, seed: int, n_edges: int) -> Batches:
-    """Union-find on whole arrays: hang the higher root of each edge under the lower, and repeat."""
     for edges in gather(batches, n_edges):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         hashed = mix(mix(ends) + np.uint64(seed)).view(np.int64)
         priority, example, numbered = np.unique(hashed, return_index=True, return_inverse=True)
-        a, b = numbered.reshape(2, -1)
-        root = np.arange(len(priority))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(above := root[root], root):
-                root = above
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
+        root = unite(np.arange(len(priority)), *numbered.reshape(2, -1))
         nodes = ends[example]
         yield pa.record_batch([nodes, nodes[root], priority[root]], ["node", "leader", "priority"])
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BinaryType, IntegralType, NumericType, StringType, TimestampType
 
 from molspark.runtime import Staged, stage, unused_name
 
@@ -20,6 +20,10 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 4096
 # A Bloom filter is a table of at most this many blocks of 16 words: 32 MB, whatever the data.
 MAX_BLOOM_BLOCKS = 200_000
+# Up to this many wanted keys are spelled out in a filter, which lets the scan skip the rest.
+MAX_LISTED_KEYS = 1000
+# Parquet tests a longer list only by its least and greatest value.
+_KEYS_PER_LIST = 10
 _KEYS_PER_BLOOM_BLOCK = 64
 _KEYS_TO_FILL_BLOOM_BLOCK = 512
 _SAMPLED_PER_HOT_KEY = 100
@@ -49,7 +53,7 @@ def fetch_join(wanted: DataFrame | Staged, table: DataFrame, keys: Sequence[str]
     """Add the columns of a huge table, unique by key, to the wanted rows."""
     wanted = stage(wanted)
     if wanted.is_small:
-        return F.broadcast(wanted.frame).join(table, list(keys))
+        return F.broadcast(wanted.frame).join(_skip_to(table, wanted, keys[0]), list(keys))
     return salted_join(wanted.frame, narrow_to(table, wanted, keys), keys)
 
 
@@ -119,6 +123,16 @@ def salted_join(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+def _skip_to(table: DataFrame, wanted: Staged, key: str) -> DataFrame:
+    """Push a few wanted integer keys into the scan, so that it reads only the pages with them."""
+    if wanted.n_rows > MAX_LISTED_KEYS or not isinstance(table.schema[key].dataType, IntegralType):
+        return table
+    listed = sorted({row[0] for row in wanted.frame.select(key).collect()} - {None})
+    lists = (listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST))
+    tests = [f"`{key}` IN ({', '.join(map(str, some))})" for some in lists]
+    return table.where(" OR ".join(tests) or "false")
+
+
 def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     """Hash keys in one side's types, since an int and the equal bigint would hash apart."""
     return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))

@@ -6,25 +6,24 @@ shuffling: the block's best rows, its matches or its counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from molspark.functions.batches import Batches, gather, map_batches
 from molspark.kernels.arrays import run_starts
-from molspark.runtime import materialize, ship_package
+from molspark.operators.ordering import number_as_stored
+from molspark.runtime import stage_as_table
 
-QUERIES_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 16_384
 ROWS_PER_BLOCK = 50_000
-# Tiles take runs of 2**10 neighbouring keys, which keeps the rows of a shard mostly together.
-_KEY_RUN_BITS = 10
 
 Query = dict[str, Any]
 # Yields columns by name, as arrays of one length or as single values that are repeated.
@@ -32,37 +31,36 @@ Comparison = Callable[[pa.RecordBatch, list[Query]], Iterator[dict[str, Any]]]
 
 
 def scan(
-    library: DataFrame,
-    queries: DataFrame,
-    compare: Comparison,
-    schema: str | StructType,
-    key: str = "db_index",
+    library: DataFrame, queries: DataFrame, compare: Comparison, schema: str | StructType
 ) -> DataFrame:
     """Run ``compare`` so that every library row meets every query in exactly one call.
 
-    Queries, whose columns must be of bounded width, travel with the tasks if they fit one block,
-    and the library is not shuffled. Beyond that both sides are cut into blocks, and each tile of
-    one query block and one library block is compared on its own. ``key`` is an integer column
-    that spreads the library's rows.
+    A block of queries, whose columns must be of bounded width, travels with the tasks, and the
+    library is never shuffled. More queries take one pass per block. Beside that many comparisons,
+    reading the library again costs little.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def results(block: pa.RecordBatch, query_block: pa.Table) -> Batches:
-        found = compare(block, query_block.to_pylist())
-        return gather((_as_batch(columns, arrow_schema) for columns in found), ROWS_PER_BLOCK)
+    def one_pass(query_block: pa.Table) -> DataFrame:
+        def compare_with_queries(batches: Batches) -> Batches:
+            listed = query_block.to_pylist()
+            for block in gather(batches, ROWS_PER_BLOCK):
+                found = (_as_batch(columns, arrow_schema) for columns in compare(block, listed))
+                yield from gather(found, ROWS_PER_BLOCK)
 
-    first_block = queries.limit(QUERIES_PER_BLOCK + 1).toArrow()
-    if first_block.num_rows > QUERIES_PER_BLOCK:
-        return _scan_in_tiles(library, materialize(queries), results, schema, key)
-
-    def compare_with_queries(batches: Batches) -> Batches:
-        for block in gather(batches, ROWS_PER_BLOCK):
-            yield from results(block, first_block)
+        rows = library if query_block.num_rows else library.limit(0)
+        return map_batches(rows, compare_with_queries, schema)
 
-    library = library if first_block.num_rows else library.limit(0)
-    return map_batches(library, compare_with_queries, schema)
+    first_block = queries.limit(QUERIES_PER_BLOCK + 1).toArrow()
+    if first_block.num_rows <= QUERIES_PER_BLOCK:
+        return one_pass(first_block)
+    numbered, passes = number_as_stored(queries, "_nth"), []
+    for first in range(0, numbered.count(), QUERIES_PER_BLOCK):
+        block = numbered.where(F.col("_nth").between(first, first + QUERIES_PER_BLOCK - 1))
+        passes.append(stage_as_table(one_pass(block.drop("_nth").toArrow())).frame)
+    return reduce(DataFrame.union, passes)
 
 
 def take(block: pa.RecordBatch, names: list[str], rows: np.ndarray) -> dict[str, pa.Array]:
@@ -78,34 +76,6 @@ def group_rows(column: pa.Array) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(run_starts(values[order]))[1:])
 
 
-def _scan_in_tiles(
-    library: DataFrame,
-    queries: DataFrame,
-    results: Callable[[pa.RecordBatch, pa.Table], Batches],
-    schema: StructType,
-    key: str,
-) -> DataFrame:
-    ship_package(library.sparkSession)
-    n_query_blocks = math.ceil(queries.count() / QUERIES_PER_BLOCK)
-    n_row_blocks = max(math.ceil(library.count() / ROWS_PER_BLOCK), 1)
-    arrow_schema = to_arrow_schema(schema)
-
-    def every_block(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))
-
-    def compare_tile(rows: pa.Table, query_block: pa.Table) -> pa.Table:
-        blocks = gather(rows.to_batches(), ROWS_PER_BLOCK)
-        batches = [batch for block in blocks for batch in results(block, query_block)]
-        return pa.Table.from_batches(batches, arrow_schema)
-
-    row_block = F.pmod(F.xxhash64(F.shiftright(key, _KEY_RUN_BITS)), F.lit(n_row_blocks))
-    query_block = F.pmod(F.xxhash64(*queries.columns), F.lit(n_query_blocks))
-    library = library.withColumns({"_rows": row_block, "_queries": every_block(n_query_blocks)})
-    queries = queries.withColumns({"_rows": every_block(n_row_blocks), "_queries": query_block})
-    tiles = library.groupBy("_rows", "_queries").cogroup(queries.groupBy("_rows", "_queries"))
-    return tiles.applyInArrow(compare_tile, schema)
-
-
 def _as_batch(columns: dict[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     n_rows = next(len(values) for values in columns.values() if not np.isscalar(values))
     wanted = (columns[name] for name in schema.names)

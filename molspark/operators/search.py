@@ -2,7 +2,8 @@
 
 ``compounds`` has an integer key and ``fingerprints``; its other columns are carried into the
 hits. ``queries`` has ``query_id`` and ``query_fingerprint``. Rows without a usable fingerprint
-take no part on either side. Ties go to the smaller key, so no result depends on partitioning.
+take no part on either side, and sides of different kinds are refused. Ties go to the smaller key, so
+no result depends on partitioning.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from molspark.functions.fingerprints import is_usable
+from molspark.functions.fingerprints import is_usable, kind_of, require_one_kind
 from molspark.kernels.arrays import lowest, run_starts
 from molspark.kernels.bits import SCORE_STEPS, BitVectors
 from molspark.operators.ordering import key_of_best, require_positive, top_per_group
@@ -120,7 +121,7 @@ def best_per_series(members: DataFrame, queries: DataFrame, close: float = 0.5)
 
     per_block = scan(
         usable_compounds(members).select("series", "db_index", "fingerprints"),
-        _query_vectors(queries),
+        _query_vectors(queries, members),
         summarise,
         "query_id bigint, series string, db_index bigint, score double, n_close bigint",
     )
@@ -163,7 +164,46 @@ def score_quantiles(
     )
 
 
-def _query_vectors(queries: DataFrame, *extra: str) -> DataFrame:
+def compare_encodings(compounds: DataFrame, queries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Each query's ``k`` best by ``old`` and by ``new`` fingerprints, which both sides have.
+
+    A compound in either list gets both scores, and a null rank in a list that lacks it.
+    """
+    require_positive(k=k)
+    encodings, usable = ("old", "new"), is_usable("old") & is_usable("new")
+
+    def best_by_either(block: pa.RecordBatch, query_block: list[Query]):
+        vectors = {name: BitVectors(block[name]) for name in encodings}
+        keys = block["db_index"].to_numpy()
+        for query in query_block:
+            scores = {name: vectors[name].tanimoto(query[name]) for name in encodings}
+            for name in encodings:
+                rows = lowest(-scores[name], keys, k)
+                found = {"by": name, "db_index": keys[rows], "score": scores[name][rows]}
+                yield query | found | {f"{each}_score": scores[each][rows] for each in encodings}
+
+    hits = scan(
+        compounds.where(usable).select("db_index", *encodings),
+        queries.where(usable).select("query_id", *encodings),
+        best_by_either,
+        "query_id bigint, by string, db_index bigint, score double, old_score double, "
+        "new_score double",
+    )
+    ranked = top_per_group(hits, ["query_id", "by"], [F.desc("score"), "db_index"], k)
+    return ranked.groupBy("query_id", "db_index").agg(
+        *(F.min(F.when(F.col("by") == by, F.col("rank"))).alias(f"{by}_rank") for by in encodings),
+        *(F.min(f"{by}_score").alias(f"{by}_score") for by in encodings),
+    )
+
+
+def require_comparable(compounds: DataFrame, queries: DataFrame) -> None:
+    require_one_kind(
+        compounds=kind_of(compounds.schema), queries=kind_of(queries.schema, "query_fingerprint")
+    )
+
+
+def _query_vectors(queries: DataFrame, compounds: DataFrame, *extra: str) -> DataFrame:
+    require_comparable(compounds, queries)
     return usable_queries(queries).select("query_id", "query_fingerprint", *extra)
 
 
@@ -182,7 +222,7 @@ def _hits(
     compounds: DataFrame, queries: DataFrame, query_columns: list[str], key: str, choose: _Chooser
 ) -> DataFrame:
     """The rows that ``choose`` picks from each block of compounds for each query."""
-    queries = _query_vectors(queries, *query_columns)
+    queries = _query_vectors(queries, compounds, *query_columns)
     carried = compounds.drop("fingerprints").schema
     names = carried.fieldNames()
 
@@ -194,7 +234,7 @@ def _hits(
                 yield {**query, **take(block, names, rows), "score": scores}
 
     schema = StructType([*queries.drop("query_fingerprint").schema, *carried])
-    return scan(usable_compounds(compounds), queries, compare, schema.add("score", "double"), key)
+    return scan(usable_compounds(compounds), queries, compare, schema.add("score", "double"))
 
 
 def _count_by_bin(compounds: DataFrame, queries: DataFrame, bins: Measure) -> DataFrame:
@@ -207,7 +247,7 @@ def _count_by_bin(compounds: DataFrame, queries: DataFrame, bins: Measure) -> Da
 
     per_block = scan(
         usable_compounds(compounds).select("db_index", "fingerprints"),
-        _query_vectors(queries),
+        _query_vectors(queries, compounds),
         count,
         "query_id bigint, bin int, n_compounds bigint",
     )

@@ -12,7 +12,7 @@ from molspark.operators.catalog import key_violations
 from molspark.runtime import work_folder
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table
-from molspark.sources.text_files import read_vendor_head
+from molspark.sources.vendor_files import read_vendor_head
 
 
 def subset_library(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def rebalance_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete withdrawn compounds from a copy of the older index, and count the loss per file."""
     entries = read_table(spark, data_dir, "index_entries")
-    stored = StoredTable(spark, work_folder(spark, "purge_withdrawn"), partition_by="file_no")
+    stored = StoredTable(spark, work_folder(spark, "purge_withdrawn"), ["db_index"], "file_no")
     stored.replace(entries.hint("rebalance", "file_no"))
     store = read_table(spark, data_dir, "fingerprint_store")
     changes = read_table(spark, data_dir, "compound_changes")

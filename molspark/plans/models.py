@@ -22,7 +22,7 @@ from molspark.sources.tables import read_table, write_table
 def learn_library_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compounds in 32 cells of similar ones, so that one cell can be read alone."""
     store = read_table(spark, data_dir, "fingerprint_store")
-    index = CellIndex.build(store, work_folder(spark, "learn_library_cells"), n_cells=32)
+    index = CellIndex.build(store, work_folder(spark, "learn_library_cells"), 32, tolerance=0.001)
     return index.table.read().select("db_index", "cell")
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from molspark.jobs import search as search_jobs
 from molspark.jobs.cell_index import CellIndex
 from molspark.jobs.index import build_index
+from molspark.jobs.load import load_fingerprints
 from molspark.operators import hits, listings, probing, search
+from molspark.operators.joins import fetch_join
 from molspark.operators.structures import with_fingerprints
 from molspark.runtime import materialize, run_together, spread, work_folder
 from molspark.sources import text_files
+from molspark.sources.database import DatabaseTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.tables import read_table, write_table
 
@@ -43,6 +46,16 @@ def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def search_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalog into the session's database, index it from there, and answer typed queries."""
+    folder, table = work_folder(spark, "database_search"), DatabaseTable(spark, "catalog_compounds")
+    queries = read_table(spark, data_dir, "search_queries")
+    write_table(search_jobs.invalid_queries(queries), f"{folder}/skipped_queries")
+    load_fingerprints(read_table(spark, data_dir, "catalog_rows"), table)
+    index = build_index(table, f"{folder}/index")
+    return search_jobs.search_index(index, table, search_jobs.queries_from_structures(queries))
+
+
 def shard_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe a stored index: each query's 20 nearest signatures in every shard."""
     store, queries = _store_and_queries(spark, data_dir)
@@ -73,8 +86,7 @@ def pruned_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each saved query's true 20 most similar compounds."""
-    found = search.top_k(*_store_and_queries(spark, data_dir, "id", "smiles"))
-    return found.select("query_id", "rank", "db_index", "id", "smiles", "score")
+    return search_jobs.search_exactly(*_store_and_queries(spark, data_dir, "id", "smiles"))
 
 
 def exact_search_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +96,19 @@ def exact_search_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = search_jobs.queries_from_structures(queries)
     report_path = f"{work_folder(spark, 'exact_search_by_smiles')}/skipped_queries"
     write_table(search_jobs.invalid_queries(queries), report_path)
-    found = search.top_k(with_fingerprints(spread(records)), encoded, key="line_no")
+    vectors = with_fingerprints(spread(records.drop("id"))).drop("smiles")
+    found = fetch_join(search.top_k(vectors, encoded, key="line_no"), records, ["line_no"])
     return found.select("query_id", "rank", "line_no", "id", "smiles", "score")
 
 
+def reencoding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the hits that each saved query would keep, lose and gain with fresh fingerprints."""
+    store, queries = _store_and_queries(spark, data_dir, "smiles")
+    compounds = with_fingerprints(spread(store).withColumnRenamed("fingerprints", "old"), name="new")
+    queries = queries.withColumnRenamed("query_fingerprint", "old")
+    return search.compare_encodings(compounds, with_fingerprints(queries, "query_smiles", "new"))
+
+
 def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every compound that scores at least 0.7 against a saved query."""
     return search.above_threshold(*_store_and_queries(spark, data_dir, "id"), threshold=0.7)

@@ -1,3 +1,3 @@
 SELECT floor(db_index / 100000)::BIGINT + 1 AS chunk, count(*) AS n_rows
-FROM fingerprint_store
-GROUP BY chunk
+FROM $loadable_rows
+GROUP BY ALL

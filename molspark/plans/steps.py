@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molspark.functions.fingerprints import hamming, similarity, tanimoto, to_hex
+from molspark.functions.fingerprints import hamming, positions_text, similarity, tanimoto, to_hex
 from molspark.functions.keys import block_of
 from molspark.functions.signatures import signature
 from molspark.functions.structures import morgan_fingerprint
 from molspark.jobs.index import after_key, build_index
-from molspark.jobs.search import probe_index
+from molspark.jobs.load import fingerprint_in_key_ranges
+from molspark.jobs.search import probe_index, search_exactly
 from molspark.operators import audits, catalog, probing
 from molspark.operators.joins import without_known
-from molspark.operators.search import top_k, usable_compounds
+from molspark.operators.search import usable_compounds
 from molspark.operators.structures import structure_table
-from molspark.runtime import spread, work_folder
+from molspark.runtime import materialize, spread, work_folder
 from molspark.sources import text_files
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.tables import read_table
@@ -73,15 +74,23 @@ def fingerprint_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a fingerprint table from the stored compounds, and count its rows per chunk."""
-    return _copy_of_store(spark, data_dir, "replace_table").read().groupBy("chunk").agg(_n_rows())
+    """Replace a copy of the store with the fingerprinted catalog, and count the rows per chunk."""
+    table = FingerprintTable(spark, work_folder(spark, "replace_table"))
+    table.recreate(_store(spark, data_dir))
+    loadable = materialize(assign_chunks(spark, data_dir).drop("chunk"))
+    table.recreate(fingerprint_in_key_ranges(loadable))
+    return table.read().groupBy("chunk").agg(F.count("*").alias("n_rows"))
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the catalog rows that a copy of the store lacks, and count its rows per chunk."""
-    table = _copy_of_store(spark, data_dir, "append_table")
-    table.append(without_known(assign_chunks(spark, data_dir), table.read(), ["db_index"]))
-    return table.read().groupBy("chunk").agg(_n_rows())
+    """Append to the re-encoded store the catalog rows that it lacks, and read those back."""
+    table = FingerprintTable(spark, work_folder(spark, "append_table"))
+    table.recreate(fingerprint_in_key_ranges(_store(spark, data_dir)))
+    lacking = without_known(assign_chunks(spark, data_dir), table.read(), ["db_index"])
+    table.append(fingerprint_in_key_ranges(materialize(lacking)))
+    bits = positions_text("fingerprints").alias("bits")
+    appended = table.read(after_version=table.version - 1)
+    return appended.select("db_index", "id", "smiles", "chunk", bits)
 
 
 def filter_fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,11 +170,11 @@ def shape_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the exact top 20 of all saved queries as CSV, and read the export back."""
+    """Export each saved query's exact top 20 as its own CSV file, best first, and read them back."""
     path = work_folder(spark, "sink_results_csv")
-    hits = top_k(_store(spark, data_dir), _queries(spark, data_dir))
-    text_files.write_csv(text_files.shape_hits(hits.sortWithinPartitions("query_id", "rank")), path)
-    return text_files.read_hits(spark, path)
+    hits = search_exactly(_store(spark, data_dir), _queries(spark, data_dir))
+    text_files.write_hit_lists(hits, path)
+    return text_files.read_hit_lists(spark, path)
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,13 +188,3 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "candidate_labels").select("query_id", "db_index")
     return probing.pair_with_queries(labels, _store(spark, data_dir), _queries(spark, data_dir))
-
-
-def _copy_of_store(spark: SparkSession, data_dir: str, label: str) -> FingerprintTable:
-    table = FingerprintTable(spark, work_folder(spark, label))
-    table.recreate(_store(spark, data_dir).repartitionByRange("db_index"))
-    return table
-
-
-def _n_rows() -> Column:
-    return F.count("*").alias("n_rows")

@@ -23,7 +23,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The most that is ever broadcast. Every join that broadcasts has another way beyond it.
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD = 32
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -34,7 +33,6 @@ def build_session(app_name: str = "molspark") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .getOrCreate()
     )
 
@@ -89,11 +87,11 @@ def stage(frame: DataFrame | Staged) -> Staged:
     return frame if isinstance(frame, Staged) else _measured(frame, materialize)
 
 
-def stage_for_next_pass(frame: DataFrame) -> Staged:
-    """Like ``stage``, but through a written table, for what a loop feeds back into its joins.
+def stage_as_table(frame: DataFrame) -> Staged:
+    """Like ``stage``, but through a Parquet table, which is smaller and lets filters skip rows.
 
-    A checkpoint keeps Spark's size estimate, and a join's estimate is the product of its sides'.
-    After some fifteen passes that number has so many digits that planning never ends.
+    It is also what a loop must feed back into its joins. A checkpoint keeps Spark's size estimate,
+    and a join's is the product of its sides', so after some fifteen passes planning never ends.
     """
     spark = frame.sparkSession
 
@@ -105,6 +103,9 @@ def stage_for_next_pass(frame: DataFrame) -> Staged:
     return _measured(frame, write_and_read)
 
 
+stage_for_next_pass = stage_as_table
+
+
 def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
     widths = (_width(F.col(field.name), field.dataType) for field in frame.schema)
     size = Observation()

@@ -5,20 +5,29 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from molspark.runtime import is_local, task_count
+from molspark.functions.fingerprints import kind_of, require_one_kind, with_kind
+from molspark.functions.keys import KEYS_PER_BLOCK
+from molspark.runtime import is_local, materialize, stage, task_count
 
 BATCH_ROWS = 100_000
 PAGE_ROWS = 10_000
 PAGES_PER_TASK = 100
 MAX_CONNECTIONS = 16
+# The most keys that one fetch spells out in its statements.
+MAX_LISTED_KEYS = 2_000
 
+_KEYS_PER_LIST = 500
 _SETTING_PREFIX = "spark.molspark.jdbc."
 _COLUMNS = ("db_index", "id", "smiles", "fingerprints")
 
@@ -51,88 +60,135 @@ class Database:
         return cls("jdbc:derby:memory:molspark;create=true")
 
 
-def replace_table(spark: SparkSession, database: Database, table: str) -> None:
-    """Drop the table and create it empty, with ``db_index`` as its primary key."""
-    _require_plain_name(table)
-    empty = spark.range(0, numPartitions=1).select(
-        F.col("id").alias("db_index"),
-        F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("string").alias("smiles"),
-        F.lit(None).cast("binary").alias("fingerprints"),
-    )
-    empty.write.jdbc(database.url, table, "overwrite", dict(database.properties))
-    _execute(spark, database, f'ALTER TABLE {table} ADD PRIMARY KEY ("db_index")')
-
-
-def append_rows(
-    compounds: DataFrame,
-    database: Database,
-    table: str,
-    batch_rows: int = BATCH_ROWS,
-    max_connections: int = MAX_CONNECTIONS,
-) -> None:
-    """Insert in batches. Each connection fills its own key range in order, as B-trees prefer."""
-    connections = min(task_count(compounds), max_connections)
-    ranges = compounds.select(*_COLUMNS).repartitionByRange(connections, "db_index")
-    writer = ranges.sortWithinPartitions("db_index").write.option("batchsize", batch_rows)
-    writer.jdbc(database.url, table, "append", dict(database.properties))
-
-
-def count_rows(spark: SparkSession, database: Database, table: str) -> int:
-    return _select_one(spark, database, table, 'COUNT(*) AS "n"')[0]
-
-
-def read_rows(
-    spark: SparkSession, database: Database, table: str, page_rows: int = PAGE_ROWS
-) -> DataFrame:
-    """Read the table a page at a time, in key ranges of about equal size however keys spread."""
-    properties = {**database.properties, "fetchsize": str(page_rows)}
-    extent = 'COUNT(*) AS "n", MIN("db_index") AS "low", MAX("db_index") AS "high"'
-    n_rows, low, high = _select_one(spark, database, table, extent)
-    n_pages = math.ceil(n_rows / page_rows)
-    n_tasks = max(math.ceil(n_pages / PAGES_PER_TASK), min(n_pages, MAX_CONNECTIONS))
-    if n_tasks <= 1:
-        return spark.read.jdbc(database.url, table, properties=properties)
-
-    strides = min(n_tasks, MAX_CONNECTIONS)
-    keys = spark.read.jdbc(database.url, table, "db_index", low, high, strides, None, properties)
-    shares = [number / n_tasks for number in range(1, n_tasks)]
-    quantiles = keys.agg(F.percentile_approx("db_index", shares, 100 * n_tasks)).first()[0]
-    borders = sorted({low, *quantiles})
-    ranges = [f'"db_index" >= {start} AND "db_index" < {stop}' for start, stop in pairwise(borders)]
-    ranges.append(f'"db_index" >= {borders[-1]}')
-    return spark.read.jdbc(database.url, table, predicates=ranges, properties=properties)
-
-
-def publish(
-    compounds: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS
-) -> None:
-    """Replace the table with these compounds and check that all of them arrived."""
-    spark = compounds.sparkSession
-    replace_table(spark, database, table)
-    append_rows(compounds, database, table, batch_rows)
-    expected, stored = compounds.count(), count_rows(spark, database, table)
-    if stored != expected:
-        raise RuntimeError(f"{table} holds {stored} rows, but the source has {expected}")
-
-
-def _require_plain_name(table: str) -> None:
-    if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", table, re.ASCII):
-        raise ValueError(f"not a plain table name: {table!r}")
-
-
-def _select_one(spark: SparkSession, database: Database, table: str, aggregates: str) -> tuple:
-    _require_plain_name(table)
-    query = f"(SELECT {aggregates} FROM {table}) totals"
-    return spark.read.jdbc(database.url, query, properties=dict(database.properties)).first()
-
-
-def _execute(spark: SparkSession, database: Database, statement: str) -> None:
-    """Run DDL that Spark's writer has no option for."""
-    properties = spark._jvm.java.util.Properties()
-    properties.putAll(dict(database.properties))
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    try:
-        connection.createStatement().execute(statement)
-    finally:
-        connection.close()
+class DatabaseTable:
+    """``db_index``, ``id``, ``smiles`` and ``fingerprints``, with the first as primary key.
+
+    Beside it, ``<name>_about`` records the kind of its fingerprints and its chunk size, and
+    ``<name>_rejected`` the catalog rows that the last load left out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        database: Database | None = None,
+        batch_rows: int = BATCH_ROWS,
+        page_rows: int = PAGE_ROWS,
+    ):
+        if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", name, re.ASCII):
+            raise ValueError(f"not a plain table name: {name!r}")
+        self.spark, self.name, self.page_rows = spark, name, page_rows
+        self._database = database or Database.from_session(spark)
+        sizes = {"batchsize": str(batch_rows), "fetchsize": str(page_rows)}
+        self._options = {**self._database.properties, **sizes}
+
+    @property
+    def exists(self) -> bool:
+        """A database that cannot be reached is an error, not a missing table."""
+        with self._connection() as connection:
+            try:
+                connection.createStatement().execute(f"SELECT * FROM {self.name}_about")
+            except Py4JJavaError:
+                return False
+        return True
+
+    @property
+    def kind(self) -> str:
+        return self._read(f"{self.name}_about").first().fingerprint_kind
+
+    @property
+    def chunk_size(self) -> int:
+        return self._read(f"{self.name}_about").first().chunk_size
+
+    def create_empty(self, schema: StructType, chunk_size: int = KEYS_PER_BLOCK) -> None:
+        """Drop the table and create it anew, for the kind of fingerprints that the schema has."""
+        one_row = self.spark.range(1, numPartitions=1)
+        blanks = (F.lit(None).cast(schema[name].dataType).alias(name) for name in _COLUMNS[1:])
+        self._write(one_row.toDF("db_index").select("*", *blanks).limit(0), self.name, "overwrite")
+        self._execute(f'ALTER TABLE {self.name} ADD PRIMARY KEY ("db_index")')
+        about = one_row.select(F.lit(kind_of(schema)), F.lit(chunk_size).cast("bigint"))
+        self._write(about.toDF("fingerprint_kind", "chunk_size"), f"{self.name}_about", "overwrite")
+
+    def recreate(self, compounds: DataFrame) -> None:
+        """Replace the table with these compounds and check that all of them arrived."""
+        self.create_empty(compounds.schema)
+        self.append(compounds)
+        expected, stored = compounds.count(), self.count()
+        if stored != expected:
+            raise RuntimeError(f"{self.name} holds {stored} rows, but the source has {expected}")
+
+    def append(self, compounds: DataFrame) -> None:
+        """Insert in batches. Each connection fills its own key range in order, as B-trees like."""
+        require_one_kind(table=self.kind, rows=kind_of(compounds.schema))
+        connections = min(task_count(compounds), MAX_CONNECTIONS)
+        ranges = compounds.select(*_COLUMNS).repartitionByRange(connections, "db_index")
+        self._write(ranges.sortWithinPartitions("db_index"), self.name, "append")
+
+    def store_rejects(self, rejects: DataFrame) -> DataFrame:
+        self._write(rejects.coalesce(MAX_CONNECTIONS), f"{self.name}_rejected", "overwrite")
+        return self._read(f"{self.name}_rejected")
+
+    def count(self) -> int:
+        return self._read(f'(SELECT COUNT(*) AS "n" FROM {self.name}) totals').first().n
+
+    def read(self, after_key: int | None = None) -> DataFrame:
+        """All rows, or those past a key, a page at a time."""
+        later = "" if after_key is None else f' WHERE "db_index" > {after_key}'
+        rows = f"(SELECT * FROM {self.name}{later}) compounds"
+        return with_kind(self._read(rows, self._key_ranges(rows)), self.kind)
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """Just the rows with the given ``db_index``, which the database finds by its primary key.
+
+        A few keys are sent as lists. More go into a scratch table, for the database to join.
+        """
+        keys = stage(keys.select("db_index").dropna().distinct())
+        if keys.n_rows <= MAX_LISTED_KEYS:
+            listed = [str(key) for (key,) in sorted(keys.frame.collect())]
+            starts = range(0, len(listed), _KEYS_PER_LIST)
+            lists = (", ".join(listed[at : at + _KEYS_PER_LIST]) for at in starts)
+            found = self._read(self.name, [f'"db_index" IN ({some})' for some in lists] or ["1=0"])
+            return with_kind(materialize(found.coalesce(MAX_CONNECTIONS)), self.kind)
+
+        scratch = f"{self.name}_keys_{uuid.uuid4().hex[:8]}"
+        self._write(keys.frame.coalesce(MAX_CONNECTIONS), scratch, "error")
+        try:
+            self._execute(f'CREATE INDEX {scratch.split(".")[-1]}_ix ON {scratch} ("db_index")')
+            joined = f'{self.name} c JOIN {scratch} k ON c."db_index" = k."db_index"'
+            found = self._read(f"(SELECT c.* FROM {joined}) hits", self._key_ranges(scratch))
+            return with_kind(materialize(found), self.kind)
+        finally:
+            self._execute(f"DROP TABLE {scratch}")
+
+    def _key_ranges(self, table: str) -> list[str] | None:
+        """Conditions that cut a table into tasks of about equal size, however its keys spread."""
+        extent = 'COUNT(*) AS "n", MIN("db_index") AS "low", MAX("db_index") AS "high"'
+        n_rows, low, high = self._read(f"(SELECT {extent} FROM {table}) totals").first()
+        n_pages = math.ceil(n_rows / self.page_rows)
+        n_tasks = max(math.ceil(n_pages / PAGES_PER_TASK), min(n_pages, MAX_CONNECTIONS))
+        if n_tasks <= 1:
+            return None
+        strides = ("db_index", low, high, min(n_tasks, MAX_CONNECTIONS))
+        keys = self.spark.read.jdbc(self._database.url, table, *strides, properties=self._options)
+        shares = [number / n_tasks for number in range(1, n_tasks)]
+        quantiles = keys.agg(F.percentile_approx("db_index", shares, 100 * n_tasks)).first()[0]
+        borders = pairwise([*sorted({low, *quantiles}), high + 1])
+        return [f'"db_index" BETWEEN {start} AND {stop - 1}' for start, stop in borders]
+
+    def _read(self, table: str, conditions: list[str] | None = None) -> DataFrame:
+        url = self._database.url
+        return self.spark.read.jdbc(url, table, predicates=conditions, properties=self._options)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.jdbc(self._database.url, table, mode, self._options)
+
+    def _execute(self, statement: str) -> None:
+        """Run DDL that Spark's writer has no option for."""
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    def _connection(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self._database.properties))
+        return closing(java.sql.DriverManager.getConnection(self._database.url, properties))

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from molspark.functions.fingerprints import FINGERPRINT_BITS
+from molspark.functions.fingerprints import FINGERPRINT_BITS, kind_of, require_one_kind
 from molspark.functions.keys import KEYS_PER_BLOCK, ColumnOrName
 from molspark.functions.signatures import SIGNATURE_BITS, SIGNATURE_SEED, signature
 from molspark.sources.stored_table import Properties, StoredTable
 
-# The progress marker of an index that holds nothing. Keys start at 0.
-NO_KEY = -1
-
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -32,7 +29,8 @@ class SignatureIndex:
     """A folder with the tables ``signatures`` and ``damaged``.
 
     The settings and the last indexed key are committed in the same step as the signatures, so the
-    marker can be neither ahead of the rows nor behind them.
+    marker can be neither ahead of the rows nor behind them. A shard is a range of ``shard_size``
+    keys or, once the index is *packed*, of that many signatures.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: IndexSettings | None = None):
@@ -46,22 +44,40 @@ class SignatureIndex:
                 raise ValueError(f"the index at {path} has {self.settings}, not {settings}")
 
     @property
-    def last_key(self) -> int:
-        return self.table.properties.get("last_key", NO_KEY)
+    def last_key(self) -> int | None:
+        """The progress marker. No greater key is indexed, and None means that none is."""
+        return self.table.properties.get("last_key")
+
+    @property
+    def is_packed(self) -> bool:
+        return self.table.properties.get("packed", False)
+
+    @property
+    def kind(self) -> str:
+        """The kind of fingerprints that the signatures were made from."""
+        return kind_of(self.table.schema, "signature")
 
     def signatures(self, shard: int | None = None) -> DataFrame:
-        """``db_index``, ``shard`` and ``signature`` of all shards, or from the files of one."""
-        rows = self.table.read()
-        return rows if shard is None else rows.where(F.col("shard") == shard)
+        """``db_index``, ``shard`` and ``signature`` of all shards, or of one read alone."""
+        return self.table.read(parts=None if shard is None else [shard])
 
-    def replace(self, entries: DataFrame, settings: IndexSettings, done_to: int = NO_KEY) -> None:
-        """Swap in new contents. The old ones serve searches until the new are complete."""
-        self.table.replace(entries, self.table.properties | _description(settings, done_to))
+    def create_empty(self, schema: StructType, settings: IndexSettings) -> None:
+        self.table.truncate(schema, {"settings": asdict(settings)})
         self.settings = settings
+        if self.damage_report.exists:
+            self.damage_report.truncate(self.damage_report.schema)
 
     def append(self, entries: DataFrame, notes: Properties = None) -> None:
-        self.table.append(entries, {**(notes or {}), **_description(self.settings, self.last_key)})
+        self.table.append(entries, self._description(notes))
+
+    def replace_packed(self, entries: DataFrame, notes: Properties = None) -> None:
+        """Swap in packed contents. The old ones serve searches until the new are complete."""
+        properties = self.table.properties | self._description(notes) | {"packed": True}
+        self.table.replace(entries, properties)
 
+    def require_kind(self, **kinds: str) -> None:
+        require_one_kind(**kinds, **({"index": self.kind} if self.table.exists else {}))
 
-def _description(settings: IndexSettings, done_to: int) -> dict[str, Any]:
-    return {"settings": asdict(settings), "last_key": F.greatest(F.max("db_index"), F.lit(done_to))}
+    def _description(self, notes: Properties) -> dict:
+        last_key = F.greatest(F.max("db_index"), F.lit(self.last_key).cast("bigint"))
+        return {**(notes or {}), "settings": asdict(self.settings), "last_key": last_key}

@@ -17,17 +17,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from molspark.functions.keys import floor_divide
 from molspark.sources import files
 
 # Facts that are saved together with a write: JSON values, or aggregates of the written rows.
 Properties = Mapping[str, Any] | None
+_GROUP = "part_group"
 
 
 class StoredTable:
     """A table as it was when this object was made, plus the changes made through it.
 
-    The first write creates the table, with the given ``key`` and ``partition_by``; an existing
-    table remembers its own. Of two jobs that write at once, the slower fails and changes nothing.
+    Rows are sorted by their *part*, the integer column ``partition_by``, and then by ``key``. A
+    folder holds ``parts_per_folder`` parts, so that a huge table is still quick to list. The first
+    write fixes this layout. Of two jobs that write at once, the slower fails and changes nothing.
     """
 
     def __init__(
@@ -36,6 +39,7 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: str | None = None,
+        parts_per_folder: int = 256,
     ):
         self.spark, self.path = spark, str(path)
         self.version = self._newest_version()
@@ -44,6 +48,7 @@ class StoredTable:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
         self.key = self._manifest.get("key", list(key))
         self.partition_by = self._manifest.get("partition_by", partition_by)
+        self.parts_per_folder = self._manifest.get("parts_per_folder", parts_per_folder)
 
     @property
     def exists(self) -> bool:
@@ -53,35 +58,49 @@ class StoredTable:
     def properties(self) -> dict[str, Any]:
         return self._manifest["properties"]
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return StructType.fromJson(self._manifest["schema"])
+
     @property
     def n_folders(self) -> int:
         """The writes that a reader has to put together."""
         return len(self._manifest["folders"])
 
-    def read(self, version_column: str | None = None) -> DataFrame:
-        """The current rows, optionally with the number of the write that stored each."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._read_folders(self._folders(upsert=False))
-        if upserts := self._folders(upsert=True):
-            rows = self._apply_upserts(rows, upserts)
+    def read(
+        self,
+        version_column: str | None = None,
+        parts: Sequence[int] | None = None,
+        after_version: int = 0,
+    ) -> DataFrame:
+        """The current rows, optionally with the number of the write that stored each.
+
+        ``parts`` and ``after_version`` narrow them down without opening the other folders.
+        """
         version = [F.col("_version").alias(version_column)] if version_column else []
-        return rows.select(*self._schema.fieldNames(), *version)
+        columns = [*self.schema.fieldNames(), *version]
+        folders = [each for each in self._manifest["folders"] if each["version"] > after_version]
+        rows = self._read_folders([each for each in folders if not each["upsert"]])
+        if upserts := [each for each in folders if each["upsert"]]:
+            rows = self._apply_upserts(rows, upserts)
+        if parts is not None:
+            groups = {part // self.parts_per_folder for part in parts}
+            rows = rows.where(F.col(_GROUP).isin(groups) & F.col(self.partition_by).isin([*parts]))
+        return rows.select(columns)
+
+    def truncate(self, schema: StructType, properties: Properties = None) -> None:
+        """Drop whatever the table holds and start again without rows."""
+        self._publish(self._empty_manifest(schema), properties)
 
     def replace(self, rows: DataFrame, properties: Properties = None) -> None:
-        """Drop whatever the table holds and start again with these rows."""
+        """Drop whatever the table holds and start again with these rows, in one step."""
         rows = self._complete(rows)
-        empty = {
-            "schema": rows.schema.jsonValue(),
-            "key": self.key,
-            "partition_by": self.partition_by,
-            "folders": [],
-            "properties": self._layout_notes(),
-        }
-        self._commit(empty, rows, properties)
+        self._commit(self._empty_manifest(rows.schema), rows, properties)
 
     def append(self, rows: DataFrame, properties: Properties = None) -> None:
-        """Add rows whose keys the table does not hold."""
+        """Add rows whose keys the table does not hold. Columns that they lack are null."""
         if self.exists:
             self._commit(self._manifest, self._conform(rows), properties)
         else:
@@ -101,13 +120,15 @@ class StoredTable:
         else:
             self.replace(rows.where(~deleted), properties)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
-        """Let ``rows`` take the place of the given partitions, which may end up empty."""
-        self._commit(self._manifest, self._conform(rows), None, replaces=list(partitions))
+    def note(self, properties: Properties) -> None:
+        """Change properties alone, unless they already have these values."""
+        if any(self.properties.get(name) != value for name, value in (properties or {}).items()):
+            self._publish(self._manifest, properties)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading has nothing left to merge."""
-        rows = self.read().repartitionByRange(*self._order) if self._order else self.read()
+        order = [self.partition_by, *self.key] if self.partition_by else self.key
+        rows = self.read().repartitionByRange(*order) if order else self.read()
         self.replace(rows, self.properties)
 
     def _complete(self, rows: DataFrame) -> DataFrame:
@@ -119,18 +140,19 @@ class StoredTable:
         return {}
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        return self._complete(rows).select(*self._schema.fieldNames(), *extra)
-
-    def _folders(self, upsert: bool) -> list[dict]:
-        return [each for each in self._manifest["folders"] if each.get("upsert", False) == upsert]
-
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._manifest["schema"])
+        lacking = (field for field in self.schema if field.name not in rows.columns)
+        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+        return self._complete(rows).select(*self.schema.fieldNames(), *extra)
 
-    @property
-    def _order(self) -> list[str]:
-        return [self.partition_by, *self.key] if self.partition_by else self.key
+    def _empty_manifest(self, schema: StructType) -> dict:
+        return {
+            "schema": schema.jsonValue(),
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "parts_per_folder": self.parts_per_folder,
+            "folders": [],
+            "properties": self._layout_notes(),
+        }
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
@@ -146,39 +168,39 @@ class StoredTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def _commit(self, base: dict, rows: DataFrame, properties: Properties, **notes: Any) -> None:
-        version = self.version + 1
+    def _commit(
+        self, base: dict, rows: DataFrame, properties: Properties, upsert: bool = False
+    ) -> None:
+        version, properties = self.version + 1, dict(properties or {})
         name = f"write={version}-{uuid.uuid4().hex[:8]}"
-        properties = {**base["properties"], **(properties or {})}
         aggregates = [
             fact.alias(key) for key, fact in properties.items() if isinstance(fact, Column)
         ]
-        written = Observation()
+        written, order = Observation(), self.key
         if aggregates:
             rows = rows.observe(written, *aggregates)
-        if self._order:
-            rows = rows.sortWithinPartitions(*self._order)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        manifest = base | {
-            "folders": [*base["folders"], {"name": name, "version": version, **notes}],
-            "properties": properties | (written.get if aggregates else {}),
-        }
-        files.publish_json(self.spark, self._manifest_path(version), manifest)
-        self.version, self._manifest = version, manifest
+        if self.partition_by:
+            rows = rows.withColumn(_GROUP, floor_divide(self.partition_by, self.parts_per_folder))
+            order = [_GROUP, self.partition_by, *self.key]
+        if order:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by and _GROUP)
+        folders = [*base["folders"], {"name": name, "version": version, "upsert": upsert}]
+        self._publish(base | {"folders": folders}, properties | (written.get if aggregates else {}))
+
+    def _publish(self, base: dict, properties: Properties) -> None:
+        manifest = base | {"properties": {**base["properties"], **(properties or {})}}
+        files.publish_json(self.spark, self._manifest_path(self.version + 1), manifest)
+        self.version, self._manifest = self.version + 1, manifest
 
     def _read_folders(self, folders: list[dict]) -> DataFrame:
-        schema = self._schema.add("_deleted", "boolean").add("write", "string")
-        rows = (
+        schema = self.schema.add("_deleted", "boolean").add("write", "string").add(_GROUP, "long")
+        return (
             self.spark.read.schema(schema)
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
             .withColumn("_version", F.substring_index("write", "-", 1).cast("int"))
         )
-        for later in self._manifest["folders"]:
-            if replaced := later.get("replaces"):
-                older = F.col("_version") < later["version"]
-                rows = rows.where(~(older & F.col(self.partition_by).isin(replaced)))
-        return rows
 
     def _apply_upserts(self, rows: DataFrame, upserts: list[dict]) -> DataFrame:
         changes = self._read_folders(upserts)

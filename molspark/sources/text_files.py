@@ -1,63 +1,20 @@
-"""The text formats: vendor libraries, catalogs and exported hits."""
+"""The CSV formats: catalogs and exported hits."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molspark.functions.keys import vendor_field
-from molspark.operators.ordering import number_as_stored
 from molspark.sources.files import require_replaceable
 
 CATALOG_SCHEMA = "db_index string, id string, smiles string"
 HITS_SCHEMA = "ID string, SMILES string, Score double"
 
-_VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# In a vendor file a field is whatever lies between two tabs. Spark cannot turn off quotes and
-# comments (an empty setting means NUL), so they are given characters that no field can hold.
-_VENDOR_TEXT = {**_VERBATIM, "sep": "\t", "quote": "\r", "escape": "\r", "comment": "\n"}
+VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # RFC 4180 doubles quotes. Spark's default escape, a backslash, would corrupt cis/trans marks.
-_STANDARD_CSV = {**_VERBATIM, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-
-def read_vendor_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read tab-separated text with a header, every column as text.
-
-    The extension picks the codec, and bzip2 is split across tasks. Blank lines are skipped. Files
-    whose headers disagree are refused; ``molspark.operators.deliveries`` takes those.
-    """
-    return spark.read.options(**_VENDOR_TEXT, enforceSchema=False).csv(path)
-
-
-def read_vendor_head(spark: SparkSession, path: str, n_records: int) -> DataFrame:
-    """The first records in order of file name and line, numbered from 1 as ``record_no``.
-
-    Of a library in many files, only enough leading ones are decoded.
-    """
-    records = read_vendor_file(spark, path)
-    paths = sorted(map(unquote, records.inputFiles()))
-    n_files = spark.sparkContext.defaultParallelism
-    while n_files < len(paths):
-        leading = read_vendor_file(spark, paths[:n_files])
-        if leading.count() >= n_records:
-            records = leading
-            break
-        n_files *= 4
-    split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    numbered = number_as_stored(records.withColumns(split), "record_no", 1, run_order=list(split))
-    return numbered.where(F.col("record_no") <= n_records)
-
-
-def write_vendor_file(records: DataFrame, path: str) -> None:
-    """Write bzip2 tab-separated parts, each with the header, keeping the order of the rows."""
-    require_replaceable(records.sparkSession, path)
-    quoted = ("`{}`".format(name.replace("`", "``")) for name in records.columns)
-    fields = records.select([vendor_field(F.col(name).cast("string")) for name in quoted])
-    writer = fields.toDF(*records.columns).write.options(**_VENDOR_TEXT)
-    writer.csv(path, mode="overwrite", compression="bzip2")
+_STANDARD_CSV = {**VERBATIM, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -66,10 +23,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, schema=schema)
 
 
-def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
+def write_csv(
+    rows: DataFrame, path: str, compression: str = "none", partition_by: Sequence[str] = ()
+) -> None:
     """Write standard CSV parts, each with the header, in place of any earlier output."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.options(**_STANDARD_CSV).csv(path, mode="overwrite", compression=compression)
+    writer = rows.write.options(**_STANDARD_CSV).partitionBy(*partition_by)
+    writer.csv(path, mode="overwrite", compression=compression)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +51,9 @@ def read_hits(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, HITS_SCHEMA)
 
 
-def shape_hits(hits: DataFrame) -> DataFrame:
+def shape_hits(hits: DataFrame, *more: str) -> DataFrame:
     """The columns of an exported hit list."""
-    return hits.select("id", "smiles", "score").toDF("ID", "SMILES", "Score")
+    return hits.select("id", "smiles", "score", *more).toDF("ID", "SMILES", "Score", *more)
 
 
 def write_hits(hits: DataFrame, path: str) -> None:
@@ -101,5 +61,19 @@ def write_hits(hits: DataFrame, path: str) -> None:
     write_csv(shape_hits(_as_one_file(hits, ["rank"])), path)
 
 
+def write_hit_lists(hits: DataFrame, path: str) -> None:
+    """Export the hits of many queries: a file as ``write_hits`` makes in each ``query_id=<n>``."""
+    lists = hits.repartition("query_id").sortWithinPartitions("query_id", "rank")
+    write_csv(shape_hits(lists, "query_id"), path, partition_by=["query_id"])
+
+
+def read_hit_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Reload what ``write_hit_lists`` wrote. A hit's ``rank`` is its place in its file."""
+    hits = read_csv(spark, path, f"{HITS_SCHEMA}, query_id bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place")).alias("rank")
+    placed = hits.withColumn("place", F.monotonically_increasing_id())
+    return placed.select("query_id", rank, "ID", "SMILES", "Score")
+
+
 def _as_one_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartition(1).sortWithinPartitions(*order)

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from molspark.functions.batches import Batches, map_batches
-from molspark.runtime import ship_package
+from molspark.runtime import is_local, ship_package, unused_name
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table, stream_table
 
 # After this many batches a table is compacted, which bounds what its readers list and merge.
 BATCHES_PER_COMPACTION = 1000
+# The state holds every key ever seen, so it belongs on disk and is saved as a log of changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -53,16 +61,20 @@ class StreamJob(ABC):
         """The streaming queries that make up the job."""
 
     def start(self, source: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start on a streaming frame; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        """Start on a streaming frame; ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        State is kept in RocksDB, unless the session names a store.
+        """
         ship_package(self.spark)
-        return [
-            flow.rows.writeStream.foreachBatch(flow.handle)
-            .outputMode(flow.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{flow.name}")
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
-            for flow in self.flows(source)
-        ]
+        with _state_defaults(self.spark):
+            return [
+                flow.rows.writeStream.foreachBatch(flow.handle)
+                .outputMode(flow.output_mode)
+                .option("checkpointLocation", f"{self.folder}/checkpoints/{flow.name}")
+                .trigger(**(trigger or {"processingTime": "1 minute"}))
+                .start()
+                for flow in self.flows(source)
+            ]
 
     def catch_up(self, source: DataFrame) -> Self:
         """Process all that the source has now, then stop."""
@@ -82,14 +94,11 @@ class StreamJob(ABC):
 def without_repeats(source: DataFrame, key: list[str]) -> DataFrame:
     """Each key's row once, however often and however late it comes again.
 
-    Spark would send all copies of a key to one task, so those within a batch are dropped first.
+    Spark would send all copies of a key to one task, so each input partition's are dropped first.
     """
-
-    def first_in_batch(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return map_batches(source, first_in_batch, source.schema).dropDuplicates(key)
+    origin = unused_name(source, "_origin")
+    fewer = source.withColumn(origin, F.spark_partition_id()).dropDuplicates([*key, origin])
+    return fewer.drop(origin).dropDuplicates(key)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
@@ -123,3 +132,19 @@ def compact_if_due(table: StoredTable) -> None:
 def _drain(rows: DataFrame) -> None:
     """A batch must be computed even if nothing is written, or the stream's state would lag."""
     rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back at once."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.jobs.index import extend_index
 from molspark.jobs.load import fingerprint_in_key_ranges
-from molspark.operators.catalog import loadable_rows, rows_with_bad_keys
+from molspark.operators.catalog import loadable_rows, precedence, rows_with_bad_keys
 from molspark.operators.deliveries import LINE_KEY, apply_headers, is_header, read_headers
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import fetch_join, lookup_join
 from molspark.runtime import materialize, run_together, stage
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
@@ -87,7 +85,10 @@ class DeliveryIntake(StreamJob):
 
 
 class FingerprintLoad(StreamJob):
-    """Keeps the ``fingerprints`` table equal to a full load of the catalog rows seen so far."""
+    """Keeps the ``fingerprints`` table equal to a full load of the catalog rows seen so far.
+
+    The stream has no state of its own: each batch's rows are held against the stored ones.
+    """
 
     streamed_table = "catalog_rows"
 
@@ -97,13 +98,23 @@ class FingerprintLoad(StreamJob):
         self.rejects = self._table("rejects")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        return [
-            Flow("compounds", loadable_rows(source), self._load, "update"),
-            Flow("rejects", rows_with_bad_keys(source), partial(append_once, self.rejects)),
-        ]
+        return [Flow("rows", source, self._load)]
+
+    def _load(self, rows: DataFrame, batch_id: int) -> None:
+        run_together(
+            self.spark,
+            lambda: append_once(self.rejects, rows_with_bad_keys(rows), batch_id),
+            lambda: upsert_once(self.fingerprints, self._winners(rows), batch_id),
+        )
 
-    def _load(self, winners: DataFrame, batch_id: int) -> None:
-        upsert_once(self.fingerprints, fingerprint_in_key_ranges(materialize(winners)), batch_id)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is new or that come before the stored row, fingerprinted."""
+        rivals = stage(loadable_rows(rows).drop("n_rows"))
+        if not self.fingerprints.exists:
+            return fingerprint_in_key_ranges(rivals.frame)
+        stored = self.fingerprints.read().select("db_index", precedence().alias("stored"))
+        beaten = fetch_join(rivals, stored, ["db_index"]).where(F.col("stored") <= precedence())
+        return fingerprint_in_key_ranges(materialize(rivals.frame.join(beaten, "db_index", "anti")))
 
 
 class IndexBuild(StreamJob):

@@ -2,14 +2,47 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
+from hashlib import md5
 
-from tests.plain_chemistry import fingerprint
+import numpy as np
+
+from tests.plain_chemistry import fingerprint, morgan_bits
 from tests.support import score
 
 Vectors = dict[int, bytes]
 
 
+@cache
+def _signs() -> np.ndarray:
+    digits = (md5(f"42:{i}:{j}".encode()).hexdigest()[7] for i in range(1024) for j in range(1024))
+    return np.array([1 - 2 * (int(digit, 16) % 2) for digit in digits]).reshape(1024, 1024)
+
+
+@cache
+def signature(smiles: str | None) -> str | None:
+    positions = morgan_bits(smiles)
+    if positions is None:
+        return None
+    return np.packbits(_signs()[positions].sum(axis=0) > 0, bitorder="little").tobytes().hex()
+
+
+def hits_through_shards(catalog: list[tuple], query: str) -> list[tuple]:
+    """Rank, key, id, structure and score of the best 20 among each shard's nearest 20."""
+    shards = defaultdict(list)
+    for key, name, smiles, *_ in catalog:
+        if signature(smiles):
+            distance = (int(signature(smiles), 16) ^ int(signature(query), 16)).bit_count()
+            shards[key // 100_000].append((distance, key, name, smiles))
+    scored = sorted(
+        (-score(fingerprint(smiles), fingerprint(query)), key, name, smiles)
+        for shard in shards.values()
+        for _, key, name, smiles in sorted(shard)[:20]
+    )
+    return [(rank, *hit[1:], -hit[0]) for rank, hit in enumerate(scored[:20], start=1)]
+
+
 def sphere_clusters(compounds: Vectors, threshold: float = 0.8) -> list[tuple]:
     neighbours = {
         key: [

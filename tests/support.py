@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from types import SimpleNamespace
 
 import duckdb
@@ -32,6 +34,7 @@ ARROW_TYPES = {
 TINY_LIMITS = {
     "molspark.runtime.BROADCAST_BYTES": 0,
     "molspark.operators.joins.HOT_KEY_ROWS": 20,
+    "molspark.operators.neighbours.LINKS_PER_NODE": 0,
     "molspark.operators.scan.QUERIES_PER_BLOCK": 3,
     "molspark.operators.scan.ROWS_PER_BLOCK": 60,
     "molspark.operators.similarity_join.BLOCK_ENTRIES": 8,
@@ -39,6 +42,8 @@ TINY_LIMITS = {
     "molspark.operators.graphs.EDGES_PER_TASK": 10,
     "molspark.operators.diversity.PAGE_ROWS": 16,
     "molspark.models.fitting.FAN_IN": 2,
+    "molspark.jobs.waves.ROWS_PER_CORE": 20,
+    "molspark.sources.database.MAX_LISTED_KEYS": 5,
 }
 TINY_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -102,6 +107,32 @@ def stopping_at(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
+    """Fill a list, from an event log, with the rows that each stage in the block read and shuffled."""
+    context, jvm, measured = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = ("events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()))
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield measured
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if event["Event"] == "SparkListenerStageCompleted":
+                totals = {one["Name"]: one["Value"] for one in event["Stage Info"]["Accumulables"]}
+                read = totals.get("internal.metrics.input.recordsRead", 0)
+                shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
+                measured.append(SimpleNamespace(read=read, shuffled=shuffled))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
     return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))

@@ -41,7 +41,7 @@ def test_from_vendor_file_to_verified_hits(run, tmp_path):
 
     assert "n_loaded=20" in run("load", catalog, table, "--chunk-size", 10, "--chunks", 2)
     run("index", table, index, "--shard-size", 4, "--bits", 256)
-    assert "added 30" in run("load", catalog, table, "--resume")
+    assert "n_loaded=30" in run("load", catalog, table, "--resume")
     assert "|256|     13|             49|" in run("index", table, index, "--bits", 256, "--resume")
     run("repair", table, index)
     run("rebalance", index)
@@ -49,6 +49,11 @@ def test_from_vendor_file_to_verified_hits(run, tmp_path):
 
     shown = run("search", table, HOT_STRUCTURE, "-k", 5, "--index", index, "--export", hits)
     assert shown == run("search", table, HOT_STRUCTURE, "-k", 5)
+    run("load", catalog, "db:loaded", "--chunk-size", 10, "--wave", 3)
+    run("index", "db:loaded", tmp_path / "from database", "--shard-size", 4, "--wave", 7)
+    assert shown == run(
+        "search", "db:loaded", HOT_STRUCTURE, "-k", 5, "--index", tmp_path / "from database"
+    )
     (exported,) = hits.glob("*.csv")
     header, *rows = csv.reader(exported.read_text().splitlines())
     assert (header, rows[0]) == (["ID", "SMILES", "Score"], ["M1", HOT_STRUCTURE, "1.0"])
@@ -67,7 +72,8 @@ def test_updates_and_deliveries_reach_the_index(spark, run, awkward, tmp_path):
     table, index = tmp_path / "load" / "fingerprints", tmp_path / "index"
     run("stream", "load", awkward.folder, tmp_path / "load")
     run("index", table, index, "--bits", 64)
-    assert "fingerprinted 0" not in run("append", f"{awkward.folder}/delivery_lines.parquet", table)
+    lines = f"{awkward.folder}/delivery_lines.parquet"
+    assert "added 0" not in run("append", lines, table, "--index", index)
     update = ("update", f"{awkward.folder}/compound_changes.parquet", table, index)
     with stopping_at("signatures"), pytest.raises(Stopped):
         run(*update)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from molspark.functions.fingerprints import OWN_KIND, with_kind
 from molspark.functions.structures import atom_features
 from molspark.jobs import catalog, index, load, search, structures, training
 from molspark.jobs.cell_index import CellIndex
@@ -11,6 +12,8 @@ from molspark.models.activity import predict_activity
 from molspark.models.lipophilicity import LogpModel
 from molspark.operators.search import top_k, tversky
 from molspark.plans import sql
+from molspark.sources import text_files
+from molspark.sources.database import DatabaseTable
 from molspark.sources.fingerprint_table import FingerprintTable
 from molspark.sources.signature_index import IndexSettings, SignatureIndex
 from molspark.sources.tables import read_table
@@ -46,7 +49,7 @@ def test_load_replaces_the_table_and_accounts_for_every_row(spark, tmp_path):
     assert report == load.LoadReport(n_input=5, n_loaded=1, n_rejected=4)
     assert tuples(table.read()) == [(1, "b", "C", plain.fingerprint("C"), 2)]
     assert_same_rows(
-        spark.read.parquet(load.rejects_path(table)),
+        spark.read.parquet(f"{tmp_path}/rejected_rows"),
         [
             ("1", "b", "C", "repeated", 1),
             ("1", None, "N", "conflict", 1),
@@ -61,19 +64,58 @@ def test_a_load_that_stops_while_writing_resumes_to_the_full_table(spark, awkwar
     later_keys = rows.where("try_cast(db_index AS BIGINT) > 50000")
     first = load.load_fingerprints(later_keys, FingerprintTable(spark, tmp_path), chunk_size=30_000)
     with stopping_at(str(tmp_path)), pytest.raises(Stopped):
-        load.resume_load(rows, FingerprintTable(spark, tmp_path))
+        load.load_fingerprints(rows, FingerprintTable(spark, tmp_path), resume=True)
     table, expected = FingerprintTable(spark, tmp_path), loaded(awkward, 30_000)
-    assert load.resume_load(rows, table) == len(expected) - first.n_loaded
-    assert (load.resume_load(rows, table), table.version) == (0, 2)
+    second, version = load.load_fingerprints(rows, table, resume=True), table.version
+    assert (second.n_present, second.n_loaded) == (first.n_loaded, len(expected) - first.n_loaded)
+    assert (load.load_fingerprints(rows, table, resume=True).n_loaded, table.version) == (0, version)
     assert_same_rows(table.read(), expected)
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_task_that_fails_in_a_late_wave_costs_the_load_that_wave_alone(
+    spark, awkward, read, tmp_path, monkeypatch, in_database
+):
+    def table():
+        return DatabaseTable(spark, "in_waves") if in_database else FingerprintTable(spark, tmp_path)
+
+    def failing(rows, fingerprint=load.fingerprint_in_key_ranges):
+        faulty = F.expr("IF(db_index < 800000, id, raise_error('lost task'))")
+        return fingerprint(rows).withColumn("id", faulty)
+
+    expected = [row[:4] for row in loaded(awkward)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost task"):
+        patch.setattr(load, "fingerprint_in_key_ranges", failing)
+        load.load_fingerprints(read("catalog_rows"), table(), chunks_per_wave=3)
+    saved = [row for row in expected if row[0] < 500_000]
+    assert_same_rows(table().read().drop("chunk"), saved)
+    report = load.load_fingerprints(read("catalog_rows"), table(), resume=True)
+    assert (report.n_present, report.n_loaded) == (len(saved), len(expected) - len(saved))
+    assert_same_rows(table().read().drop("chunk"), expected)
+
+
+def test_a_task_that_fails_in_a_late_wave_leaves_earlier_shards_and_their_marker(
+    spark, awkward, read, tmp_path
+):
+    store = read("fingerprint_store")
+    sound = F.when(F.col("db_index") < 300_000, F.col("fingerprints"))
+    with pytest.raises(Exception, match="lost task"):
+        faulty = store.withColumn("fingerprints", sound.otherwise(F.raise_error("lost task")))
+        index.build_index(faulty, tmp_path, IndexSettings(signature_bits=64), shards_per_wave=3)
+    stopped, saved = SignatureIndex(spark, tmp_path), [k for k in awkward.compounds if k < 200_000]
+    assert (keys_of(stopped), stopped.last_key) == (saved, saved[-1])
+    version = stopped.table.version
+    index.resume_index(stopped, store)
+    added = stopped.table.read(after_version=version).select("db_index")
+    assert_same_rows(added, zip(awkward.compounds.keys() - saved))
+
+
 def test_merge_is_atomic_clears_changed_fingerprints_and_can_be_repeated(
     spark, awkward, read, tmp_path
 ):
     store, changes = read("fingerprint_store"), read("compound_changes")
     table = FingerprintTable(spark, tmp_path)
-    table.recreate(store)
+    table.recreate(with_kind(store, OWN_KIND))
     with stopping_at(str(tmp_path)), pytest.raises(Stopped):
         load.merge_changes(table, changes)
     assert_same_rows(FingerprintTable(spark, tmp_path).read().drop("chunk"), store)
@@ -139,17 +181,17 @@ def test_rebalance_purge_and_repair(spark, awkward, read, tmp_path):
     places = [(key, position // 50 + 1) for position, key in enumerate(keys)]
     assert_same_rows(stored.signatures().drop("signature"), places)
 
-    def files_of_last_shard():
-        return set(tuples(stored.signatures(places[-1][1]).select(F.input_file_name())))
-
-    untouched, doomed = files_of_last_shard(), frame(spark, zip(keys[:60]), "db_index bigint")
+    files, version = set(stored.signatures().inputFiles()), stored.table.version
     for _ in range(2):
-        index.purge_keys(stored.table, doomed)
+        index.purge_keys(stored.table, frame(spark, zip(keys[:60]), "db_index bigint"))
     assert keys_of(stored) == keys[60:]
-    assert files_of_last_shard() == untouched and stored.table.version == 3
+    assert files < set(stored.signatures().inputFiles()) and stored.table.version == version + 1
 
-    index.repair_index(stored, store.where(F.col("db_index") != keys[-1]))
-    assert keys_of(stored) == keys[:-1]
+    index.rebalance_index(stored)
+    index.repair_index(stored, store.where(F.col("db_index") < keys[-30]))
+    assert_same_rows(stored.signatures().drop("signature"), places[:-30])
+    index.resume_index(stored, store)
+    assert_same_rows(stored.signatures().drop("signature"), places)
 
 
 def test_search_through_shards_equals_exact_search_given_enough_candidates(read, tmp_path):
@@ -167,11 +209,12 @@ def test_search_through_shards_equals_exact_search_given_enough_candidates(read,
 
 def test_bad_searches_are_refused_and_an_empty_index_finds_nothing(read, tmp_path):
     store, queries = read("fingerprint_store"), read("search_queries")
-    stored = index.build_index(store.where("fingerprints IS NULL"), tmp_path, NARROW)
-    assert search.find_similar(store, "CCO", index=stored).isEmpty()
+    own = with_kind(store, OWN_KIND)
+    stored = index.build_index(own.where("fingerprints IS NULL"), tmp_path, NARROW)
+    assert search.find_similar(own, "CCO", index=stored).isEmpty()
     for refused in (
-        lambda: search.find_similar(store, "C1CC", index=stored),
-        lambda: search.find_similar(store, "CCO", k=0, index=stored),
+        lambda: search.find_similar(own, "C1CC", index=stored),
+        lambda: search.find_similar(own, "CCO", k=0, index=stored),
         lambda: top_k(store, queries, k=0),
         lambda: tversky(-1, 2),
     ):
@@ -184,14 +227,24 @@ def test_bad_searches_are_refused_and_an_empty_index_finds_nothing(read, tmp_pat
     assert_same_rows(skipped, [(509, "syntax"), (510, "empty"), (520, "empty")])
 
 
+def test_each_query_is_exported_as_one_file_that_can_be_verified(spark, read, tmp_path):
+    hits = search.search_exactly(read("fingerprint_store"), read("search_queries"), k=5)
+    text_files.write_hit_lists(hits, str(tmp_path))
+    assert {len(list(folder.glob("*.csv"))) for folder in tmp_path.glob("query_id=*")} == {1}
+    smiles = read("search_queries").where("query_id = 503").first().query_smiles
+    verified = search.verify_export(spark, f"{tmp_path}/query_id=503", smiles)
+    assert verified.where("score = tanimoto_similarity").count() == 5
+
+
 def test_cell_index_takes_new_compounds_and_is_exact_if_all_cells_are_probed(spark, read, tmp_path):
     store, queries = read("fingerprint_store").drop("id", "smiles"), read("search_queries")
     CellIndex.build(store.where("db_index < 90000"), str(tmp_path), n_cells=6)
     reopened = CellIndex(spark, str(tmp_path))
     reopened.add(store.where("db_index >= 90000"))
     assert_same_rows(reopened.search(queries, 7, min_score=0, n_probes=6), top_k(store, queries, 7))
-    everything = reopened.search(queries, 1000, min_score=0, n_probes=1)
-    assert everything.count() < 0.5 * top_k(store, queries, 1000).count()
+    probed = F.size(reopened.cells.nearest_cells("query_fingerprint", n=1, min_compounds=1))
+    all_needed = F.size(reopened.cells.nearest_cells("query_fingerprint", n=1, min_compounds=1000))
+    assert set(tuples(queries.where("query_id < 509").select(probed, all_needed))) == {(1, 6)}
 
 
 def test_quarantine_and_size_split_lose_no_row(spark, awkward, read, tmp_path):

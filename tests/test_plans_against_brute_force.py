@@ -1,12 +1,10 @@
 """The exact plans that SQL cannot state, against plain Python."""
 
 from collections import Counter, defaultdict
-from hashlib import md5
 
-import numpy as np
 import pytest
 
-from molspark.plans import analogs, search, sql, steps, storage, streams, structures
+from molspark.plans import analogs, search, sql, steps, storage, streams, structures, upkeep
 from tests import plain_chemistry as plain
 from tests import plain_search
 from tests.support import assert_same_rows, score, tuples
@@ -112,30 +110,61 @@ def test_bit_collisions(spark, tables):
 
 
 def test_similar_compounds(spark, tables):
-    signs = np.array(
-        [
-            [1 - 2 * (int(md5(f"42:{i}:{j}".encode()).hexdigest()[7], 16) % 2) for j in range(1024)]
-            for i in range(1024)
-        ]
-    )
-
-    def signature(smiles):
-        return signs[plain.morgan_bits(smiles)].sum(axis=0) > 0
-
-    query, shards = search.EXAMPLE_QUERY, defaultdict(list)
-    for key, name, smiles in tuples(tables.sql(STATEMENTS["assign_db_index"])):
-        if plain.status(smiles) == "ok":
-            distance = (signature(smiles) != signature(query)).sum()
-            shards[key // 100_000].append((distance, key, name, smiles))
-    scored = sorted(
-        (-score(plain.fingerprint(smiles), plain.fingerprint(query)), key, name, smiles)
-        for shard in shards.values()
-        for _, key, name, smiles in sorted(shard)[:20]
-    )
-    expected = [(rank, *hit[2:], -hit[0]) for rank, hit in enumerate(scored[:20], start=1)]
+    catalog = tuples(tables.sql(STATEMENTS["assign_db_index"]))
+    hits = plain_search.hits_through_shards(catalog, search.EXAMPLE_QUERY)
+    expected = [(rank, *rest) for rank, _, *rest in hits]
     assert_same_rows(search.similar_compounds(spark, tables.folder), expected)
 
 
+def test_search_through_database(spark, tables):
+    catalog = tuples(tables.sql(STATEMENTS["assign_chunks"]))
+    expected = [
+        (query.query_id, *hit)
+        for query in tables.rows("search_queries")
+        if plain.fingerprint(query.query_smiles)
+        for hit in plain_search.hits_through_shards(catalog, query.query_smiles)
+    ]
+    assert_same_rows(search.search_through_database(spark, tables.folder), expected)
+
+
+def test_reencoding_impact(spark, tables):
+    fresh = {row.db_index: plain.fingerprint(row.smiles) for row in tables.rows("fingerprint_store")}
+    keys, asked, expected = [key for key in tables.compounds if fresh[key]], valid_queries(tables), []
+    for query_id in asked.keys() & tables.queries.keys():
+        old = {key: score(tables.compounds[key], tables.queries[query_id]) for key in keys}
+        new = {key: score(fresh[key], asked[query_id]) for key in keys}
+        before, after = (
+            dict(zip(sorted(keys, key=scores.get, reverse=True), range(1, 21))) for scores in (old, new)
+        )
+        for key in before | after:
+            expected.append((query_id, key, before.get(key), after.get(key), old[key], new[key]))
+    assert_same_rows(search.reencoding_impact(spark, tables.folder), expected)
+
+
+def test_append_table(spark, tables):
+    stored = {row.db_index for row in tables.rows("fingerprint_store")}
+    loadable = tuples(tables.sql(STATEMENTS["assign_chunks"]))
+    expected = [(*row, plain.bits_text(row[2])) for row in loadable if row[0] not in stored]
+    assert_same_rows(steps.append_table(spark, tables.folder), expected)
+
+
+def test_apply_changes(spark, tables):
+    expected = []
+    for key, name, smiles, action in tuples(tables.sql(STATEMENTS["merge_compound_changes"])):
+        bits, signature = plain.bits_text(smiles), plain_search.signature(smiles)
+        expected.append((key, name, smiles, action, bits, bits and key // 100_000 + 1, signature))
+    assert_same_rows(upkeep.apply_changes(spark, tables.folder), expected)
+
+
+def test_ingest_deliveries(spark, tables):
+    old = [(row.db_index, row.id, row.smiles, None) for row in tables.rows("fingerprint_store")]
+    expected = [
+        (*row, plain.bits_text(row[2]), plain.bits_text(row[2]) and 1, plain_search.signature(row[2]))
+        for row in old + tuples(tables.sql(STATEMENTS["append_deliveries"]))
+    ]
+    assert_same_rows(upkeep.ingest_deliveries(spark, tables.folder), expected)
+
+
 def test_exact_search_by_smiles(spark, tables):
     records, expected = valid_records(tables), []
     for query_id, query in valid_queries(tables).items():

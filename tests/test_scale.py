@@ -1,5 +1,6 @@
 """The building blocks under skew and beyond their size limits, and the shape of key plans."""
 
+from functools import partial
 from itertools import combinations, product
 from random import Random
 from types import SimpleNamespace
@@ -10,15 +11,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from molspark import runtime
-from molspark.jobs.index import after_key
+from molspark.jobs.cell_index import CellIndex
+from molspark.jobs.index import after_key, build_index
+from molspark.jobs.search import search_exactly, search_index
 from molspark.kernels import bits
 from molspark.kernels.buckets import CoveringBuckets
 from molspark.models.fitting import sum_over_batches
-from molspark.operators import diversity, graphs, joins, ordering, similarity_join
+from molspark.operators import assays, diversity, graphs, joins, neighbours, ordering, scan
+from molspark.operators.search import above_threshold, usable_compounds
+from molspark.operators.similarity_join import SimilarityJoin
+from molspark.operators.structures import with_fingerprints
 from molspark.plans import search
 from molspark.sources.tables import read_table
 from tests import plain_search
-from tests.support import assert_same_rows, frame, score, similarity, tuples, vector_of
+from tests.support import (
+    assert_same_rows,
+    frame,
+    score,
+    similarity,
+    stage_metrics,
+    tuples,
+    vector_of,
+)
 
 
 def plan_of(result) -> str:
@@ -81,6 +95,13 @@ def test_lookup_too_large_to_broadcast_is_salted(spark, tight, how):
         assert largest_partition(joined) < 0.7 * joined.count()
 
 
+def test_exact_copies_of_a_hot_key_are_spread(spark, tight):
+    rows = spark.range(0, 30_000, 1, 48).selectExpr("IF(id % 10 = 0, id, 7) AS key", "'x' AS text")
+    joined = joins.lookup_join(rows, spark.range(30_000).toDF("key"), ["key"])
+    assert "Broadcast" not in plan_of(joined)
+    assert largest_partition(joined) <= 2 * 30_000 / joined.rdd.getNumPartitions()
+
+
 def test_keys_too_many_to_broadcast_still_spare_the_table_a_shuffle(spark, tight):
     wanted = runtime.stage(spark.range(-50_000, 50_000, 20))
     narrowed = joins.narrow_to(spark.range(-50_000, 50_000), wanted, ["id"])
@@ -114,7 +135,7 @@ def test_similarity_join_in_tiles_is_exact(spark, tight, threshold):
     scored = [
         (a, b, score(vectors[a], vectors[b])) for a, b in combinations(range(len(vectors)), 2)
     ]
-    pairs = similarity_join.pairs_within(items(spark, vectors), threshold)
+    pairs = SimilarityJoin(items(spark, vectors), threshold).pairs()
     assert_same_rows(
         pairs.select("key_a", "key_b", "score"), [p for p in scored if p[2] >= threshold]
     )
@@ -123,10 +144,47 @@ def test_similarity_join_in_tiles_is_exact(spark, tight, threshold):
 def test_two_sided_similarity_join_in_tiles_is_exact(spark, tight):
     left, right = families(seed=2)[::2], families(seed=2)[::3]
     scored = [(a, b, score(x, y)) for a, x in enumerate(left) for b, y in enumerate(right)]
-    pairs = similarity_join.pairs_between(items(spark, left), items(spark, right), 0.75)
+    both = [(side, *item) for side, some in enumerate([left, right]) for item in enumerate(some)]
+    staged = runtime.stage(frame(spark, both, "side int, key bigint, fingerprints binary"))
+    pairs = SimilarityJoin(staged, 0.75).pairs()
     assert_same_rows(pairs.select("key_a", "key_b", "score"), [p for p in scored if p[2] >= 0.75])
 
 
+@pytest.mark.parametrize(
+    ("operator", "n_rows", "facts"),
+    [
+        (neighbours.nearest_neighbours, 10_000, "score >= 0.9"),
+        (neighbours.analog_families, 2000, "family_size = 2000"),
+        (neighbours.sphere_clusters, 2000, "n_neighbours = 1999 AND centre_key = 0"),
+        (
+            lambda rows: neighbours.closest_known(
+                rows.where("active"), rows.where("NOT active"), "db_index"
+            ),
+            1000,
+            "score >= 0.9",
+        ),
+        (assays.find_cliffs, 1000, "n_inactive = 1000"),
+    ],
+)
+def test_a_family_of_close_analogs_shuffles_no_pairs(spark, operator, n_rows, facts):
+    core = Random(0).sample(range(900), 44)
+    rows = [(n, vector_of([*core, 900 + n % 40, 950 + n // 40]), 1, n < 1000) for n in range(2000)]
+    schema = "db_index bigint, fingerprints binary, campaign_id bigint, active boolean"
+    with stage_metrics(spark) as stages:
+        assert operator(frame(spark, rows, schema)).where(facts).count() == n_rows
+    assert max(max(stage.read, stage.shuffled) for stage in stages) <= 25 * len(rows)
+
+
+def test_dense_clusters_are_those_of_visiting_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LINKS_PER_NODE", 1)
+    random = Random(0)
+    cores = [random.sample(range(1024), 60) for _ in range(3)]
+    variants = (cores[n % 3][:40] + random.sample(cores[n % 3][40:], 9) for n in range(240))
+    vectors = dict(enumerate(map(vector_of, variants)))
+    compounds = frame(spark, vectors.items(), "db_index bigint, fingerprints binary")
+    assert_same_rows(neighbours.sphere_clusters(compounds), plain_search.sphere_clusters(vectors))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, tight):
     edges = [(n, n + 1) for n in range(100)] + [(1000, n) for n in range(1001, 1060)] + [(-5, -6)]
     Random(0).shuffle(edges)
@@ -194,9 +252,44 @@ def test_a_search_reads_only_what_it_needs_and_shuffles_only_hits(spark, awkward
 
 
 def test_a_filter_on_fresh_fingerprints_does_not_compute_them_twice(spark, awkward):
-    assert plan_of(
-        search.exact_search_by_smiles(spark, awkward.folder)
-    ).count("ArrowEvalPython") == 1
+    fresh = with_fingerprints(read_table(spark, awkward.folder, "vendor_library"))
+    assert plan_of(usable_compounds(fresh)).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_texts_are_read_only_for_the_hits(spark, awkward, tmp_path, indexed):
+    store = read_table(spark, awkward.folder, "fingerprint_store")
+    query = read_table(spark, awkward.folder, "search_queries").where("query_id = 503")
+    find = partial(search_index, build_index(store, tmp_path)) if indexed else search_exactly
+    find(store.withColumn("smiles", F.raise_error("scoring read a text")), query, k=1)
+    hits = find(store, query, k=1)
+    assert f"EqualTo(db_index,{hits.first().db_index})" in plan_of(hits)
+    assert "ReadSchema: struct<db_index:bigint,id:string,smiles:string>" in plan_of(hits)
+
+
+def test_many_queries_do_not_shuffle_the_library(spark, awkward, monkeypatch):
+    monkeypatch.setattr(scan, "QUERIES_PER_BLOCK", 4)
+    store = read_table(spark, awkward.folder, "fingerprint_store")
+    queries = read_table(spark, awkward.folder, "search_queries")
+    with stage_metrics(spark) as stages:
+        n_hits = above_threshold(store, queries, 0).count()
+    assert n_hits == len(awkward.compounds) * len(awkward.queries)
+    assert max(stage.shuffled for stage in stages) <= 2 * len(awkward.queries)
+
+
+def test_a_search_by_cells_compares_with_a_small_part_of_the_library(
+    spark, medium, tmp_path, monkeypatch
+):
+    store = read_table(spark, medium.folder, "fingerprint_store")
+    index, scanned = CellIndex.build(store, str(tmp_path)), []
+
+    def counting_scan(library, *others):
+        scanned.append(library.count())
+        return scan.scan(library, *others)
+
+    monkeypatch.setattr("molspark.jobs.cell_index.scan", counting_scan)
+    index.search(read_table(spark, medium.folder, "search_queries"))
+    assert scanned[0] < len(medium.compounds) / 3
 
 
 def test_the_progress_marker_reaches_the_scan(spark, awkward):

@@ -8,10 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from molspark.sources import database, files, text_files
+from molspark.jobs import catalog
+from molspark.sources import database, files, text_files, vendor_files
 from molspark.sources.stored_table import StoredTable
 from molspark.sources.tables import read_table
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, settings, stage_metrics, tuples
 
 # Deliberately hostile text, made up for the test.
 CHARACTERS = ' "\\,;#\'\t\r\n\ufeff\x00\x1f\x85\u2028aβ𝐌'
@@ -26,11 +27,11 @@ def hostile_texts(n: int) -> list[str]:
 def test_vendor_text_survives_a_round_trip(spark, tmp_path):
     texts = hostile_texts(1500)
     rows = [(a, b, str(n)) for n, (a, b) in enumerate(zip(texts, reversed(texts)))]
-    text_files.write_vendor_file(
+    vendor_files.write_vendor_file(
         frame(spark, rows, "id string, smiles string, n string"), str(tmp_path)
     )
     spaced = [tuple(text.translate({9: 32, 10: 32, 13: 32}) for text in row) for row in rows]
-    read_back = text_files.read_vendor_file(spark, str(tmp_path))
+    read_back = vendor_files.read_vendor_file(spark, str(tmp_path))
     assert_same_rows(read_back, [[text or None for text in row] for row in spaced])
     parts = [bz2.decompress(part.read_bytes()).decode() for part in sorted(tmp_path.glob("*.bz2"))]
     assert [
@@ -38,6 +39,27 @@ def test_vendor_text_survives_a_round_trip(spark, tmp_path):
     ] == list(map("\t".join, spaced))
 
 
+def test_blank_records_and_those_like_the_header_reach_subset_and_catalog(spark, tmp_path):
+    library, subset, numbered = (str(tmp_path / name) for name in ("library", "subset", "catalog"))
+    (tmp_path / "library").mkdir()
+    for name, body in (("a", "M1\tC\n\t\n \t  \n"), ("b", "id\tsmiles\n\n\t\nM2")):
+        (tmp_path / "library" / f"{name}.tsv").write_text(f"id\tsmiles\n{body}")
+    records = [("M1", "C"), (None, None), (" ", "  "), ("id", "smiles"), (None, None), ("M2", None)]
+    catalog.subset_vendor_file(spark, library, subset)
+    head = vendor_files.read_vendor_head(spark, subset, 10)
+    assert_same_rows(head, [(*record, n) for n, record in enumerate(records, start=1)])
+    catalog.prepare_catalog(spark, subset, numbered)
+    in_order = enumerate(sorted(records, key=lambda record: record[0] or ""))
+    assert_same_rows(text_files.read_catalog(spark, numbered), [(str(n), *r) for n, r in in_order])
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("id\tsmiles\nM1\tC\n")
+    (tmp_path / "b.tsv").write_text("smiles\tid\nC\tM2\n")
+    with pytest.raises(ValueError, match="disagree"):
+        vendor_files.read_vendor_file(spark, str(tmp_path))
+
+
 def test_catalog_text_survives_and_standard_readers_agree(spark, tmp_path):
     texts = hostile_texts(1500)
     rows = list(zip(texts, texts[1:], texts[2:]))
@@ -63,15 +85,19 @@ def test_head_of_a_file_that_is_read_in_many_splits(spark, tmp_path):
     content = "id\tsmiles\n" + "".join(f"{name}\tC\n" for name in ids)
     (tmp_path / "library.bz2").write_bytes(bz2.compress(content.encode(), compresslevel=1))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
-        head = text_files.read_vendor_head(spark, str(tmp_path), 9000)
+        head = vendor_files.read_vendor_head(spark, str(tmp_path), 9000)
         assert_same_rows(head.select("record_no", "id"), enumerate(ids[:9000], start=1))
+        with stage_metrics(spark) as stages:
+            head = vendor_files.read_vendor_head(spark, str(tmp_path), 500)
+    assert_same_rows(head.select("record_no", "id"), enumerate(ids[:500], start=1))
+    assert 500 < max(stage.read for stage in stages) < len(ids) / 3
 
 
 def test_head_of_many_files_opens_only_the_first(spark, tmp_path):
     for number in range(9):
         (tmp_path / f"part {number}.tsv").write_text(f"id\tsmiles\nA{number}\tC\nB{number}\tC\n")
     (tmp_path / "part 9.tsv").write_text("x\ny\n")
-    head = text_files.read_vendor_head(spark, str(tmp_path), 3)
+    head = vendor_files.read_vendor_head(spark, str(tmp_path), 3)
     assert_same_rows(head.select("record_no", "id"), [(1, "A0"), (2, "B0"), (3, "A1")])
 
 
@@ -124,14 +150,27 @@ def test_database_table_is_replaced_keyed_and_read_in_ranges(spark, awkward):
     store = store.union(
         frame(spark, [(2**63 - 1, "LONG", "C" * 100_000, None)], "fingerprint_store")
     )
-    target = database.Database.from_session(spark)
-    database.publish(frame(spark, [(-77, "OLD", "C", None)], "fingerprint_store"), target, "trial")
-    database.publish(store, target, "trial", batch_rows=16)
-    read_back = database.read_rows(spark, target, "trial", page_rows=40)
-    assert_same_rows(read_back, store)
-    sizes = [size for _, size in tuples(read_back.groupBy(F.spark_partition_id()).count())]
+    table = database.DatabaseTable(spark, "trial", batch_rows=16, page_rows=40)
+    table.recreate(frame(spark, [(-77, "OLD", "C", None)], "fingerprint_store"))
+    table.recreate(store)
+    assert_same_rows(table.read(), store)
+    assert_same_rows(table.read(after_key=99_999), store.where("db_index > 99999"))
+    sizes = [size for _, size in tuples(table.read().groupBy(F.spark_partition_id()).count())]
     assert len(sizes) > 4 and max(sizes) <= 45
     with pytest.raises(Exception, match="duplicate key"):
-        database.append_rows(store.where("db_index = 0"), target, "trial")
+        table.append(store.where("db_index = 0"))
     with pytest.raises(ValueError, match="table name"):
-        database.replace_table(spark, target, "two words")
+        database.DatabaseTable(spark, "two words")
+    assert table.exists and not database.DatabaseTable(spark, "nowhere").exists
+
+
+@pytest.mark.parametrize("most_listed", [0, 1000])
+def test_the_database_sends_only_the_keys_asked_for(spark, awkward, monkeypatch, most_listed):
+    monkeypatch.setattr(database, "MAX_LISTED_KEYS", most_listed)
+    store = read_table(spark, awkward.folder, "fingerprint_store")
+    table = database.DatabaseTable(spark, "fetched")
+    table.recreate(store)
+    with stage_metrics(spark) as stages:
+        found = table.fetch(frame(spark, zip([0, 0, -3, 6_700_000_001, -1, None]), "db_index bigint"))
+    assert_same_rows(found, store.where("db_index IN (0, -3, 6700000001)"))
+    assert max(stage.read for stage in stages) <= 4

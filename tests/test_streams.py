@@ -72,11 +72,12 @@ def test_delivery_intake_with_headers_that_come_late(replay, awkward, expected,
     assert_same_rows(tuples(records) + tuples(bad_lines), expected("parse_delivery_files"))
 
 
-def test_fingerprint_load(replay, read, expected):
+def test_fingerprint_load(replay, read, expected, tmp_path):
     job = replay(FingerprintLoad, "catalog_rows", "fingerprints")
     rows = [(*row[:3], plain.fingerprint(row[2]), row[3]) for row in expected("assign_chunks")]
     assert_same_rows(job.fingerprints.read(), rows)
     assert_same_rows(job.rejects.read(), rows_with_bad_keys(read("catalog_rows")))
+    assert not list(tmp_path.glob("job/checkpoints/*/state"))
 
 
 def test_index_build(spark, replay, expected):
@@ -118,6 +119,8 @@ def test_compound_state_with_compaction(replay, read, expected, monkeypatch):
     assert job.state.n_folders == job.rejects.n_folders == 1
 
 
-def test_daily_changes(replay, expected):
+def test_daily_changes_with_state_on_disk(spark, replay, expected, tmp_path):
     job = replay(DailyChanges, "compound_changes", "days")
     assert_same_rows(job.days.read(), expected("stream_daily_changes"))
+    assert "RocksDB" in (tmp_path / "job/checkpoints/days/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
