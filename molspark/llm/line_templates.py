@@ -19,7 +19,7 @@ from molspark.llm import text
 from molspark.llm.frames import DOCUMENT, Annotator, document_key
 from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import require_positive
-from molspark.runtime import Staged, stage, stage_for_next_pass
+from molspark.runtime import Staged, stage, stage_as_table
 
 WILDCARD = "<*>"
 # The most words of one leaf that are counted inside one task. Larger leaves are counted by shuffles.
@@ -69,7 +69,7 @@ def _cut(
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
     lines = _parsed_lines(docs, leading_tokens)
-    places = stage_for_next_pass(lines.withColumn("shape", F.xxhash64("shape"))).frame
+    places = stage_as_table(lines.withColumn("shape", F.xxhash64("shape"))).frame
     templates = _learned_templates(lines, places, min_documents, similarity)
     places = lookup_join(places, templates, ["shape"], "left").select(
         *DOCUMENT, "line_no", F.coalesce("template", "shape").alias("template")
@@ -140,7 +140,7 @@ def _with_votes(shapes: DataFrame, leaves: Staged) -> DataFrame:
     """For each token of each shape, how many shapes of the leaf have it in the same place."""
     any_crowded = not leaves.frame.where("crowded").isEmpty()
     if any_crowded:
-        shapes = stage_for_next_pass(shapes).frame
+        shapes = stage_as_table(shapes).frame
     by_leaf = shapes.where("NOT crowded").repartition("leaf").sortWithinPartitions("leaf")
     voted = map_batches(by_leaf, _count_votes, "shape string, votes array<bigint>")
     return voted.union(_votes_by_shuffle(shapes.where("crowded"))) if any_crowded else voted

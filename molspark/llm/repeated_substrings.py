@@ -33,7 +33,7 @@ from molspark.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, Annotator, document_k
 from molspark.llm.suffix_sort import sort_suffixes
 from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import require_positive
-from molspark.runtime import stage, stage_for_next_pass
+from molspark.runtime import stage, stage_as_table
 
 # The most distinct pieces that are sorted as one bucket.
 BUCKET_PIECES = 4096
@@ -90,7 +90,7 @@ def _suspect_stretches(texts: DataFrame, length: int, anchor_length: int) -> Dat
     everything = F.array(F.lit(0), F.octet_length("text") - length + 1)
     schema = f"{_RANGE_SCHEMA}, anchor bigint, n_places int"
     anchors = map_batches(texts.withColumn("borders", everything), anchors_of, schema)
-    anchors = stage_for_next_pass(anchors).frame
+    anchors = stage_as_table(anchors).frame
     counts = anchors.groupBy("anchor").agg(F.sum("n_places").alias("n_places"))
     repeated = counts.where(F.col("n_places") > 1).select("anchor")
     return _cancel_borders(_as_borders(selective_join(anchors, repeated, ["anchor"], "left_semi")))
@@ -111,7 +111,7 @@ def _bounded_buckets(stretches: DataFrame, length: int, anchor_lengths: list[int
         kernel = partial(cut, source=source, anchor_length=anchor_length)
         earliest = F.min(F.struct(*DOCUMENT, "start")).alias("place")
         pieces = map_batches(stretches, kernel, _PIECE_SCHEMA).groupBy("anchor", "bytes").agg(earliest)
-        pieces = stage_for_next_pass(pieces.select("place.*", "anchor", "bytes")).frame
+        pieces = stage_as_table(pieces.select("place.*", "anchor", "bytes")).frame
         crowded = stage(pieces.groupBy("anchor").count().where(F.col("count") > BUCKET_PIECES))
         if crowded.n_rows == 0 or anchor_length == length:
             break
