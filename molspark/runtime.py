@@ -103,9 +103,6 @@ def stage_as_table(frame: DataFrame) -> Staged:
     return _measured(frame, write_and_read)
 
 
-stage_for_next_pass = stage_as_table
-
-
 def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
     widths = (_width(F.col(field.name), field.dataType) for field in frame.schema)
     size = Observation()
