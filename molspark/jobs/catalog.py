@@ -31,7 +31,7 @@ def subset_vendor_file(
     require_positive(n_records=n_records)
     files.require_apart(spark, source, target)
     first = vendor_files.read_vendor_head(spark, source, n_records)
-    vendor_files.write_vendor_file(first.orderBy("record_no").drop("record_no"), target)
+    vendor_files.write_vendor_file(first.drop("record_no"), target)
 
 
 def prepare_catalog(

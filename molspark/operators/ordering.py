@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,31 +36,14 @@ def number_rows(
     return number_as_stored(ranged.sortWithinPartitions(*order).drop("_origin"), name, start)
 
 
-def number_as_stored(
-    rows: DataFrame, name: str, start: int = 0, run_order: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows in their present order, without a shuffle.
-
-    Partitions are taken in order, unless ``run_order`` names columns that identify and order
-    unbroken runs of rows, such as the file and offset of an input split. Those are dropped.
-    """
-    stored = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
-    stored = stored.withColumn("_partition", F.shiftright("_position", _ROW_BITS))
-    run = [*run_order, "_partition"]
-    # One row per partition or input split, so it is bounded by the number of tasks.
-    runs = (
-        stored.groupBy(*run)
-        .agg(F.count("*").alias("size"), F.min("_position").alias("_first"))
-        .toArrow()
-        .sort_by([(column, "ascending") for column in run])
-    )
-    starts = list(accumulate(runs["size"].to_pylist(), initial=start))[:-1]
-    offsets = runs.drop_columns("size").append_column("_start", pa.array(starts, pa.int64()))
-    return (
-        stored.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), run)
-        .withColumn(name, F.col("_position") - F.col("_first") + F.col("_start"))
-        .drop(*run, "_position", "_first", "_start")
-    )
+def number_as_stored(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number rows in their present order, without a shuffle. Only a count per task is collected."""
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    offsets = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return stored.withColumn(name, offsets[partition] + within)
 
 
 def first_rows(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:

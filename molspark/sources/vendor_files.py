@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from molspark.functions.keys import empty_to_null, vendor_field
 from molspark.operators.joins import lookup_join
-from molspark.operators.ordering import number_as_stored
-from molspark.runtime import materialize, stage
+from molspark.operators.ordering import number_rows
+from molspark.runtime import materialize, stage, task_count
 from molspark.sources import files
 from molspark.sources.text_files import VERBATIM
 
 # A first guess at a record's size on disk. It decides only how much is decoded at first.
 _RECORD_BYTES = 32
 _SPLIT = ["_file", "_offset"]
+_ORDER = [*_SPLIT, "_place"]
 # Spark cannot turn off quotes and comments (an empty setting means NUL), so they are given
 # characters that no field can hold.
 _PLAIN_FIELDS = {**VERBATIM, "sep": "\t", "quote": "\r", "escape": "\r", "comment": "\n"}
@@ -33,11 +34,11 @@ def read_vendor_file(spark: SparkSession, path: str, columns: list[str] | None =
     characters at all. Files whose headers disagree are refused; ``operators.deliveries`` takes those.
     """
     lines = _lines(spark, [path]).withColumn("_file", F.xxhash64("_file"))
-    return _records(lines, columns).drop(*_SPLIT)
+    return _records(lines, columns).drop(*_ORDER)
 
 
 def read_vendor_head(spark: SparkSession, path: str, n_records: int) -> DataFrame:
-    """The first records in order of file name and line, numbered from 1 as ``record_no``.
+    """The first records by file name and line, in that order, numbered from 1 as ``record_no``.
 
     Only enough leading files, and leading splits of the last of them, are decoded.
     """
@@ -47,8 +48,8 @@ def read_vendor_head(spark: SparkSession, path: str, n_records: int) -> DataFram
         lines, is_whole = _leading_lines(spark, paths, n_bytes)
         records = _records(lines)
         if is_whole or records.count() >= n_records:
-            numbered = number_as_stored(records, "record_no", 1, run_order=_SPLIT)
-            return numbered.where(F.col("record_no") <= n_records)
+            numbered = number_rows(records, _ORDER, "record_no", 1, task_count(records))
+            return numbered.where(F.col("record_no") <= n_records).drop(*_ORDER)
         n_bytes *= 4
 
 
@@ -105,7 +106,7 @@ def _records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     headers = stage(decoded.where(F.col("_offset") == 0).groupBy("_file").agg(top).select("top.*"))
     if not headers.frame.where(~F.col("_like_header")).isEmpty():
         raise ValueError("the headers of the library's files disagree")
-    return lookup_join(decoded, headers, ["_place"], "left_anti").drop("_place", "_like_header")
+    return lookup_join(decoded, headers, ["_place"], "left_anti").drop("_like_header")
 
 
 def _column_places(header: str, columns: list[str] | None) -> dict[str, int]:
