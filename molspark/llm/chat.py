@@ -11,14 +11,18 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molspark.functions.keys import floor_divide
 from molspark.llm.frames import text_or_empty
-from molspark.operators.ordering import require_positive
+from molspark.operators.joins import lookup_join, selective_join
+from molspark.operators.ordering import rank_within, require_positive
+from molspark.runtime import Staged, stage
 
 START, REJECTED = "start", "rejected"
-_LAST_PART = 2**63 - 1
+# The machine's way through a runaway conversation is put together from this many stretches at a time.
+FAN_IN = 1024
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,16 @@ class ChatTemplate:
         around = chain.from_iterable((form.opening, form.closing) for form in self.roles.values())
         return sorted({*around, *self.other_role, *filter(None, [self.beginning])})
 
+    @property
+    def states(self) -> list[str]:
+        reached = chain.from_iterable(moves.values() for moves in self.moves.values())
+        return sorted({START, REJECTED, *self.moves, *reached})
+
+    def effect_of(self, role: str | None) -> list[int]:
+        """Where a turn of this role leads from each state, as places in ``states``."""
+        after = (self.moves.get(state, {}).get(role, REJECTED) for state in self.states)
+        return list(map(self.states.index, after))
+
 
 INSTRUCT = ChatTemplate(
     beginning="<s>",
@@ -85,34 +99,35 @@ def format_conversations(
     The result has ``conv_id``, ``part`` of ``n_parts``, ``segments`` of ``text`` and ``loss``, their
     concatenation ``formatted``, and two verdicts on the whole conversation: ``in_order`` if the
     machine rejects no turn, and ``complete`` if it also ends in an accepting state. Invalid
-    conversations are formatted all the same. A conversation is one row, unless its turn numbers
-    pass a multiple of ``turns_per_part``: a runaway one comes in parts from several tasks.
+    conversations are formatted all the same. A conversation is one row, unless it has more than
+    ``turns_per_part`` turns: a runaway one comes in parts of that many, made by different tasks.
 
-    Null texts and roles are empty. Rows go by turn, a null turn last, then by role and text, and
-    repeated rows all stay. Rows with a null ``conv_id`` are one conversation. Other columns are
-    ignored.
+    Null texts and roles are empty, and long texts stay whole. Rows go by turn, a null turn last,
+    then by role and text, and repeated rows all stay. Rows with a null ``conv_id`` are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     require_positive(turns_per_part=turns_per_part)
-    turn = F.col("turn").cast("bigint")
-    rows = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(turn / turns_per_part), F.lit(_LAST_PART)).alias("range"),
-        F.zeroifnull(turn).alias("turn"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    parts = _in_parts(rows, "turn", "role", "text")
-    verdicts = _verdicts(_in_parts(rows, "turn", "role"), template)
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", *said).alias("turn")
+    rows = turns.select(F.struct("conv_id").alias("key"), turn)
+    runaways = stage(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
+
+    usual = lookup_join(rows, runaways, ["key"], "left_anti").withColumn("part", F.lit(0))
+    parts = _gathered(usual, template).withColumn("n_parts", F.lit(1))
+    if runaways.n_rows:
+        parts = parts.unionByName(_in_parts(rows, runaways, template, turns_per_part))
 
     body = F.flatten(F.transform("turns", lambda one: _segments(one, template)))
     beginning = F.array(_segment(F.lit(template.beginning), False))
-    segments = F.when(F.col("part") == 1, F.concat(beginning, body)).otherwise(body)
-    return (
-        parts.join(verdicts, "key")
-        .withColumn("segments", segments)
-        .select("key.conv_id", "part", "n_parts", "in_order", "complete", "segments")
-        .withColumn("formatted", F.array_join("segments.text", ""))
-    )
+    end = F.lit(template.states)[F.col("effect")[template.states.index(START)]]
+    return parts.select(
+        "key.conv_id",
+        (F.col("part") + 1).cast("bigint").alias("part"),
+        F.col("n_parts").cast("bigint"),
+        (end != REJECTED).alias("in_order"),
+        end.isin(sorted(template.accepting)).alias("complete"),
+        F.when(F.col("part") == 0, F.concat(beginning, body)).otherwise(body).alias("segments"),
+    ).withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def escape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -149,40 +164,37 @@ def text_under_loss(segments: Column) -> Column:
     return F.array_join(F.transform(covered, lambda segment: unescape(segment["text"])), "")
 
 
-def _in_parts(rows: DataFrame, *fields: str) -> DataFrame:
-    turns = F.sort_array(F.collect_list(F.struct(*fields)))
-    return rows.groupBy(F.struct("conv_id", "range").alias("key")).agg(turns.alias("turns"))
+def _gathered(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's ``turns`` in order, and their ``effect``: where they lead from each state."""
 
+    def effect(role: Column) -> Column:
+        known = sorted({name for moves in template.moves.values() for name in moves})
+        cases = (F.when(role == name, F.lit(template.effect_of(name))) for name in known)
+        return F.coalesce(*cases, F.lit(template.effect_of(None)))
 
-def _verdicts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run each part from every state, then chain those outcomes through the conversation."""
-    moves = F.create_map(
-        *chain.from_iterable((F.lit(state), _literal_map(to)) for state, to in template.moves.items())
-    )
+    parts = rows.groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return parts.withColumn("effect", _in_sequence(F.transform("turns.role", effect), template))
 
-    def follow(table: Column, key: Column) -> Column:
-        return F.coalesce(F.try_element_at(table, key), F.lit(REJECTED))
 
-    def run_part(state: Column, _: Column) -> Column:
-        return F.aggregate(
-            "turns.role", state, lambda now, role: follow(F.try_element_at(moves, now), role)
+def _in_parts(rows: DataFrame, runaways: Staged, template: ChatTemplate, size: int) -> DataFrame:
+    """The parts of long conversations, each with the effect of the whole, composed up a tree."""
+    ranked = rank_within(selective_join(rows, runaways, ["key"], "left_semi"), ["key"], ["turn"])
+    parts = _gathered(ranked.withColumn("part", floor_divide(F.col("rank") - 1, size)), template)
+    wholes = parts.select("key", "part", "effect", F.lit(1).alias("n_parts"))
+    effects = F.sort_array(F.collect_list(F.struct("part", "effect")))["effect"]
+    longest = runaways.frame.agg(F.max("count")).first()[0]
+    while size < longest:
+        wholes = wholes.groupBy("key", floor_divide("part", FAN_IN).alias("stretch")).agg(
+            _in_sequence(effects, template).alias("effect"), F.sum("n_parts").alias("n_parts")
         )
+        wholes, size = wholes.withColumnRenamed("stretch", "part"), size * FAN_IN
+    return lookup_join(parts.drop("effect"), wholes.drop("part"), ["key"])
 
-    in_order = Window.partitionBy("key.conv_id").orderBy("key.range")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chained = parts.select("key", F.transform_values(moves, run_part).alias("outcome")).select(
-        "key",
-        F.row_number().over(in_order).alias("part"),
-        F.collect_list("outcome").over(whole).alias("outcomes"),
-    )
-    end = F.aggregate("outcomes", F.lit(START), lambda state, outcome: follow(outcome, state))
-    return chained.select(
-        "key",
-        "part",
-        F.size("outcomes").alias("n_parts"),
-        (end != REJECTED).alias("in_order"),
-        end.isin(sorted(template.accepting)).alias("complete"),
-    )
+
+def _in_sequence(effects: Column, template: ChatTemplate) -> Column:
+    """Run the machine from every state through one effect after another."""
+    starts = F.lit(list(range(len(template.states))))
+    return F.transform(starts, lambda start: F.aggregate(effects, start, lambda now, to: to[now]))
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

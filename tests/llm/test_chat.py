@@ -6,6 +6,7 @@ from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from molspark.llm import chat, plans
 from tests.llm.corpus import assert_no_python, documents
@@ -25,7 +26,8 @@ def test_segments_and_loss_flags(spark):
 
 
 @pytest.mark.parametrize("turns_per_part", [2, 1024])
-def test_the_machine_accepts_exactly_the_valid_orders(spark, turns_per_part):
+def test_the_machine_accepts_exactly_the_valid_orders(spark, monkeypatch, turns_per_part):
+    monkeypatch.setattr(chat, "FAN_IN", 2)
     orders = ["ua", "sua", "uau", "s", "a", "uu", "uas", "ssua", "uta", "suauaua", "uauaaua"]
     rows = [(n, 3 * t - 1, ROLES[r], "x") for n, roles in enumerate(orders) for t, r in enumerate(roles)]
     formatted = chat.format_conversations(documents(spark, rows, TURNS), chat.INSTRUCT, turns_per_part)
@@ -36,6 +38,13 @@ def test_the_machine_accepts_exactly_the_valid_orders(spark, turns_per_part):
     assert_same_rows(formatted.select("conv_id", "in_order", "complete").distinct(), expected)
 
 
+def test_parts_follow_the_number_of_turns_and_not_their_numbers(spark, limits):
+    rows = [(None, 7, "user", "again")] * 250 + [(2, 0, "user", "a"), (2, 10**15, "assistant", "b")]
+    parts = chat.format_conversations(documents(spark, rows, TURNS), turns_per_part=100)
+    sizes = parts.select("conv_id", "part", "n_parts", F.size(chat.parse_turns(parts.formatted)))
+    assert_same_rows(sizes, [(None, 1, 3, 100), (None, 2, 3, 100), (None, 3, 3, 50), (2, 1, 1, 2)])
+
+
 def test_hostile_and_odd_conversations_read_back_exactly(spark):
     chance = random.Random(0)
     pieces = [*chat.INSTRUCT.markers, *"\\\\<[/s>]\n$😀\x00", "INST]", "\r\n"]
