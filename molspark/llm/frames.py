@@ -18,10 +18,11 @@ _LAST_ID = 2**63 - 1
 
 def document_key() -> list[Column]:
     """The ``DOCUMENT`` columns of a row with ``doc_id`` and ``text``."""
-    return [
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"),
-        F.xxhash64(text_or_empty()).alias("content"),
-    ]
+    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"), content_key()]
+
+
+def content_key() -> Column:
+    return F.xxhash64(text_or_empty()).alias("content")
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from molspark.functions.batches import Batches, evaluated_once, map_batches, whole_groups
 from molspark.kernels.arrays import as_lists, classify, count_up, mix
 from molspark.llm import text
-from molspark.llm.frames import DOCUMENT, Annotator, document_key
+from molspark.llm.frames import DOCUMENT, Annotator, content_key, document_key
 from molspark.operators.joins import lookup_join, selective_join
 from molspark.operators.ordering import require_positive
 from molspark.runtime import Staged, stage, stage_as_table
@@ -42,8 +42,8 @@ def remove_recurring_lines(
     Adds ``dropped_lines``, numbered from 0; the other lines stay exactly as they were.
 
     Blank lines always stay, and a line of nothing but numbers stands only for itself. A null text
-    stays null. Exact copies of a text count as one, so that they do not make its lines recur. Rows
-    equal in id and text get the same result, and a null id is the last document.
+    stays null, and a null id is the last document. Exact copies of a text count as one, so that they
+    do not make its lines recur, and they all get the same result, so that they remain copies.
     """
     rows, numbers, kept = _cut(docs, min_documents, leading_tokens, similarity, keep_first)
     return rows.finish(text=kept, dropped_lines=F.coalesce(numbers, F.array().cast("array<int>")))
@@ -77,15 +77,15 @@ def _cut(
 
     per_text = places.groupBy("template", "content").agg(F.min("doc").alias("doc"))
     recurring = per_text.groupBy("template").agg(
-        F.count("*").alias("n_texts"), F.min(F.struct(*DOCUMENT)).alias("first")
+        F.count("*").alias("n_texts"), F.min(F.struct(*DOCUMENT))["content"].alias("first")
     )
     dropped = selective_join(places, recurring.where(F.col("n_texts") >= min_documents), ["template"])
     if keep_first:
-        dropped = dropped.where(F.struct(*DOCUMENT) != F.col("first"))
+        dropped = dropped.where(F.col("content") != F.col("first"))
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
 
     rows = Annotator(docs)
-    (numbers,) = rows.look_up(document_key(), dropped.groupBy(*DOCUMENT).agg(numbers))
+    (numbers,) = rows.look_up([content_key()], dropped.groupBy("content").agg(numbers))
     split = rows.compute(evaluated_once(F.when(numbers.isNotNull(), F.split("text", "\n"))))
     staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), numbers)
     shortened = F.array_join(F.transform(staying, lambda number: split[number]), "\n")

@@ -34,7 +34,7 @@ def plain_removal(rows, min_documents):
             number
             for number, template in enumerate(templates_of(text))
             if len({text for _, text in holders[template]}) >= min_documents
-            and min(holders[template])[0] != doc_id
+            and min(holders[template])[1] != text
         ]
         kept = text and "\n".join(x for n, x in enumerate(text.split("\n")) if n not in dropped)
         yield doc_id, kept, dropped
@@ -68,5 +68,11 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_copies_remain_copies(spark):
+    rows = [(n, f"{prose(n % 6)}\nAll rights reserved.") for n in range(12)]
+    cleaned = remove_recurring_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(cleaned, [(n, prose(n % 6) if n % 6 else text) for n, text in rows])
+
+
 def test_empty_table(spark):
     assert remove_recurring_lines(documents(spark, [])).count() == 0
