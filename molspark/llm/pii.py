@@ -1,7 +1,7 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Strict patterns with checksums give the spans that are certain. A character-level tagger, which reads
-every character of every text, adds what they miss, such as national phone numbers, mistyped cards
+every character of every text, adds what they miss, such as national phone numbers, shorter cards
 and disguised addresses. Each document is handled alone, so nothing is shuffled.
 """
 
@@ -29,7 +29,6 @@ from molspark.llm.training import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
 _SPANS_TYPE = "array<struct<kind:string,start:bigint,end:bigint,certain:boolean>>"
-_SHORTEST_SPAN = 7
 _WINDOWS_PER_DOCUMENT = 4
 _N_VARIANTS = 12_000
 _PATTERN_BYTES = text.byte_class("[0-9@]")
@@ -40,14 +39,17 @@ def _digits(value: bytes) -> list[int]:
 
 
 def _is_ip(value: bytes) -> bool:
-    parts = (part.lstrip(b"0") for part in value.split(b"."))
-    return all(len(part) <= 3 and int(b"0" + part) <= 255 for part in parts)
+    parts = [part.lstrip(b"0") for part in re.findall(rb"[0-9]+", value)]
+    return len(parts) == 4 and all(len(part) <= 3 and int(b"0" + part) <= 255 for part in parts)
 
 
-def _is_card(value: bytes) -> bool:
+def _is_card(value: bytes, fewest_digits: int = 16) -> bool:
     digits = _digits(value)
-    checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and checksum % 10 == 0
+    return fewest_digits <= len(digits) <= 19 and pii_variants.luhn_sum(digits) % 10 == 0
+
+
+def _is_phone(value: bytes) -> bool:
+    return 8 <= len(_digits(value)) <= 15
 
 
 # Each kind's pattern and its test. The first two are written so that a long run of letters or
@@ -56,8 +58,10 @@ _PATTERNS = (
     (re.compile(rb"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"), lambda text: b"@" in text),
     (re.compile(rb"[0-9](?<![0-9]{2})[0-9]*+(\.[0-9]++){3}"), _is_ip),
     (re.compile(rb"[0-9](?:[ -]?[0-9])+"), _is_card),
-    (re.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 8 <= len(_digits(text)) <= 15),
+    (re.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 )
+# A network cannot add up, so its spans of each kind are tested too: an order number is no card.
+_TAGGED_TESTS = (lambda text: len(text) >= 7, _is_ip, partial(_is_card, fewest_digits=13), _is_phone)
 
 
 def pattern_spans(column: ColumnOrName) -> Column:
@@ -105,13 +109,16 @@ def find_pii(docs: DataFrame, model: Tagger) -> DataFrame:
 
 def _find(texts: pa.Array, model: Tagger | None = None) -> pa.ListArray:
     symbols, offsets = tagger.encode(texts)
-    spans = np.array(list(_matches(symbols.tobytes(), offsets)), np.int64).reshape(-1, 3)
+    raw = symbols.tobytes()
+    spans = np.array(list(_matches(raw, offsets)), np.int64).reshape(-1, 3)
     n_certain = len(spans)
     if model is not None:
         start, end, label = model.find_spans(symbols, offsets)
         n_begun = np.searchsorted(np.sort(spans[:, 0]), end)
         n_ended = np.searchsorted(np.sort(spans[:, 1]), start, "right")
-        new = (n_begun == n_ended) & (end - start >= _SHORTEST_SPAN)
+        tagged = zip(label, text.slices(raw, start, end))
+        passes = np.fromiter((_TAGGED_TESTS[n - 1](value) for n, value in tagged), bool)
+        new = (n_begun == n_ended) & passes
         spans = np.concatenate([spans, np.stack([start, end, label - 1], axis=1)[new]])
     row = np.searchsorted(offsets, spans[:, 0], "right") - 1
     order = np.lexsort((spans[:, 0], spans[:, 2], row))

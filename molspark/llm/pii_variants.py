@@ -10,7 +10,8 @@ import random
 import re
 import string
 
-# In a format, # is a digit, % a number up to 255, ^ a hex digit, _ a word and ~ a top-level domain.
+# In a format, # is a digit, % a number up to 255, ^ a hex digit, _ a word, ~ a top-level domain and
+# a final ? the check digit.
 FORMATS = {
     "email": (
         "_@_.~", "_._@_.~", "_.##@_#._.~", "_##@_.~", "_+_@_-_.~", "_-_@_._.~",
@@ -18,7 +19,7 @@ FORMATS = {
     ),
     "ip": ("%.%.%.%", "%.%.%.%", "%[.]%[.]%[.]%"),
     "card": (
-        "################", "#### #### #### ####", "####-####-####-####", "3### ###### #####",
+        "###############?", "#### #### #### ###?", "####-####-####-###?", "3### ###### ####?",
     ),
     "phone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####",
@@ -35,6 +36,11 @@ LOOK_ALIKES = (
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "info")
 
 
+def luhn_sum(digits: list[int]) -> int:
+    """A multiple of ten for a valid card number."""
+    return sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+
+
 def make_up(form: str, chance: random.Random) -> str:
     """A random value in the given format."""
 
@@ -49,4 +55,5 @@ def make_up(form: str, chance: random.Random) -> str:
         "_": word,
         "~": lambda: chance.choice(_DOMAINS),
     }
-    return re.sub("[#%^_~]", lambda field: makers[field[0]](), form)
+    value = re.sub("[#%^_~]", lambda field: makers[field[0]](), form)
+    return value.replace("?", str(-luhn_sum([*map(int, filter(str.isdigit, value)), 0]) % 10))
