@@ -14,7 +14,12 @@ from molspark.kernels.bits import BitVectors
 from molspark.models.cells import Cells, learn_cells
 from molspark.operators.ordering import require_positive, top_per_group
 from molspark.operators.scan import Query, group_rows, scan
-from molspark.operators.search import DEFAULT_K, require_comparable, usable_compounds, usable_queries
+from molspark.operators.search import (
+    DEFAULT_K,
+    require_comparable,
+    usable_compounds,
+    usable_queries,
+)
 from molspark.runtime import materialize, spread, task_count
 from molspark.sources.stored_table import StoredTable
 
@@ -86,7 +91,7 @@ class CellIndex:
 
 
 def _placed(compounds: DataFrame, cells: Cells) -> DataFrame:
-    """Ranges of cell and key gather each cell in few files, and split the cells that are crowded."""
+    """Ranges of cell and key gather each cell in few files, and split the crowded ones."""
     vectors = spread(usable_compounds(compounds).select("db_index", "fingerprints"))
     placed = materialize(vectors.withColumn("cell", cells.cell("fingerprints")))
     return placed.repartitionByRange(task_count(placed), "cell", "db_index")

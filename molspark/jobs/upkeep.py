@@ -27,7 +27,7 @@ _LAGGING = "lags_after_table_version"
 def take_over(
     compounds: DataFrame, folder: str, settings: IndexSettings = IndexSettings()
 ) -> tuple[FingerprintTable, SignatureIndex]:
-    """Store and index numbered compounds, with this package's fingerprints in place of any other."""
+    """Store and index numbered compounds, with fingerprints made afresh by this package."""
     table = FingerprintTable(compounds.sparkSession, f"{folder}/fingerprints")
     table.recreate(fingerprint_in_key_ranges(compounds))
     return table, build_index(table.read(), f"{folder}/index", settings)

@@ -81,7 +81,7 @@ def lowest(costs: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each node's lowest relative once edges are added: hang higher roots under lower, and repeat."""
+    """Each node's lowest relative with these edges added: higher roots hang under lower ones."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

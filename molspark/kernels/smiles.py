@@ -1,8 +1,8 @@
 """Turn a column of SMILES text into atom and bond columns, a whole batch at a time.
 
 The accepted language is the OpenSMILES grammar without ``*`` and ``$``. Stereo marks and atom
-classes are accepted and ignored, aromaticity is taken as written, and a mass number that does not fit
-32 bits is a syntax error.
+classes are accepted and ignored, aromaticity is taken as written, and a mass number that does not
+fit 32 bits is a syntax error.
 """
 
 from __future__ import annotations

@@ -101,5 +101,7 @@ def _starting_cells(vectors: DataFrame, n_cells: int) -> Cells:
     drawn = vectors.withColumn("draw", F.xxhash64("fingerprints"))
     drawn = map_batches(drawn, lowest_of_task, drawn.schema).distinct().orderBy("draw")
     starts = drawn.limit(n_cells).toArrow()["fingerprints"]
-    centres = bits.unpack(bits.as_matrix(starts)) if len(starts) else np.zeros((1, FINGERPRINT_BITS))
+    centres = bits.unpack(bits.as_matrix(starts)) if len(starts) else np.zeros(
+        (1, FINGERPRINT_BITS)
+    )
     return Cells(centres.astype(np.float32), np.ones(len(centres)))

@@ -108,7 +108,7 @@ def mean_similarity_by_series(members: DataFrame, block_rows: int = 256) -> Data
     """The mean unrounded similarity between the compounds of each series that has two or more.
 
     Up to ``block_rows`` compounds are one block, and their mean is exact. A larger series is dealt
-    at random into such blocks, whose pairs involve every compound alike and estimate it without bias.
+    at random into such blocks, whose pairs involve all compounds alike and give a fair estimate.
     """
     ship_package(members.sparkSession)
     members = materialize(usable_compounds(members).select("series", "db_index", "fingerprints"))

@@ -2,8 +2,8 @@
 
 ``compounds`` has an integer key and ``fingerprints``; its other columns are carried into the
 hits. ``queries`` has ``query_id`` and ``query_fingerprint``. Rows without a usable fingerprint
-take no part on either side, and sides of different kinds are refused. Ties go to the smaller key, so
-no result depends on partitioning.
+take no part on either side, and sides of different kinds are refused. Ties go to the smaller key,
+so no result depends on partitioning.
 """
 
 from __future__ import annotations

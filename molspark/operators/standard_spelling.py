@@ -1,4 +1,4 @@
-"""One spelling for each molecule of a library, whether its rings come aromatic or with double bonds.
+"""One spelling for each molecule, whether its rings come aromatic or with double bonds.
 
 Two such spellings have the same atoms, hydrogens and connections, and differ only in the types of
 their ring bonds. Records are therefore grouped with those types ignored, which holds for rings of
@@ -30,7 +30,7 @@ _NEEDLESS_MARKS = r"@+(?:(?:TH|AL|SP|TB|OH)\d+)?|[/\\]|-(?![-\d:]*\])"
 
 
 def standardize(library: DataFrame) -> DataFrame:
-    """For each valid record: ``first_line`` and ``group_size`` of its molecule, ``standard_smiles``.
+    """Each valid record's molecule: its ``first_line``, ``group_size`` and ``standard_smiles``.
 
     That is the group's shortest text, ties going by code point, without stereo marks and with its
     aromatic rings in lower case. Its fingerprint no longer depends on how a vendor draws rings.
@@ -84,7 +84,7 @@ def _respelled(molecules: DataFrame) -> DataFrame:
 
 
 def _in_lower_case() -> Column:
-    """Brackets are added where the plain letter would stand for other hydrogens, or be overbonded."""
+    """Brackets are added where the plain letter would imply other hydrogens, or be overbonded."""
     inside, outside = F.col("double_bond") > 0, F.col("double_bond") < 0
     token = F.when(inside, F.replace("token", F.lit("="))).otherwise(F.col("token"))
     before, atom, after = (F.regexp_extract(token, _ATOM_TOKEN, group) for group in (1, 2, 3))
@@ -102,15 +102,15 @@ def _in_lower_case() -> Column:
 def _conjugated_atoms(batch: Molecules) -> tuple[np.ndarray, list]:
     """The atoms of the rings in which all can share electrons, unless their bonds are all aromatic.
 
-    Such rings are joined into systems three times: with the atoms that bring one electron, then also
-    with lone pairs and ions, and then also with groups like C=O. ``double_bond`` is 1 for one inside
-    the system and -1 for one that leaves it.
+    Such rings are joined into systems three times: with the atoms that bring one electron, then
+    also with lone pairs and ions, and then also with groups like C=O. ``double_bond`` is 1 for one
+    inside the system and -1 for one that leaves it.
     """
     links = np.diff(batch.adjacency.offsets) + batch.n_h
     # An atom with two links keeps a lone pair in the plane of the ring.
     electrons = _ELECTRONS[batch.element] - batch.charge - links - 2 * (links == 2)
     n_double = batch.sum_over_bonds(BOND_ORDER[batch.bond_type] - 1)
-    flat = batch.in_ring & (links <= 3) & (n_double <= 1) & (electrons >= n_double) & (electrons < 3)
+    flat = batch.in_ring & (links <= 3) & (n_double <= np.minimum(electrons, 1)) & (electrons < 3)
     hanging = batch.sum_over_bonds(~batch.bond_in_ring & (batch.bond_type == DOUBLE)) > 0
 
     lines = []

@@ -45,7 +45,9 @@ def find_substructures(records: DataFrame, patterns: Mapping[str, str]) -> DataF
     )
     for number in range(max(map(len, plans))):
         steps = (plan[number] if number < len(plan) else [None] * len(_STEP) for plan in plans)
-        fields = (F.lit(list(values)).cast("array<int>")[F.col("_pattern")] for values in zip(*steps))
+        fields = (
+            F.lit(list(values)).cast("array<int>")[F.col("_pattern")] for values in zip(*steps)
+        )
         matches = _extended(matches, *fields)
     name = F.lit(list(patterns))[F.col("_pattern")].alias("pattern")
     return matches.select(*kept, name).distinct()
@@ -54,7 +56,7 @@ def find_substructures(records: DataFrame, patterns: Mapping[str, str]) -> DataF
 def _extended(
     matches: DataFrame, source: Column, target: Column, element: Column, bond_type: Column
 ) -> DataFrame:
-    """Take one step in every possible way. Matches of a pattern with no steps left pass as they are."""
+    """Take one step in every possible way. Matches with no steps left pass as they are."""
     atoms, matched, reached = F.col("_atoms"), F.col("_matched"), F.col("_reached")
     origin = atoms[matched[source]]
     anywhere = F.sequence(F.lit(0), F.size(atoms) - 1)
@@ -73,7 +75,7 @@ def _extended(
 
 
 def _may_hold(fragment: Molecules) -> Column:
-    """A test on the text alone: it has enough of each element's letter and of each multiple bond."""
+    """A test on the text alone: it has enough of each element's letter and each multiple bond."""
     signs = [ELEMENTS[element][0] for element in fragment.element]
     signs += [{DOUBLE: "=", TRIPLE: "#"}.get(bond_type) for bond_type in fragment.bond_type]
 
@@ -85,7 +87,7 @@ def _may_hold(fragment: Molecules) -> Column:
 
 
 def _steps(fragment: Molecules) -> list[tuple[int, int, int, int]]:
-    """The order of matching. Closing a ring rules out most, then reaching an atom other than carbon."""
+    """The order of matching. Closing a ring rules out most, then reaching a heteroatom."""
     elements, (_, atom, neighbour, bond) = fragment.element.tolist(), fragment.adjacency
     bonds = dict(zip(zip(atom.tolist(), neighbour.tolist()), fragment.bond_type[bond].tolist()))
     place, steps = {}, []

@@ -47,7 +47,7 @@ def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the catalog into the session's database, index it from there, and answer typed queries."""
+    """Load the catalog into the session's database, index from there, and answer typed queries."""
     folder, table = work_folder(spark, "database_search"), DatabaseTable(spark, "catalog_compounds")
     queries = read_table(spark, data_dir, "search_queries")
     write_table(search_jobs.invalid_queries(queries), f"{folder}/skipped_queries")
@@ -104,7 +104,9 @@ def exact_search_by_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reencoding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hits that each saved query would keep, lose and gain with fresh fingerprints."""
     store, queries = _store_and_queries(spark, data_dir, "smiles")
-    compounds = with_fingerprints(spread(store).withColumnRenamed("fingerprints", "old"), name="new")
+    compounds = with_fingerprints(
+        spread(store).withColumnRenamed("fingerprints", "old"), name="new"
+    )
     queries = queries.withColumnRenamed("query_fingerprint", "old")
     return search.compare_encodings(compounds, with_fingerprints(queries, "query_smiles", "new"))
 

@@ -170,7 +170,7 @@ def shape_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each saved query's exact top 20 as its own CSV file, best first, and read them back."""
+    """Export each saved query's exact top 20 as a CSV file, best first, and read them back."""
     path = work_folder(spark, "sink_results_csv")
     hits = search_exactly(_store(spark, data_dir), _queries(spark, data_dir))
     text_files.write_hit_lists(hits, path)

@@ -31,7 +31,7 @@ def read_vendor_file(spark: SparkSession, path: str, columns: list[str] | None =
     """Decode a library once into the shared folder: all its columns, or those named, as text.
 
     Empty and missing fields are null. Every line below a header is a record, unless it has no
-    characters at all. Files whose headers disagree are refused; ``operators.deliveries`` takes those.
+    characters at all. Files whose headers disagree are refused; see ``operators.deliveries``.
     """
     lines = _lines(spark, [path]).withColumn("_file", F.xxhash64("_file"))
     return _records(lines, columns).drop(*_ORDER)

@@ -109,7 +109,7 @@ def stopping_at(table_name: str) -> Iterator[None]:
 
 @contextmanager
 def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
-    """Fill a list, from an event log, with the rows that each stage in the block read and shuffled."""
+    """Fill a list, from an event log, with the rows that each stage inside read and shuffled."""
     context, jvm, measured = spark.sparkContext._jsc.sc(), spark._jvm, []
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")

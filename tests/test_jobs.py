@@ -68,7 +68,9 @@ def test_a_load_that_stops_while_writing_resumes_to_the_full_table(spark, awkwar
     table, expected = FingerprintTable(spark, tmp_path), loaded(awkward, 30_000)
     second, version = load.load_fingerprints(rows, table, resume=True), table.version
     assert (second.n_present, second.n_loaded) == (first.n_loaded, len(expected) - first.n_loaded)
-    assert (load.load_fingerprints(rows, table, resume=True).n_loaded, table.version) == (0, version)
+    assert (
+        load.load_fingerprints(rows, table, resume=True).n_loaded, table.version
+    ) == (0, version)
     assert_same_rows(table.read(), expected)
 
 
@@ -77,7 +79,9 @@ def test_a_task_that_fails_in_a_late_wave_costs_the_load_that_wave_alone(
     spark, awkward, read, tmp_path, monkeypatch, in_database
 ):
     def table():
-        return DatabaseTable(spark, "in_waves") if in_database else FingerprintTable(spark, tmp_path)
+        return DatabaseTable(spark, "in_waves") if in_database else FingerprintTable(
+            spark, tmp_path
+        )
 
     def failing(rows, fingerprint=load.fingerprint_in_key_ranges):
         faulty = F.expr("IF(db_index < 800000, id, raise_error('lost task'))")

@@ -128,13 +128,19 @@ def test_search_through_database(spark, tables):
 
 
 def test_reencoding_impact(spark, tables):
-    fresh = {row.db_index: plain.fingerprint(row.smiles) for row in tables.rows("fingerprint_store")}
-    keys, asked, expected = [key for key in tables.compounds if fresh[key]], valid_queries(tables), []
+    fresh = {
+        row.db_index: plain.fingerprint(row.smiles) for row in tables.rows("fingerprint_store")
+    }
+    keys, asked, expected = [
+        key for key in tables.compounds if fresh[key]
+    ], valid_queries(tables), []
     for query_id in asked.keys() & tables.queries.keys():
         old = {key: score(tables.compounds[key], tables.queries[query_id]) for key in keys}
         new = {key: score(fresh[key], asked[query_id]) for key in keys}
         before, after = (
-            dict(zip(sorted(keys, key=scores.get, reverse=True), range(1, 21))) for scores in (old, new)
+            dict(
+                zip(sorted(keys, key=scores.get, reverse=True), range(1, 21))
+            ) for scores in (old, new)
         )
         for key in before | after:
             expected.append((query_id, key, before.get(key), after.get(key), old[key], new[key]))

@@ -171,6 +171,8 @@ def test_the_database_sends_only_the_keys_asked_for(spark, awkward, monkeypatch,
     table = database.DatabaseTable(spark, "fetched")
     table.recreate(store)
     with stage_metrics(spark) as stages:
-        found = table.fetch(frame(spark, zip([0, 0, -3, 6_700_000_001, -1, None]), "db_index bigint"))
+        found = table.fetch(
+            frame(spark, zip([0, 0, -3, 6_700_000_001, -1, None]), "db_index bigint")
+        )
     assert_same_rows(found, store.where("db_index IN (0, -3, 6700000001)"))
     assert max(stage.read for stage in stages) <= 4
