@@ -21,7 +21,7 @@ from molspark.operators.ordering import rank_within, require_positive
 from molspark.runtime import Staged, stage
 
 START, REJECTED = "start", "rejected"
-# The machine's way through a runaway conversation is put together from this many stretches at a time.
+# The machine's way through a runaway conversation is composed from this many stretches at a time.
 FAN_IN = 1024
 
 
@@ -96,7 +96,7 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``(conv_id, turn, role, text)`` into training text.
 
-    The result has ``conv_id``, ``part`` of ``n_parts``, ``segments`` of ``text`` and ``loss``, their
+    A result has ``conv_id``, ``part`` of ``n_parts``, ``segments`` of ``text`` and ``loss``, their
     concatenation ``formatted``, and two verdicts on the whole conversation: ``in_order`` if the
     machine rejects no turn, and ``complete`` if it also ends in an accepting state. Invalid
     conversations are formatted all the same. A conversation is one row, unless it has more than
@@ -148,7 +148,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
     named = f"{re.escape(before_name)}(.*?){re.escape(after_name)}"
     pattern = F.lit(f"(?s)(?:({known})|{named})(.*?)(?:{closing})")
     groups = enumerate(("opening", "name", "text"), start=1)
-    found = F.arrays_zip(*(F.regexp_extract_all(formatted, pattern, n).alias(to) for n, to in groups))
+    found = F.arrays_zip(
+        *(F.regexp_extract_all(formatted, pattern, n).alias(to) for n, to in groups)
+    )
     roles = _literal_map({form.opening: role for role, form in template.roles.items()})
 
     def turn(match: Column) -> Column:
@@ -209,7 +211,9 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     named = F.concat(F.lit(before_name), escape(turn["role"], template), F.lit(after_name))
     segments = around(named, RoleFormat(before_name, closing))
     for role, form in template.roles.items():
-        segments = F.when(turn["role"] == role, around(F.lit(form.opening), form)).otherwise(segments)
+        segments = F.when(
+            turn["role"] == role, around(F.lit(form.opening), form)
+        ).otherwise(segments)
     return segments
 
 
@@ -218,7 +222,9 @@ def _segment(text: Column, loss: bool) -> Column:
 
 
 def _literal_map(entries: Mapping[str, str]) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast("map<string,string>")
+    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast(
+        "map<string,string>"
+    )
 
 
 def _any_of(markers: Iterable[str]) -> str:

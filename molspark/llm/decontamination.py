@@ -45,7 +45,7 @@ def find_contamination(
 ) -> DataFrame:
     """Add where each document holds windows of ``benchmark(item_id, text)``.
 
-    A-Z are lower-cased and punctuation is ignored. A window is ``window_words`` consecutive words of
+    A-Z are lower-cased and punctuation is ignored. A window is ``window_words`` adjacent words of
     an item, or a whole shorter item. It occurs where a stretch of its size has ``min_containment``
     of its shingles in their places; at 1 that is word for word. Adds ``n_words``, ``hit_spans``
     (maximal runs of words inside occurrences, from 0, end exclusive), their total ``n_hit``, the
@@ -101,9 +101,10 @@ def _hits(
     prefixes = stage(_prefixes(windows, _corpus_counts(texts, windows)))
     probe = partial(_probes, wanted=_TokenFilter.of(prefixes), window_words=window_words)
     schema = "token bigint, position bigint, n_words bigint, context_start bigint, context string"
-    matches = lookup_join(map_batches(texts, probe, f"{DOCUMENT_SCHEMA}, {schema}"), prefixes, ["token"])
+    probes = map_batches(texts, probe, f"{DOCUMENT_SCHEMA}, {schema}")
+    matches = _verified(lookup_join(probes, prefixes, ["token"]))
 
-    per_window = _verified(matches).groupBy(*DOCUMENT, "window").agg(F.collect_set("span").alias("spans"))
+    per_window = matches.groupBy(*DOCUMENT, "window").agg(F.collect_set("span").alias("spans"))
     named = lookup_join(per_window, windows.select("window", "item_ids"), ["window"])
     united = (
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -119,7 +120,7 @@ def _words(column: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Each distinct ``window`` with its items and the ``tokens`` of its shingles of ``width`` words."""
+    """Each distinct ``window`` with its items and the ``tokens`` of its ``width``-word runs."""
     kernel = partial(_item_tokens, shingle_words=shingle_words)
     tokens = text.text_function("shingle_tokens", kernel, "array<bigint>")("text")
     items = benchmark.select("item_id", "text", evaluated_once(tokens).alias("tokens"))
@@ -135,7 +136,9 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
 
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = items.select("item_id", F.inline(F.transform(firsts, window)))
-    return windows.groupBy("window", "tokens", "width").agg(F.collect_set("item_id").alias("item_ids"))
+    return windows.groupBy("window", "tokens", "width").agg(
+        F.collect_set("item_id").alias("item_ids")
+    )
 
 
 def _corpus_counts(texts: DataFrame, windows: DataFrame) -> DataFrame:
@@ -166,7 +169,7 @@ def _prefixes(windows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _verified(matches: DataFrame) -> DataFrame:
-    """The matches at which the window fits into the document and is contained, with its ``span``."""
+    """The matches at which the window fits the document and is contained, with its ``span``."""
     wanted = F.split("window", " ")
     size, start = F.size(wanted), F.col("position") - F.col("offset")
     fits = (size <= F.col("n_words")) & (start >= 0) & (start + size <= F.col("n_words"))

@@ -41,7 +41,7 @@ class Annotator:
         return F.col(self._add(value))
 
     def look_up(self, keys: Sequence[Column], table: DataFrame | Staged) -> list[Column]:
-        """Add the values of a table whose first columns are a unique key; null where it has none."""
+        """Add the values of a table whose first columns are a unique key, or else nulls."""
         table = stage(table)
         key_names = [self._add(key) for key in keys]
         value_names = [self._reserve() for _ in table.frame.columns[len(keys) :]]

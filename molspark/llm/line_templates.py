@@ -22,7 +22,7 @@ from molspark.operators.ordering import require_positive
 from molspark.runtime import Staged, stage, stage_as_table
 
 WILDCARD = "<*>"
-# The most words of one leaf that are counted inside one task. Larger leaves are counted by shuffles.
+# The most words of a leaf that are counted inside one task. Larger leaves are counted by shuffles.
 LEAF_WORDS = 500_000
 _NUMBERED_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*+"
 _PLAIN_TOKEN = r"(?<!\S)[^\s\d]++(?!\S)"
@@ -42,8 +42,8 @@ def remove_recurring_lines(
     Adds ``dropped_lines``, numbered from 0; the other lines stay exactly as they were.
 
     Blank lines always stay, and a line of nothing but numbers stands only for itself. A null text
-    stays null, and a null id is the last document. Exact copies of a text count as one, so that they
-    do not make its lines recur, and they all get the same result, so that they remain copies.
+    stays null, and a null id is the last document. Exact copies of a text count as one, so
+    they do not make its lines recur, and they all get the same result, so they remain copies.
     """
     rows, numbers, kept = _cut(docs, min_documents, leading_tokens, similarity, keep_first)
     return rows.finish(text=kept, dropped_lines=F.coalesce(numbers, F.array().cast("array<int>")))
@@ -56,7 +56,7 @@ def drop_recurring_lines(
     similarity: float = 0.7,
     keep_first: bool = True,
 ) -> DataFrame:
-    """``remove_recurring_lines`` without the added column and the rows that lost all their words."""
+    """``remove_recurring_lines`` without the added column, and without rows left wordless."""
     rows, numbers, kept = _cut(docs, min_documents, leading_tokens, similarity, keep_first)
     return rows.where(numbers.isNull() | kept.rlike(text.WORD_PATTERN), text=kept)
 
@@ -79,7 +79,9 @@ def _cut(
     recurring = per_text.groupBy("template").agg(
         F.count("*").alias("n_texts"), F.min(F.struct(*DOCUMENT))["content"].alias("first")
     )
-    dropped = selective_join(places, recurring.where(F.col("n_texts") >= min_documents), ["template"])
+    dropped = selective_join(
+        places, recurring.where(F.col("n_texts") >= min_documents), ["template"]
+    )
     if keep_first:
         dropped = dropped.where(F.col("content") != F.col("first"))
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
@@ -129,7 +131,9 @@ def _learned_templates(
         return 2 * votes <= F.col("typical")
 
     fields = F.zip_with(
-        F.split("shape", " "), "votes", lambda token, n: F.when(is_variable(n), WILDCARD).otherwise(token)
+        F.split("shape", " "), "votes", lambda token, n: F.when(
+            is_variable(n), WILDCARD
+        ).otherwise(token)
     )
     return voted.where(is_variable(F.array_min("votes"))).select(
         F.xxhash64("shape").alias("shape"), F.xxhash64(F.array_join(fields, " ")).alias("template")

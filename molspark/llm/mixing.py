@@ -77,7 +77,9 @@ def _planned(
         F.sort_array(F.collect_list(F.struct("lot", "words"))).alias("lots"),
     )
     positive = weights.where(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)) > 0)
-    shares = positive.groupBy(source.alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
+    shares = positive.groupBy(source.alias("key")).agg(
+        F.sum("weight").cast("double").alias("weight")
+    )
     sources = materialize(stocks.join(shares, "key", "left").fillna({"weight": 0.0}))
 
     level = _water_level(sources, budget_share, max_epochs)
@@ -126,7 +128,9 @@ def _sampling_plans(sources: DataFrame, target: Column) -> DataFrame:
     target = target.cast("double")
     epochs = F.zeroifnull(F.floor(F.try_divide(target, "size"))).cast("int")
     start = F.struct(F.floor(target) - epochs * F.col("size"), F.lit(LOTS), F.array())
-    plan = F.aggregate("lots", start.cast("struct<room:bigint,n_leading:int,later:array<int>>"), offer)
+    plan = F.aggregate(
+        "lots", start.cast("struct<room:bigint,n_leading:int,later:array<int>>"), offer
+    )
     return sources.select(
         "key", "size", target.alias("target"), epochs.alias("epochs"), plan.alias("plan")
     ).select("key", "size", "target", "epochs", "plan.n_leading", "plan.later")

@@ -38,7 +38,7 @@ _KEY = ["partition", "value", "slice"]
 
 @dataclass(frozen=True)
 class Partition:
-    """Some bit positions, a histogram of the values they take, and the largest threshold offered."""
+    """Some bit positions, a histogram of their values, and the largest threshold offered."""
 
     bits: np.ndarray
     histogram: np.ndarray
@@ -193,7 +193,9 @@ def _probes(
             partition = partitions[number]
             for distance, flips in enumerate(partition.flips):
                 asking = fingerprints[thresholds >= distance]
-                for some in np.array_split(asking, len(asking) * len(flips) // _PROBES_PER_BATCH + 1):
+                for some in np.array_split(
+                    asking, len(asking) * len(flips) // _PROBES_PER_BATCH + 1
+                ):
                     values = (partition.values(some)[:, None] ^ flips).ravel()
                     probe, part = count_up(partition.n_slices(values, slice_entries))
                     yield _keyed(number, values[probe], part, "a", some.repeat(len(flips))[probe])

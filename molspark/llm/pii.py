@@ -1,7 +1,7 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Strict patterns with checksums give the spans that are certain. A character-level tagger, which reads
-every character of every text, adds what they miss, such as national phone numbers, shorter cards
+Strict patterns with checksums give the spans that are certain. A character-level tagger reads
+every character of every text and adds what they miss, such as national phone numbers, shorter cards
 and disguised addresses. Each document is handled alone, so nothing is shuffled.
 """
 
@@ -38,6 +38,10 @@ def _digits(value: bytes) -> list[int]:
     return [byte - ord("0") for byte in value if byte in b"0123456789"]
 
 
+def _is_email(value: bytes) -> bool:
+    return b"@" in value
+
+
 def _is_ip(value: bytes) -> bool:
     parts = [part.lstrip(b"0") for part in re.findall(rb"[0-9]+", value)]
     return len(parts) == 4 and all(len(part) <= 3 and int(b"0" + part) <= 255 for part in parts)
@@ -55,17 +59,22 @@ def _is_phone(value: bytes) -> bool:
 # Each kind's pattern and its test. The first two are written so that a long run of letters or
 # digits is read once: the address also matches without its domain, and the test then drops it.
 _PATTERNS = (
-    (re.compile(rb"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"), lambda text: b"@" in text),
+    (re.compile(rb"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"), _is_email),
     (re.compile(rb"[0-9](?<![0-9]{2})[0-9]*+(\.[0-9]++){3}"), _is_ip),
     (re.compile(rb"[0-9](?:[ -]?[0-9])+"), _is_card),
     (re.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 )
 # A network cannot add up, so its spans of each kind are tested too: an order number is no card.
-_TAGGED_TESTS = (lambda text: len(text) >= 7, _is_ip, partial(_is_card, fewest_digits=13), _is_phone)
+_TAGGED_TESTS = (
+    re.compile(rb".(@|\Wat\W).{4}").search,
+    _is_ip,
+    partial(_is_card, fewest_digits=13),
+    _is_phone,
+)
 
 
 def pattern_spans(column: ColumnOrName) -> Column:
-    """The certain spans alone: leftmost matches that do not overlap within a kind and pass its test."""
+    """The certain spans alone: each kind's leftmost non-overlapping matches that pass its test."""
     return text.text_function("pattern_spans", _find, _SPANS_TYPE)(column)
 
 
@@ -83,7 +92,9 @@ def fit_pii_tagger(
     default the patterns label them. An empty table leaves only the variants to learn from.
     """
     sample = bounded_sample(docs, ["doc_id", "text"], max_training_rows, seed)
-    labelled = sample.select("text", (pattern_spans("text") if spans is None else spans).alias("spans"))
+    labelled = sample.select(
+        "text", (pattern_spans("text") if spans is None else spans).alias("spans")
+    )
     drawn = map_batches(labelled, _training_windows, "window binary").toArrow().sort_by("window")
     blank = np.repeat([[[tagger.PADDING], [0]]], tagger.WINDOW, axis=2).astype(np.uint8)
     windows = np.concatenate([blank, flat_bytes(drawn["window"])[0].reshape(-1, 2, tagger.WINDOW)])
@@ -160,7 +171,9 @@ def _training_windows(batches: Batches) -> Batches:
     """Each text's symbols and labels in windows at its first spans and at scattered places."""
     for block in text.in_blocks(batches):
         symbols, offsets = tagger.encode(block["text"])
-        spans, span_row = block["spans"].flatten(), pc.list_parent_indices(block["spans"]).to_numpy()
+        spans, span_row = block["spans"].flatten(), pc.list_parent_indices(
+            block["spans"]
+        ).to_numpy()
         start, end = (spans.field(name).to_numpy() for name in ("start", "end"))
         kind = pc.index_in(spans.field("kind"), pa.array(KINDS)).fill_null(-1).to_numpy()
         labels = np.zeros_like(symbols)

@@ -45,7 +45,9 @@ def make_up(form: str, chance: random.Random) -> str:
     """A random value in the given format."""
 
     def word() -> str:
-        letters = "".join(chance.choices(string.ascii_lowercase + "aeinost", k=chance.randint(1, 11)))
+        letters = "".join(
+            chance.choices(string.ascii_lowercase + "aeinost", k=chance.randint(1, 11))
+        )
         return letters.capitalize() if chance.random() < 0.15 else letters
 
     makers = {

@@ -1,4 +1,4 @@
-"""Each operator run over a data folder with production settings, as a report with one row per input.
+"""Each operator run over a data folder with production settings, as a report with a row per input.
 
 The reports carry digests instead of texts, so that two runs can be compared cheaply.
 """
@@ -42,7 +42,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes of each document, repeats counted, beside its source's target."""
+    """The words that the mix takes of each document, repeats counted, and its source's target."""
     docs = _documents(spark, data_dir)
     planned = plan_mix(spread(docs), weights_in_rotation(docs, SOURCE_WEIGHTS), **MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -56,7 +56,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     facts, texts = ["conv_id", "in_order", "complete"], ["transcript", "learned"]
-    parts = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(F.col("formatted")))
+    parts = chat.format_conversations(turns).withColumn(
+        "turns", chat.parse_turns(F.col("formatted"))
+    )
     parts = parts.withColumns(
         {
             "n_turns": F.size("turns").cast("bigint"),
@@ -91,7 +93,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its share of content lines, and whether it is kept."""
     docs = _documents(spark, data_dir)
-    judged = apply_quality_rules(spread(docs), fit_line_model(docs, training_labels(spark, data_dir)))
+    model = fit_line_model(docs, training_labels(spark, data_dir))
+    judged = apply_quality_rules(spread(docs), model)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
 
@@ -121,7 +124,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and of which."""
-    docs, benchmark = spread(_documents(spark, data_dir)), read_text_table(spark, data_dir, "benchmark")
+    docs = spread(_documents(spark, data_dir))
+    benchmark = read_text_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark, BENCHMARK_WINDOW_WORDS).select(
         "doc_id",
@@ -144,7 +148,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines whose template recurs, and how many those were."""
     cleaned = remove_recurring_lines(spread(_documents(spark, data_dir)))
-    return cleaned.select("doc_id", F.size("dropped_lines").cast("bigint").alias("n_dropped"), "text")
+    return cleaned.select(
+        "doc_id", F.size("dropped_lines").cast("bigint").alias("n_dropped"), "text"
+    )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +165,8 @@ def _span_report(found: DataFrame, kinds: Sequence[str], base: Column, spans: Co
         return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda at: at["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda at: at["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, kinds), digest, listed(spans).alias("spans"))

@@ -128,7 +128,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """Spark gives no positions of matches, but they follow from the lengths of what lies between."""
+    """Spark gives no positions of matches, but they follow from the lengths of the gaps."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),

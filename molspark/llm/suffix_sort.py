@@ -25,7 +25,7 @@ def sort_suffixes(
     """Order the suffixes of each bucket by their first ``depth`` bytes, which all of them have.
 
     ``new_bucket`` marks where in ``starts`` a bucket begins. Returns the suffix array as indexes
-    into ``starts``, and marks for the entries that differ from the one before. Ties keep their order.
+    into ``starts``, and marks where an entry differs from the one before. Ties keep their order.
     """
     order, differs = np.arange(len(starts)), new_bucket.copy()
     deep = _multikey_quicksort(raw, starts, order, differs, depth)

@@ -29,8 +29,12 @@ def test_segments_and_loss_flags(spark):
 def test_the_machine_accepts_exactly_the_valid_orders(spark, monkeypatch, turns_per_part):
     monkeypatch.setattr(chat, "FAN_IN", 2)
     orders = ["ua", "sua", "uau", "s", "a", "uu", "uas", "ssua", "uta", "suauaua", "uauaaua"]
-    rows = [(n, 3 * t - 1, ROLES[r], "x") for n, roles in enumerate(orders) for t, r in enumerate(roles)]
-    formatted = chat.format_conversations(documents(spark, rows, TURNS), chat.INSTRUCT, turns_per_part)
+    rows = [
+        (n, 3 * t - 1, ROLES[r], "x") for n, roles in enumerate(orders) for t, r in enumerate(roles)
+    ]
+    formatted = chat.format_conversations(
+        documents(spark, rows, TURNS), chat.INSTRUCT, turns_per_part
+    )
     expected = [
         (n, bool(re.fullmatch("s?(ua)*u?", roles)), bool(re.fullmatch("s?(ua)+", roles)))
         for n, roles in enumerate(orders)

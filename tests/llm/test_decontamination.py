@@ -45,7 +45,9 @@ def assert_matches_brute_force(spark, rows, items, contains=list.__eq__, **optio
 
 def test_exact_windows(spark, limits):
     question = " ".join(f"Q{n}é" for n in range(25))
-    items = [(1, question), (10, question[20:]), (2, "Short, item!"), (3, "ONE"), (4, None), (5, "?!")]
+    items = [
+        (1, question), (10, question[20:]), (2, "Short, item!"), (3, "ONE"), (4, None), (5, "?!")
+    ]
     items += [(None, "nameless item"), (2, "Short, item!"), (6, "w " * 12), (7, "a b c d e f g")]
     cut = question.split()
     texts = [

@@ -11,12 +11,16 @@ from tests.support import assert_same_rows
 def plain_shape(line):
     tokens = words_of(line)
     numbered = [bool(re.search("[0-9]", token)) for token in tokens]
-    return tuple("<*>" if masked and not all(numbered) else t for t, masked in zip(tokens, numbered))
+    return tuple(
+        "<*>" if masked and not all(numbered) else t for t, masked in zip(tokens, numbered)
+    )
 
 
 def plain_removal(rows, min_documents):
     shapes = {plain_shape(line) for _, text in rows for line in (text or "").split("\n")} - {()}
-    fields = {shape: [(len(shape), shape[:2], *one) for one in enumerate(shape)] for shape in shapes}
+    fields = {
+        shape: [(len(shape), shape[:2], *one) for one in enumerate(shape)] for shape in shapes
+    }
     votes, templates = Counter(field for own in fields.values() for field in own), {}
     for shape, own in fields.items():
         typical = sorted(map(votes.get, own), reverse=True)[math.ceil(7 * len(shape) / 10) - 1]

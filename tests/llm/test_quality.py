@@ -101,7 +101,9 @@ def test_viterbi_and_gradients_match_enumeration():
     for start, end in pairwise(offsets):
         at = np.arange(start, end)
         paths = [np.array(path, int) for path in product(range(3), repeat=end - start)]
-        scores = [emissions[at, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        scores = [
+            emissions[at, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths
+        ]
         best += paths[np.argmax(scores)].tolist()
         chances = np.exp(scores) / np.exp(scores).sum()
         for path, weight in [*zip(paths, chances), (labels[at], -1)]:

@@ -35,7 +35,9 @@ def listed(result, *keys):
 
 def test_findings_match_plain_regular_expressions(spark, tmp_path, limits):
     chance = random.Random(0)
-    pieces = ["Token", "secret", "API_KEY", "paſſwd", ": ", "=", '"', " ", "😀", "AKIA", "0123456789ab"]
+    pieces = [
+        "Token", "secret", "API_KEY", "paſſwd", ": ", "=", '"', " ", "😀", "AKIA", "0123456789ab"
+    ]
     pieces += ["ABCDEFGH1234", "f" * 31, "\n"]
     rows = [(n, "".join(chance.choices(pieces, k=30))) for n in range(300)]
     rows += [(300, "token: secret: abcdefghij"), (301, "é passwd=12345678 " * 20_000)]
@@ -51,7 +53,9 @@ def test_only_unseen_pairs_are_scanned_and_every_path_is_told(spark, tmp_path):
     history = [("a", 1, leak), ("b", 1, leak), ("a", 2, "clean pin 1234")]
 
     def scan(rows, rules):
-        found = listed(scan_for_secrets(frame(spark, rows, VERSIONS), ledger, rules), "path", "revision")
+        found = listed(
+            scan_for_secrets(frame(spark, rows, VERSIONS), ledger, rules), "path", "revision"
+        )
         written = StoredTable(spark, ledger).read("run").groupBy("run").count().sort("run")
         return found, [row["count"] for row in written.collect()]
 

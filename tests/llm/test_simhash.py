@@ -40,7 +40,9 @@ def test_groups_and_survivors_match_brute_force(spark, limits):
     firsts = [min(group, key=lambda n: (rows[n][0] is None, rows[n][0], n)) for group in groups]
 
     docs = documents(spark, rows)
-    expected = [(row[0], prints[n], rows[firsts[n]][0], len(groups[n])) for n, row in enumerate(rows)]
+    expected = [
+        (row[0], prints[n], rows[firsts[n]][0], len(groups[n])) for n, row in enumerate(rows)
+    ]
     assert_same_rows(near_duplicate_groups(docs), expected)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
@@ -59,14 +61,18 @@ def test_the_join_finds_every_close_pair_in_crowds(spark, monkeypatch, max_dista
     }
     staged = stage(frame(spark, [(value,) for value in values], "fingerprint bigint"))
     found = set(tuples(pigeonhole.close_pairs(staged, max_distance, n_partitions)))
-    assert found == {pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance}
+    assert found == {
+        pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance
+    }
 
 
 def test_allocation_is_the_cheapest_valid_one():
     costs = np.random.default_rng(4).exponential(size=(3, 5, 50)).cumsum(axis=1)
     for row, thresholds in enumerate(pigeonhole.allocate_thresholds(costs).T):
         valid = (units for units in product(range(5), repeat=3) if sum(units) == 4)
-        assert tuple(thresholds + 1) == min(valid, key=lambda units: costs[range(3), units, row].sum())
+        assert tuple(thresholds + 1) == min(
+            valid, key=lambda units: costs[range(3), units, row].sum()
+        )
 
 
 def test_correlated_bits_share_a_partition():
