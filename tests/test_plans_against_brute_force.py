@@ -164,10 +164,10 @@ def test_apply_changes(spark, tables):
 
 def test_ingest_deliveries(spark, tables):
     old = [(row.db_index, row.id, row.smiles, None) for row in tables.rows("fingerprint_store")]
-    expected = [
-        (*row, plain.bits_text(row[2]), plain.bits_text(row[2]) and 1, plain_search.signature(row[2]))
-        for row in old + tuples(tables.sql(STATEMENTS["append_deliveries"]))
-    ]
+    expected = []
+    for row in old + tuples(tables.sql(STATEMENTS["append_deliveries"])):
+        bits = plain.bits_text(row[2])
+        expected.append((*row, bits, 1 if bits else None, plain_search.signature(row[2])))
     assert_same_rows(upkeep.ingest_deliveries(spark, tables.folder), expected)
 
 
