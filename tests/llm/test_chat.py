@@ -56,8 +56,11 @@ def test_hostile_and_odd_conversations_read_back_exactly(spark):
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randint(0, 9)))
 
+    def any_role():
+        return chance.choice([*ROLES.values(), hostile()])
+
     rows = [
-        *((n // 5, n % 5, chance.choice([*ROLES.values(), hostile()]), hostile()) for n in range(500)),
+        *((n // 5, n % 5, any_role(), hostile()) for n in range(500)),
         *((200, turn, ROLES["ua"[turn % 2]], hostile()) for turn in range(2500)),
         (201, 0, "assistant", "[INST]\\" * 200_000),
         (None, 0, None, None),

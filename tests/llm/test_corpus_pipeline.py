@@ -10,7 +10,10 @@ QUESTION = prose(999, 14).replace("\n", " ")
 
 
 def write_folder(spark, folder, texts, labels, items):
-    rows = [(n, text, None, (None, "a", "b")[(n or 0) % 3], text and len(text) or None) for n, text in texts]
+    rows = [
+        (n, text, None, (None, "a", "b")[(n or 0) % 3], len(text) if text else None)
+        for n, text in texts
+    ]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")

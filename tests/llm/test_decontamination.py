@@ -63,7 +63,8 @@ def test_partial_containment_loses_nothing_to_the_prefix_filter(spark, share):
     chance = random.Random(1)
 
     def texts(count, longest):
-        return [(n, " ".join(chance.choices("abcd", k=chance.randint(0, longest)))) for n in range(count)]
+        words = (chance.choices("abcd", k=chance.randint(0, longest)) for _ in range(count))
+        return list(enumerate(map(" ".join, words)))
 
     def contains(stretch, window):
         starts = range(max(len(window) - 1, 1))

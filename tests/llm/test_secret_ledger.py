@@ -11,8 +11,9 @@ from tests.llm.corpus import assert_extras_kept, assert_no_python, documents, od
 from tests.support import Stopped, assert_same_rows, frame, stopping_at, tuples
 
 VERSIONS = "path string, revision int, text string"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
