@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.functions.keys import empty_to_null, vendor_field
-from molspark.operators.joins import lookup_join
 from molspark.operators.ordering import number_rows
-from molspark.runtime import materialize, stage, task_count
+from molspark.runtime import materialize, task_count
 from molspark.sources import files
 from molspark.sources.text_files import VERBATIM
 
@@ -103,10 +102,11 @@ def _records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     decoded = materialize(split.select("*", *fields).drop("_fields"))
 
     top = F.min(F.struct("_place", "_like_header")).alias("top")
-    headers = stage(decoded.where(F.col("_offset") == 0).groupBy("_file").agg(top).select("top.*"))
-    if not headers.frame.where(~F.col("_like_header")).isEmpty():
+    one_per_file = decoded.where(F.col("_offset") == 0).groupBy("_file").agg(top)
+    headers = dict(one_per_file.select("top.*").collect())
+    if not all(headers.values()):
         raise ValueError("the headers of the library's files disagree")
-    return lookup_join(decoded, headers, ["_place"], "left_anti").drop("_like_header")
+    return decoded.where(f"_place NOT IN ({', '.join(map(str, headers))})").drop("_like_header")
 
 
 def _column_places(header: str, columns: list[str] | None) -> dict[str, int]:
