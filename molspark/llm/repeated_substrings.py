@@ -7,8 +7,9 @@ array over the corpus would shuffle many times its size, so the suffixes are buc
 1. A window's *anchor* is the short string in it that hashes lowest. Equal windows have equal
    anchors, and consecutive windows mostly share theirs and form a *piece*. Counting anchors shows
    which stretches of text can hold a repeat at all.
-2. Only the pieces of those stretches are shuffled. Equal pieces collapse on the way, and a crowded
-   anchor's pieces are cut again by longer anchors, so that no bucket outgrows a task.
+2. Only those stretches are shuffled, cut into chunks at places that follow from their content, so
+   that equal chunks collapse. The pieces of the rest are bucketed by anchor. A crowded anchor's
+   pieces are cut again by longer anchors, so that no bucket outgrows a task.
 3. Each bucket's suffixes are sorted by ``suffix_sort``, and the earliest of each run of equal
    windows is an original. The other windows of the stretches are the repeats.
 
@@ -17,7 +18,6 @@ Anchors only route the work; windows are always compared byte for byte.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -26,23 +26,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.batches import Batches, map_batches, whole_groups
-from molspark.kernels.arrays import as_lists, count_up, flat_bytes, offsets_of, run_starts
+from molspark.functions.batches import Batches, gather, map_batches, whole_groups
+from molspark.kernels.arrays import (
+    as_lists,
+    classify,
+    count_up,
+    flat_bytes,
+    mix,
+    offsets_of,
+    run_starts,
+)
 from molspark.llm import text
 from molspark.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, Annotator, document_key, text_or_empty
 from molspark.llm.suffix_sort import sort_suffixes
 from molspark.operators.joins import lookup_join, selective_join
-from molspark.operators.ordering import require_positive
 from molspark.runtime import stage, stage_as_table
 
 # The most distinct pieces that are sorted as one bucket.
 BUCKET_PIECES = 4096
 # The lengths of anchors, as shares of a window: the usual one, and those for crowded buckets.
 _ANCHOR_SHARES = (0.32, 0.84, 1.0)
+# The anchors that a task counts in memory at a time.
+BIN_ANCHORS = 1_000_000
+# How an anchor travels to its bin. Only half its hash goes along: a mix-up just adds a suspect.
+_SIGHTING = np.dtype(
+    {
+        "names": ["anchor", "repeated", "n_windows", "start", *DOCUMENT],
+        "formats": ["<u4", "?", "<u2", "<i4", "<i8", "<i8"],
+    }
+)
+_DEALT_TOGETHER = 256
+_LONGEST_WINDOW = 2**15 - 1
+_PIECES_PER_CHUNK = 6
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 _RANGE_SCHEMA = f"{DOCUMENT_SCHEMA}, start int, end int"
-_PIECE_SCHEMA = f"{DOCUMENT_SCHEMA}, start int, anchor bigint, bytes binary"
+_CHUNK_SCHEMA = f"{DOCUMENT_SCHEMA}, start int, bytes binary"
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -56,16 +75,17 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     Null, empty and short texts lose nothing. Rows equal in id and text are one document, so they
     take nothing from each other and get the same result. A null id is the last document.
     """
-    require_positive(length=length)
+    if not 1 <= length <= _LONGEST_WINDOW:
+        raise ValueError(f"length must be from 1 to {_LONGEST_WINDOW}, not {length}")
     anchor_lengths = sorted({max(round(share * length), 1) for share in _ANCHOR_SHARES})
     texts = docs.where(F.octet_length("text") >= length).select(*document_key(), "text")
     suspects = stage(_suspect_stretches(texts, length, anchor_lengths[0]))
 
-    stretches = selective_join(texts, suspects, DOCUMENT)
-    buckets = _bounded_buckets(stretches, length, anchor_lengths).repartition("anchor")
+    chunks = _distinct_chunks(selective_join(texts, suspects, DOCUMENT), length, anchor_lengths[0])
+    buckets = _bounded_buckets(chunks, length, anchor_lengths).repartition("anchor")
     in_order = buckets.sortWithinPartitions("anchor", *DOCUMENT, "start")
     originals = map_batches(in_order, partial(_originals, length=length), _RANGE_SCHEMA)
-    repeats = _cancel_borders(suspects.frame.union(_as_borders(originals)))
+    repeats = _cut_out(originals, suspects.frame)
 
     rows = Annotator(docs)
     (borders,) = rows.look_up(document_key(), repeats.where(F.size("borders") > 0))
@@ -82,58 +102,119 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def _suspect_stretches(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Per document, the ``borders`` of the ranges of windows whose anchor occurs more than once."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_anchors = 2 * n_bytes // (length - anchor_length + 2)
+    n_bins = (n_anchors // (n_tasks * BIN_ANCHORS) + 1) * n_tasks
 
-    def anchors_of(batches: Batches) -> Batches:
-        for stretches in _stretches(batches, length):
-            yield _Pieces(stretches, length, anchor_length).places()
+    def send(batches: Batches) -> Batches:
+        pieces = (_Pieces(block, length, anchor_length) for block in _stretches(batches, length))
+        for places in gather(map(_Pieces.places, pieces), BIN_ANCHORS):
+            yield _parcels(places, n_bins)
 
+    # What a task sends depends on the order of its rows, which must be the same if it runs again.
     everything = F.array(F.lit(0), F.octet_length("text") - length + 1)
-    schema = f"{_RANGE_SCHEMA}, anchor bigint, n_places int"
-    anchors = map_batches(texts.withColumn("borders", everything), anchors_of, schema)
-    anchors = stage_as_table(anchors).frame
-    counts = anchors.groupBy("anchor").agg(F.sum("n_places").alias("n_places"))
-    repeated = counts.where(F.col("n_places") > 1).select("anchor")
-    return _cancel_borders(_as_borders(selective_join(anchors, repeated, ["anchor"], "left_semi")))
+    ordered = texts.sortWithinPartitions(*DOCUMENT).withColumn("borders", everything)
+    parcels = map_batches(ordered, send, "bin int, sightings binary")
+    by_bin = parcels.repartitionById(n_tasks, "bin").sortWithinPartitions("bin")
+    return _united(map_batches(by_bin, _with_repeated_anchor, _RANGE_SCHEMA))
 
 
-def _bounded_buckets(stretches: DataFrame, length: int, anchor_lengths: list[int]) -> DataFrame:
-    """The distinct pieces, each at its earliest place, with at most ``BUCKET_PIECES`` per anchor.
+def _united(ranges: DataFrame) -> DataFrame:
+    """Per document, the ``borders`` of what its ranges cover together."""
+    starts, ends = F.col("starts"), F.col("ends")
+    opening = F.filter(starts, lambda start, nth: (nth == 0) | (start > F.get(ends, nth - 1)))
+    closing = F.filter(ends, lambda end, nth: F.coalesce(end < F.get(starts, nth + 1), F.lit(True)))
+    distinct = F.collect_set(F.struct("start", "end"))
+    in_order = (F.sort_array(distinct[name]).alias(f"{name}s") for name in ("start", "end"))
+    borders = F.sort_array(F.concat(opening, closing)).alias("borders")
+    return ranges.groupBy(*DOCUMENT).agg(*in_order).select(*DOCUMENT, borders)
 
-    The last anchor is the whole window, and so leaves nothing crowded.
+
+def _parcels(places: pa.RecordBatch, n_bins: int) -> pa.RecordBatch:
+    """The sightings of anchors, packed into one row per bin.
+
+    Of an anchor that repeats here already, one sighting tells its bin. The others have nothing to
+    learn there and are dealt out evenly, so that no bin is swamped by a common passage.
+    """
+    hashes = mix(places["anchor"].to_numpy())
+    classes, messengers = classify(hashes)
+    sightings = np.empty(len(places), _SIGHTING)
+    for name in ("n_windows", "start", *DOCUMENT):
+        sightings[name] = places[name].to_numpy()
+    sightings["anchor"] = hashes
+    sightings["repeated"] = np.bincount(classes, places["n_places"].to_numpy())[classes] > 1
+
+    routes = mix(hashes.sum() + np.arange(len(places), dtype=np.uint64) // _DEALT_TOGETHER)
+    routes[messengers] = hashes[messengers]
+    bins = (routes >> np.uint64(32)).view(np.int64) % n_bins
+    order = np.sort(bins << 32 | np.arange(len(bins))) & 0xFFFFFFFF
+    first = np.flatnonzero(run_starts(bins[order]))
+    borders = np.append(first, len(order)) * _SIGHTING.itemsize
+    packed = text.slices(sightings.take(order).tobytes(), borders[:-1], borders[1:])
+    columns = [bins[order[first]].astype(np.int32), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, ["bin", "sightings"])
+
+
+def _with_repeated_anchor(parcels: Batches) -> Batches:
+    for bins in whole_groups(text.in_blocks(parcels, "sightings"), "bin"):
+        sightings = flat_bytes(bins["sightings"])[0].view(_SIGHTING)
+        classes, _ = classify(sightings["anchor"].astype(np.uint64) << np.uint64(32))
+        found = sightings[sightings["repeated"] | (np.bincount(classes)[classes] > 1)]
+        columns = {name: found[name].copy() for name in (*DOCUMENT, "start")}
+        yield pa.record_batch(columns | {"end": found["start"] + found["n_windows"]})
+
+
+def _distinct_chunks(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for block in _stretches(batches, length):
+            yield _Pieces(block, length, anchor_length).chunks()
+
+    return _earliest_of_each(map_batches(texts, cut, _CHUNK_SCHEMA))
+
+
+def _bounded_buckets(chunks: DataFrame, length: int, anchor_lengths: list[int]) -> DataFrame:
+    """Pieces with the earliest place of every window, at most ``BUCKET_PIECES`` per anchor.
+
+    The last anchor is the whole window, so that what is still crowded then is all alike.
     """
 
-    def cut(batches: Batches, source: Callable[[Batches], Batches], anchor_length: int) -> Batches:
-        for block in source(batches):
-            yield _Pieces(block, length, anchor_length).contents()
+    def cut(batches: Batches, anchor_length: int, with_bytes: bool) -> Batches:
+        for block in text.in_blocks(batches, "bytes"):
+            pieces = _Pieces(block, length, anchor_length)
+            yield pieces.contents() if with_bytes else pieces.places().select(["anchor"])
 
-    ready, source = [], partial(_stretches, length=length)
+    ready, schema = [], f"{_CHUNK_SCHEMA}, anchor bigint"
     for anchor_length in anchor_lengths:
-        kernel = partial(cut, source=source, anchor_length=anchor_length)
-        earliest = F.min(F.struct(*DOCUMENT, "start")).alias("place")
-        pieces = map_batches(stretches, kernel, _PIECE_SCHEMA).groupBy("anchor", "bytes").agg(earliest)
-        pieces = stage_as_table(pieces.select("place.*", "anchor", "bytes")).frame
-        crowded = stage(pieces.groupBy("anchor").count().where(F.col("count") > BUCKET_PIECES))
-        if crowded.n_rows == 0 or anchor_length == length:
-            break
+        kernel = partial(cut, anchor_length=anchor_length)
+        anchors = map_batches(chunks, partial(kernel, with_bytes=False), "anchor bigint")
+        crowded = stage(anchors.groupBy("anchor").count().where(F.col("count") > BUCKET_PIECES))
+        pieces = map_batches(chunks, partial(kernel, with_bytes=True), schema)
+        if crowded.n_rows == 0:
+            return reduce(DataFrame.unionByName, ready, pieces)
         ready.append(lookup_join(pieces, crowded, ["anchor"], "left_anti"))
-        stretches = lookup_join(pieces, crowded, ["anchor"], "left_semi")
-        source = partial(text.in_blocks, column="bytes")
-    return reduce(DataFrame.unionByName, ready, pieces)
+        chunks = _earliest_of_each(selective_join(pieces, crowded, ["anchor"], "left_semi"))
+    return reduce(DataFrame.unionByName, ready, chunks)
 
 
-def _as_borders(ranges: DataFrame) -> DataFrame:
-    return ranges.select(*DOCUMENT, F.array("start", "end").alias("borders"))
+def _earliest_of_each(chunks: DataFrame) -> DataFrame:
+    place = [*DOCUMENT, "start"]
+    alike = chunks.drop(*place).columns
+    earliest = chunks.groupBy(alike).agg(F.min(F.struct(*place)).alias("place"))
+    return stage_as_table(earliest.select("place.*", *alike)).frame
 
 
-def _cancel_borders(ranges: DataFrame) -> DataFrame:
-    """Drop the borders that a document has twice: this joins adjacent ranges and cuts out inner ones."""
+def _cut_out(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """The borders of the outer ranges without the inner ones: a border that comes twice cancels."""
     borders = F.col("borders")
 
     def single(border: Column, nth: Column) -> Column:
-        return ~border.eqNullSafe(F.get(borders, nth - 1)) & ~border.eqNullSafe(F.get(borders, nth + 1))
+        before, after = F.get(borders, nth - 1), F.get(borders, nth + 1)
+        return ~border.eqNullSafe(before) & ~border.eqNullSafe(after)
 
+    both = outer.union(inner.select(*DOCUMENT, F.array("start", "end")))
     together = F.sort_array(F.flatten(F.collect_list(borders))).alias("borders")
-    return ranges.groupBy(*DOCUMENT).agg(together).withColumn("borders", F.filter(borders, single))
+    return both.groupBy(*DOCUMENT).agg(together).withColumn("borders", F.filter(borders, single))
 
 
 def _ranges(borders: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,23 +258,33 @@ class _Pieces:
         since = start - np.maximum.accumulate(start * fresh)
         first = np.flatnonzero(fresh | run_starts(since // length))
         self.n_places = np.diff(first, append=len(start))
-        self.row, self.anchor = row[first], pa.array(anchor[first])
+        self.row, self.anchor = row[first], anchor[first]
         self.start, self.end = start[first], end[first + self.n_places - 1]
-        self.shift = (stretches["start"].to_numpy() - offsets[:-1])[self.row]
+        self.place = self.start + (stretches["start"].to_numpy() - offsets[:-1])[self.row]
 
     def places(self) -> pa.RecordBatch:
-        ends = {"start": self.start + self.shift, "end": self.end + self.shift}
-        return _located(self.stretches, self.row, **ends, anchor=self.anchor, n_places=self.n_places)
+        counts = {"n_windows": self.end - self.start, "n_places": self.n_places}
+        located = _located(self.stretches, self.row, start=self.place, **counts)
+        return located.append_column("anchor", pa.array(self.anchor))
 
     def contents(self) -> pa.RecordBatch:
-        parts = text.slices(self.data.tobytes(), self.start, self.end + self.length - 1)
-        columns = {"anchor": self.anchor, "bytes": pa.array(parts, pa.binary())}
-        return _located(self.stretches, self.row, start=self.start + self.shift, **columns)
+        return self._runs(np.arange(len(self.row))).append_column("anchor", pa.array(self.anchor))
+
+    def chunks(self) -> pa.RecordBatch:
+        """Runs of pieces, which begin at the same anchors wherever a text comes again."""
+        begins = run_starts(self.row) | (mix(self.anchor) % _PIECES_PER_CHUNK == 0)
+        return self._runs(np.flatnonzero(begins))
+
+    def _runs(self, first: np.ndarray) -> pa.RecordBatch:
+        stop = self.end[np.append(first[1:], len(self.row)) - 1] + self.length - 1
+        parts = pa.array(text.slices(self.data.tobytes(), self.start[first], stop), pa.binary())
+        return _located(self.stretches, self.row[first], start=self.place[first], bytes=parts)
 
 
 def _originals(batches: Batches, length: int) -> Batches:
     """The ranges of windows that nothing earlier equals, from pieces sorted by anchor and place."""
     for pieces in whole_groups(text.in_blocks(batches, "bytes"), "anchor"):
+        pieces = pieces.take(pc.index_in(pieces["bytes"].unique(), pieces["bytes"]))
         data, offsets = flat_bytes(pieces["bytes"])
         piece, nth = count_up(np.diff(offsets) - length + 1)
         new_bucket = run_starts(pieces["anchor"].to_numpy()[piece])

@@ -6,6 +6,7 @@ import pytest
 TINY_LIMITS = {
     "molspark.llm.pigeonhole.SLICE_ENTRIES": 4,
     "molspark.llm.repeated_substrings.BUCKET_PIECES": 3,
+    "molspark.llm.repeated_substrings.BIN_ANCHORS": 50,
     "molspark.llm.line_templates.LEAF_WORDS": 100,
 }
 

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, tuples
 
 @settings(deadline=None)
 @given(
-    st.lists(st.sampled_from([b"\x00", b"\xff", b"a", b"ab" * 15, b"c" * 70]), min_size=1, max_size=25),
+    st.lists(
+        st.sampled_from([b"\x00", b"\xff", b"a", b"ab" * 15, b"c" * 70]), min_size=1, max_size=25
+    ),
     st.integers(1, 60),
     st.integers(5, 500),
 )
@@ -65,7 +67,8 @@ def test_passages_copies_and_periodic_text(spark, limits):
 
 def test_odd_rows(spark):
     long_copy = (9100, prose(9007, 90_000).replace("\n", " ", 1))
-    assert_matches_brute_force(spark, [*odd_documents(), long_copy, (9101, prose(9009))], 100)
+    copies = [long_copy, (9101, prose(9009)), *[(9102, prose(9011))] * 2]
+    assert_matches_brute_force(spark, [*odd_documents(), *copies], 100)
 
 
 @pytest.mark.parametrize("length", [1, 13])
