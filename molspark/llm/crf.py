@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -21,6 +23,20 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray)
     return labels
 
 
+def viterbi_side_by_side(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The same, many times faster, for sequences of one length.
+
+    ``emissions`` go by position, label and sequence, and the result by position and sequence.
+    """
+    best = emissions.copy()
+    for before, here in pairwise(best):
+        here += (before[:, None] + transitions[:, :, None]).max(axis=0)
+    labels = [best[-1].argmax(axis=0)]
+    for before in best[-2::-1]:
+        labels.append((before + transitions.take(labels[-1], axis=1)).argmax(axis=0))
+    return np.stack(labels[::-1])
+
+
 def loss_gradients(
     emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

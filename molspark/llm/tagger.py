@@ -33,7 +33,7 @@ Examples = Callable[[int, int], tuple[np.ndarray, np.ndarray]]
 
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One symbol per code point, each text followed by one of padding, and where each text starts."""
+    """A symbol per code point, each text followed by one of padding, and where each text starts."""
     block = text.TextBlock(texts)
     symbols = np.minimum(block.data[block.marks(text.CHARACTER_STARTS)], _OTHER)
     return symbols, offsets_of(block.count(text.CHARACTER_STARTS, block.offsets[:-1]))
@@ -70,9 +70,10 @@ class Tagger(ArrayModel):
         marked, votes = [row[:0]], [row[:0]]
         for some in np.array_split(np.arange(len(row)), len(row) // _WINDOWS_PER_STEP + 1):
             positions = window_positions(offsets, row[some], nth[some] * CORE)
-            windows, labels = self._decode(symbols[positions])
-            trusted = _touching_core(labels > 0) & (symbols[positions[windows]] != PADDING)
-            marked.append(positions[windows][trusted])
+            windows = symbols[positions]
+            labels = crf.viterbi_side_by_side(self.emissions(windows), self.transitions).T
+            trusted = _touching_core(labels > 0) & (windows != PADDING)
+            marked.append(positions[trusted])
             votes.append(labels[trusted])
         positions, which = np.unique(np.concatenate(marked), return_inverse=True)
         begins = np.diff(positions, prepend=-2) > 1
@@ -90,7 +91,9 @@ class Tagger(ArrayModel):
         inputs = self._run(windows, steps)
         flat = self._score(inputs).transpose(2, 0, 1).reshape(labels.size, -1)
         offsets = np.arange(n_windows + 1) * width
-        by_score, by_transition = crf.loss_gradients(flat, self.transitions, offsets, labels.ravel())
+        by_score, by_transition = crf.loss_gradients(
+            flat, self.transitions, offsets, labels.ravel()
+        )
         by_score = by_score.astype(inputs.dtype).reshape(n_windows, width, -1).transpose(1, 2, 0)
         by_scores = np.stack([by_score, by_score[::-1]], axis=1)
         by_states = self.output.mT @ by_scores
@@ -101,7 +104,9 @@ class Tagger(ArrayModel):
             admit, retain, show, candidate = gates.swapaxes(0, 1)
             by_state = by_states[position] + by_inputs[position + 1, :, :hidden]
             by_cell = by_cell + by_state * show * (1 - squashed * squashed)
-            pulls = [by_cell * candidate, by_cell * cell_before, by_state * squashed, by_cell * admit]
+            pulls = [
+                by_cell * candidate, by_cell * cell_before, by_state * squashed, by_cell * admit
+            ]
             slopes = 2 * gates * (1 - gates)
             slopes[:, 3] = 1 - candidate * candidate
             by_sums = (np.stack(pulls, axis=1) * slopes).reshape(2, 4 * hidden, n_windows)
@@ -111,25 +116,16 @@ class Tagger(ArrayModel):
 
         by_symbol = by_inputs[:-1, 0, hidden:-1] + by_inputs[-2::-1, 1, hidden:-1]
         symbols, n_symbols = windows.T.ravel(), len(self.embedding)
-        by_embedding = [np.bincount(symbols, one.ravel(), n_symbols) for one in by_symbol.swapaxes(0, 1)]
+        by_embedding = [
+            np.bincount(symbols, one.ravel(), n_symbols) for one in by_symbol.swapaxes(0, 1)
+        ]
         by_output = (by_scores @ inputs[1:, :, :hidden].mT).sum(axis=0)
-        return [np.transpose(by_embedding), by_gates, by_output, by_score.sum((0, 2)), by_transition]
-
-    def _decode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows whose best path may leave label 0, and those paths.
-
-        Another label changes at most two transitions. Where label 0 leads by more than those could
-        gain at every position, the best path is known without a search.
-        """
-        scores = self.emissions(windows)
-        lead = (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0)
-        doubtful = np.flatnonzero(lead <= 2 * (self.transitions - self.transitions[0, 0]).max())
-        flat = scores[:, :, doubtful].transpose(2, 0, 1).reshape(-1, len(self.bias))
-        labels = crf.viterbi(flat, self.transitions, np.arange(len(doubtful) + 1) * WINDOW)
-        return doubtful, labels.reshape(-1, WINDOW)
+        return [
+            np.transpose(by_embedding), by_gates, by_output, by_score.sum((0, 2)), by_transition
+        ]
 
     def _run(self, windows: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """What the gates read at each step of both directions. A step writes the next one's state."""
+        """What the gates read at each step of both directions. A step writes the next state."""
         (n_windows, width), hidden = windows.shape, self.output.shape[2]
         inputs = np.empty((width + 1, 2, self.gates.shape[2], n_windows), self.gates.dtype)
         inputs[0, :, :hidden], inputs[:, :, -1] = 0, 1

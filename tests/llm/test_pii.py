@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from molspark.llm import pii_variants, tagger
+from molspark.llm import crf, pii_variants, tagger
 from molspark.llm.pii import find_pii, fit_pii_tagger
 from tests.llm.corpus import assert_extras_kept, documents, junk, odd_documents, prose
 from tests.support import assert_same_rows, tuples
@@ -49,7 +49,9 @@ def spans_found(spark, model, rows):
 
 def test_certain_spans_match_plain_regular_expressions(spark, model):
     chance = random.Random(0)
-    pieces = [*"a@.+- _é(0", "1.2", "255.", "256", "x@y.z", "4111 1111 1111 1111", "+44 20 ", "0001."]
+    pieces = [
+        *"a@.+- _é(0", "1.2", "255.", "256", "x@y.z", "4111 1111 1111 1111", "+44 20 ", "0001."
+    ]
     rows = [(n, "".join(chance.choices(pieces, k=25))) for n in range(1500)] + odd_documents()
     certain = [
         (doc_id, [span[:3] for span in spans if span[3]])
@@ -72,14 +74,17 @@ def test_fresh_values_are_found_wherever_the_windows_fall(spark, model):
         value = pii_variants.make_up(chance.choice(pii_variants.FORMATS[kind]), chance)
         rows.append((n, f"{prose(5000 + n)[: 20 + n]} {value} {prose(6000 + n)}"))
         wanted[n] = [(kind, 21 + n, 21 + n + len(value))]
-    found = [(n, spans) for n, spans in spans_found(spark, model, rows) if not any(s[3] for s in spans)]
+    found = [
+        (n, spans) for n, spans in spans_found(spark, model, rows) if not any(s[3] for s in spans)
+    ]
     exact = [[span[:3] for span in spans] == wanted[n] for n, spans in found]
     assert len(exact) > 100 and np.mean(exact) >= 0.85
 
 
 def test_clean_documents_are_left_alone(spark, model):
     harmless = ["in 1984", "on 2021-03-04", "Version 2.0.", "for $1,299.00", "at 12:30", ""]
-    rows = [(n, f"{prose(7000 + n)} {harmless[n % 6]} {prose(8000 + n)}") for n in range(300)]
+    harmless += ["order 4111111111111112", "build 1.2.300.4"]
+    rows = [(n, f"{prose(7000 + n)} {harmless[n % 8]} {prose(8000 + n)}") for n in range(300)]
     assert sum(bool(spans) for _, spans in spans_found(spark, model, rows)) <= 3
 
 
@@ -91,6 +96,14 @@ def test_masking(spark, model):
     assert_same_rows(found.select("doc_id", "masked_text"), expected)
 
 
+def test_windows_decode_side_by_side_as_they_do_end_to_end():
+    chance = np.random.default_rng(5)
+    emissions, transitions = chance.normal(size=(30, 5, 40)), chance.normal(size=(5, 5))
+    end_to_end = emissions.transpose(2, 0, 1).reshape(-1, 5)
+    expected = crf.viterbi(end_to_end, transitions, np.arange(41) * 30)
+    assert np.array_equal(crf.viterbi_side_by_side(emissions, transitions).T.ravel(), expected)
+
+
 def test_backpropagation_matches_finite_differences():
     chance = np.random.default_rng(0)
     single = tagger.untrained_tagger(n_labels=3, hidden=2, n_dimensions=2, seed=0)
