@@ -34,7 +34,7 @@ ARROW_TYPES = {
 TINY_LIMITS = {
     "molspark.runtime.BROADCAST_BYTES": 0,
     "molspark.operators.joins.HOT_KEY_ROWS": 20,
-    "molspark.operators.neighbours.LINKS_PER_NODE": 0,
+    "molspark.operators.sphere_exclusion.LINKS_PER_NODE": 0,
     "molspark.operators.scan.QUERIES_PER_BLOCK": 3,
     "molspark.operators.scan.ROWS_PER_BLOCK": 60,
     "molspark.operators.similarity_join.BLOCK_ENTRIES": 8,

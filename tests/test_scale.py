@@ -176,7 +176,7 @@ def test_a_family_of_close_analogs_shuffles_no_pairs(spark, operator, n_rows, fa
 
 
 def test_dense_clusters_are_those_of_visiting_in_turn(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "LINKS_PER_NODE", 1)
+    monkeypatch.setattr("molspark.operators.sphere_exclusion.LINKS_PER_NODE", 1)
     random = Random(0)
     cores = [random.sample(range(1024), 60) for _ in range(3)]
     variants = (cores[n % 3][:40] + random.sample(cores[n % 3][40:], 9) for n in range(240))
