@@ -21,7 +21,7 @@ from molspark.llm.frames import Annotator, text_or_empty
 from molspark.llm.training import labelled_examples, minimise
 from molspark.models.fitting import ArrayModel
 
-_N_MEASURES = 13
+_N_MEASURES = 11
 _WORD_BUCKETS = 1 << 12
 # Shares are taken of this many more characters than a line has, so that "No." is not shouting.
 _SMOOTHING = 10
@@ -143,12 +143,9 @@ class _Lines:
         buckets = np.append(word_hashes % np.uint64(_WORD_BUCKETS), np.uint64(0)).astype(np.int32)
         self.words = buckets[ends] + np.array([0, _WORD_BUCKETS], np.int32)
         last_byte = np.append(block.data[words.end - 1], 0)[ends[:, 1]]
-        number = np.arange(len(n_words))
-        is_first = number == self.spans.offsets[self.spans.row]
-        is_last = number == self.spans.offsets[self.spans.row + 1] - 1
         sorts = (count(text.CAPITALS), count(text.DIGITS), count(text.PUNCTUATION), n_symbols)
         measures = [
-            np.ones(len(number)),
+            np.ones(len(n_words)),
             *(3 * sort / (self.sizes + _SMOOTHING) for sort in sorts),
             2 * n_repeated / (n_words + 1),
             np.minimum(self.sizes / (n_words + 1) / 10, 2),
@@ -156,8 +153,6 @@ class _Lines:
             np.isin(last_byte, list(b".?\"'")),
             n_words == 0,
             duplicate,
-            is_first & ~is_last,
-            is_last & ~is_first,
         ]
         self.measures = np.stack(measures, axis=1, dtype=np.float32)
 
