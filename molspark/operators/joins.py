@@ -21,7 +21,8 @@ MAX_HOT_KEYS = 4096
 # A Bloom filter is a table of at most this many blocks of 16 words: 32 MB, whatever the data.
 MAX_BLOOM_BLOCKS = 200_000
 # Up to this many wanted keys are spelled out in a filter, which lets the scan skip the rest.
-MAX_LISTED_KEYS = 1000
+# Parquet tests each of them against every row group, so that more cost more than they save.
+MAX_LISTED_KEYS = 100
 # Parquet tests a longer list only by its least and greatest value.
 _KEYS_PER_LIST = 10
 _KEYS_PER_BLOOM_BLOCK = 64
