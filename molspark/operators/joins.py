@@ -50,6 +50,20 @@ def selective_join(
     return lookup_join(candidates, lookup, keys, how)
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for wide rows of which few match.
+
+    If the lookup is too large to broadcast, the rows are read twice: those that may match are
+    shuffled, and the others go straight to the result.
+    """
+    lookup = stage(lookup)
+    if lookup.is_small or not _fits_bloom_filter(lookup):
+        return lookup_join(rows, lookup, keys, "left")
+    candidates, others = _split_by_bloom_filter(rows, lookup, keys)
+    joined = salted_join(candidates, lookup.frame, keys, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def fetch_join(wanted: DataFrame | Staged, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a huge table, unique by key, to the wanted rows."""
     wanted = stage(wanted)
@@ -76,30 +90,13 @@ def with_group_totals(rows: DataFrame, group: str, key: str, first: str, size: s
 
 
 def narrow_to(table: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is.
-
-    Keys too many to broadcast are folded into a Bloom filter, with three bits of one word each.
-    """
-    wanted_keys = wanted.frame.select(*keys)
+    """Drop, without a shuffle, most rows whose key is not wanted, and none whose key is."""
     if wanted.is_small:
-        return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
-    if wanted.n_rows > MAX_BLOOM_BLOCKS * _KEYS_TO_FILL_BLOOM_BLOCK:
+        return table.join(F.broadcast(wanted.frame.select(*keys)), list(keys), "left_semi")
+    if not _fits_bloom_filter(wanted):
         return table
-    n_blocks = min(wanted.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, MAX_BLOOM_BLOCKS)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (4, 10, 16))
-        return rows.withColumn("_hash", _key_hash(table, keys)).selectExpr(
-            "*",
-            f"pmod(_hash >> 22, {n_blocks}) AS _block",
-            "int(_hash & 15) AS _word",
-            f"{bits} AS _bits",
-        )
-
-    words = F.array([F.expr(f"bit_or(if(_word = {word}, _bits, 0))") for word in range(16)])
-    bloom_filter = placed(wanted_keys).groupBy("_block").agg(words.alias("_words"))
-    tested = placed(table).join(F.broadcast(bloom_filter), "_block")
-    return tested.where("(_words[_word] & _bits) = _bits").select(table.columns)
+    candidates, _ = _split_by_bloom_filter(table, wanted, keys)
+    return candidates
 
 
 def salted_join(
@@ -124,6 +121,31 @@ def salted_join(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+def _fits_bloom_filter(wanted: Staged) -> bool:
+    return wanted.n_rows <= MAX_BLOOM_BLOCKS * _KEYS_TO_FILL_BLOOM_BLOCK
+
+
+def _split_by_bloom_filter(
+    table: DataFrame, wanted: Staged, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be wanted, and the rest. Each key sets three bits of one word."""
+    n_blocks = min(wanted.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, MAX_BLOOM_BLOCKS)
+    working = [unused_name(table, wish) for wish in ("_hash", "_block", "_words")]
+    hashed, block, words = working
+    word = f"int({hashed} & 15)"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (4, 10, 16))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(hashed, _key_hash(table, keys))
+        return rows.withColumn(block, F.pmod(F.shiftright(hashed, 22), n_blocks))
+
+    filled = F.array([F.expr(f"bit_or(if({word} = {nth}, {bits}, 0))") for nth in range(16)])
+    bloom_filter = placed(wanted.frame.select(*keys)).groupBy(block).agg(filled.alias(words))
+    tested = placed(table).join(F.broadcast(bloom_filter), block, "left")
+    passes = F.expr(f"({words}[{word}] & ({bits})) <=> ({bits})")
+    return tested.where(passes).drop(*working), tested.where(~passes).drop(*working)
+
+
 def _skip_to(table: DataFrame, wanted: Staged, key: str) -> DataFrame:
     """Push a few wanted integer keys into the scan, so that it reads only the pages with them."""
     if wanted.n_rows > MAX_LISTED_KEYS or not isinstance(table.schema[key].dataType, IntegralType):

@@ -110,6 +110,18 @@ def test_keys_too_many_to_broadcast_still_spare_the_table_a_shuffle(spark, tight
     assert "SortMergeJoin" not in plan_of(narrowed)
 
 
+def test_a_sparse_left_join_shuffles_little_but_the_rows_that_match(spark, tight):
+    rows = spark.range(50_000).selectExpr(
+        "nullif(id, 7) AS key", "id AS _hash", "'mine' AS _words", "0 AS `a.b`"
+    )
+    lookup = runtime.stage(spark.range(0, 50_000, 50).selectExpr("id AS key", "-id AS value"))
+    joined = joins.sparse_left_join(rows, lookup, ["key"])
+    with stage_metrics(spark) as stages:
+        result = joined.toArrow()
+    assert_same_rows(result, rows.join(lookup.frame, "key", "left"))
+    assert sum(stage.shuffled for stage in stages) < 3 * lookup.n_rows
+
+
 def test_stage_measures_text_and_arrays(spark):
     wide = spark.range(10).selectExpr("repeat('x', 1000) AS text", "sequence(1, 125) AS numbers")
     staged = runtime.stage(wide)
