@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molspark.functions.batches import evaluated_once
 from molspark.llm.frames import Annotator, document_key, text_or_empty
 from molspark.llm.text import WORD_PATTERN
 from molspark.operators.ordering import number_rows
@@ -20,6 +21,9 @@ from molspark.runtime import materialize
 # The documents of a source are dealt into this many lots, and the sample takes lots whole. A source
 # of any size is thus planned from this many sums, and misses its target by less than one lot.
 LOTS = 4096
+# A sample that misses its target by more than this share is drawn again, at most this often.
+_TOLERANCE, _REDRAWS = 0.001, 32
+_SAMPLE_TYPE = "struct<room:bigint,first_lot:int,n_leading:int,later:array<int>>"
 
 
 def weights_in_rotation(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -85,9 +89,9 @@ def _planned(
     level = _water_level(sources, budget_share, max_epochs)
     rows = Annotator(docs)
     plans = _sampling_plans(sources, F.least(F.col("size") * max_epochs, F.col("weight") * level))
-    source_size, target, epochs, n_leading, later = rows.look_up([source], plans)
-    lot = rows.compute(lot)
-    sampled = (lot < n_leading) | F.array_contains(later, lot)
+    source_size, target, epochs, first_lot, n_leading, later = rows.look_up([source], plans)
+    place = rows.compute(F.pmod(lot - first_lot, LOTS))
+    sampled = (place < n_leading) | F.array_contains(later, place)
     copies = F.when(text_or_empty().rlike(WORD_PATTERN), epochs + sampled.cast("int")).otherwise(0)
     return rows, {"size": size, "source_size": source_size, "target": target, "copies": copies}
 
@@ -111,26 +115,41 @@ def _water_level(sources: DataFrame, budget_share: float, max_epochs: float) ->
 
 
 def _sampling_plans(sources: DataFrame, target: Column) -> DataFrame:
-    """Each source's whole epochs and its sample: going through the lots, all that still fit.
+    """Each source's whole epochs, and the sample of its lots that fills the rest of its target.
 
-    Those are the lots below ``n_leading`` and a few ``later`` ones that close the last gap.
+    A heavy lot that comes too late to fit can leave a gap that all the others cannot close. The
+    sample is then drawn again, beginning at each of the heaviest lots, and the closest one stays.
     """
+    epochs = F.zeroifnull(F.floor(F.try_divide("target", "size"))).cast("int")
+    planned = sources.withColumn("target", target.cast("double")).withColumn("epochs", epochs)
+    room = F.floor("target") - F.col("epochs") * F.col("size")
 
-    def offer(plan: Column, lot: Column) -> Column:
-        unbroken = plan["n_leading"] == LOTS
-        later = F.when(unbroken | (lot["words"] == 0), plan["later"])
-        taken = plan.withField("room", plan["room"] - lot["words"]).withField(
-            "later", later.otherwise(F.array_append(plan["later"], lot["lot"]))
-        )
-        passed = plan.withField("n_leading", F.least(plan["n_leading"], lot["lot"]))
-        return F.when(lot["words"] <= plan["room"], taken).otherwise(passed)
-
-    target = target.cast("double")
-    epochs = F.zeroifnull(F.floor(F.try_divide(target, "size"))).cast("int")
-    start = F.struct(F.floor(target) - epochs * F.col("size"), F.lit(LOTS), F.array())
-    plan = F.aggregate(
-        "lots", start.cast("struct<room:bigint,n_leading:int,later:array<int>>"), offer
-    )
-    return sources.select(
-        "key", "size", target.alias("target"), epochs.alias("epochs"), plan.alias("plan")
-    ).select("key", "size", "target", "epochs", "plan.n_leading", "plan.later")
+    def closer(best: Column, first_lot: Column) -> Column:
+        near_enough = best["room"] <= _TOLERANCE * F.col("target")
+        return F.when(near_enough, best).otherwise(F.least(best, _sample(room, first_lot)))
+
+    by_weight = F.sort_array(F.arrays_zip("lots.words", "lots.lot"), asc=False)["lot"]
+    sample = F.aggregate(F.slice(by_weight, 1, _REDRAWS), _sample(room, F.lit(0)), closer)
+    planned = planned.withColumn("sample", evaluated_once(sample))
+    return planned.select("key", "size", "target", "epochs", "sample.*").drop("room")
+
+
+def _sample(room: Column, first_lot: Column) -> Column:
+    """Go once round a source's ``lots`` from ``first_lot``, and take all that still fit the room.
+
+    Counted from there, they are those below ``n_leading`` and a few ``later`` ones.
+    """
+
+    def renumbered(lot: Column) -> Column:
+        return lot.withField("lot", F.pmod(lot["lot"] - first_lot, LOTS))
+
+    def offer(sample: Column, lot: Column) -> Column:
+        unbroken = sample["n_leading"] == LOTS
+        later = F.when(unbroken | (lot["words"] == 0), sample["later"])
+        later = later.otherwise(F.array_append(sample["later"], lot["lot"]))
+        taken = sample.withField("room", sample["room"] - lot["words"]).withField("later", later)
+        passed = sample.withField("n_leading", F.least(sample["n_leading"], lot["lot"]))
+        return F.when(lot["words"] <= sample["room"], taken).otherwise(passed)
+
+    start = F.struct(room, first_lot, F.lit(LOTS), F.array()).cast(_SAMPLE_TYPE)
+    return F.aggregate(F.sort_array(F.transform("lots", renumbered)), start, offer)

@@ -53,6 +53,18 @@ def test_targets_and_samples(spark, budget_share):
         assert source == "b" or missing <= 0.02 * sizes[source]
 
 
+def test_a_heavy_document_or_a_heap_of_repeated_rows_leaves_no_gap(spark):
+    rows = [(n, "word " * (5 + n % 7), f"source {n % 12}") for n in range(480)]
+    rows += [(1000 + n, "word " * 400, f"source {n}") for n in range(6)]
+    rows += [(1000 + n, "word " * 10, f"source {n}") for n in range(6, 12)] * 40
+    docs = documents(spark, rows, SCHEMA)
+    taken = Counter()
+    for row in plan_mix(docs, weights_in_rotation(docs, [1]), budget_share=0.8).collect():
+        taken[row.source, row.target] += row.size * row.copies
+    assert len(taken) == 12
+    assert all(0.98 * target <= words <= target for (_, target), words in taken.items())
+
+
 def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark, limits):
     docs = documents(spark, ROWS, SCHEMA)
     weights = weights_in_rotation(docs, (5, 2, 1))
