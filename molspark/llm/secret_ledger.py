@@ -52,9 +52,16 @@ GENERIC_RULES = (
     Rule("access", "AKIA[A-Z0-9]{12,}"),
     Rule("hex", "[0-9a-f]{32,}"),
 )
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Inside a JSON string, the line breaks of a key are spelled with backslashes.
+_KEY_BREAK = r"(?:\s|\\[rn]){1,80}+"
+_KEY_HEADERS = rf"(?:{_KEY_BREAK}[A-Za-z-]{{1,40}}: [^\r\n\\]{{0,200}}+){{0,8}}+"
+# A key reaches to its closing line or, if it was cut off, over the rows of Base64 that follow.
+_WHOLE_KEY = rf"[A-Za-z0-9+/=\\\s]*+-----END {_KEY_LABEL}"
+_CUT_KEY = rf"(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}(?:{_WHOLE_KEY}|{_CUT_KEY})"),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),

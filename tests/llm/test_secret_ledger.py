@@ -85,5 +85,23 @@ def test_published_formats(spark, tmp_path):
     assert_same_rows(found, [(kind, [kind]) for kind in examples])
 
 
+def test_a_private_key_is_covered_with_its_body(spark, tmp_path):
+    opening, closing = (f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END"))
+    row = "MadeUp+/" * 8
+    keys = [
+        "\n".join([opening, row, row, "Xy==", closing]),
+        "\r\n    ".join([opening, row, "Xy==", closing]),
+        "\\n".join([opening, row, "Xy==", closing]),
+        "\n".join([opening, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", "", row, closing]),
+        "\n".join([opening, row, row]),
+        "\n".join([opening, *[row] * 30_000]),
+        opening,
+    ]
+    rows = [(n, f"é {key}\nand some prose.") for n, key in enumerate(keys)]
+    scanned = scan_for_secrets(documents(spark, rows), f"{tmp_path}/ledger")
+    expected = [(n, [("private_key", 2, 2 + len(key))]) for n, key in enumerate(keys)]
+    assert_same_rows(listed(scanned, "doc_id"), expected)
+
+
 def test_empty_table(spark, tmp_path):
     assert scan_for_secrets(documents(spark, []), f"{tmp_path}/ledger").count() == 0
