@@ -56,8 +56,8 @@ def find_contamination(
     """
     rows = Annotator(docs)
     hits = _hits(docs, benchmark, window_words, shingle_words, min_containment)
+    spans, item_ids = rows.look_up(document_key(), hits, sparse=True)
     n_words = rows.compute(text.text_function("count_words", _word_counts, "bigint")("text"))
-    spans, item_ids = rows.look_up(document_key(), hits)
     sizes = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, at: n + at["end"] - at["start"])
     return rows.finish(
         n_words=n_words,
@@ -78,7 +78,8 @@ def drop_contaminated(
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
     rows = Annotator(docs)
     hits = _hits(docs, benchmark, window_words, shingle_words, min_containment)
-    (hit,) = rows.look_up(document_key(), hits.select(*DOCUMENT, F.lit(True).alias("hit")))
+    verdicts = hits.select(*DOCUMENT, F.lit(True).alias("hit"))
+    (hit,) = rows.look_up(document_key(), verdicts, sparse=True)
     return rows.where(hit.isNull())
 
 

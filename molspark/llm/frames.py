@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molspark.operators.joins import lookup_join
+from molspark.operators.joins import lookup_join, sparse_left_join
 from molspark.runtime import Staged, stage, unused_name
 
 # The columns that stand for a document in working tables. They are never null and sort in order.
@@ -40,13 +40,21 @@ class Annotator:
         """Add a working column."""
         return F.col(self._add(value))
 
-    def look_up(self, keys: Sequence[Column], table: DataFrame | Staged) -> list[Column]:
-        """Add the values of a table whose first columns are a unique key, or else nulls."""
+    def look_up(
+        self, keys: Sequence[Column], table: DataFrame | Staged, sparse: bool = False
+    ) -> list[Column]:
+        """Add the values of a table whose first columns are a unique key, or else nulls.
+
+        ``sparse`` says that many rows find nothing, so that their texts are best not shuffled.
+        """
         table = stage(table)
         key_names = [self._add(key) for key in keys]
         value_names = [self._reserve() for _ in table.frame.columns[len(keys) :]]
         lookup = table.renamed(*key_names, *value_names)
-        self._rows = lookup_join(self._rows, lookup, key_names, "left")
+        if sparse:
+            self._rows = sparse_left_join(self._rows, lookup, key_names)
+        else:
+            self._rows = lookup_join(self._rows, lookup, key_names, "left")
         return [F.col(name) for name in value_names]
 
     def where(self, condition: Column, **results: Column) -> DataFrame:

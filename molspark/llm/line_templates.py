@@ -87,7 +87,7 @@ def _cut(
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
 
     rows = Annotator(docs)
-    (numbers,) = rows.look_up([content_key()], dropped.groupBy("content").agg(numbers))
+    (numbers,) = rows.look_up([content_key()], dropped.groupBy("content").agg(numbers), sparse=True)
     split = rows.compute(evaluated_once(F.when(numbers.isNotNull(), F.split("text", "\n"))))
     staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), numbers)
     shortened = F.array_join(F.transform(staying, lambda number: split[number]), "\n")

@@ -88,7 +88,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     repeats = _cut_out(originals, suspects.frame)
 
     rows = Annotator(docs)
-    (borders,) = rows.look_up(document_key(), repeats.where(F.size("borders") > 0))
+    (borders,) = rows.look_up(document_key(), repeats.where(F.size("borders") > 0), sparse=True)
     cut = text.text_function(
         "remove_windows",
         partial(_without_windows, length=length),

@@ -73,7 +73,7 @@ def drop_near_duplicates(
     surplus = stage(listed.where(~F.col("is_first") | (F.col("n_rows") > 1)).drop("n_rows"))
 
     rows = Annotator(docs)
-    (repeated_first,) = rows.look_up(document_key(), surplus)
+    (repeated_first,) = rows.look_up(document_key(), surplus, sparse=True)
     single = rows.where(repeated_first.isNull())
     if surplus.frame.where("is_first").isEmpty():
         return single
