@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from tempfile import TemporaryDirectory
+from threading import Event, Thread
 from types import SimpleNamespace
 
 import duckdb
@@ -60,6 +61,7 @@ def local_session() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that no result can lean on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -107,6 +109,36 @@ def stopping_at(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once in every job, as if its executors were lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    jobs, done, struck = spark.sparkContext.statusTracker(), Event(), set()
+
+    def strike() -> None:
+        while not done.wait(0.02):
+            if fresh := set(jobs.getActiveJobsIds()) - struck:
+                struck.update(fresh)
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    striker = Thread(target=strike)
+    # With more tasks than cores, some read the first output and the others its replacement.
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "9",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings(spark, many_tasks), stage_metrics(spark) as stages:
+        striker.start()
+        try:
+            yield
+        finally:
+            done.set()
+            striker.join()
+    assert any(stage.failed for stage in stages), "no stage missed the lost output"
+
+
 @contextmanager
 def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
     """Fill a list, from an event log, with the rows that each stage inside read and shuffled."""
@@ -130,7 +162,8 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
                 totals = {one["Name"]: one["Value"] for one in event["Stage Info"]["Accumulables"]}
                 read = totals.get("internal.metrics.input.recordsRead", 0)
                 shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
-                measured.append(SimpleNamespace(read=read, shuffled=shuffled))
+                failed = "Failure Reason" in event["Stage Info"]
+                measured.append(SimpleNamespace(read=read, shuffled=shuffled, failed=failed))
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
