@@ -211,9 +211,8 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     named = F.concat(F.lit(before_name), escape(turn["role"], template), F.lit(after_name))
     segments = around(named, RoleFormat(before_name, closing))
     for role, form in template.roles.items():
-        segments = F.when(
-            turn["role"] == role, around(F.lit(form.opening), form)
-        ).otherwise(segments)
+        marked = around(F.lit(form.opening), form)
+        segments = F.when(turn["role"] == role, marked).otherwise(segments)
     return segments
 
 
@@ -222,9 +221,8 @@ def _segment(text: Column, loss: bool) -> Column:
 
 
 def _literal_map(entries: Mapping[str, str]) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast(
-        "map<string,string>"
-    )
+    keys_and_values = map(F.lit, chain.from_iterable(entries.items()))
+    return F.create_map(*keys_and_values).cast("map<string,string>")
 
 
 def _any_of(markers: Iterable[str]) -> str:

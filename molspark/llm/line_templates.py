@@ -130,11 +130,10 @@ def _learned_templates(
     def is_variable(votes: Column) -> Column:
         return 2 * votes <= F.col("typical")
 
-    fields = F.zip_with(
-        F.split("shape", " "), "votes", lambda token, n: F.when(
-            is_variable(n), WILDCARD
-        ).otherwise(token)
-    )
+    def generalised(token: Column, votes: Column) -> Column:
+        return F.when(is_variable(votes), WILDCARD).otherwise(token)
+
+    fields = F.zip_with(F.split("shape", " "), "votes", generalised)
     return voted.where(is_variable(F.array_min("votes"))).select(
         F.xxhash64("shape").alias("shape"), F.xxhash64(F.array_join(fields, " ")).alias("template")
     )

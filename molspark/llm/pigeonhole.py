@@ -193,9 +193,8 @@ def _probes(
             partition = partitions[number]
             for distance, flips in enumerate(partition.flips):
                 asking = fingerprints[thresholds >= distance]
-                for some in np.array_split(
-                    asking, len(asking) * len(flips) // _PROBES_PER_BATCH + 1
-                ):
+                n_batches = len(asking) * len(flips) // _PROBES_PER_BATCH + 1
+                for some in np.array_split(asking, n_batches):
                     values = (partition.values(some)[:, None] ^ flips).ravel()
                     probe, part = count_up(partition.n_slices(values, slice_entries))
                     yield _keyed(number, values[probe], part, "a", some.repeat(len(flips))[probe])

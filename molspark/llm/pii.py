@@ -171,9 +171,8 @@ def _training_windows(batches: Batches) -> Batches:
     """Each text's symbols and labels in windows at its first spans and at scattered places."""
     for block in text.in_blocks(batches):
         symbols, offsets = tagger.encode(block["text"])
-        spans, span_row = block["spans"].flatten(), pc.list_parent_indices(
-            block["spans"]
-        ).to_numpy()
+        spans = block["spans"].flatten()
+        span_row = pc.list_parent_indices(block["spans"]).to_numpy()
         start, end = (spans.field(name).to_numpy() for name in ("start", "end"))
         kind = pc.index_in(spans.field("kind"), pa.array(KINDS)).fill_null(-1).to_numpy()
         labels = np.zeros_like(symbols)

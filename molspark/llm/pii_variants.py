@@ -34,6 +34,8 @@ LOOK_ALIKES = (
     "_, _. _ _", "_!! _ | _",
 )
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "info")
+# The commonest letters come twice.
+_LETTERS = string.ascii_lowercase + "aeinost"
 
 
 def luhn_sum(digits: list[int]) -> int:
@@ -45,9 +47,7 @@ def make_up(form: str, chance: random.Random) -> str:
     """A random value in the given format."""
 
     def word() -> str:
-        letters = "".join(
-            chance.choices(string.ascii_lowercase + "aeinost", k=chance.randint(1, 11))
-        )
+        letters = "".join(chance.choices(_LETTERS, k=chance.randint(1, 11)))
         return letters.capitalize() if chance.random() < 0.15 else letters
 
     makers = {

@@ -87,12 +87,12 @@ def test_published_formats(spark, tmp_path):
 
 def test_a_private_key_is_covered_with_its_body(spark, tmp_path):
     opening, closing = (f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END"))
-    row = "MadeUp+/" * 8
+    row, headers = "MadeUp+/" * 8, ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00"]
     keys = [
         "\n".join([opening, row, row, "Xy==", closing]),
         "\r\n    ".join([opening, row, "Xy==", closing]),
         "\\n".join([opening, row, "Xy==", closing]),
-        "\n".join([opening, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", "", row, closing]),
+        "\n".join([opening, *headers, "", row, closing]),
         "\n".join([opening, row, row]),
         "\n".join([opening, *[row] * 30_000]),
         opening,
