@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molspark.functions.batches import Batches, gather, map_batches
-from molspark.kernels.arrays import mix, unite
+from molspark.kernels.arrays import mix, run_starts, unite
 from molspark.operators.joins import lookup_join
 from molspark.runtime import Staged, stage, stage_as_table
 
@@ -109,16 +109,23 @@ def _merge_locally(batches: Batches, seed: int, n_edges: int) -> Batches:
 
 
 def _visit_in_turn(batches: Batches) -> Batches:
-    """The nodes that get taken, from arcs sorted by component and turn."""
+    """The nodes that get taken, from arcs sorted by component and turn.
+
+    A node's arcs are followed all at once, and those of a taken node are not even read.
+    """
     current, taken = None, set()
     for arcs in batches:
-        newly_taken = []
-        for component, a, b in zip(*(arcs[name].to_pylist() for name in ("component", "a", "b"))):
+        starts = np.flatnonzero(run_starts(arcs["a"].to_numpy()))
+        components, nodes = (arcs[name].to_numpy()[starts].tolist() for name in ("component", "a"))
+        ranges = pairwise([*starts.tolist(), len(arcs)])
+        neighbours, newly_taken = arcs["b"].to_numpy(), []
+        for component, node, (start, end) in zip(components, nodes, ranges):
             if component != current:
                 current, taken = component, set()
-            if a not in taken and b not in taken:
-                taken.add(b)
-                newly_taken.append(b)
+            if node not in taken:
+                free = set(neighbours[start:end].tolist()) - taken
+                taken |= free
+                newly_taken += free
         yield pa.record_batch([pa.array(newly_taken, pa.int64())], ["b"])
 
 
