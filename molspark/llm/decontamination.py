@@ -29,7 +29,7 @@ from molspark.runtime import Staged, materialize, stage
 
 # Words are runs of ASCII letters, digits and characters beyond ASCII.
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_BYTES = text.byte_class(_WORD_PATTERN)
+_WORD_BYTES = text.byte_class(f"{_WORD_PATTERN}|[A-Z]")
 # The Bloom filter in front of the join has a 64-bit word per token, within 128 KB and 32 MB.
 _FILTER_BITS = range(14, 23)
 _PROBE_SHIFTS = (40, 46, 52)
@@ -57,7 +57,7 @@ def find_contamination(
     rows = Annotator(docs)
     hits = _hits(docs, benchmark, window_words, shingle_words, min_containment)
     spans, item_ids = rows.look_up(document_key(), hits, sparse=True)
-    n_words = rows.compute(text.text_function("count_words", _word_counts, "bigint")("text"))
+    n_words = rows.compute(text.word_count("text", _WORD_BYTES))
     sizes = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, at: n + at["end"] - at["start"])
     return rows.finish(
         n_words=n_words,
@@ -264,7 +264,3 @@ def _probes(batches: Batches, wanted: _TokenFilter, window_words: int) -> Batche
                     "context": pa.array(context, pa.binary()).view(pa.string()),
                 }
             )
-
-
-def _word_counts(texts: pa.Array) -> np.ndarray:
-    return text.TextBlock(texts, lower_case=True).words(_WORD_BYTES).counts

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from molspark.functions.batches import evaluated_once
 from molspark.llm.frames import Annotator, document_key, text_or_empty
-from molspark.llm.text import WORD_PATTERN
+from molspark.llm.text import WORD_PATTERN, word_count
 from molspark.operators.ordering import number_rows
 from molspark.runtime import materialize
 
@@ -73,7 +73,7 @@ def _planned(
     # Joins skip null keys, so the null source gets a name that no other can have.
     source = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
     lot = F.pmod(F.xxhash64(F.lit(seed), *document_key()), F.lit(LOTS)).cast("int")
-    size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint")
+    size = word_count("text")
 
     lots = docs.groupBy(source.alias("key"), lot.alias("lot")).agg(F.sum(size).alias("words"))
     stocks = lots.groupBy("key").agg(

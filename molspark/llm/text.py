@@ -15,6 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.functions.batches import Batches
+from molspark.functions.keys import ColumnOrName
 from molspark.kernels.arrays import count_up, flat_bytes, mix, offsets_of, sum_runs
 from molspark.runtime import ship_package
 
@@ -154,5 +155,14 @@ def text_function(
     return F.arrow_udf(apply, return_type)
 
 
+def word_count(column: ColumnOrName, members: bytes = WORD_BYTES) -> Column:
+    """The number of words, which are the maximal runs of bytes of a class. Null has none."""
+
+    def count(texts: pa.Array) -> np.ndarray:
+        return TextBlock(texts).words(members).counts
+
+    return text_function("count_words", count, "bigint")(column)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
