@@ -163,7 +163,13 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
                 read = totals.get("internal.metrics.input.recordsRead", 0)
                 shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
                 failed = "Failure Reason" in event["Stage Info"]
-                measured.append(SimpleNamespace(read=read, shuffled=shuffled, failed=failed))
+                sizes = {
+                    "shuffled_bytes": totals.get("internal.metrics.shuffle.write.bytesWritten", 0),
+                    "result_bytes": totals.get("internal.metrics.resultSize", 0),
+                }
+                measured.append(
+                    SimpleNamespace(read=read, shuffled=shuffled, failed=failed, **sizes)
+                )
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
