@@ -67,3 +67,12 @@ def test_each_pair_is_found_once_over_passes_and_tiles(spark, many_passes, monke
     counted = join.closest(among=join.items).groupBy("key").sum("n_partners")
     assert_same_rows(counted, [(key, ends.count(key)) for key in set(ends)])
     assert 0 < join.links.count() < len(close)
+
+
+def test_neighbours_that_share_many_bands_cost_no_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PASS_ENTRIES", 70_000, raising=False)
+    rows = twins(2000)
+    with stage_metrics(spark) as stages:
+        graph = tuples(neighbours.nearest_neighbours(frame(spark, rows, COMPOUNDS)))
+    assert_same_rows(graph, [(key, key ^ 1, TWIN_SCORE) for key, _ in rows])
+    assert max(stage.shuffled for stage in stages) <= len(rows)
