@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from molspark.functions.batches import Batches, gather, map_batches
 from molspark.kernels.arrays import mix, run_starts, unite
 from molspark.operators.joins import lookup_join
-from molspark.runtime import Staged, stage, stage_as_table
+from molspark.runtime import Staged, stage, stage_and_free, stage_as_table
 
 # The most edges that one task holds in memory at a time.
 EDGES_PER_TASK = 2_000_000
+# A wave costs less than finding components, and pays while it leaves at most this share of arcs.
+_WORTHWHILE_SHARE = 0.9
 
 
 def connected_components(edges: DataFrame | Staged) -> Staged:
@@ -57,9 +59,13 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
     Components that fit a task are visited there. In larger ones, all nodes with no earlier free
     neighbour take their turn at once, until what is left falls apart into such components.
     """
-    everything = open_arcs = stage(arcs.select("a", "b", "turn"))
+    everything = open_arcs = stage_and_free(arcs.select("a", "b", "turn"))
     taken = [everything.frame.select("b").limit(0)]
-    n_waves = 2
+    n_waves, n_before = 2, np.inf
+    while EDGES_PER_TASK < open_arcs.n_rows <= _WORTHWHILE_SHARE * n_before:
+        n_before = open_arcs.n_rows
+        newly_taken, open_arcs = _take_wave(open_arcs.frame)
+        taken.append(newly_taken)
     while open_arcs.n_rows:
         components = connected_components(open_arcs).renamed("a", "component")
         placed = lookup_join(open_arcs.frame, components, ["a"])
@@ -135,4 +141,4 @@ def _take_wave(arcs: DataFrame) -> tuple[DataFrame, Staged]:
     taken = stage(lookup_join(arcs, waiting, ["a"], "left_anti").select("b").distinct())
     for end in ("a", "b"):
         arcs = lookup_join(arcs, taken.renamed(end), [end], "left_anti")
-    return taken.frame, stage(arcs)
+    return taken.frame, stage_and_free(arcs)

@@ -76,3 +76,11 @@ def test_neighbours_that_share_many_bands_cost_no_more_rows(spark, monkeypatch):
         graph = tuples(neighbours.nearest_neighbours(frame(spark, rows, COMPOUNDS)))
     assert_same_rows(graph, [(key, key ^ 1, TWIN_SCORE) for key, _ in rows])
     assert max(stage.shuffled for stage in stages) <= len(rows)
+
+
+def test_clustering_a_sparse_graph_compares_fingerprints_once(spark):
+    rows = twins(5000)
+    with stage_metrics(spark) as stages:
+        clusters = tuples(neighbours.sphere_clusters(frame(spark, rows, COMPOUNDS)))
+    assert_same_rows(clusters, [(key, 1, key & ~1, 2) for key, _ in rows])
+    assert sum(stage.shuffled_bytes > 2 * 128 * len(rows) for stage in stages) == 1
