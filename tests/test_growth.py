@@ -84,3 +84,18 @@ def test_clustering_a_sparse_graph_compares_fingerprints_once(spark):
         clusters = tuples(neighbours.sphere_clusters(frame(spark, rows, COMPOUNDS)))
     assert_same_rows(clusters, [(key, 1, key & ~1, 2) for key, _ in rows])
     assert sum(stage.shuffled_bytes > 2 * 128 * len(rows) for stage in stages) == 1
+
+
+@pytest.mark.parametrize("links_per_entry", [0, 8])
+def test_hops_collect_no_part_of_the_library(spark, monkeypatch, links_per_entry):
+    monkeypatch.setattr(similarity_join, "LINKS_PER_ENTRY", links_per_entry, raising=False)
+    start, *chain = (vector_of(range(4 * n, 4 * n + 45)) for n in range(4))
+    steps = list(enumerate(chain, start=1))
+    library = frame(spark, twins(5000) + [(-n, vector) for n, vector in steps], COMPOUNDS)
+    asked = [(7 * n, start) for n in range(70)]
+    queries = frame(spark, asked, "query_id bigint, query_fingerprint binary")
+    with stage_metrics(spark) as stages:
+        reached = tuples(neighbours.hop_from_queries(library, queries))
+    expected = [(query, -n, n, score(start, vector)) for query, _ in asked for n, vector in steps]
+    assert_same_rows(reached, expected)
+    assert max(stage.result_bytes for stage in stages) < 500_000
