@@ -7,10 +7,12 @@ from random import Random
 
 import pytest
 
+from molspark.jobs.waves import in_waves
 from molspark.kernels.buckets import MinHashBuckets
 from molspark.operators import neighbours, similarity_join
 from molspark.operators.similarity_join import SimilarityJoin
-from tests.support import assert_same_rows, frame, score, stage_metrics, tuples, vector_of
+from molspark.sources.fingerprint_table import FingerprintTable
+from tests.support import assert_same_rows, frame, score, settings, stage_metrics, tuples, vector_of
 from tests.test_scale import families, items
 
 COMPOUNDS = "db_index bigint, fingerprints binary"
@@ -99,3 +101,13 @@ def test_hops_collect_no_part_of_the_library(spark, monkeypatch, links_per_entry
     expected = [(query, -n, n, score(start, vector)) for query, _ in asked for n, vector in steps]
     assert_same_rows(reached, expected)
     assert max(stage.result_bytes for stage in stages) < 500_000
+
+
+def test_a_wave_opens_only_its_own_files(spark, tmp_path):
+    table = FingerprintTable(spark, tmp_path)
+    table.recreate(spark.range(0, 120, 1, 12).selectExpr("id AS db_index", "X'01' AS fingerprints"))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        waves = in_waves(table.read().drop("chunk"), 120, part_size=10, parts_per_wave=3)
+        assert [wave.rdd.getNumPartitions() for wave in waves] == [3] * 4
+    for first, wave in zip(range(0, 120, 30), waves):
+        assert_same_rows(wave, [(key, b"\x01") for key in range(first, first + 30)])
