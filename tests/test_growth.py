@@ -111,3 +111,11 @@ def test_a_wave_opens_only_its_own_files(spark, tmp_path):
         assert [wave.rdd.getNumPartitions() for wave in waves] == [3] * 4
     for first, wave in zip(range(0, 120, 30), waves):
         assert_same_rows(wave, [(key, b"\x01") for key in range(first, first + 30)])
+
+
+def test_a_pair_that_meets_in_many_buckets_is_not_joined_back_for_each(spark):
+    rows = twins(5000)
+    with stage_metrics(spark) as stages:
+        pairs = tuples(neighbours.analog_pairs(frame(spark, rows, COMPOUNDS)))
+    assert_same_rows(pairs, [(key, key + 1, TWIN_SCORE) for key, _ in rows[::2]])
+    assert max(stage.shuffled for stage in stages) <= len(rows)
