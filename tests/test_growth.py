@@ -119,3 +119,11 @@ def test_a_pair_that_meets_in_many_buckets_is_not_joined_back_for_each(spark):
         pairs = tuples(neighbours.analog_pairs(frame(spark, rows, COMPOUNDS)))
     assert_same_rows(pairs, [(key, key + 1, TWIN_SCORE) for key, _ in rows[::2]])
     assert max(stage.shuffled for stage in stages) <= len(rows)
+
+
+def test_families_sort_no_more_rows_than_there_are_compounds(spark):
+    rows = twins(5000)
+    with stage_metrics(spark) as stages:
+        members = tuples(neighbours.analog_families(frame(spark, rows, COMPOUNDS)))
+    assert_same_rows(members, [(key, key & ~1, 2) for key, _ in rows])
+    assert max(stage.shuffled for stage in stages) <= len(rows)
