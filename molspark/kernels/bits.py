@@ -100,14 +100,20 @@ def reduce_over_bits(
 
 def rounded_ratio(common: np.ndarray, either: np.ndarray) -> np.ndarray:
     """``round(common / either, 4)`` exactly as Python computes it, and 0 for 0 / 0."""
-    side = 1 << int(either.max(initial=0)).bit_length()
+    side = (int(either.max(initial=0)) | 255) + 1
     return _rounded_ratios(side).take(common * side + either)
 
 
 @cache
 def _rounded_ratios(side: int) -> np.ndarray:
-    common, either = np.divmod(np.arange(side * side), side)
-    either = np.maximum(either, 1)
+    """Filled a row at a time, since all at once would take six times the table's memory."""
+    table, either = np.empty((side, side)), np.maximum(np.arange(side), 1)
+    for common in range(side):
+        table[common] = _round_exactly(common, either)
+    return table.ravel()
+
+
+def _round_exactly(common: int, either: np.ndarray) -> np.ndarray:
     ratios = common / either
     rounded = np.round(ratios, SCORE_DECIMALS)
     # NumPy scales before it rounds, and so can miss on which side of a tie the double lies.

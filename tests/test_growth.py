@@ -1,13 +1,16 @@
 """What must stay small as a library grows: disk, rows per task, repeated work and task results."""
 
 import time
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from molspark.jobs.waves import in_waves
+from molspark.kernels import bits
 from molspark.kernels.buckets import MinHashBuckets
 from molspark.operators import neighbours, similarity_join
 from molspark.operators.similarity_join import SimilarityJoin
@@ -127,3 +130,16 @@ def test_families_sort_no_more_rows_than_there_are_compounds(spark):
         members = tuples(neighbours.analog_families(frame(spark, rows, COMPOUNDS)))
     assert_same_rows(members, [(key, key & ~1, 2) for key, _ in rows])
     assert max(stage.shuffled for stage in stages) <= len(rows)
+
+
+def test_scoring_a_fingerprint_of_all_ones_takes_little_memory():
+    bits._rounded_ratios.cache_clear()
+    vectors = bits.BitVectors(pa.array([vector_of(range(1024)), vector_of(range(1000))]))
+    tracemalloc.start()
+    try:
+        _, scores = vectors.at_least(vector_of(range(1024)), 0.7)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scores.tolist() == [1, round(1000 / 1024, 4)]
+    assert peak < 20_000_000
