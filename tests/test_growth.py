@@ -9,13 +9,23 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from molspark import runtime
 from molspark.jobs.waves import in_waves
 from molspark.kernels import bits
 from molspark.kernels.buckets import MinHashBuckets
 from molspark.operators import neighbours, similarity_join
 from molspark.operators.similarity_join import SimilarityJoin
 from molspark.sources.fingerprint_table import FingerprintTable
-from tests.support import assert_same_rows, frame, score, settings, stage_metrics, tuples, vector_of
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    score,
+    settings,
+    stage_metrics,
+    tuples,
+    vector_of,
+)
 from tests.test_scale import families, items
 
 COMPOUNDS = "db_index bigint, fingerprints binary"
@@ -39,6 +49,18 @@ def many_passes(monkeypatch):
     monkeypatch.setattr(similarity_join, "PASS_ENTRIES", 1, raising=False)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch, many_passes):
+    """Room for some 500 fingerprints or 2,000 links in a task."""
+    monkeypatch.setattr(runtime, "TASK_BYTES", 96_000, raising=False)
+
+
+def in_small_files(spark, rows: list[tuple[int, bytes]], folder: Path):
+    path = str(folder / "compounds")
+    frame(spark, rows, COMPOUNDS).write.option("maxRecordsPerFile", 250).parquet(path)
+    return spark.read.parquet(path)
+
+
 def test_an_overlap_shuffles_a_share_of_its_buckets_at_a_time(spark, many_passes):
     both = frame(spark, twins(10_000), COMPOUNDS)
     new, known = both.where("db_index % 2 = 0"), both.where("db_index % 2 = 1")
@@ -132,6 +154,28 @@ def test_families_sort_no_more_rows_than_there_are_compounds(spark):
     assert max(stage.shuffled for stage in stages) <= len(rows)
 
 
+@pytest.mark.parametrize("n_pairs", [3000, 9000])
+def test_a_task_groups_no_more_fingerprints_in_a_larger_library(
+    spark, small_tasks, tmp_path, n_pairs
+):
+    rows = twins(n_pairs)
+    copies = [(len(rows) + n, rows[0][1]) for n in range(n_pairs)]
+    library = in_small_files(spark, rows + copies, tmp_path)
+    with stage_metrics(spark) as stages:
+        distinct = similarity_join.distinct_fingerprints(library)
+    pairs = SimilarityJoin(distinct, 0.8).pairs()
+    assert_same_rows(pairs, [(key, key + 1, TWIN_SCORE) for key, _ in rows[::2]])
+    assert max(stage.most_per_task for stage in stages) <= 750
+
+
+def test_sizing_tasks_leaves_the_settings_as_they_were_even_after_an_error(spark):
+    before = spark.conf.getAll
+    with pytest.raises(Stopped), runtime.tasks_sized_for(spark, 100 * runtime.TASK_BYTES):
+        assert spark.range(1000).repartition("id").rdd.getNumPartitions() == 100
+        raise Stopped
+    assert spark.conf.getAll == before
+
+
 def test_scoring_a_fingerprint_of_all_ones_takes_little_memory():
     bits._rounded_ratios.cache_clear()
     vectors = bits.BitVectors(pa.array([vector_of(range(1024)), vector_of(range(1000))]))
