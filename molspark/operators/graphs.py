@@ -31,15 +31,13 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
     """
     edges, labels = stage(edges), None
     for seed in count():
-        merged = _local_groups(edges.frame, seed)
-        groups = stage(merged.groupBy("node").agg(F.min_by("leader", "priority")))
+        with edges.sized_tasks():
+            groups, edges = _contract(edges.frame, seed)
         if labels is None:
             labels = groups.renamed("node", "component")
         else:
-            labels = stage(_relabel(labels.frame, "component", groups))
-        between = _relabel(_relabel(edges.frame.select("a", "b"), "a", groups), "b", groups)
-        between = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = stage_as_table(between.where(F.col("a") != F.col("b")).distinct())
+            with labels.sized_tasks():
+                labels = stage(_relabel(labels.frame, "component", groups))
         if edges.n_rows == 0:
             return labels
 
@@ -91,6 +89,15 @@ def follow_leaders(arcs: DataFrame) -> DataFrame:
     )
 
 
+def _contract(edges: DataFrame, seed: int) -> tuple[Staged, Staged]:
+    """Each node with the group that it follows, and the edges between different groups."""
+    merged = _local_groups(edges, seed)
+    groups = stage(merged.groupBy("node").agg(F.min_by("leader", "priority")))
+    between = _relabel(_relabel(edges.select("a", "b"), "a", groups), "b", groups)
+    between = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return groups, stage_as_table(between.where(F.col("a") != F.col("b")).distinct())
+
+
 def _local_groups(edges: DataFrame, seed: int) -> DataFrame:
     return map_batches(
         edges.select("a", "b"),

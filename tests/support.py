@@ -157,12 +157,14 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        most_per_task = Counter()
+        most_per_task, most_bytes_per_task = Counter(), Counter()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
             if task := event.get("Task Metrics"):
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 most_per_task |= {event["Stage ID"]: max(received, sent)}
+                written = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                most_bytes_per_task |= {event["Stage ID"]: written}
             if event["Event"] == "SparkListenerStageCompleted":
                 totals = {one["Name"]: one["Value"] for one in event["Stage Info"]["Accumulables"]}
                 read = totals.get("internal.metrics.input.recordsRead", 0)
@@ -172,6 +174,7 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[SimpleNamespace]]:
                     "shuffled_bytes": totals.get("internal.metrics.shuffle.write.bytesWritten", 0),
                     "result_bytes": totals.get("internal.metrics.resultSize", 0),
                     "most_per_task": most_per_task[event["Stage Info"]["Stage ID"]],
+                    "most_bytes_per_task": most_bytes_per_task[event["Stage Info"]["Stage ID"]],
                 }
                 measured.append(
                     SimpleNamespace(read=read, shuffled=shuffled, failed=failed, **sizes)

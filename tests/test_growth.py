@@ -168,6 +168,27 @@ def test_a_task_groups_no_more_fingerprints_in_a_larger_library(
     assert max(stage.most_per_task for stage in stages) <= 750
 
 
+def test_a_task_sends_the_entries_of_a_bounded_share_of_the_library(spark, small_tasks, tmp_path):
+    rows = twins(9000)
+    library = in_small_files(spark, rows, tmp_path)
+    with stage_metrics(spark) as stages:
+        pairs = tuples(neighbours.analog_pairs(library))
+    assert_same_rows(pairs, [(key, key + 1, TWIN_SCORE) for key, _ in rows[::2]])
+    assert max(stage.most_bytes_per_task for stage in stages) < 600_000
+
+
+def test_families_are_labelled_in_tasks_of_bounded_size(spark, small_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity_join, "BIN_ENTRIES", 8000)
+    rows = twins(12_000)
+    library = in_small_files(spark, rows, tmp_path)
+    unbroadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with unbroadcast, stage_metrics(spark) as stages:
+        members = tuples(neighbours.analog_families(library))
+    assert_same_rows(members, [(key, key & ~1, 2) for key, _ in rows])
+    assert max(stage.most_per_task for stage in stages) <= 5000
+
+
 def test_sizing_tasks_leaves_the_settings_as_they_were_even_after_an_error(spark):
     before = spark.conf.getAll
     with pytest.raises(Stopped), runtime.tasks_sized_for(spark, 100 * runtime.TASK_BYTES):
